@@ -1,0 +1,261 @@
+"""Headed CSV files, read line by line so that every line can be accounted for.
+
+The readers work on a table of lines: ``file_name``, ``line`` and a ``line_id`` that orders the
+lines of a file. ``read_lines`` makes one from a folder. A record is one line, so a file of any
+size is read by many tasks.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
+
+from threshery.functions.columns import column, identifiers
+from threshery.functions.parsing import parse_as, split_fields, unquote
+from threshery.functions.text import trim_blanks
+from threshery.operators.cleaning import first_match
+from threshery.operators.joins import Lookup
+from threshery.operators.reshaping import for_every_column, stack
+from threshery.sources.datasets import schema_of
+from threshery.sources.scratch import stage
+
+# Turns a location into a table of lines: ``read_lines`` for files, ``read_table`` for stored lines.
+LineReader = Callable[[SparkSession, str], DataFrame]
+
+# The types tried for a column, narrowest first. A column that fits none holds text.
+INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+ROWS_PER_FILE = 2_000_000
+
+_EXPORT_FORMAT = {"header": True, "escape": '"'}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How fields are read: which spellings mean missing, and whether outer blanks go first."""
+
+    missing: tuple[str, ...]
+    trim: bool = False
+
+    def text(self, field: Column) -> Column:
+        value = trim_blanks(field) if self.trim else field
+        return F.when(~value.isin(*self.missing), value)
+
+
+PLAIN = Dialect(missing=("", "NA"))
+TRIMMED = Dialect(missing=("", "NA"), trim=True)
+# The spellings of a missing value that spreadsheets and data frame tools write.
+SPREADSHEET = Dialect(
+    missing=("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "null", "NULL", "None")
+)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file or folder, where ``line_id`` is the line's number in its file."""
+    # Staging pins how the files were split, on which the row counter depends.
+    scanned = stage(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = scanned.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.min("counter").alias("first_counter")
+    )
+    through_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    starts = blocks.withColumn("first_line", through_block - F.col("lines") + 1)
+    return (
+        Lookup.of(starts, ["file_name", "block"], weight="lines")
+        .join(scanned)
+        .selectExpr("first_line + counter - first_counter AS line_id", "file_name", "line")
+    )
+
+
+def read_header(lines: DataFrame) -> list[str]:
+    """The column names in the very first line; none if there are no lines."""
+    first_line = lines.orderBy("line_id", "file_name").limit(1)
+    found = first_line.select(F.transform(split_fields(F.col("line")), unquote)).collect()
+    return found[0][0] if found else []
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold records: all but each file's first line and the blank ones."""
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    return Lookup.of(headers, ["file_name", "line_id"]).join(lines.where(~_is_blank()), "left_anti")
+
+
+def count_lines(lines: DataFrame) -> DataFrame:
+    """One row: ``lines_read``, and the ``lines_skipped`` by ``record_lines``."""
+    headers = F.min_by(~_is_blank(), "line_id").cast("int")
+    per_file = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines_read"), (F.count_if(_is_blank()) + headers).alias("lines_skipped")
+    )
+    return per_file.agg(*[F.sum(name).alias(name) for name in per_file.columns[1:]]).fillna(0)
+
+
+def split_records(records: DataFrame, width: int, dialect: Dialect) -> DataFrame:
+    """Add ``field_count`` and the first ``width`` fields, which ``field`` gives access to."""
+    split = records.withColumn("_fields", split_fields(F.col("line")))
+    names = [_field_name(index) for index in range(width)]
+    unquoted = {name: unquote(F.get("_fields", index)) for index, name in enumerate(names)}
+    return (
+        split.withColumns({"field_count": F.size("_fields"), **unquoted})
+        .withColumns({name: dialect.text(F.col(name)) for name in names})
+        .drop("_fields")
+    )
+
+
+def field(index: int) -> Column:
+    """The text of a split record's field, from 0; null if it is missing or the line is short."""
+    return F.col(_field_name(index))
+
+
+def typed_fields(schema: StructType) -> list[Column]:
+    """A split record's fields, by position, as the schema's columns. What doesn't fit is null."""
+    return [
+        parse_as(field(index), target.dataType).alias(target.name)
+        for index, target in enumerate(schema)
+    ]
+
+
+def check_records(
+    records: DataFrame,
+    schema: StructType,
+    dialect: Dialect,
+    max_lengths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Read record lines against a schema of text and numbers, and name each one's first fault.
+
+    ``reason`` is ``field_count``, ``bad_number``, ``text_too_long`` or null, tested in that order,
+    and ``bad_column`` is the leftmost column that has the fault.
+    """
+    typed = split_records(records, len(schema), dialect).select("*", *typed_fields(schema))
+    limits = max_lengths or {}
+    faults = [(F.col("field_count") != len(schema), "field_count", None)]
+    faults += [
+        (field(index).isNotNull() & column(target.name).isNull(), "bad_number", target.name)
+        for index, target in enumerate(schema)
+        if target.dataType != StringType()
+    ]
+    faults += [
+        (F.length(column(name)) > limits[name], "text_too_long", name)
+        for name in schema.names
+        if name in limits
+    ]
+    return typed.select(
+        *identifiers([*records.columns, *schema.names]),
+        first_match([(test, reason) for test, reason, _ in faults]).alias("reason"),
+        first_match([(test, name) for test, _, name in faults]).alias("bad_column"),
+    )
+
+
+def faulty_lines(checked: DataFrame) -> DataFrame:
+    """The lines that ``check_records`` found a fault in, as they arrived and with the reason."""
+    # A filter would be pushed below the parsing and repeat it for every test; a generator is not.
+    fault = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason", "bad_column")))
+    return checked.select("line_id", "file_name", "line", F.inline(fault))
+
+
+def has_surplus_fields(width: int) -> Column:
+    """Whether a line has more fields than the header, as after an unquoted comma."""
+    line = F.col("line")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit("")))
+    # Counting commas clears most lines without splitting them.
+    return F.when(commas >= width, F.size(split_fields(line)) > width).otherwise(False)
+
+
+def infer_types(df: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Per ``column_name``: the narrowest ``data_type`` that fits all its ``non_missing`` values."""
+    narrowest = F.lit("string")
+    for label, data_type in reversed(INFERRED_TYPES.items()):
+        fits = parse_as(F.col("value"), data_type).isNotNull()
+        narrowest = F.when(fits, label).otherwise(narrowest)
+    seen = (
+        stack(df, texts)
+        .groupBy("column_name", narrowest.alias("type"))
+        .count()
+        .groupBy("column_name")
+        .agg(F.sum("count").alias("non_missing"), F.collect_set("type").alias("types"))
+    )
+    common_type = F.expr(
+        """CASE WHEN size(types) = 1 THEN types[0]
+                WHEN arrays_overlap(types, array('boolean', 'string')) THEN 'string'
+                ELSE 'double' END"""
+    )
+    return for_every_column(seen, list(texts), zero=["non_missing"]).select(
+        "column_name", common_type.alias("data_type"), "non_missing"
+    )
+
+
+def inferred_types(
+    df: DataFrame, texts: Mapping[str, Column], integers: bool = True
+) -> dict[str, DataType]:
+    """Run ``infer_types`` and return Spark types. Without ``integers``, all numbers are doubles."""
+    types = {**INFERRED_TYPES, "bigint": LongType() if integers else DoubleType()}
+    found = dict(infer_types(df, texts).drop("non_missing").collect()) if texts else {}
+    return {name: types.get(found[name], StringType()) for name in texts}
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    dialect: Dialect = SPREADSHEET,
+    integers: bool = True,
+) -> DataFrame:
+    """Read headed CSV files, by default with names from the header and types from all values.
+
+    Short lines are padded with nulls. A line with surplus fields fails the job, since its values
+    cannot be told apart; the jobs in ``threshery.plans`` quarantine such lines instead.
+    """
+    lines = read_lines(spark, path)
+    names = read_header(lines) if schema is None else schema.names
+    problem = F.format_string("Line %d of %s has too many fields", "line_id", "file_name")
+    fits_header = F.assert_true(~has_surplus_fields(len(names)), problem).isNull()
+    split = split_records(record_lines(lines).where(fits_header), len(names), dialect)
+    if schema is None:
+        texts = {name: field(index) for index, name in enumerate(names)}
+        schema = schema_of(inferred_types(split, texts, integers))
+    return split.select(typed_fields(schema))
+
+
+def scan_csv_trimmed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """``scan_csv`` with fields trimmed, only empty and NA missing, and numbers as doubles."""
+    return scan_csv(spark, path, schema, TRIMMED, integers=False)
+
+
+def write_csv(df: DataFrame, path: str, null: str = "NA") -> None:
+    """Replace an export with headed CSV files that, taken in name order, keep the rows' order."""
+    df.write.options(
+        **_EXPORT_FORMAT,
+        nullValue=null,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=ROWS_PER_FILE,
+    ).csv(path, mode="overwrite")
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """Read well-formed files such as those of ``write_csv``, whose text may hold line breaks.
+
+    Each file is read by one task. ``file_name`` and ``row_counter`` give the rows' order.
+    """
+    as_text = schema_of(dict.fromkeys(schema.names, StringType()))
+    rows = spark.read.options(**_EXPORT_FORMAT, multiLine=True).csv(path, as_text)
+    texts = rows.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("row_counter"),
+        *[dialect.text(column(name)).alias(_field_name(i)) for i, name in enumerate(schema.names)],
+    )
+    return texts.select("file_name", "row_counter", *typed_fields(schema))
+
+
+def _field_name(index: int) -> str:
+    return f"_field_{index}"
+
+
+def _is_blank() -> Column:
+    return trim_blanks(F.col("line")) == ""

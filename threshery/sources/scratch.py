@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threshery.sources.files import join_path, make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="threshery-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared folder. It lasts until the application ends."""
+    path = join_path(shared_folder(spark), f"threshery-{uuid.uuid4().hex}")
+    make_temporary_folder(spark, path)
+    return path
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a result now and cut its lineage, keeping its partitions and their row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a result now and keep it as Parquet, for readers that each need a few columns."""
+    path = join_path(scratch_folder(df.sparkSession), "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
