@@ -18,9 +18,10 @@ STATES = ["North"] * 5 + ["South "] * 4 + [None] * 3 + ["", "a\\b", "#1", "x" *
 YEARS = [*range(2009, 2021), *range(2012, 2019), None, -(2**31), 2**31 - 1]
 YIELDS = ["0", "-1", "1000", "1000.000001", "0.000001", "1.005", "0.125", "2.675", None, None]
 YIELDS += ["999999999.999999", "-999999999.999999"]
-NUMBER_TEXTS = ["", "NA", '"NA"', '""', " 12 ", '"7"', "+3", "-0", "1.5", ".5", "5.", "1e2", "0.005"]
-NUMBER_TEXTS += ["-0.005", "1.2.3", "nil", "\t4", " ", "1d", "0x10", "NaN", "inf", "1e999", "1_0"]
+NUMBER_TEXTS = ["", "NA", '"NA"', '""', " 12 ", '"7"', "+3", "-0", "1.5", ".5", "5.", "1e2", "1_0"]
+NUMBER_TEXTS += ["0.005", "-0.005", "1.2.3", "nil", "\t4", " ", "1d", "0x10", "NaN", "inf", "1e999"]
 NUMBER_TEXTS += ["99999999.995", "9" * 14, str(LARGEST), str(LARGEST + 1), "١", '"1,000"']
+CROP_HEADER = ",".join(datasets.HARVEST_COLUMNS)
 MENU_HEADER = (
     "Category,Item,Serving Size,Calories,Total Fat,Protein,Carbohydrates,Sodium,Sugars,"
     'Saturated Fat,Fiber,Cholesterol,Iron (% DV),Servings,"Caffeine (mg/cup)",Vegetarian'
@@ -47,7 +48,7 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 900) -> str:
         datasets.CROP_DELIVERIES: reports + reports[::4] + reports[:1] * 9,
         datasets.CROP_REVIEWS: [_review(rng, key, raw) for key in _keys(rng, size // 3)],
         datasets.MENU_ITEMS: menu,
-        datasets.CROP_CSV_LINES: _lines(rng, size, ",".join(datasets.HARVEST_COLUMNS), _crop_fields),
+        datasets.CROP_CSV_LINES: _lines(rng, size, CROP_HEADER, _crop_fields),
         datasets.MENU_CSV_LINES: _lines(rng, size, MENU_HEADER, _menu_fields),
     }
     for dataset, records in tables.items():
@@ -111,7 +112,8 @@ def _label(rng):
         return _mostly(rng, rng.randrange(top), [None, 0, 0, -3, top * 9, *rare], 0.06)
 
     def grams():
-        return _mostly(rng, rng.randrange(60) / 2, [None, math.nan, math.inf, -math.inf, -0.0], 0.06)
+        odd = [None, math.nan, math.inf, -math.inf, -0.0]
+        return _mostly(rng, rng.randrange(60) / 2, odd, 0.06)
 
     return {
         "category": rng.choice(["Grill"] * 5 + ["Soup", "Soup ", "soup", "", None]),

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, settings
 
 from tests.awkward_tables import write_awkward_tables
 from threshery.operators.joins import BROADCAST_LIMIT_SETTING
-from threshery.session import build_session
+from threshery.runtime.session import build_session
 
 settings.register_profile(
     "spark",
@@ -27,6 +27,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

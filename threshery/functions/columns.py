@@ -2,12 +2,14 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SortKeys = Sequence[Column | str]
+
 
 def quoted(name: str) -> str:
     """The name as an SQL identifier, so that dots and backticks in a header are plain text."""
@@ -34,6 +36,22 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def first_match(
+    cases: Iterable[tuple[Column, Column | str]], default: Column | str | None = None
+) -> Column:
+    """The result paired with the first condition that is true. Strings stand for themselves."""
+    result = F.when(F.lit(False), None)
+    for condition, value in cases:
+        result = result.when(condition, value)
+    return result.otherwise(default)
+
+
+def level_ordinal(value: Column, levels: Sequence[str]) -> Column:
+    """A value's place among ordered levels, from 1; null if it is none of them."""
+    place = F.array_position(array_literal(levels, "string"), value)
+    return F.nullif(place, F.lit(0)).cast("int")
+
+
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """One constant array of numbers, strings or (given as dicts) structs.
 

@@ -1,9 +1,4 @@
-"""Reading CSV fields as Spark expressions.
-
-Spark's CSV reader cannot say how many fields a line has, knows a single missing-value token and
-takes ``1d`` or ``1,000`` for numbers. A load that must give a reason for every rejected line needs
-all three to be different.
-"""
+"""Reading text as typed values, more strictly than a cast, which takes ``1d`` for a number."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,24 +6,10 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType,
 
 from threshery.functions.numeric import finite, is_floating
 
-# A quoted field with doubled quotes inside, or else everything up to the next comma.
-FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 INTEGER_PATTERN = r"\A *+[+-]?+\d++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,4})?+ *+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line as an array, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
-
-
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, if it has any."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
-
-
 def parse_as(text: Column, data_type: DataType) -> Column:
     """The text as a value of the type, or null if it is none or does not fit.
 

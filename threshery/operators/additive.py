@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from threshery.functions.columns import identifiers
 from threshery.functions.numeric import Measure
-from threshery.operators.correlation import complete_rows
+from threshery.operators.cleaning import complete_rows
 from threshery.operators.joins import Lookup
-from threshery.operators.outliers import Scale, fit_scales
-from threshery.sources.scratch import checkpoint
+from threshery.operators.zscores import Scale, fit_scales
+from threshery.runtime.scratch import checkpoint
 
 # Standardised covariates are clipped here, so that a wild input cannot make a wild prediction.
 _CLIP = 4.0

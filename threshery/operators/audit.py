@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from threshery.functions.columns import column, identifiers
 from threshery.functions.numeric import percentage, present
 from threshery.functions.text import fold_spelling
-from threshery.operators.joins import Lookup, attach_stats, join_on_keys
-from threshery.operators.ordering import with_position
+from threshery.operators.joins import Lookup, join_on_keys
+from threshery.operators.numbering import with_position
 from threshery.operators.profile import distinct_counts
 from threshery.operators.reshaping import stack
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -29,10 +29,11 @@ def padding_audit(df: DataFrame, col: str) -> DataFrame:
 
 def share_of_total(df: DataFrame, key: str) -> DataFrame:
     """Rows per key and their percentage of the table, rounded to two decimals."""
-    counts = checkpoint(df.groupBy(column(key)).agg(F.count("*").alias("record_count")))
-    with_total = attach_stats(counts, counts.agg(F.sum("record_count").alias("_total")))
-    share = F.round(percentage(F.col("record_count"), F.col("_total")), 2).cast("decimal(5,2)")
-    return with_total.select(column(key), "record_count", share.alias("percentage"))
+    counts = df.groupBy(column(key)).agg(F.count("*").alias("record_count"))
+    # The subquery reuses the shuffled counts, so the table is scanned once.
+    total = counts.agg(F.sum("record_count")).scalar()
+    share = F.round(percentage(F.col("record_count"), total), 2).cast("decimal(5,2)")
+    return counts.withColumn("percentage", share)
 
 
 def spelling_variants(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def spelling_variants(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count("*").alias("variants"),
         F.min_by("spelling", F.struct(-F.col("frequency"), "spelling")).alias("usual_spelling"),
     )
-    variants = Lookup.of(usual.where("variants > 1"), kind, weight="variants").join(spellings)
+    variants = Lookup.of(usual.where("variants > 1"), kind).join(spellings)
     return variants.select("column_name", "spelling", "frequency", "usual_spelling")
 
 

@@ -1,4 +1,4 @@
-"""Row-by-row cleaning: trimming, rule-based quality flags and domain checks. No row is dropped."""
+"""Row-by-row cleaning: trimming, rule-based quality flags, domain checks and filters."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import array_literal, column
+from threshery.functions.columns import all_of, column, first_match, level_ordinal
+from threshery.functions.numeric import Measure
 
 
 class Outcome(NamedTuple):
@@ -21,14 +22,6 @@ def trim_strings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.trim(column(name)) for name in cols})
 
 
-def first_match(cases: Sequence[tuple[Column, str | None]], default: str | None = None) -> Column:
-    """The label of the first condition that is true."""
-    label = F.when(F.lit(False), "")
-    for condition, text in cases:
-        label = label.when(condition, text)
-    return label.otherwise(default)
-
-
 def flag_quality(
     df: DataFrame, rules: Sequence[tuple[Column, Outcome]], default: Outcome
 ) -> DataFrame:
@@ -43,12 +36,6 @@ def flag_quality(
     )
 
 
-def level_ordinal(value: Column, levels: Sequence[str]) -> Column:
-    """A value's place among ordered levels, from 1; null if it is none of them."""
-    place = F.array_position(array_literal(levels, "string"), value)
-    return F.nullif(place, F.lit(0)).cast("int")
-
-
 def check_domain(df: DataFrame, col: str, levels: Sequence[str], strict: bool = False) -> DataFrame:
     """Add each value's ``ordinal`` among the levels and whether it ``is_valid``. Null is valid.
 
@@ -67,5 +54,10 @@ def enforce_domain(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
     return df.where(F.assert_true(_in_domain(col, levels), message).isNull())
 
 
+def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The rows with a finite value in every one of the numeric columns."""
+    return df.where(all_of(Measure.of(df, name).value.isNotNull() for name in cols))
+
+
 def _in_domain(col: str, levels: Sequence[str]) -> Column:
     return F.coalesce(column(col).isin(*levels), F.lit(True))

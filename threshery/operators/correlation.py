@@ -3,138 +3,20 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import all_of, array_literal
-from threshery.functions.numeric import Measure, finite, round_half_even
-from threshery.operators.cleaning import level_ordinal
-from threshery.operators.joins import Lookup
+from threshery.functions.columns import level_ordinal
+from threshery.functions.numeric import round_half_even
+from threshery.operators.cleaning import complete_rows
+from threshery.operators.moments import pair_moments, pearson_r, target_moments
 from threshery.operators.ordering import top_rows
-from threshery.operators.reshaping import (
-    columns_of_kind,
-    constant_table,
-    for_every_column,
-    stack_numbers,
-)
+from threshery.operators.reshaping import columns_of_kind, constant_table
 
 # Correlations that agree to this many decimals tie; what follows is rounding noise.
 _TIE_DIGITS = 12
 
 
-def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The rows with a finite value in every one of the numeric columns."""
-    return df.where(all_of(Measure.of(df, name).value.isNotNull() for name in cols))
-
-
-def target_moments(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
-    """For each ``column_name`` in ``xs``, its moments with ``y`` over the ``n`` rows with both.
-
-    They are the means, the range of x, and the sums of squared deviations (``sxx``, ``syy``) and
-    of their products (``sxy``). Sums that involve a constant column are exactly 0.
-    """
-    points = stack_points(df, xs, y)
-    x_varies, y_varies = "int(min(x) < max(x))", "int(min(y) < max(y))"
-    moments = points.groupBy("column_name").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        F.min("x").alias("min_x"),
-        F.max("x").alias("max_x"),
-        F.expr(f"regr_sxx(y, x) * {x_varies}").alias("sxx"),
-        F.expr(f"regr_syy(y, x) * {y_varies}").alias("syy"),
-        F.expr(f"regr_sxy(y, x) * {x_varies} * {y_varies}").alias("sxy"),
-    )
-    return for_every_column(moments, xs, zero=["n"])
-
-
-def stack_points(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
-    """Rows of ``column_name``, ``x`` and ``y``: the finite points of ``y`` against each column."""
-    with_y = df.withColumn("_y", Measure.of(df, y).double).where("_y IS NOT NULL")
-    return stack_numbers(with_y, xs, ["_y"]).selectExpr("column_name", "value AS x", "_y AS y")
-
-
-def pair_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """For every ordered pair ``col_x``, ``col_y``: its moments over the ``n`` rows with both.
-
-    Rows that miss the same columns are summed together, which costs one multiplication per pair
-    and row. A pair's moments are then pooled from the sums in which both of its columns occur.
-    """
-    size = len(cols)
-    slots = {pair: slot for slot, pair in enumerate(combinations_with_replacement(range(size), 2))}
-    pairs = [
-        {"i": i, "j": j, "xx": slots[i, i], "yy": slots[j, j], "xy": slots[min(i, j), max(i, j)]}
-        for i in range(size)
-        for j in range(size)
-    ]
-    fields = "i int, j int, xx int, yy int, xy int"
-
-    def by_pair(per_pattern: DataFrame) -> DataFrame:
-        every_pair = F.inline(array_literal(pairs, f"struct<{fields}>"))
-        return per_pattern.select("*", every_pair).where("means[i] + means[j] IS NOT NULL")
-
-    centres, sums = _pattern_sums(df, cols, list(slots))
-    pooled_means = by_pair(centres).groupBy("i", "j").agg(
-        F.expr("sum(n * means[i]) / sum(n) AS mean_x"),
-        F.expr("sum(n * means[j]) / sum(n) AS mean_y"),
-        F.expr("int(min(lows[i]) < max(highs[i])) AS x_varies"),
-        F.expr("int(min(lows[j]) < max(highs[j])) AS y_varies"),
-    )
-    pooled = (
-        by_pair(sums)
-        .join(F.broadcast(pooled_means), ["i", "j"])
-        .selectExpr("*", "means[i] - mean_x AS dx", "means[j] - mean_y AS dy")
-        .groupBy("i", "j")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("first(mean_x) AS mean_x"),
-            F.expr("sum((products[xx] + n * (dx * dx)) * x_varies) AS sxx"),
-            F.expr("sum((products[yy] + n * (dy * dy)) * y_varies) AS syy"),
-            F.expr("sum((products[xy] + n * (dx * dy)) * x_varies * y_varies) AS sxy"),
-        )
-    )
-    names = array_literal(cols, "string")
-    return (
-        constant_table(df.sparkSession, pairs, fields)
-        .join(F.broadcast(pooled), ["i", "j"], "left")
-        .fillna(0, ["n"])
-        .withColumns({"col_x": names[F.col("i")], "col_y": names[F.col("j")]})
-        .select("col_x", "col_y", "n", "mean_x", "sxx", "syy", "sxy")
-    )
-
-
-def _pattern_sums(
-    df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]
-) -> tuple[DataFrame, DataFrame]:
-    """Two passes per pattern of missing values: means and ranges, then centred ``products``."""
-    names = [f"v{index}" for index in range(len(cols))]
-    values = df.select([Measure.of(df, name).double for name in cols]).toDF(*names)
-    values = values.selectExpr("*", f"xxhash64({_each('{} IS NULL', names)}) AS pattern")
-    centres = values.groupBy("pattern").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"array({_each('avg({})', names)}) AS means"),
-        F.expr(f"array({_each('min({})', names)}) AS lows"),
-        F.expr(f"array({_each('max({})', names)}) AS highs"),
-    )
-    lookup = Lookup.of(centres, ["pattern"], weight="n")
-    deviations = lookup.join(values).selectExpr(
-        "pattern", *[f"{name} - means[{index}] AS {name}" for index, name in enumerate(names)]
-    )
-    products = _each("sum({})", [f"v{i} * v{j}" for i, j in pairs])
-    sums = deviations.groupBy("pattern").agg(F.expr(f"array({products}) AS products"))
-    return lookup.table, lookup.join(sums)
-
-
-def _each(template: str, terms: Sequence[str]) -> str:
-    return ", ".join(map(template.format, terms))
-
-
-def pearson_r() -> Column:
-    """The correlation on a row of moments."""
-    r = finite(F.expr("try_divide(sxy, sqrt(sxx) * sqrt(syy))"))
-    return F.when(F.abs(r) > 1 - 1e-15, F.signum(r)).otherwise(r)
-
-
 def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """The matrix as rows of ``col_x``, ``col_y``, ``r`` and ``n``; by default of all numbers.
 
@@ -155,21 +37,33 @@ def corr_with_target(
     """Variables ranked by the strength of their correlation with a target, over complete rows."""
     moments = target_moments(complete_rows(df, cols), cols, target)
     correlations = moments.select(F.col("column_name").alias("variable"), pearson_r().alias("r"))
+    return rank_by_strength(correlations, cols, digits)
+
+
+def rank_by_strength(
+    correlations: DataFrame, cols: Sequence[str], digits: int | None = 3
+) -> DataFrame:
+    """Number rows of ``variable`` and ``r`` by absolute r, ties as in ``cols``, then round r."""
     strength = F.round(F.abs("r"), _TIE_DIGITS).desc_nulls_last()
     ranked = top_rows(correlations, [strength, level_ordinal(F.col("variable"), cols)], len(cols))
     return ranked if digits is None else ranked.withColumn("r", round_half_even(F.col("r"), digits))
 
 
 def corr_heatmap(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The upper triangle of ``corr_complete``, with similar variables placed side by side."""
-    r = {(cell.col_x, cell.col_y): cell.r for cell in corr_complete(df, cols).collect()}
+    """``corr_complete`` in the layout of ``heatmap_layout``."""
+    return heatmap_layout(corr_complete(df, cols), cols)
+
+
+def heatmap_layout(matrix: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The upper triangle of a correlation matrix, with similar variables placed side by side."""
+    r = {(cell.col_x, cell.col_y): cell.r for cell in matrix.collect()}
     placed = enumerate(linkage_order(cols, r), start=1)
     cells = [
         {"pos_x": pos_x, "pos_y": pos_y, "col_x": x, "col_y": y, "r": r[x, y]}
         for (pos_x, x), (pos_y, y) in combinations_with_replacement(placed, 2)
     ]
     fields = "pos_x int, pos_y int, col_x string, col_y string, r double"
-    return constant_table(df.sparkSession, cells, fields)
+    return constant_table(matrix.sparkSession, cells, fields)
 
 
 def linkage_order(names: Sequence[str], r: Mapping[tuple[str, str], float | None]) -> list[str]:

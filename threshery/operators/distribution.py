@@ -1,4 +1,4 @@
-"""The numbers behind histograms, box plots and scatter plots, reduced to tables ready to draw."""
+"""The numbers behind histograms and scatter plots, reduced to tables ready to draw."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from threshery.functions.columns import column, identifiers
+from threshery.functions.columns import column
 from threshery.functions.numeric import Measure
-from threshery.operators.joins import Lookup, attach_stats
-from threshery.operators.outliers import outside_fences, with_fences
-from threshery.operators.quantiles import exact_quantiles
-from threshery.operators.reshaping import columns_of_kind, for_every_column, stack, stack_numbers
+from threshery.operators.joins import attach_stats
+from threshery.operators.reshaping import columns_of_kind, stack
 
 
 def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
@@ -102,57 +100,6 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     return upper_half.selectExpr(f"inline(array_distinct({both_halves}))", "frequency")
 
 
-def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: quartiles, whiskers and the number of points beyond them.
-
-    Whiskers end at the furthest actual values within the interquartile fences.
-    """
-    return for_every_column(_box_stats(df, cols, []), cols, zero=["n", "flier_count"])
-
-
-def box_stats_by(df: DataFrame, col: str, key: str) -> DataFrame:
-    """``box_stats`` of one column for each key that has values, null included."""
-    return _box_stats(df, [col], [key]).drop("column_name")
-
-
-def box_fliers(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """A copy of a row for each of its values beyond the whiskers of its group's box.
-
-    Adds ``column_name``, ``value`` and ``side``, which is ``low`` or ``high``.
-    """
-    points = _with_boxes(df, cols, keys, df.columns, {"q1": 0.25, "q3": 0.75})
-    side = F.when(F.col("value") < F.col("lower_bound"), "low").otherwise("high")
-    return points.where(outside_fences(F.col("value"))).select(
-        *identifiers(df.columns), "column_name", "value", side.alias("side")
-    )
-
-
-def _box_stats(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    points = _with_boxes(df, cols, keys, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    is_flier = outside_fences(F.col("value"))
-    within = F.when(~is_flier, F.col("value"))
-    return points.groupBy(*identifiers(keys), "column_name").agg(
-        F.count("*").alias("n"),
-        F.min(within).alias("lower_whisker"),
-        *[F.first(name).alias(name) for name in ("q1", "median", "q3")],
-        F.max(within).alias("upper_whisker"),
-        F.count_if(is_flier).alias("flier_count"),
-    )
-
-
-def _with_boxes(
-    df: DataFrame,
-    cols: Sequence[str],
-    keys: Sequence[str],
-    keep: Sequence[str],
-    probabilities: dict[str, float],
-) -> DataFrame:
-    boxes = with_fences(exact_quantiles(df, cols, probabilities, keys)).withColumns(
-        {name: F.col(name).cast("double") for name in probabilities}
-    )
-    return Lookup.of(boxes, [*keys, "column_name"], weight="n").join(stack_numbers(df, cols, keep))
-
-
 class _Axis:
     """Equal steps across the range of a column whose values are in whole units.
 

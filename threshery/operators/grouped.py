@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import column, identifiers
+from threshery.functions.columns import SortKeys, column, identifiers
 from threshery.functions.numeric import Measure
 from threshery.operators.joins import join_on_keys
-from threshery.operators.ordering import SortKeys, top_rows, with_position
+from threshery.operators.numbering import with_position
+from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
 from threshery.operators.reshaping import columns_of_kind
 

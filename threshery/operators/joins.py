@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from threshery.functions.columns import all_of, column, identifiers, quoted
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
 
 BROADCAST_LIMIT_SETTING = "spark.threshery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Hot keys are spotted in this share of the rows. It steers only where rows go, never which match.
+_HOT_KEY_SAMPLE = 0.02
+
 
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Repeat a one-row table of scalars on every row; nulls if it has no row.
 
-    The row is computed now and enters the plan as constants, so filters on it reach the scan.
+    The row is computed now and enters the plan as constants, so no join is needed.
     """
     found = stats.take(2)
     if len(found) > 1:
@@ -32,65 +34,54 @@ def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.select("*", *constants)
 
 
-def attach_group_stats(
-    df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Give every row the statistics of its group, whose size they state in ``n``."""
-    return Lookup.of(stats, keys, weight="n").join(df, how) if keys else attach_stats(df, stats)
+def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row the statistics of its group, or nulls. Without keys, there is one group."""
+    return Lookup.of(stats, keys).join(df, "left") if keys else attach_stats(df, stats)
 
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table of facts per key, to be joined onto many rows. Null keys match each other.
-
-    The table is measured, and broadcast only if it is under the limit. Otherwise the join
-    shuffles, and every hot key is spread over as many partitions as its share of the rows fills.
+    """A checkpointed table of facts per key, to be joined onto many rows. Null matches null.
 
-    ``table`` is read several times, so it should be stored or checkpointed; ``of`` sees to that.
-    ``weight`` names a column that tells how many rows to expect for a key. It spares a counting
-    pass over the rows and lets them be a stream.
+    It is broadcast only if its measured size is under the limit. Otherwise the join shuffles, and
+    every hot key is spread over as many partitions as its share of the rows fills.
     """
 
     table: DataFrame
     keys: Sequence[str]
-    weight: str | None = None
+    size_in_bytes: int
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Self:
-        return cls(checkpoint(df), keys, weight)
-
-    @cached_property
-    def size_in_bytes(self) -> int:
-        row_size = " + ".join(_field_size(field) for field in self.table.schema)
-        return self.table.agg(F.expr(f"coalesce(sum({row_size}), 0)")).first()[0]
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with the rows on the left; ``how`` is inner, left, left_semi or left_anti."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_in_bytes <= int(limit):
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> Self:
+        """Compute the table now and measure it on the way."""
+        table, metrics = checkpoint_with_metrics(df, size=total_bytes(df))
+        return cls(table, keys, metrics.size)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        return self.size_in_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", typical_rows: DataFrame | None = None
+    ) -> DataFrame:
+        """Join with the rows on the left; ``how`` is inner, left, left_semi or left_anti.
+
+        A stream cannot be searched for hot keys, so it needs ``typical_rows`` to stand in for it.
+        """
+        if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
+        hot_keys = _hot_keys(rows if typical_rows is None else typical_rows, self.keys)
 
-        def with_salt_count(side: DataFrame) -> DataFrame:
+        def salted(side: DataFrame, salt: str) -> DataFrame:
             marked = join_on_keys(side, F.broadcast(hot_keys), self.keys, "left")
-            return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+            return marked.fillna(1, ["_salts"]).withColumn("_salt", F.expr(salt)).drop("_salts")
 
-        hot_keys = self._hot_keys(rows)
         # Unlike a random salt, the partition number is the same when a lost task runs again.
-        left = with_salt_count(rows).withColumn("_salt", F.expr("spark_partition_id() % _salts"))
-        right = with_salt_count(self.table).withColumn(
-            "_salt", F.expr("explode(sequence(0, _salts - 1))")
-        )
-        shuffled = right.drop("_salts").hint("merge")
-        return join_on_keys(left.drop("_salts"), shuffled, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys whose rows fill more than one shuffle partition: fewer than there are partitions."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        source, size = (self.table, F.max(self.weight)) if self.weight else (rows, F.count("*"))
-        sizes = checkpoint(source.groupBy(identifiers(self.keys)).agg(size.alias("_size")))
-        shares = attach_stats(sizes, sizes.agg(F.sum("_size").alias("_total")))
-        salts = F.ceil(F.try_divide("_size", "_total") * partitions).cast("int").alias("_salts")
-        return checkpoint(shares.select(*identifiers(self.keys), salts).where("_salts > 1"))
+        left = salted(rows, "spark_partition_id() % _salts")
+        right = salted(self.table, "explode(sequence(0, _salts - 1))").hint("merge")
+        return join_on_keys(left, right, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def join_on_keys(
@@ -104,11 +95,30 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def total_bytes(df: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate that generously estimates how large the rows would be in a broadcast."""
+    row_size = F.expr(" + ".join(_field_size(field) for field in df.schema))
+    return F.coalesce(F.sum(row_size if where is None else F.when(where, row_size)), F.lit(0))
+
+
 def _field_size(field: StructField) -> str:
-    """SQL for a generous estimate of the bytes that a value takes in a broadcast row."""
     name = quoted(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "16L"
     return f"16L + 4L * coalesce(octet_length(cast({name} AS string)), 0)"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose rows fill several shuffle partitions, with that number in ``_salts``.
+
+    There cannot be more of them than there are partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(identifiers(keys)).sample(_HOT_KEY_SAMPLE, seed=0)
+    sizes, metrics = checkpoint_with_metrics(
+        sample.groupBy(identifiers(keys)).agg(F.count("*").alias("_size")), total=F.sum("_size")
+    )
+    salts = F.ceil(F.col("_size") * partitions / (metrics.total or 1)).cast("int")
+    return checkpoint(sizes.select(*identifiers(keys), salts.alias("_salts")).where("_salts > 1"))

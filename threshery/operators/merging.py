@@ -2,22 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import identifiers
+from threshery.functions.columns import SortKeys, identifiers
+from threshery.operators.joins import Lookup
 
 
-def latest_per_key(
-    df: DataFrame, keys: Sequence[str], recency: Sequence[Column | str]
-) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], recency: SortKeys) -> DataFrame:
     """Each key's whole row with the greatest ``recency``, where null counts as oldest.
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per input partition
-    before the shuffle. Applied to stored rows plus new ones it is an upsert that may be repeated,
-    reordered or split into batches without changing the outcome.
+    before the shuffle.
     """
     others = [name for name in df.columns if name not in keys]
     latest = F.max_by(F.struct(*identifiers(others)), F.struct(*recency)).alias("_latest")
     winners = df.groupBy(identifiers(keys)).agg(latest).select(*identifiers(keys), "_latest.*")
     return winners.select(identifiers(df.columns))
+
+
+def upsert(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], recency: SortKeys
+) -> DataFrame:
+    """Merge changes into a table of one row per key: insert new keys and update outdated rows.
+
+    Changes may be repeated, reordered or split into batches without changing the outcome. If their
+    keys fit a broadcast, the stored rows that they don't touch pass through without a shuffle.
+    """
+    changed = Lookup.of(changes.select(identifiers(keys)).distinct(), keys)
+    if not changed.is_small:
+        return latest_per_key(stored.unionByName(changes), keys, recency)
+    contested = changed.join(stored, "left_semi").unionByName(changes)
+    return changed.join(stored, "left_anti").unionByName(latest_per_key(contested, keys, recency))

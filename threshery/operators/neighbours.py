@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threshery.functions.columns import column, identifiers
 from threshery.operators.joins import Lookup
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint_with_metrics
 
 # Each level cuts every axis of a cell into this many parts.
 _CUTS = 4
@@ -51,20 +51,21 @@ def nearest_rows(
     )
     sightings = []
     for level in range(1, _DEEPEST_LEVEL + 1):
-        visits = open_cells.groupBy(*identifiers(within), "_parent", "_is_leaf")
-        parents = Lookup.of(visits.agg(F.count("*").alias("_visitors")), [*within, "_parent"])
+        parent = [*within, "_parent"]
+        parents = Lookup.of(open_cells.select(*identifiers(parent), "_is_leaf").distinct(), parent)
         cells = _sub_cells(candidates.select(used), parents, own, features, level)
         # Arranged by query first, the many rows out of a broadcast join need no shuffle.
         by_query = open_cells.repartition(column(key)).sortWithinPartitions(column(key))
-        meetings = Lookup.of(cells, parents.keys, weight="_visitors").join(by_query)
-        visited = checkpoint(
+        meetings = Lookup.of(cells, parent).join(by_query)
+        visited, metrics = checkpoint_with_metrics(
             _promising(meetings, key, features, could_be_closer).select(
                 *identifiers(open_cells.columns), *found, "_box_distance"
-            )
+            ),
+            still_open=F.count(F.when(could_be_closer, True)),
         )
         sightings.append(visited.where("distance = _best"))
         open_cells = visited.where(could_be_closer).select(identifiers(open_cells.columns))
-        if open_cells.isEmpty():
+        if not metrics.still_open:
             break
 
     closest = F.min(F.struct(found)).alias("_closest")
@@ -99,7 +100,7 @@ def _sub_cells(
     cell = F.when(is_single_point, point).otherwise(_cell(features, level)).alias("_cell")
     return (
         parents.join(candidates.withColumn("_parent", _cell(features, level - 1)))
-        .groupBy(*identifiers(parents.keys), "_visitors", cell)
+        .groupBy(*identifiers(parents.keys), cell)
         .agg(F.count("*").alias("_size"), *first_row, *geometry)
     )
 

@@ -1,83 +1,12 @@
-"""Row order: dense numbering of whole tables, top-k lists, previews and samples."""
+"""A few rows out of many: top-k lists, previews and samples."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import array_literal, column, identifiers
+from threshery.functions.columns import SortKeys, column, identifiers
 from threshery.functions.numeric import present, uniform_draw
-from threshery.sources.scratch import checkpoint
-
-SortKeys = Sequence[Column | str]
-
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
-_ROWS_PER_RANGE = 2_000_000
-_MOST_RANGES = 100_000
-_SAMPLES_PER_RANGE = 32
-
-
-def with_position(df: DataFrame, order_by: SortKeys, data_type: str = "bigint") -> DataFrame:
-    """Sort a table of any size and number its rows from 1 in a leading ``position`` column.
-
-    The sorted partitions are checkpointed, so their sizes and the row numbers within them agree
-    whichever tasks run again. The result keeps the order when it is written out.
-    """
-    ordered = checkpoint(df.orderBy(*order_by).withColumn("_slot", F.monotonically_increasing_id()))
-    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
-    position = _rows_before(ordered, partition) + F.col("_slot") % (1 << _ROW_BITS) + 1
-    return ordered.select(position.cast(data_type).alias("position"), *identifiers(df.columns))
-
-
-def with_surrogate_key(
-    df: DataFrame, order_by: Sequence[str], start: int = 1, name: str = "id"
-) -> DataFrame:
-    """Give the rows consecutive ids, in ascending order of a unique key, as their first column.
-
-    The table is shuffled once and never stored on the way: sampled keys split it into ranges, a
-    pass over the key columns counts each range, and the ranges are then numbered side by side.
-    """
-    key = F.struct(*identifiers(order_by))
-    rows = df.count()
-    parallelism = min(df.sparkSession.sparkContext.defaultParallelism, rows // _SAMPLES_PER_RANGE)
-    ranges = min(max(math.ceil(rows / _ROWS_PER_RANGE), parallelism, 1), _MOST_RANGES)
-    placed = _with_range(df, key, _split_points(df.select(key.alias("key")), rows, ranges))
-
-    within_range = Window.partitionBy("_range").orderBy(*identifiers(order_by))
-    number = _rows_before(placed, F.col("_range")) + F.row_number().over(within_range) + (start - 1)
-    others = [other for other in df.columns if other != name]
-    return placed.repartitionById(ranges, "_range").select(number.alias(name), *identifiers(others))
-
-
-def _split_points(keys: DataFrame, rows: int, ranges: int) -> list[str]:
-    """Fewer than ``ranges`` ascending keys, as JSON, that cut the table into similar parts."""
-    stride = max(rows // (ranges * _SAMPLES_PER_RANGE), 1)
-    sample = keys.where(F.xxhash64("key") % stride == 0)
-    tiles = sample.withColumn("tile", F.ntile(ranges).over(Window.orderBy("key")))
-    starts = tiles.where("tile > 1").groupBy("tile").agg(F.to_json(F.min("key")))
-    return [key for _, key in sorted(starts.collect())]
-
-
-def _with_range(df: DataFrame, key: Column, split_points: Sequence[str]) -> DataFrame:
-    """Add ``_range``, the number of split points at or below the key, by binary search."""
-    keys_type = df.select(F.array(key)).schema[0].dataType
-    points = F.from_json(F.lit(f"[{','.join(split_points)}]"), keys_type)
-    placed = df.withColumn("_range", F.lit(0))
-    for bit in reversed(range(len(split_points).bit_length())):
-        further = F.col("_range") + (1 << bit)
-        reached = key >= F.get(points, further - 1)
-        placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-    return placed
-
-
-def _rows_before(df: DataFrame, part: Column) -> Column:
-    """For rows in parts numbered from 0, how many rows the earlier parts hold."""
-    sizes = dict(df.groupBy(part).count().collect())
-    counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    return F.get(array_literal(accumulate(counts, initial=0), "bigint"), part)
 
 
 def top_rows(df: DataFrame, order_by: SortKeys, n: int) -> DataFrame:

@@ -1,23 +1,16 @@
-"""Outliers by interquartile fences and by z-scores. A value on a limit is not an outlier."""
+"""Outliers by interquartile fences. A value right on a fence is no outlier."""
 
 from collections.abc import Sequence
 from decimal import Decimal
-from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import any_of, column, identifiers
-from threshery.functions.numeric import Measure, finite, percentage, round_half_even
+from threshery.functions.numeric import Measure, percentage, round_half_even
 from threshery.operators.joins import attach_group_stats
 from threshery.operators.quantiles import exact_quantiles
-from threshery.operators.reshaping import summarize_columns
 
 FENCE_FACTOR = 1.5
-Z_THRESHOLD = 3.0
-
-# Keeps rounding noise in the mean and deviation from pushing a z-score over a limit it is on.
-_Z_MARGIN = 1 + 1e-12
 
 
 def with_fences(quartiles: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
@@ -94,101 +87,3 @@ def outlier_summary(df: DataFrame, col: str) -> DataFrame:
 def outlier_rate(df: DataFrame, col: str) -> DataFrame:
     """The counts and the share from ``outlier_summary``."""
     return outlier_summary(df, col).select("total_records", "outlier_count", "outlier_percentage")
-
-
-class Scale(NamedTuple):
-    """What standardises a column. A constant or empty column has no ``sd``."""
-
-    mean: float | None
-    sd: float | None
-    low: float | None
-    high: float | None
-    missing: int
-
-    def z(self, value: Column) -> Column:
-        return F.lit(None).cast("double") if self.sd is None else (value - self.mean) / self.sd
-
-    def limits(self, threshold: float) -> tuple[float, float] | None:
-        """The values within ``threshold`` deviations of the mean, unless that is all of them."""
-        if self.sd is None:
-            return None
-        reach = threshold * _Z_MARGIN * self.sd
-        lower, upper = self.mean - reach, self.mean + reach
-        return (lower, upper) if self.low < lower or self.high > upper else None
-
-
-def fit_scales(df: DataFrame, cols: Sequence[str]) -> dict[str, Scale]:
-    """Each column's mean, population standard deviation and range, from one scan."""
-
-    def statistics(name: str) -> dict[str, Column]:
-        measure = Measure.of(df, name)
-        return {
-            "mean": F.avg(measure.double),
-            "sd": measure.population_sd(),
-            "low": measure.min().cast("double"),
-            "high": measure.max().cast("double"),
-            "missing": F.count("*") - measure.count(),
-        }
-
-    usable_sd = F.nullif(finite(F.col("sd")), F.lit(0.0))
-    scales = summarize_columns(df, cols, statistics).withColumn("sd", usable_sd)
-    return {name: Scale(*scale) for name, *scale in scales.collect()}
-
-
-def with_zscores(
-    df: DataFrame, cols: Sequence[str], nan_policy: Literal["omit", "propagate"] = "omit"
-) -> DataFrame:
-    """Add ``<col>_z``, the distance from the mean in population standard deviations.
-
-    A missing value or a constant column gives null. With ``propagate``, so does every value of a
-    column that has a missing one.
-    """
-    scores = {}
-    for name, scale in fit_scales(df, cols).items():
-        if nan_policy == "propagate" and scale.missing:
-            scale = scale._replace(sd=None)
-        scores[f"{name}_z"] = scale.z(Measure.of(df, name).double)
-    return df.withColumns(scores)
-
-
-def exceeds(z: Column, threshold: float = Z_THRESHOLD) -> Column:
-    """Whether a z-score is known and strictly above the threshold."""
-    return F.coalesce(z > threshold * _Z_MARGIN, F.lit(False))
-
-
-def flag_zscores(df: DataFrame, cols: Sequence[str], threshold: float = Z_THRESHOLD) -> DataFrame:
-    """``with_zscores`` plus ``is_outlier``: whether any absolute z-score exceeds the threshold."""
-    is_outlier = any_of(exceeds(F.abs(column(f"{name}_z")), threshold) for name in cols)
-    return with_zscores(df, cols).withColumn("is_outlier", is_outlier)
-
-
-def zscore_outliers(
-    df: DataFrame, cols: Sequence[str], threshold: float = Z_THRESHOLD
-) -> DataFrame:
-    """The rows with an absolute z-score above the threshold in any of the columns."""
-    return flag_zscores(df, cols, threshold).where("is_outlier").select(identifiers(df.columns))
-
-
-def sigma_clip(
-    df: DataFrame, cols: Sequence[str], threshold: float = Z_THRESHOLD, max_passes: int = 10
-) -> DataFrame:
-    """Remove z-score outliers repeatedly, since gross errors inflate the spread and hide others.
-
-    Returns the removed rows with the number of their ``removed_in_pass``. The rows left after a
-    pass are those inside one interval per column, so each pass is a filtered scan and no
-    intermediate table is needed.
-    """
-    values = {name: Measure.of(df, name).double for name in cols}
-    outside: dict[str, Column] = {}
-    remaining, removed_in = df, F.when(F.lit(False), 0)
-    for number in range(1, max_passes + 1):
-        scales = fit_scales(remaining, cols)
-        tighter = {name: limits for name in cols if (limits := scales[name].limits(threshold))}
-        if not tighter:
-            break
-        for name, (lower, upper) in tighter.items():
-            scale = scales[name]
-            outside[name] = ~values[name].between(max(lower, scale.low), min(upper, scale.high))
-        is_removed = F.coalesce(any_of(outside.values()), F.lit(False))
-        remaining, removed_in = df.where(~is_removed), removed_in.when(is_removed, number)
-    return df.where(any_of(outside.values())).withColumn("removed_in_pass", removed_in)

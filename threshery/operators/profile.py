@@ -3,14 +3,13 @@
 The number of scans does not grow with the number of columns.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import array_literal, column
+from threshery.functions.columns import array_literal, column, level_ordinal
 from threshery.functions.numeric import Measure, present, round_half_even
-from threshery.operators.cleaning import level_ordinal
 from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
 from threshery.operators.reshaping import (
@@ -21,17 +20,7 @@ from threshery.operators.reshaping import (
     summarize_columns,
 )
 
-QUANTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
-COUNTS: dict[str, Callable[[Measure], Column]] = {
-    "count": Measure.count,
-    "missing": lambda measure: F.count("*") - measure.count(),
-}
-AGGREGATES: dict[str, Callable[[Measure], Column]] = {
-    "mean": Measure.mean,
-    "sd": Measure.sample_sd,
-    "min": Measure.min,
-    "max": Measure.max,
-}
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -70,59 +59,60 @@ def missing_summary(df: DataFrame) -> DataFrame:
     return top_rows(counts, worst_first, len(df.columns))
 
 
-def column_statistics(
-    df: DataFrame, cols: Sequence[str], stats: Sequence[str], digits: int | None = None
-) -> DataFrame:
-    """One row per numeric column with the named exact statistics of its finite values.
+def column_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per numeric column with exact statistics of its finite values.
 
-    ``stats`` come from ``COUNTS``, ``AGGREGATES`` and ``QUANTILES``. With ``digits``, true values
-    are rounded half to even before they become doubles.
+    They are ``count`` and ``missing``, ``mean`` and sample ``sd``, and ``min``, ``q25``,
+    ``median``, ``q75`` and ``max``.
     """
-    aggregates = AGGREGATES if digits is None else {**AGGREGATES, "mean": Measure.exact_mean}
-
-    def finish(value: Column) -> Column:
-        return value.cast("double") if digits is None else round_half_even(value, digits)
 
     def statistics(name: str) -> dict[str, Column]:
         measure = Measure.of(df, name)
         return {
-            stat: COUNTS[stat](measure) if stat in COUNTS else finish(aggregates[stat](measure))
-            for stat in stats
-            if stat not in QUANTILES
+            "count": measure.count(),
+            "missing": F.count("*") - measure.count(),
+            "mean": measure.mean(),
+            "sd": measure.sample_sd(),
+            "min": measure.min().cast("double"),
+            "max": measure.max().cast("double"),
         }
 
+    one_per_column = exact_quantiles(df, cols, QUARTILES).select(
+        "column_name", *[F.col(name).cast("double") for name in QUARTILES]
+    )
     summary = summarize_columns(df, cols, statistics)
-    probabilities = {stat: QUANTILES[stat] for stat in stats if stat in QUANTILES}
-    if probabilities:
-        one_per_column = exact_quantiles(df, cols, probabilities).withColumns(
-            {stat: finish(F.col(stat)) for stat in probabilities}
-        )
-        summary = summary.join(F.broadcast(one_per_column), "column_name", "left")
-    return summary.select("column_name", *stats)
+    return summary.join(F.broadcast(one_per_column), "column_name", "left")
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, range and quartiles, by default of all numbers."""
-    stats = ["count", "mean", "sd", "min", "q25", "median", "q75", "max"]
-    summary = column_statistics(df, cols or columns_of_kind(df, "number"), stats)
-    return summary.withColumnRenamed("sd", "std")
+    return column_statistics(df, cols or columns_of_kind(df, "number")).selectExpr(
+        "column_name", "count", "mean", "sd AS std", "min", "q25", "median", "q75", "max"
+    )
 
 
 def six_number_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Minimum, quartiles, mean and maximum of each variable, and its missing count."""
-    stats = ["min", "q25", "median", "mean", "q75", "max", "missing"]
-    return column_statistics(df, cols, stats).withColumnRenamed("column_name", "variable")
+    return column_statistics(df, cols).selectExpr(
+        "column_name AS variable", "min", "q25", "median", "mean", "q75", "max", "missing"
+    )
 
 
 def wide_stats(
     df: DataFrame, cols: Sequence[str], stats: Sequence[str], digits: int = 2
 ) -> DataFrame:
-    """Rounded statistics as a single row with a ``<column>_<statistic>`` column for each."""
-    by_column = column_statistics(df, cols, stats, digits).agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", F.struct(*stats)))).alias("of")
-    )
+    """Some of ``column_statistics`` in the layout of ``as_wide_row``."""
+    return as_wide_row(column_statistics(df, cols), cols, stats, digits)
+
+
+def as_wide_row(
+    statistics: DataFrame, cols: Sequence[str], stats: Sequence[str], digits: int = 2
+) -> DataFrame:
+    """Statistics per column as a single row of ``<column>_<statistic>``, rounded half to even."""
+    rounded = F.struct([round_half_even(F.col(stat), digits).alias(stat) for stat in stats])
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", rounded))).alias("of")
     rows = {name: F.col("of")[name] for name in cols}
-    return by_column.select(
+    return statistics.agg(by_column).select(
         [rows[name][stat].alias(f"{name}_{stat}") for stat in stats for name in cols]
     )
 

@@ -6,6 +6,9 @@ that holds a wanted rank. Each further pass looks only inside those ranges: a ra
 can sort is resolved, and a larger one is cut into slices and counted again. That makes two scans
 up to about a hundred million rows per group and three up to a trillion, and what is shuffled is
 mostly counts.
+
+A range is a row that says: ``_size`` values lie from ``_low`` to ``_high``, and ``_rank`` of the
+group's ``n`` values lie below them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,11 +19,11 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from threshery.functions.columns import any_of, identifiers
 from threshery.functions.numeric import INTEGER_AS_DECIMAL
-from threshery.operators.joins import Lookup
+from threshery.operators.joins import Lookup, total_bytes
 from threshery.operators.reshaping import stack_numbers
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint_with_metrics
 
-# The most rows whose values one task sorts, and the slices that a larger range is cut into.
+# The most rows in a range whose values get sorted, and the slices that a larger one is cut into.
 SORT_LIMIT = 1_000_000
 SLICES = 16_384
 
@@ -53,42 +56,40 @@ def exact_quantiles(
 
 
 def _select_ranks(points: DataFrame, group: Sequence[str], wanted: Column) -> DataFrame:
-    """Narrow the ``wanted`` ranges until each holds one distinct value.
-
-    A range has ``_size`` values from ``_low`` to ``_high``, and ``_rank`` of its group's ``n``
-    values lie below it.
-    """
+    """Narrow the ``wanted`` ranges until each holds one distinct value."""
     points = points.withColumn("_coarse", F.expr(_COARSE_RANGE))
+    whole_group = Window.partitionBy(*identifiers(group))
     ranges = _count_ranges(points, [*group, "_coarse"]).withColumns(
-        {
-            "n": F.sum("_size").over(Window.partitionBy(*identifiers(group))),
-            "_rank": _values_below(group),
-            "_coarse_size": F.col("_size"),
-        }
+        {"_rank": _values_below(group), "n": F.sum("_size").over(whole_group)}
     )
     is_open = F.col("_low") < F.col("_high")
-    is_last_pass = False
-    while not is_last_pass:
-        ranges = checkpoint(ranges.where(wanted))
-        is_last_pass = ranges.where(is_open & (F.col("_size") > SORT_LIMIT)).isEmpty()
-        ranges = ranges.where(~is_open).unionByName(_split(ranges.where(is_open), points, group))
-    return ranges.where(wanted)
-
-
-def _split(ranges: DataFrame, points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Cut small ranges into their distinct values and large ones into equal slices."""
-    lookup = Lookup(ranges, [*group, "_coarse"], weight="_coarse_size")
-    inside = lookup.join(points).where("value BETWEEN _low AND _high")
+    while True:
+        ranges, metrics = checkpoint_with_metrics(
+            ranges.where(wanted),
+            size=total_bytes(ranges, where=is_open),
+            largest=F.max(F.when(is_open, F.col("_size"))),
+        )
+        if metrics.largest is None:
+            return ranges
+        open_ranges = Lookup(ranges.where(is_open), [*group, "_coarse"], metrics.size)
+        parts = ranges.where(~is_open).unionByName(_split(open_ranges, points))
+        # One shuffle serves both this window and the caller's grouping.
+        rank = F.col("_rank") + _values_below([*group, "_rank"])
+        ranges = parts.repartition(*identifiers(group)).withColumn("_rank", rank)
+        if metrics.largest <= SORT_LIMIT:
+            return ranges.where(wanted)
+
+
+def _split(ranges: Lookup, points: DataFrame) -> DataFrame:
+    """Cut small ranges into their distinct values and large ones into equal slices.
+
+    The parts still carry the ``_rank`` of the range that they came from.
+    """
+    inside = ranges.join(points).where("value BETWEEN _low AND _high")
     even_slice = F.floor(F.expr("(value - _low) / (_high - _low)") * SLICES)
-    sliced = inside.withColumns(
-        {
-            "_slice": F.when(F.col("_size") > SORT_LIMIT, even_slice).otherwise(F.col("value")),
-            "_outer_rank": F.col("_rank"),
-        }
-    )
-    parts = _count_ranges(sliced, [*group, "n", "_coarse", "_coarse_size", "_outer_rank", "_slice"])
-    rank = F.col("_outer_rank") + _values_below([*group, "_outer_rank"])
-    return parts.withColumn("_rank", rank).drop("_outer_rank", "_slice")
+    part = F.when(F.col("_size") > SORT_LIMIT, even_slice).otherwise(F.col("value"))
+    keys = [*ranges.keys, "n", "_rank", "_part"]
+    return _count_ranges(inside.withColumn("_part", part), keys).drop("_part")
 
 
 def _count_ranges(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from threshery.functions.columns import column, identifiers
 from threshery.functions.numeric import Measure
 from threshery.functions.student_t import t_critical
-from threshery.operators.correlation import complete_rows, pair_moments, pearson_r, target_moments
+from threshery.operators.cleaning import complete_rows
+from threshery.operators.moments import pair_moments, pearson_r, target_moments
 from threshery.operators.reshaping import constant_table
 
+LINE_COLUMNS = ["predictor", "n", "slope", "intercept", "r_squared"]
+
 # Predictors whose correlation matrix has a smaller eigenvalue than this are collinear.
 _COLLINEAR = 1e-13
 
@@ -31,23 +34,27 @@ def line_moments(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 
 def linear_fit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     """A separate straight line of ``y`` on each predictor, all from one scan."""
-    return line_moments(df, y, xs).select("predictor", "n", "slope", "intercept", "r_squared")
+    return line_moments(df, y, xs).select(LINE_COLUMNS)
 
 
 def linear_fit_band(
     df: DataFrame, y: str, xs: Sequence[str], level: float = 0.95, points: int = 80
 ) -> DataFrame:
-    """Each line of ``linear_fit`` on an even grid, with the confidence band of its mean.
+    """The ``confidence_bands`` of the lines of ``linear_fit``."""
+    return confidence_bands(line_moments(df, y, xs), level, points)
+
+
+def confidence_bands(lines: DataFrame, level: float = 0.95, points: int = 80) -> DataFrame:
+    """Each line of ``line_moments`` on an even grid, with the confidence band of its mean.
 
     A line through just two rows has no band.
     """
-    lines = line_moments(df, y, xs).where("slope IS NOT NULL")
     with_t = [
         {**line.asDict(), "t": t_critical(level, line.n - 2) if line.n > 2 else None}
-        for line in lines.collect()
+        for line in lines.where("slope IS NOT NULL").collect()
     ]
     fields = ", ".join(f"{name} {kind}" for name, kind in [*lines.dtypes, ("t", "double")])
-    grid = constant_table(df.sparkSession, with_t, fields).withColumn(
+    grid = constant_table(lines.sparkSession, with_t, fields).withColumn(
         "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     )
     residual_variance = "try_divide(syy * (1 - coalesce(r_squared, 0)), n - 2)"

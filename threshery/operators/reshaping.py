@@ -33,6 +33,7 @@ def kind_of(data_type: DataType) -> Kind:
 
 
 def columns_of_kind(df: DataFrame, kind: Kind) -> list[str]:
+    """The names of the numeric, the text or the remaining columns, in table order."""
     return [field.name for field in df.schema if kind_of(field.dataType) == kind]
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threshery.operators.correlation import stack_points
+from threshery.operators.moments import stack_points
 from threshery.operators.regression import line_moments
 from threshery.operators.reshaping import constant_table
 

@@ -1,35 +1,38 @@
-"""One-pass estimates from mergeable sketches, for when an exact answer is not worth its cost."""
+"""One-pass estimates from mergeable sketches, for when an exact answer is not worth its cost.
+
+Every input task builds a sketch of up to a few hundred kilobytes. They are merged in two steps, so
+that no single task has to read one from each of a million input tasks.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import any_of, array_literal, column, identifiers
 from threshery.functions.numeric import Measure
 from threshery.operators.joins import attach_group_stats
 from threshery.operators.outliers import outside_fences, with_fences
-from threshery.operators.reshaping import summarize_columns
+from threshery.operators.reshaping import for_every_column, stack
 
-# An estimated quantile is at most 1 / QUANTILE_ACCURACY of the rows away from its true rank.
-QUANTILE_ACCURACY = 4000
-# 2**15 registers give distinct counts a relative standard error of 0.6%.
+# With this k, a KLL sketch's quantile is within 0.02% of its true rank 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 16_384
+# 2**15 registers give HyperLogLog's distinct counts a relative standard error of 0.6%.
 DISTINCT_REGISTER_BITS = 15
+MERGE_SHARDS = 1024
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per column and ``percent``: the number ``n`` of values and an ``estimate`` among them."""
-
-    def statistics(name: str) -> dict[str, Column]:
-        measure = Measure.of(df, name)
-        probabilities = [percent / 100 for percent in percents]
-        estimates = F.percentile_approx(measure.double, probabilities, QUANTILE_ACCURACY)
-        return {"n": measure.count(), "estimates": estimates}
-
+    per_shard = _by_shard(df).agg(
+        *[_quantile_sketch(Measure.of(df, name).double).alias(name) for name in cols]
+    )
+    sketches = stack(per_shard, {name: column(name) for name in cols})
+    merged = _merged_quantiles(sketches, ["column_name"], [percent / 100 for percent in percents])
     each_percent = F.posexplode(array_literal(percents, "int")).alias("index", "percent")
     return (
-        summarize_columns(df, cols, statistics)
+        for_every_column(merged, cols, zero=["n"])
         .select("*", each_percent)
         .selectExpr("column_name", "percent", "n", "estimates[index] AS estimate")
     )
@@ -37,31 +40,40 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], percents: Sequence[int]
 
 def approx_fences(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     """Per group: fences from estimated quartiles, and the exact number of values outside them."""
-    values = df.select(*identifiers(keys), Measure.of(df, col).double.alias("_value"))
-    values = values.where("_value IS NOT NULL")
-    estimates = F.percentile_approx("_value", [0.25, 0.75], QUANTILE_ACCURACY)
-    fences = with_fences(
-        values.groupBy(identifiers(keys)).agg(
-            F.count("*").alias("n"), estimates[0].alias("q1"), estimates[1].alias("q3")
-        )
+    points = df.select(*identifiers(keys), Measure.of(df, col).double.alias("value"))
+    points = points.where("value IS NOT NULL")
+    sketches = _by_shard(points, keys).agg(_quantile_sketch(F.col("value")).alias("value"))
+    quartiles = _merged_quantiles(sketches, keys, [0.25, 0.75]).selectExpr(
+        *identifiers(keys), "n", "estimates[0] AS q1", "estimates[1] AS q3"
     )
-    outlier_count = F.count_if(outside_fences(F.col("_value"))).alias("outlier_count")
-    fenced = attach_group_stats(values, fences, keys)
+    fences = with_fences(quartiles)
+    outlier_count = F.count_if(outside_fences(F.col("value"))).alias("outlier_count")
+    fenced = attach_group_stats(points, fences, keys)
     return fenced.groupBy(identifiers(fences.columns)).agg(outlier_count)
 
 
-def approx_distinct(cols: Sequence[str], count_null: bool = False) -> Column:
-    """An aggregate that estimates the number of distinct combinations of some columns.
+def approx_distinct_counts(
+    df: DataFrame, keys: Sequence[str], identities: Mapping[str, Column]
+) -> DataFrame:
+    """Per group: its exact ``records``, and the estimated number of each named ``identity``."""
+    sketches = [
+        F.hll_sketch_agg(value, DISTINCT_REGISTER_BITS).alias(name)
+        for name, value in identities.items()
+    ]
+    counts = [
+        F.hll_sketch_estimate(F.hll_union_agg(column(name))).alias(name) for name in identities
+    ]
+    per_shard = _by_shard(df, keys).agg(F.count("*").alias("records"), *sketches)
+    return per_shard.groupBy(identifiers(keys)).agg(F.sum("records").alias("records"), *counts)
 
-    Rows with a null in any of them are skipped, unless null is to count as a value.
-    """
+
+def identity(cols: Sequence[str], count_null: bool = False) -> Column:
+    """A hash that stands for a combination of values; null if one is, unless null is to count."""
     values = [column(name) for name in cols]
     nulls = [value.isNull() for value in values]
     # The hash skips nulls and the sketch skips empty text, so neither may see the values alone.
     fingerprint = F.xxhash64(*nulls, *values)
-    if not count_null:
-        fingerprint = F.when(~any_of(nulls), fingerprint)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, DISTINCT_REGISTER_BITS))
+    return fingerprint if count_null else F.when(~any_of(nulls), fingerprint)
 
 
 def frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:
@@ -71,11 +83,34 @@ def frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:
     less than half as many.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", column(col), F.lit(listed), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", column(col), F.lit(tracked))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        df.where(column(col).isNotNull())
-        .agg(F.count("*").alias("n"), sketch.alias("top"))
+        _by_shard(df.where(column(col).isNotNull()))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .agg(F.sum("n").alias("n"), top.alias("top"))
         .select("n", F.inline("top"))
         .where(F.col("count") >= F.col("n") * (0.75 * share))
         .select(F.col("item").alias(col), F.col("count").alias("estimated_frequency"))
     )
+
+
+def _by_shard(df: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
+    sharded = df.withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS)
+    return sharded.groupBy(*identifiers(keys), "_shard")
+
+
+def _quantile_sketch(value: Column) -> Column:
+    return F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+
+
+def _merged_quantiles(
+    sketches: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Merge the sketches in ``value`` into each group's ``n`` and its array of ``estimates``."""
+    merged = F.kll_merge_agg_double("value", QUANTILE_SKETCH_SIZE)
+    n = F.kll_sketch_get_n_double(merged)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(probabilities)))
+    return sketches.groupBy(identifiers(keys)).agg(
+        n.alias("n"), F.when(n > 0, estimates).alias("estimates")
+    )

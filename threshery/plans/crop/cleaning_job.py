@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from threshery.operators.cleaning import enforce_domain
-from threshery.operators.ordering import with_surrogate_key
+from threshery.operators.numbering import with_surrogate_key
 from threshery.plans.crop import audits, rules
 from threshery.plans.crop.exports import export_clean, export_flagged
-from threshery.plans.outputs import report_steps, run_together
+from threshery.plans.outputs import report_steps
+from threshery.plans.progress import require_equal
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.files import join_path
 from threshery.sources.datasets import CROP_YIELD_RAW, HARVEST_COLUMNS, schema_of
-from threshery.sources.files import join_path
 from threshery.sources.tables import read_table, replace_table, with_defaults
 
 CLEANED_TABLE = "cleaned"
@@ -53,19 +55,24 @@ def run_cleaning(spark: SparkSession, raw_table: str, output_dir: str) -> DataFr
     raw = read_table(spark, raw_table, CROP_YIELD_RAW.schema)
     store = partial(store_cleaned, raw, join_path(output_dir, CLEANED_TABLE))
     cleaned, *_ = run_together(spark, [store, *report_steps(raw, RAW_REPORTS, output_dir)])
-    deliveries = [
+    require_equal("Cleaned rows", raw.count(), cleaned.count())
+    steps = [
         partial(export_clean(cleaned).write, output_dir),
         partial(export_flagged(cleaned).write, output_dir),
         *report_steps(cleaned, CLEANED_REPORTS, output_dir),
         *report_steps(cleaned.where(rules.is_clean()), CLEAN_ROW_REPORTS, output_dir),
     ]
-    run_together(spark, deliveries)
+    run_together(spark, steps)
     return cleaned
 
 
-def store_cleaned(raw: DataFrame, table: str) -> DataFrame:
-    """Replace the cleaned table with every raw row, trimmed, flagged and numbered afresh."""
-    rows = rules.trim_and_flag(with_surrogate_key(raw.drop("created_at"), ["id"]))
+def store_cleaned(raw: DataFrame, table: str, renumber: bool = True) -> DataFrame:
+    """Replace the cleaned table with every raw row, trimmed and flagged.
+
+    Fresh ids from 1 cost a shuffle, which a caller whose raw ids have no gaps can do without.
+    """
+    numbered = with_surrogate_key(raw, ["id"]) if renumber else raw
+    rows = rules.trim_and_flag(numbered.drop("created_at"))
     return replace_table(ready_to_store(rows), table, CLEANED_SCHEMA)
 
 

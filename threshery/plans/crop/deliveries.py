@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from threshery.operators.merging import latest_per_key
-from threshery.operators.ordering import with_surrogate_key
+from threshery.operators.merging import latest_per_key, upsert
+from threshery.operators.numbering import with_surrogate_key
 from threshery.plans.crop import rules
 from threshery.plans.crop.cleaning_job import CLEANED_SCHEMA, ready_to_store
+from threshery.runtime.scratch import stage
 from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
-from threshery.sources.scratch import stage
 from threshery.sources.tables import append_table, conform, read_table, replace_table
 
 CURRENT_SCHEMA = schema_of(
@@ -36,7 +36,8 @@ def append_deliveries(deliveries: DataFrame, cleaned_table: str) -> DataFrame:
 
 def store_current(raw: DataFrame, current_table: str) -> DataFrame:
     """Start the table of one observation per business key from each key's last raw row."""
-    return replace_table(_current(_as_versions(raw, "raw", "id")), current_table)
+    current = latest_per_key(_as_versions(raw, "raw", "id"), rules.BUSINESS_KEY, ["origin_id"])
+    return replace_table(current, current_table)
 
 
 def upsert_deliveries(deliveries: DataFrame, current_table: str) -> DataFrame:
@@ -45,8 +46,9 @@ def upsert_deliveries(deliveries: DataFrame, current_table: str) -> DataFrame:
     A report beats a raw row, a later report an earlier or undated one, and then the higher id.
     """
     stored = read_table(deliveries.sparkSession, current_table, CURRENT_SCHEMA)
-    versions = stored.unionByName(_as_versions(deliveries, "delivery", "report_id"))
-    return replace_table(_current(versions), current_table)
+    reports = _as_versions(deliveries, "delivery", "report_id")
+    recency = [F.col("origin") == "delivery", "reported_at", "origin_id"]
+    return replace_table(upsert(stored, reports, rules.BUSINESS_KEY, recency), current_table)
 
 
 def _as_versions(observations: DataFrame, origin: str, key: str) -> DataFrame:
@@ -54,8 +56,3 @@ def _as_versions(observations: DataFrame, origin: str, key: str) -> DataFrame:
         {"origin": F.lit(origin), "origin_id": F.col(key)}
     )
     return conform(versions.drop(key, "cleaning_notes", "created_at"), CURRENT_SCHEMA)
-
-
-def _current(versions: DataFrame) -> DataFrame:
-    recency = [F.col("origin") == "delivery", "reported_at", "origin_id"]
-    return latest_per_key(versions, rules.BUSINESS_KEY, recency)

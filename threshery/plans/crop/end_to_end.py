@@ -1,31 +1,32 @@
 """Load, cleaning, export and exploration as one restartable job that accounts for every line."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.functions.numeric import Measure
-from threshery.operators.joins import attach_stats
 from threshery.plans.crop import rules
 from threshery.plans.crop.cleaning_job import CLEANED_SCHEMA, CLEANED_TABLE, store_cleaned
 from threshery.plans.crop.exploration_job import read_clean_export, summarize
 from threshery.plans.crop.exports import CLEAN_EXPORT, Export, export_clean, export_flagged
 from threshery.plans.crop.loading import QUARANTINE_TABLE, RAW_TABLE, store_raw
-from threshery.plans.outputs import report_path, run_together, save_report
+from threshery.plans.outputs import read_report, save_report
 from threshery.plans.progress import Counts, Progress, fingerprint, require_equal
-from threshery.sources import csv_files
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.files import join_path
+from threshery.sources.csv_exports import read_export
+from threshery.sources.csv_lines import count_lines, read_lines
+from threshery.sources.csv_records import PLAIN
 from threshery.sources.datasets import CROP_YIELD_RAW
-from threshery.sources.files import join_path
 from threshery.sources.tables import read_table
 
 RUN_REPORT = "run_summary"
 
+_LINE_COUNTS = ["lines_read", "lines_skipped", "lines_rejected", "rows_flagged", "rows_clean"]
+
 
-def run_files_to_findings(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    read_lines: csv_files.LineReader = csv_files.read_lines,
-) -> DataFrame:
+def run_files_to_findings(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Take a folder of crop CSV files to findings; returns one row of line counts and leaders.
 
     Run again on the same input and output, it resumes at the first stage that did not finish.
@@ -33,28 +34,35 @@ def run_files_to_findings(
     """
     progress = Progress(spark, join_path(output_dir, "progress.json"), fingerprint(spark, source))
     counts: Counts = {}
-    counts |= progress.run("load", lambda: _load(read_lines(spark, source), output_dir))
-    counts |= progress.run("clean", lambda: _clean(spark, output_dir, counts))
-    counts |= progress.run("export", lambda: _export(spark, output_dir, counts))
-    counts |= progress.run("explore", lambda: _explore(spark, output_dir, counts))
-    return spark.read.parquet(report_path(output_dir, RUN_REPORT))
+    counts |= progress.run("load", partial(_load, spark, source, output_dir))
+    counts |= progress.run("clean", partial(_clean, spark, output_dir, counts))
+    counts |= progress.run("export", partial(_export, spark, output_dir, counts))
+    counts |= progress.run("explore", partial(_explore, spark, output_dir, counts))
+    return read_report(spark, output_dir, RUN_REPORT)
 
 
-def _load(lines: DataFrame, output_dir: str) -> Counts:
-    counts = csv_files.count_lines(lines).first().asDict()
-    loaded = store_raw(lines, output_dir).count()
-    rejected = read_table(lines.sparkSession, join_path(output_dir, QUARANTINE_TABLE)).count()
-    accounted_for = counts["lines_skipped"] + rejected + loaded
-    require_equal("Skipped, rejected and loaded lines", counts["lines_read"], accounted_for)
-    return {**counts, "lines_rejected": rejected, "rows_loaded": loaded}
+def _load(spark: SparkSession, source: str, output_dir: str) -> Counts:
+    lines = read_lines(spark, source)
+    (read, skipped), raw = run_together(
+        spark, [count_lines(lines).first, partial(store_raw, lines, output_dir)]
+    )
+    loaded = raw.count()
+    rejected = read_table(spark, join_path(output_dir, QUARANTINE_TABLE)).count()
+    require_equal("Skipped, rejected and loaded lines", read, skipped + rejected + loaded)
+    return {
+        "lines_read": read,
+        "lines_skipped": skipped,
+        "lines_rejected": rejected,
+        "rows_loaded": loaded,
+    }
 
 
 def _clean(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
     raw = read_table(spark, join_path(output_dir, RAW_TABLE), CROP_YIELD_RAW.schema)
-    cleaned = store_cleaned(raw, join_path(output_dir, CLEANED_TABLE))
-    flagged, clean = cleaned.agg(
-        F.count_if(~rules.is_clean()), F.count_if(rules.is_clean())
-    ).first()
+    # The load has just numbered the rows from 1 without gaps.
+    cleaned = store_cleaned(raw, join_path(output_dir, CLEANED_TABLE), renumber=False)
+    is_clean = rules.is_clean()
+    flagged, clean = cleaned.agg(F.count_if(~is_clean), F.count_if(is_clean)).first()
     require_equal("Clean and flagged rows", so_far["rows_loaded"], clean + flagged)
     return {"rows_flagged": flagged, "rows_clean": clean}
 
@@ -62,29 +70,25 @@ def _clean(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
 def _export(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
     def write_and_count(export: Export, expected: int) -> int:
         schema = export.rows.select(export.columns).schema
-        rows = csv_files.read_export(spark, export.write(output_dir), schema, csv_files.PLAIN)
-        require_equal(f"Rows in {export.name}", expected, rows.count())
-        return expected
+        written = read_export(spark, export.write(output_dir), schema, PLAIN).count()
+        require_equal(f"Rows in {export.name}", expected, written)
+        return written
 
     cleaned = read_table(spark, join_path(output_dir, CLEANED_TABLE), CLEANED_SCHEMA)
     steps = [
-        lambda: write_and_count(export_clean(cleaned), so_far["rows_clean"]),
-        lambda: write_and_count(export_flagged(cleaned), so_far["rows_flagged"]),
+        partial(write_and_count, export_clean(cleaned), so_far["rows_clean"]),
+        partial(write_and_count, export_flagged(cleaned), so_far["rows_flagged"]),
     ]
     return {"rows_exported": sum(run_together(spark, steps))}
 
 
 def _explore(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
     clean = read_clean_export(spark, join_path(output_dir, CLEAN_EXPORT))
-    findings = summarize(clean, output_dir)
-    explored = findings.first().total_records
+    explored, mean_yield = clean.agg(F.count("*"), Measure.of(clean, "yield").mean()).first()
     require_equal("Explored rows", so_far["rows_clean"], explored)
-
-    unrounded_mean = clean.agg(Measure.of(clean, "yield").mean().alias("avg_yield"))
-    ledger = ["lines_read", "lines_skipped", "lines_rejected", "rows_flagged", "rows_clean"]
-    summary = attach_stats(findings.select("top_crop", "top_state"), unrounded_mean).select(
-        *[F.lit(so_far[name]).cast("bigint").alias(name) for name in ledger],
-        "avg_yield",
+    summary = summarize(clean, output_dir).select(
+        *[F.lit(so_far[name]).cast("bigint").alias(name) for name in _LINE_COUNTS],
+        F.lit(mean_yield).cast("double").alias("avg_yield"),
         "top_crop",
         "top_state",
     )

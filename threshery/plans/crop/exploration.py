@@ -1,5 +1,6 @@
 """Summaries and rankings of the clean observations."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from threshery.operators.correlation import corr_with_target
 from threshery.operators.grouped import highest_first, leaderboard, order_levels, seasonal_summary
 from threshery.operators.ordering import first_rows, last_rows
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS
+from threshery.runtime.concurrency import run_together
 
 DETAILED_STATISTICS = ["mean", "median", "sd", "min", "max", "q25", "q75"]
 
@@ -76,14 +78,18 @@ RANKING_REPORTS = {
 
 def eda_summary(clean: DataFrame) -> DataFrame:
     """The exploration's results as one nested row."""
+    parts = [
+        partial(profile.six_number_summary, clean, ["yield"]),
+        partial(corr_with_target, clean, "yield", NUMERIC_COLUMNS, digits=None),
+        *[partial(rank, clean) for rank in RANKING_REPORTS.values()],
+    ]
+    yields, *rankings = run_together(clean.sparkSession, parts)
+    lists = zip(["correlation_with_yield", *RANKING_REPORTS], rankings, strict=True)
     info = dataset_info(clean).drop("unique_seasons", "first_year", "last_year")
-    yields = profile.six_number_summary(clean, ["yield"]).drop("variable")
-    correlations = corr_with_target(clean, "yield", NUMERIC_COLUMNS, digits=None)
     return info.select(
         F.struct("*").alias("dataset_info"),
-        yields.select(F.struct("*")).scalar().alias("yield_statistics"),
-        _as_list(correlations).alias("correlation_with_yield"),
-        *[_as_list(rank(clean)).alias(name) for name, rank in RANKING_REPORTS.items()],
+        yields.drop("variable").select(F.struct("*")).scalar().alias("yield_statistics"),
+        *[_as_list(ranking).alias(name) for name, ranking in lists],
     )
 
 

@@ -5,43 +5,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from threshery.operators import audit, correlation, distribution, profile, regression
+from threshery.operators.boxes import BoxPlot
 from threshery.operators.grouped import yearly_trend
 from threshery.operators.outliers import outlier_summary
 from threshery.plans.crop import exploration
 from threshery.plans.crop.exports import export_ranking
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
-from threshery.plans.outputs import Report, report_steps, run_together, save_report
-from threshery.sources.csv_files import TRIMMED, read_export
+from threshery.plans.outputs import Report, report_steps, save_report, section_steps
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.scratch import checkpoint, stage
+from threshery.sources.csv_exports import read_export
+from threshery.sources.csv_records import TRIMMED
 from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
-from threshery.sources.scratch import stage
 
 FINDINGS_REPORT = "key_findings"
 
-PROFILE_REPORTS: dict[str, Report] = {
+REPORTS: dict[str, Report] = {
+    "yearly_trend": partial(yearly_trend, period="crop_year", col="yield"),
+    "yield_outliers": partial(outlier_summary, col="yield"),
     "dataset_info": exploration.dataset_info,
     "column_types": profile.column_info,
     "missing_values": profile.missing_summary,
     "duplicate_count": audit.duplicate_count,
-    "numeric_summary": partial(profile.six_number_summary, cols=NUMERIC_COLUMNS),
-    "detailed_statistics": exploration.detailed_statistics,
-    "yield_outliers": partial(outlier_summary, col="yield"),
-}
-CHART_REPORTS: dict[str, Report] = {
     "yield_histogram": partial(distribution.histogram_centered, col="yield"),
     "log_yield_histogram": partial(distribution.histogram_log, col="yield"),
+    "scatter_density": partial(distribution.scatter_density, xs=YIELD_PREDICTORS, y="yield"),
     "yield_by_crop": exploration.top_crops,
     "yield_by_state": exploration.top_states,
-    "season_boxes": partial(distribution.box_stats_by, col="yield", key="season"),
-    "season_box_fliers": partial(distribution.box_fliers, cols=["yield"], keys=["season"]),
-    "yearly_trend": partial(yearly_trend, period="crop_year", col="yield"),
-    "correlation_matrix": partial(correlation.corr_complete, cols=NUMERIC_COLUMNS),
-    "correlation_heatmap": partial(correlation.corr_heatmap, cols=NUMERIC_COLUMNS),
-    "yield_correlations": partial(
-        correlation.corr_with_target, target="yield", cols=NUMERIC_COLUMNS
-    ),
-    "scatter_density": partial(distribution.scatter_density, xs=YIELD_PREDICTORS, y="yield"),
-    "linear_fits": partial(regression.linear_fit, y="yield", xs=YIELD_PREDICTORS),
-    "fit_bands": partial(regression.linear_fit_band, y="yield", xs=YIELD_PREDICTORS),
 }
 
 
@@ -52,7 +42,8 @@ def run_exploration(spark: SparkSession, export_dir: str, output_dir: str) -> Da
     preview = partial(exploration.head_and_tail, order_by=["file_name", "row_counter"])
     steps = [
         partial(summarize, clean, output_dir),
-        *report_steps(clean, PROFILE_REPORTS | CHART_REPORTS, output_dir),
+        *section_steps(clean, [_statistics, _season_boxes, _correlations, _lines], output_dir),
+        *report_steps(clean, REPORTS, output_dir),
         *report_steps(in_file_order, {"head_and_tail": preview}, output_dir),
     ]
     findings, *_ = run_together(spark, steps)
@@ -73,3 +64,32 @@ def summarize(clean: DataFrame, output_dir: str) -> DataFrame:
     exports = [partial(export, name) for name in exploration.Rankings._fields]
     rankings = exploration.Rankings(*run_together(clean.sparkSession, exports))
     return save_report(exploration.key_findings(clean, rankings), output_dir, FINDINGS_REPORT)
+
+
+def _statistics(clean: DataFrame) -> dict[str, DataFrame]:
+    statistics = checkpoint(profile.column_statistics(clean, NUMERIC_COLUMNS))
+    wide = profile.as_wide_row(statistics, NUMERIC_COLUMNS, exploration.DETAILED_STATISTICS)
+    return {"numeric_summary": statistics, "detailed_statistics": wide}
+
+
+def _season_boxes(clean: DataFrame) -> dict[str, DataFrame]:
+    plot = BoxPlot(clean, ["yield"], ["season"])
+    return {"season_boxes": plot.stats(), "season_box_fliers": plot.fliers()}
+
+
+def _correlations(clean: DataFrame) -> dict[str, DataFrame]:
+    matrix = checkpoint(correlation.corr_complete(clean, NUMERIC_COLUMNS))
+    with_yield = matrix.where("col_y = 'yield'").selectExpr("col_x AS variable", "r")
+    return {
+        "correlation_matrix": matrix,
+        "correlation_heatmap": correlation.heatmap_layout(matrix, NUMERIC_COLUMNS),
+        "yield_correlations": correlation.rank_by_strength(with_yield, NUMERIC_COLUMNS),
+    }
+
+
+def _lines(clean: DataFrame) -> dict[str, DataFrame]:
+    lines = checkpoint(regression.line_moments(clean, "yield", YIELD_PREDICTORS))
+    return {
+        "linear_fits": lines.select(regression.LINE_COLUMNS),
+        "fit_bands": regression.confidence_bands(lines),
+    }

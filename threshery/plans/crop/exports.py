@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.operators.ordering import SortKeys, with_position
+from threshery.functions.columns import SortKeys
+from threshery.operators.numbering import with_position
 from threshery.plans.crop import rules
-from threshery.sources.csv_files import write_csv
-from threshery.sources.files import join_path
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.files import join_path
+from threshery.runtime.scratch import checkpoint
+from threshery.sources.csv_exports import write_csv
 
 CLEAN_EXPORT = "clean_export"
 FLAGGED_EXPORT = "flagged_export"
@@ -25,7 +26,7 @@ class Export:
     order: SortKeys
 
     def write(self, output_dir: str) -> str:
-        """Replace the export and return its path."""
+        """Replace the export and return the folder of its files."""
         return self._write_sorted(self.rows.orderBy(*self.order), output_dir)
 
     def write_numbered(self, output_dir: str) -> DataFrame:
@@ -35,9 +36,7 @@ class Export:
         return numbered.select("position", *self.columns)
 
     def _write_sorted(self, rows: DataFrame, output_dir: str) -> str:
-        path = join_path(output_dir, self.name)
-        write_csv(rows.select(self.columns), path, null="")
-        return path
+        return write_csv(rows.select(self.columns), join_path(output_dir, self.name), null="")
 
 
 def export_clean(cleaned: DataFrame) -> Export:

@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.text import fold_spelling
+from threshery.functions.text import trim_blanks
 from threshery.operators.additive import fit_additive_model
 from threshery.operators.joins import Lookup, attach_stats
 from threshery.plans.crop import rules
+from threshery.runtime.scratch import stage
 
 LAST_TRAINING_YEAR = 2016
 
@@ -42,7 +43,8 @@ def forecast_yield(measured: DataFrame, last_training_year: int = LAST_TRAINING_
     features = _with_features(measured)
     earlier = features.where(F.col("crop_year") <= last_training_year)
     later = features.where(F.col("crop_year") > last_training_year)
-    predicted = fit_additive_model(earlier, "log_yield", _COVARIATES, _LEVELS).predict(later)
+    model = fit_additive_model(earlier, "log_yield", _COVARIATES, _LEVELS)
+    predicted = stage(model.predict(later).select("id", "crop", "yield", "log_yield", "prediction"))
     errors = _with_baseline(predicted, earlier).agg(
         F.count("*").alias("rows"),
         F.expr("avg(abs(prediction - log_yield))").alias("model_error"),
@@ -56,7 +58,7 @@ def _with_features(measured: DataFrame) -> DataFrame:
     """Logarithms are null for zero and negative inputs, which the model takes as unknown."""
     return measured.withColumns(
         {
-            **{f"{name}_key": fold_spelling(F.col(name)) for name in rules.NAME_COLUMNS},
+            **{f"{name}_key": F.lower(trim_blanks(F.col(name))) for name in rules.NAME_COLUMNS},
             "log_yield": F.log("yield"),
             "log_rainfall": F.log("annual_rainfall"),
             "log_fertilizer_rate": F.log("fertilizer") - F.log("area"),

@@ -1,16 +1,20 @@
 """Getting delivered crop CSV files into tables, with a reason for every line left out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from threshery.operators.ordering import with_surrogate_key
+from threshery.operators.numbering import with_surrogate_key
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, MAX_NAME_LENGTHS, NUMERIC_COLUMNS
 from threshery.plans.outputs import save_report
-from threshery.sources import csv_files
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.files import join_path
+from threshery.runtime.scratch import stage
+from threshery.sources.csv_lines import read_lines, record_lines
+from threshery.sources.csv_records import PLAIN, TRIMMED, check_records, faulty_lines
 from threshery.sources.datasets import CROP_YIELD_RAW, HARVEST_COLUMNS, schema_of
-from threshery.sources.files import join_path
-from threshery.sources.scratch import stage
 from threshery.sources.tables import replace_table
 
 RAW_TABLE = "raw"
@@ -19,12 +23,7 @@ QUARANTINE_TABLE = "rejected_lines"
 _LENIENT_SCHEMA = schema_of({**HARVEST_COLUMNS, **dict.fromkeys(NUMERIC_COLUMNS, DoubleType())})
 
 
-def load_raw_table(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    read_lines: csv_files.LineReader = csv_files.read_lines,
-) -> DataFrame:
+def load_raw_table(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Load a folder of headed CSV files into the raw table and return what it then holds."""
     return store_raw(read_lines(spark, source), output_dir)
 
@@ -34,44 +33,38 @@ def store_raw(lines: DataFrame, output_dir: str) -> DataFrame:
 
     Ids follow the order of the files' names and then of their lines.
     """
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    rejected_text = F.when(F.col("fault").isNotNull(), F.col("line"))
     checked = stage(_check(lines).withColumn("line", rejected_text))
-    _store_quarantine(checked, output_dir)
-    accepted = with_surrogate_key(checked.where("reason IS NULL"), ["file_name", "line_id"])
-    rows = accepted.select("id", *BUSINESS_COLUMNS, F.current_timestamp().alias("created_at"))
-    return replace_table(rows, join_path(output_dir, RAW_TABLE), CROP_YIELD_RAW.schema)
+    stores = [partial(store, checked, output_dir) for store in (_store_accepted, _store_rejected)]
+    raw, _ = run_together(lines.sparkSession, stores)
+    return raw
 
 
-def quarantine_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """A dry run of the load: replace and return only the quarantine."""
-    return _store_quarantine(_check(lines), output_dir)
+    return _store_rejected(_check(read_lines(spark, source)), output_dir)
 
 
-def read_leniently(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    read_lines: csv_files.LineReader = csv_files.read_lines,
-) -> DataFrame:
+def read_leniently(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Read a folder of crop CSV files for a quick look: trimmed fields and doubles, no limits.
 
     Unreadable numbers and the fields a short line lacks are null, and lines with surplus fields
     are left out. All such lines are listed in the report ``problem_lines``.
     """
-    records = csv_files.record_lines(read_lines(spark, source))
+    checked = check_records(record_lines(read_lines(spark, source)), _LENIENT_SCHEMA, TRIMMED)
+    save_report(faulty_lines(checked), output_dir, "problem_lines")
+    return checked.where("is_readable").select("file_name", *BUSINESS_COLUMNS)
 
-    def checked(lines: DataFrame) -> DataFrame:
-        return csv_files.check_records(lines, _LENIENT_SCHEMA, csv_files.TRIMMED)
 
-    save_report(csv_files.faulty_lines(checked(records)), output_dir, "problem_lines")
-    readable = records.where(~csv_files.has_surplus_fields(len(BUSINESS_COLUMNS)))
-    return checked(readable).select("file_name", *BUSINESS_COLUMNS)
+def _check(lines: DataFrame) -> DataFrame:
+    return check_records(record_lines(lines), schema_of(HARVEST_COLUMNS), PLAIN, MAX_NAME_LENGTHS)
 
 
-def _check(lines: DataFrame) -> DataFrame:
-    records, schema = csv_files.record_lines(lines), schema_of(HARVEST_COLUMNS)
-    return csv_files.check_records(records, schema, csv_files.PLAIN, MAX_NAME_LENGTHS)
+def _store_accepted(checked: DataFrame, output_dir: str) -> DataFrame:
+    accepted = with_surrogate_key(checked.where("fault IS NULL"), ["file_name", "line_id"])
+    rows = accepted.select("id", *BUSINESS_COLUMNS, F.current_timestamp().alias("created_at"))
+    return replace_table(rows, join_path(output_dir, RAW_TABLE), CROP_YIELD_RAW.schema)
 
 
-def _store_quarantine(checked: DataFrame, output_dir: str) -> DataFrame:
-    return replace_table(csv_files.faulty_lines(checked), join_path(output_dir, QUARANTINE_TABLE))
+def _store_rejected(checked: DataFrame, output_dir: str) -> DataFrame:
+    return replace_table(faulty_lines(checked), join_path(output_dir, QUARANTINE_TABLE))

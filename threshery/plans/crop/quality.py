@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from threshery.functions.columns import any_of
 from threshery.functions.numeric import Measure
 from threshery.operators.audit import period_gaps
-from threshery.operators.outliers import flag_iqr, flag_zscores
-from threshery.operators.sketches import approx_distinct
+from threshery.operators.outliers import flag_iqr
+from threshery.operators.sketches import approx_distinct_counts, identity
+from threshery.operators.zscores import flag_zscores
 from threshery.plans.crop import rules
 
 
@@ -72,9 +73,9 @@ def coverage_gaps(cleaned: DataFrame) -> DataFrame:
 
 def estimated_year_coverage(cleaned: DataFrame) -> DataFrame:
     """Rows per year, and estimates of its distinct states, crops and series."""
-    return cleaned.groupBy("crop_year").agg(
-        F.count("*").alias("records"),
-        approx_distinct(["state"]).alias("states_covered"),
-        approx_distinct(["crop"]).alias("crops_covered"),
-        approx_distinct(rules.SERIES_KEY, count_null=True).alias("series_covered"),
-    )
+    counted = {
+        "states_covered": identity(["state"]),
+        "crops_covered": identity(["crop"]),
+        "series_covered": identity(rules.SERIES_KEY, count_null=True),
+    }
+    return approx_distinct_counts(cleaned, ["crop_year"], counted)

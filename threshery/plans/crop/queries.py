@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threshery.operators import (
     audit,
+    boxes,
     correlation,
     distribution,
     grouped,
@@ -34,9 +35,8 @@ from threshery.plans.crop import (
 )
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
 from threshery.plans.outputs import save_report
+from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import CROP_CSV_LINES, CROP_DELIVERIES, CROP_REVIEWS, CROP_YIELD_RAW
-from threshery.sources.scratch import scratch_folder
-from threshery.sources.tables import read_table
 
 SCATTER_SAMPLE_SIZE = 1000
 
@@ -63,7 +63,7 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV lines into the typed raw table, quarantining those that don't fit."""
     source, output_dir = CROP_CSV_LINES.path(data_dir), scratch_folder(spark)
-    return loading.load_raw_table(spark, source, output_dir, read_table).drop("created_at")
+    return loading.load_raw_table(spark, source, output_dir).drop("created_at")
 
 
 def crop_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def crop_eda_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_files_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, clean, export and explore in one restartable run that accounts for every line."""
     source, output_dir = CROP_CSV_LINES.path(data_dir), scratch_folder(spark)
-    return end_to_end.run_files_to_findings(spark, source, output_dir, read_table)
+    return end_to_end.run_files_to_findings(spark, source, output_dir)
 
 
 # Keeping stored tables current
@@ -122,13 +122,13 @@ def crop_review_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that the raw table would refuse, and why, for their senders to fix."""
-    return loading.quarantine_rejects(CROP_CSV_LINES.read(spark, data_dir), scratch_folder(spark))
+    return loading.quarantine_rejects(spark, CROP_CSV_LINES.path(data_dir), scratch_folder(spark))
 
 
 def crop_csv_trimmed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines read leniently: fields trimmed, NA as missing and numbers as doubles."""
     source, output_dir = CROP_CSV_LINES.path(data_dir), scratch_folder(spark)
-    return loading.read_leniently(spark, source, output_dir, read_table)
+    return loading.read_leniently(spark, source, output_dir)
 
 
 def crop_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,12 +334,12 @@ def crop_log_yield_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_season_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's box plot of yield: quartiles, whiskers and the points beyond."""
-    return distribution.box_stats_by(_measured(spark, data_dir), "yield", "season")
+    return boxes.box_stats_by(_measured(spark, data_dir), "yield", "season")
 
 
 def crop_season_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations beyond the whiskers of their season's box plot."""
-    fliers = distribution.box_fliers(_measured(spark, data_dir), ["yield"], ["season"])
+    fliers = boxes.box_fliers(_measured(spark, data_dir), ["yield"], ["season"])
     return fliers.select("id", "season", "yield", "side")
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from threshery.operators.cleaning import check_domain, first_match
+from threshery.functions.columns import first_match
+from threshery.operators.cleaning import check_domain
 from threshery.operators.joins import Lookup
 from threshery.operators.merging import latest_per_key
 from threshery.plans.crop import rules
+from threshery.runtime.files import join_path
 from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
-from threshery.sources.files import join_path
 from threshery.sources.tables import read_table, replace_table
 
 REVIEWED_TABLE = "reviewed"
@@ -62,7 +63,8 @@ def merge_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
         "cleaning_notes": F.lit(REVIEWED_NOTE),
         **{name: F.col(f"new.{name}") for name in recency},
     }
-    merged = stored.join(latest, "raw_id", "left").withColumns(
+    with_reviews = Lookup.of(latest, ["raw_id"]).join(stored, "left")
+    merged = with_reviews.withColumns(
         {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in decided.items()}
     )
     return replace_table(merged.drop("new"), table, REVIEWED_SCHEMA)

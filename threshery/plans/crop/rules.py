@@ -27,6 +27,7 @@ FLAGS = [outcome.flag for outcome in (CLEAN, NEGATIVE, ZERO, EXTREME)]
 
 
 def trim_names(observations: DataFrame) -> DataFrame:
+    """Drop the outer spaces of crop, season and state."""
     return trim_strings(observations, NAME_COLUMNS)
 
 
@@ -38,6 +39,7 @@ def trim_and_flag(observations: DataFrame) -> DataFrame:
 
 
 def has_believable_yield() -> Column:
+    """Whether yield is positive and not extreme; null if it is unknown."""
     return (F.col("yield") > 0) & (F.col("yield") <= MAX_YIELD)
 
 

@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY avg_yield DESC NULLS LAST, crop NULLS FIRST)::INTEGER AS position,
+SELECT
+    row_number() OVER (ORDER BY avg_yield DESC NULLS LAST, crop NULLS FIRST)::INTEGER AS position,
     'Top Crops by Yield' AS analysis_type, *
 FROM (
     SELECT name AS crop, count AS records,

@@ -6,14 +6,16 @@ and drink. The best side and drink for every possible shortfall follow from the
 main dish then needs a single lookup.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import all_of
-from threshery.operators.correlation import complete_rows
+from threshery.operators.cleaning import complete_rows
 from threshery.operators.joins import Lookup
 from threshery.plans.menu.nutrition import NUTRIENTS
-from threshery.sources.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint
 
 # Grams in a 700 kcal meal with 30% of its energy from fat, 20% from protein and 50% from
 # carbohydrates, and a third of the daily allowances of sodium (mg) and sugars (g).
@@ -40,8 +42,9 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
     shortfalls = items.where("course = 'main'").select(
         "vegetarian", *[(_STEPS - F.col(axis)).alias(axis) for axis in _AXES], _item().alias("main")
     )
+    names = product(_COURSES, ["row_id", "item"])
     meals = completions.join(shortfalls).selectExpr(
-        *[f"{course}.{name} AS {course}_{name}" for course in _COURSES for name in ("row_id", "item")],
+        *[f"{course}.{name} AS {course}_{name}" for course, name in names],
         "vegetarian",
         *[f"main.{name} + side.{name} + drink.{name} AS {name}" for name in NUTRIENTS],
     )
@@ -51,7 +54,8 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
 def _placed_items(menu: DataFrame) -> DataFrame:
     """Items with a believable label that fit into a meal, with their course and grid cell."""
     energy = sum(F.col(name) * float(kcal) for name, kcal in KCAL_PER_GRAM.items())
-    is_believable = (F.least(*NUTRIENTS) >= 0) & (F.abs(F.col("calories") - energy) <= 20 + energy / 5)
+    adds_up = F.abs(F.col("calories") - energy) <= 20 + energy / 5
+    is_believable = (F.least(*NUTRIENTS) >= 0) & adds_up
     steps = [F.rint(F.col(name) / grams * _STEPS) for name, grams in MEAL_TARGETS.items()]
     course = (
         F.when(F.col("serving_size").rlike(r"(?i)ml\s*$"), "drink")
@@ -87,7 +91,7 @@ def _best_completions(extras: DataFrame) -> DataFrame:
         sides = sides.withColumn(axis, F.col(f"total_{axis}") - F.col(axis))
     least_burden = F.expr("struct(side.burden + drink.burden, side.row_id, drink.row_id)")
     return (
-        Lookup(drinks, _CELL)
+        Lookup.of(drinks, _CELL)
         .join(sides)
         .groupBy("vegetarian", *[F.col(f"total_{axis}").alias(axis) for axis in _AXES])
         .agg(F.min_by(F.struct("side", "drink"), least_burden).alias("best"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.numeric import ratio, scaled_ratio
-from threshery.operators import audit, correlation, distribution, grouped, ordering, outliers
+from threshery.operators import audit, boxes, correlation, distribution, grouped, ordering, zscores
 
 NUTRIENTS = ["calories", "total_fat", "protein", "carbohydrates", "sodium", "sugars"]
 PAIR_PLOT_NUTRIENTS = ["calories", "protein", "total_fat", "carbohydrates"]
@@ -27,6 +27,7 @@ def with_ratios(menu: DataFrame) -> DataFrame:
 
 
 def preview(menu: DataFrame, n: int = 5) -> DataFrame:
+    """The first entries in file order."""
     return ordering.first_rows(menu, n, ["row_id"])
 
 
@@ -36,6 +37,7 @@ def duplicate_marks(menu: DataFrame) -> DataFrame:
 
 
 def nutrient_ratios(menu: DataFrame) -> DataFrame:
+    """Every item's two ratios."""
     return with_ratios(menu).select("row_id", "item", *RATIOS)
 
 
@@ -50,11 +52,13 @@ def sugar_by_category(menu: DataFrame) -> DataFrame:
 
 
 def top_protein_density(menu: DataFrame, n: int = 5) -> DataFrame:
+    """The items with the most protein per calorie; earlier ones win ties."""
     densities = with_ratios(menu).select("row_id", "item", "protein_per_100cal")
     return ordering.n_largest(densities, "protein_per_100cal", ["row_id"], n)
 
 
 def lowest_sodium(menu: DataFrame, n: int = 5) -> DataFrame:
+    """The items with the least sodium; earlier ones win ties."""
     return ordering.n_smallest(menu.select("row_id", "item", "sodium"), "sodium", ["row_id"], n)
 
 
@@ -64,6 +68,7 @@ def correlations_with_ratios(menu: DataFrame) -> DataFrame:
 
 
 def nutrient_pair_grid(menu: DataFrame) -> DataFrame:
+    """The pair plot of calories and the three nutrients that supply them."""
     return distribution.pair_grid(menu, PAIR_PLOT_NUTRIENTS)
 
 
@@ -73,28 +78,30 @@ def calorie_fat_scatter(menu: DataFrame) -> DataFrame:
 
 
 def nutrient_boxes(menu: DataFrame) -> DataFrame:
-    return distribution.box_stats(menu, NUTRIENTS).withColumnRenamed("column_name", "nutrient")
+    """Each nutrient's quartiles, whiskers and number of points beyond them."""
+    return boxes.box_stats(menu, NUTRIENTS).withColumnRenamed("column_name", "nutrient")
 
 
 def nutrient_box_fliers(menu: DataFrame) -> DataFrame:
-    fliers = distribution.box_fliers(menu, NUTRIENTS)
+    """The nutrient values beyond their box plot's whiskers, with their items."""
+    fliers = boxes.box_fliers(menu, NUTRIENTS)
     return fliers.select("row_id", "item", F.col("column_name").alias("nutrient"), "value", "side")
 
 
 def nutrient_zscores(menu: DataFrame) -> DataFrame:
     """Every item's six z-scores and whether any is beyond three."""
     scores = [f"{name}_z" for name in NUTRIENTS]
-    return outliers.flag_zscores(menu, NUTRIENTS).select("row_id", "item", *scores, "is_outlier")
+    return zscores.flag_zscores(menu, NUTRIENTS).select("row_id", "item", *scores, "is_outlier")
 
 
 def nutrient_outliers(menu: DataFrame) -> DataFrame:
     """The items with a nutrient more than three standard deviations from its mean."""
-    return outliers.zscore_outliers(menu, NUTRIENTS).select("row_id", "item", *NUTRIENTS)
+    return zscores.zscore_outliers(menu, NUTRIENTS).select("row_id", "item", *NUTRIENTS)
 
 
 def masked_outliers(menu: DataFrame) -> DataFrame:
     """The items that repeating the three-sigma test removes, and on which repetition."""
-    removed = outliers.sigma_clip(menu, NUTRIENTS)
+    removed = zscores.sigma_clip(menu, NUTRIENTS)
     return removed.select("row_id", "item", F.col("removed_in_pass").alias("removed_in_round"))
 
 

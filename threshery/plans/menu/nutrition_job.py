@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType
 
-from threshery.operators import correlation, distribution, profile
-from threshery.operators.ordering import with_surrogate_key
+from threshery.operators import distribution, profile
+from threshery.operators.boxes import BoxPlot
 from threshery.plans.menu import nutrition
 from threshery.plans.menu.reading import read_menu
-from threshery.plans.outputs import Report, report_steps, run_together
-from threshery.sources import csv_files
-from threshery.sources.files import join_path
+from threshery.plans.outputs import Report, report_steps, section_steps
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.files import join_path
+from threshery.runtime.scratch import checkpoint
 from threshery.sources.tables import replace_table
 
 MENU_TABLE = "menu"
 
 ITEM_REPORTS: dict[str, Report] = {
     "outliers": nutrition.nutrient_outliers,
-    "correlations_with_ratios": nutrition.correlations_with_ratios,
-    "nutrient_boxes": nutrition.nutrient_boxes,
-    "nutrient_box_fliers": nutrition.nutrient_box_fliers,
     "pair_grid": nutrition.nutrient_pair_grid,
     "calorie_fat_scatter": nutrition.calorie_fat_scatter,
     "preview": nutrition.preview,
@@ -29,7 +27,6 @@ ITEM_REPORTS: dict[str, Report] = {
 }
 COLUMN_REPORTS: dict[str, Report] = {
     "numeric_summary": profile.describe_numeric,
-    "correlations": correlation.corr_pairwise,
     "histograms": distribution.histogram,
     "column_profile": profile.column_info,
     "text_summary": profile.describe_text,
@@ -40,25 +37,32 @@ CATEGORY_REPORTS: dict[str, Report] = {
 }
 
 
-def run_nutrition_analysis(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    read_lines: csv_files.LineReader = csv_files.read_lines,
-) -> DataFrame:
+def run_nutrition_analysis(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Analyse a folder of menu CSV files and return the items with an outlying nutrient.
 
     The parsed menu is stored once and every report reads that table. Reports by category are
     skipped if the files have no such column.
     """
     types = {"item": StringType(), **dict.fromkeys(nutrition.NUTRIENTS, DoubleType())}
-    records = read_menu(spark, source, output_dir, read_lines, types)
-    numbered = with_surrogate_key(records, ["file_name", "line_id"], name="row_id")
-    menu = replace_table(numbered.drop("file_name", "line_id"), join_path(output_dir, MENU_TABLE))
+    records = read_menu(spark, source, output_dir, types).withColumnRenamed("line_id", "row_id")
+    menu = replace_table(records.drop("file_name"), join_path(output_dir, MENU_TABLE))
     steps = [
         *report_steps(menu, ITEM_REPORTS, output_dir),
+        *section_steps(menu, [_correlations, _boxes], output_dir),
         *report_steps(nutrition.data_columns(menu), COLUMN_REPORTS, output_dir),
         *report_steps(menu, CATEGORY_REPORTS if "category" in menu.columns else {}, output_dir),
     ]
     outliers, *_ = run_together(spark, steps)
     return outliers
+
+
+def _correlations(menu: DataFrame) -> dict[str, DataFrame]:
+    """Pairs are independent, so the matrix before adding the ratios is part of the one after."""
+    matrix = checkpoint(nutrition.correlations_with_ratios(menu))
+    has_ratio = matrix.col_x.isin(nutrition.RATIOS) | matrix.col_y.isin(nutrition.RATIOS)
+    return {"correlations": matrix.where(~has_ratio), "correlations_with_ratios": matrix}
+
+
+def _boxes(menu: DataFrame) -> dict[str, DataFrame]:
+    plot = BoxPlot(menu.select("row_id", "item", *nutrition.NUTRIENTS), nutrition.NUTRIENTS)
+    return {"nutrient_boxes": plot.stats(), "nutrient_box_fliers": plot.fliers()}

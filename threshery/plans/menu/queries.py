@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threshery.operators import distribution, profile, sketches
 from threshery.plans.menu import meals, nutrition, nutrition_job, reading, recommendations
 from threshery.plans.outputs import save_report
+from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import MENU_CSV_LINES, MENU_ITEMS
-from threshery.sources.scratch import scratch_folder
-from threshery.sources.tables import read_table
 
 # A name is frequent if it fills this share of the named rows.
 FREQUENT_SHARE = 0.002
@@ -31,19 +30,19 @@ def _data_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_nutrition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nutrition analysis; returns the items with an outlying nutrient."""
     source, output_dir = MENU_CSV_LINES.path(data_dir), scratch_folder(spark)
-    outliers = nutrition_job.run_nutrition_analysis(spark, source, output_dir, read_table)
+    outliers = nutrition_job.run_nutrition_analysis(spark, source, output_dir)
     return outliers.drop("row_id")
 
 
 def menu_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines as typed records under tidy column names."""
     source, output_dir = MENU_CSV_LINES.path(data_dir), scratch_folder(spark)
-    return reading.read_menu(spark, source, output_dir, read_table).drop("line_id")
+    return reading.read_menu(spark, source, output_dir).drop("line_id")
 
 
 def menu_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's raw and tidy name, and the type that all its values fit."""
-    return reading.describe_files(MENU_CSV_LINES.read(spark, data_dir))
+    return reading.describe_files(spark, MENU_CSV_LINES.path(data_dir))
 
 
 # Profiles

@@ -1,6 +1,7 @@
 """Reading menu CSV files under tidy column names."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.types import DataType
 from threshery.functions.columns import array_literal
 from threshery.functions.text import tidy_name, tidy_names
 from threshery.plans.menu.nutrition import NUTRIENTS
-from threshery.sources import csv_files
+from threshery.runtime.files import join_path
+from threshery.sources import csv_records
+from threshery.sources.csv_lines import read_header, read_lines, record_lines
+from threshery.sources.csv_records import SPREADSHEET, field, split_records
 from threshery.sources.datasets import MENU_COLUMNS, schema_of
-from threshery.sources.files import join_path
 from threshery.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -21,11 +24,7 @@ REQUIRED_COLUMNS = ["item", *NUTRIENTS]
 
 
 def read_menu(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    read_lines: csv_files.LineReader = csv_files.read_lines,
-    types: dict[str, DataType] = MENU_COLUMNS,
+    spark: SparkSession, source: str, output_dir: str, types: Mapping[str, DataType] = MENU_COLUMNS
 ) -> DataFrame:
     """Read a folder of headed CSV files into ``file_name``, ``line_id`` and typed columns.
 
@@ -33,17 +32,16 @@ def read_menu(
     fields replace the quarantine; short lines are padded, and what doesn't fit a type is null.
     """
     lines = read_lines(spark, source)
-    names = column_names(csv_files.read_header(lines))
-    records = csv_files.record_lines(lines)
-    too_long = csv_files.has_surplus_fields(len(names))
-    rejected = records.where(too_long).withColumn("reason", F.lit("field_count"))
+    names = column_names(read_header(lines))
+    split = split_records(record_lines(lines), len(names), SPREADSHEET)
+    rejected = split.where("NOT is_readable").selectExpr(*lines.columns, "'field_count' AS reason")
     replace_table(rejected, join_path(output_dir, QUARANTINE_TABLE))
 
-    split = csv_files.split_records(records.where(~too_long), len(names), csv_files.SPREADSHEET)
-    undeclared = {name: csv_files.field(i) for i, name in enumerate(names) if name not in types}
-    known_types = types | csv_files.inferred_types(split, undeclared)
+    records = split.where("is_readable")
+    undeclared = {name: field(index) for index, name in enumerate(names) if name not in types}
+    known_types = {**types, **csv_records.inferred_types(records, undeclared)}
     schema = schema_of({name: known_types[name] for name in names})
-    return split.select("file_name", "line_id", *csv_files.typed_fields(schema))
+    return records.select("file_name", "line_id", *csv_records.typed_fields(schema))
 
 
 def column_names(header: list[str]) -> list[str]:
@@ -55,14 +53,14 @@ def column_names(header: list[str]) -> list[str]:
     return tidy_names(header)
 
 
-def describe_files(lines: DataFrame) -> DataFrame:
+def describe_files(spark: SparkSession, source: str) -> DataFrame:
     """Each header field with its tidy name, its inferred type and its number of values."""
-    header = csv_files.read_header(lines)
+    lines = read_lines(spark, source)
+    header = read_header(lines)
     width = max(len(header), 1)
-    records = csv_files.record_lines(lines).where(~csv_files.has_surplus_fields(width))
-    split = csv_files.split_records(records, width, csv_files.SPREADSHEET)
+    records = split_records(record_lines(lines), width, SPREADSHEET).where("is_readable")
     # Fields go by their index here, since a header may repeat a name.
-    types = csv_files.infer_types(split, {str(i): csv_files.field(i) for i in range(width)})
+    types = csv_records.infer_types(records, {str(index): field(index) for index in range(width)})
     index = F.col("column_name").cast("int")
     return types.where(index < len(header)).select(
         (index + 1).alias("position"),

@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshery.operators.cleaning import complete_rows
 from threshery.operators.clustering import kmeans
-from threshery.operators.correlation import complete_rows
 from threshery.operators.neighbours import nearest_rows
 from threshery.operators.ordering import top_per_group
-from threshery.operators.outliers import exceeds, with_zscores
+from threshery.operators.zscores import exceeds, with_zscores
 from threshery.plans.menu.nutrition import NUTRIENTS, with_ratios
 
 _SCORES = [f"{name}_z" for name in NUTRIENTS]

@@ -1,6 +1,9 @@
 WITH scored AS (
     SELECT line_id, (value - avg(value) OVER own) / nullif(stddev_pop(value) OVER own, 0) AS z
-    FROM (SELECT line_id, unnest(range(6)) AS nutrient, unnest(doubles[4:9]) AS value FROM csv_records)
+    FROM (
+        SELECT line_id, unnest(range(6)) AS nutrient, unnest(doubles[4:9]) AS value
+        FROM csv_records
+    )
     WINDOW own AS (PARTITION BY nutrient)
 )
 SELECT texts[2] AS item, doubles[4] AS calories, doubles[5] AS total_fat, doubles[6] AS protein,

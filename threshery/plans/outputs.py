@@ -1,30 +1,26 @@
-"""Saving a job's reports below its output folder."""
+"""A job's reports: small Parquet tables below ``reports`` in its output folder."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from threshery.sources.files import join_path
+from threshery.runtime.files import join_path
+from threshery.sources.tables import read_table, replace_table
 
 Report = Callable[[DataFrame], DataFrame]
-T = TypeVar("T")
+# Several named reports that are cheaper to make together than one by one.
+Section = Callable[[DataFrame], Mapping[str, DataFrame]]
 
-_CONCURRENT_STEPS = 6
 
-
-def report_path(output_dir: str, name: str) -> str:
-    return join_path(output_dir, "reports", name)
+def save_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Replace a report and return it as stored."""
+    return replace_table(report, _report_path(output_dir, name))
 
 
-def save_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Replace a report, which is a plain Parquet folder, and return it as stored."""
-    path = report_path(output_dir, name)
-    report.write.parquet(path, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(path)
+def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The latest report of that name."""
+    return read_table(spark, _report_path(output_dir, name))
 
 
 def report_steps(
@@ -38,11 +34,17 @@ def report_steps(
     return [partial(build_and_save, name) for name in reports]
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent steps side by side, so that one's small last stage doesn't idle the cluster.
+def section_steps(
+    df: DataFrame, sections: Iterable[Section], output_dir: str
+) -> list[Callable[[], None]]:
+    """For each section, a step that builds its reports from a table and saves them."""
 
-    Results come back in the order of the steps, and a step's error is raised here.
-    """
-    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    def build_and_save(section: Section) -> None:
+        for name, report in section(df).items():
+            save_report(report, output_dir, name)
+
+    return [partial(build_and_save, section) for section in sections]
+
+
+def _report_path(output_dir: str, name: str) -> str:
+    return join_path(output_dir, "reports", name)

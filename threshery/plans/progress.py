@@ -1,11 +1,15 @@
 """Resuming a job of several stages after a stop."""
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from threshery.sources.files import exists, read_text, write_text
+from threshery.runtime.files import exists, read_text, write_text
+from threshery.sources.versions import locations_to_read
+
+logger = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
@@ -15,13 +19,14 @@ class RowCountMismatch(RuntimeError):
 
 
 def require_equal(what: str, expected: int, found: int) -> None:
+    """Raise ``RowCountMismatch`` unless the two counts agree."""
     if found != expected:
         raise RowCountMismatch(f"{what}: expected {expected}, found {found}")
 
 
 def fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and change times of the input files. None of them is read."""
-    listing = spark.read.format("binaryFile").load(source)
+    listing = spark.read.format("binaryFile").load(locations_to_read(spark, source))
     digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
     return listing.selectExpr(digest).first()[0]
 
@@ -39,9 +44,12 @@ class Progress:
 
     def run(self, name: str, stage: Callable[[], Counts]) -> Counts:
         """Run a stage unless it has finished before, and return its counts either way."""
-        if name not in self._stages:
+        if name in self._stages:
+            logger.info("Skipping stage %s, which finished earlier", name)
+        else:
             self._stages[name] = stage()
             self._save()
+            logger.info("Finished stage %s: %s", name, self._stages[name])
         return self._stages[name]
 
     def _load(self) -> dict[str, Counts]:

@@ -5,23 +5,29 @@ from pyspark.sql import SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
+    """A path or URI below a folder."""
     return "/".join([folder.rstrip("/"), *names])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
-    file_system, location = _locate(spark, join_path(folder, pattern))
-    return sorted(match.getPath().getName() for match in file_system.globStatus(location) or [])
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(match.getPath().getName() for match in matches)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,9 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from threshery.sources.files import join_path, make_temporary_folder
+from threshery.runtime.files import join_path, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +36,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_with_metrics(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+    """``checkpoint``, plus some aggregates of the rows that are gathered as they are written."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored = checkpoint(df.observe(observation, *named))
+    return stored, Row(**observation.get)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute a result now and keep it as Parquet, for readers that each need a few columns."""
     path = join_path(scratch_folder(df.sparkSession), "staged")

@@ -1 +1 @@
-"""Reading and writing: CSV files, stored Parquet tables and the shared scratch space."""
+"""Reading and writing: declared inputs, CSV files and stored Parquet tables."""

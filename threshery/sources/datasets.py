@@ -16,10 +16,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from threshery.sources.files import join_path
+from threshery.runtime.files import join_path
 
 
 def schema_of(columns: dict[str, DataType]) -> StructType:
+    """A schema of nullable columns."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
@@ -31,9 +32,11 @@ class Dataset:
     schema: StructType
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return join_path(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the table with its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
 
@@ -71,7 +74,8 @@ MENU_COLUMNS: dict[str, DataType] = {
     "vegetarian": BooleanType(),
 }
 
-_LINES = schema_of({"line_id": LongType(), "file_name": StringType(), "line": StringType()})
+# CSV files waiting to be loaded, one row per line.
+LINES_SCHEMA = schema_of({"line_id": LongType(), "file_name": StringType(), "line": StringType()})
 
 CROP_YIELD_RAW = Dataset(
     "crop_yield_raw",
@@ -94,9 +98,9 @@ CROP_REVIEWS = Dataset(
         }
     ),
 )
-CROP_CSV_LINES = Dataset("crop_csv_lines", _LINES)
+CROP_CSV_LINES = Dataset("crop_csv_lines", LINES_SCHEMA)
 MENU_ITEMS = Dataset("menu_items", schema_of({"row_id": LongType(), **MENU_COLUMNS}))
-MENU_CSV_LINES = Dataset("menu_csv_lines", _LINES)
+MENU_CSV_LINES = Dataset("menu_csv_lines", LINES_SCHEMA)
 
 DATASETS = (
     CROP_YIELD_RAW,

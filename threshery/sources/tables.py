@@ -1,11 +1,4 @@
-"""Typed Parquet tables that a stopped job cannot leave half written.
-
-Every write goes to a new numbered folder below the table's path and counts only once a marker
-file follows it. A table is its newest marked ``full`` folder plus the marked ``added`` folders
-after that. Nothing is changed in place, so a job may replace a table with rows derived from it,
-and readers are never disturbed. Older folders are left for the owner's retention rule. A table
-takes one writer at a time.
-"""
+"""Typed Parquet tables. Each write is all or nothing; ``versions`` explains how."""
 
 from collections.abc import Mapping
 
@@ -14,11 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threshery.functions.columns import column
-from threshery.sources.files import exists, join_path, matching_names, write_text
-
-_FULL, _ADDED = "full", "added"
-_PART_PATTERN = f"[0-9]*-{{{_FULL},{_ADDED}}}"
-_MARKER = "_COMPLETE"
+from threshery.sources import versions
 
 
 def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -38,46 +27,26 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Make the rows the table's whole content and return the table as stored."""
-    return _write_part(df, path, schema, _FULL)
+    return _write(df, path, schema, "full")
 
 
 def append_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
-    """Add all of the rows to the table, or none if stopped, and return the table as stored."""
-    return _write_part(df, path, schema, _ADDED)
+    """Add the rows to the table and return the whole table as stored."""
+    return _write(df, path, schema, "added")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table written here, or any plain Parquet file or folder."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if not matching_names(spark, path, _PART_PATTERN):
-        return reader.parquet(path)
-    parts = current_parts(spark, path)
-    if not parts:
-        raise FileNotFoundError(f"No write to the table at {path} has finished")
-    return reader.parquet(*parts)
+    return reader.parquet(*versions.locations_to_read(spark, path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write to the table has finished."""
-    return bool(current_parts(spark, path))
-
-
-def current_parts(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up the table now, newest first. All others are superseded."""
-    parts = []
-    for name in reversed(matching_names(spark, path, _PART_PATTERN)):
-        if exists(spark, join_path(path, name, _MARKER)):
-            parts.append(join_path(path, name))
-            if name.endswith(_FULL):
-                break
-    return parts
+    return bool(versions.current_folders(spark, path))
 
 
-def _write_part(df: DataFrame, path: str, schema: StructType | None, kind: str) -> DataFrame:
-    spark = df.sparkSession
+def _write(df: DataFrame, path: str, schema: StructType | None, kind: versions.Kind) -> DataFrame:
     rows = df if schema is None else conform(df, schema)
-    taken = [int(name.partition("-")[0]) for name in matching_names(spark, path, _PART_PATTERN)]
-    part = join_path(path, f"{max(taken, default=0) + 1:010d}-{kind}")
-    rows.write.parquet(part)
-    write_text(spark, join_path(part, _MARKER), "")
-    return read_table(spark, path, rows.schema)
+    versions.publish(df.sparkSession, rows.write.format("parquet"), path, kind)
+    return read_table(df.sparkSession, path, rows.schema)

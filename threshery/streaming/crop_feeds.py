@@ -11,8 +11,9 @@ from threshery.operators.joins import Lookup
 from threshery.operators.outliers import fit_fences, outside_fences
 from threshery.operators.profile import measure_aggregates
 from threshery.plans.crop import rules
-from threshery.sources.files import join_path
+from threshery.runtime.files import join_path
 from threshery.sources.tables import read_table, replace_table, table_exists
+from threshery.streaming.resends import without_resends
 from threshery.streaming.tables import AppendedTable, UpdatedTable
 
 _SECONDS_PER_DAY = 86_400
@@ -20,7 +21,7 @@ _SECONDS_PER_DAY = 86_400
 
 def cleaned_reports(deliveries: DataFrame, output_dir: str) -> AppendedTable:
     """Each report once, trimmed and flagged."""
-    return AppendedTable(rules.trim_and_flag(_without_resends(deliveries)), output_dir)
+    return AppendedTable(rules.trim_and_flag(without_resends(deliveries, "report_id")), output_dir)
 
 
 def daily_flag_counts(observations: DataFrame, output_dir: str) -> UpdatedTable:
@@ -50,7 +51,8 @@ def crop_yield_stats(observations: DataFrame, output_dir: str) -> UpdatedTable:
 
 def repeated_keys(deliveries: DataFrame, output_dir: str) -> UpdatedTable:
     """Business keys with several different reports, and when the first and last were made."""
-    per_key = rules.trim_names(_without_resends(deliveries)).groupBy(rules.BUSINESS_KEY)
+    sent = deliveries.select("report_id", "reported_at", *rules.BUSINESS_KEY)
+    per_key = rules.trim_names(without_resends(sent, "report_id")).groupBy(rules.BUSINESS_KEY)
     counts = per_key.agg(
         F.count("*").alias("reports"),
         F.min("reported_at").alias("first_reported_at"),
@@ -65,17 +67,14 @@ def yield_alerts(deliveries: DataFrame, raw_history: DataFrame, output_dir: str)
     The fences are fitted on the first run and stored, so a resumed stream judges by the same ones.
     """
     spark, fence_table = deliveries.sparkSession, join_path(output_dir, "fences")
+    history = rules.measured_observations(raw_history).where("crop IS NOT NULL")
     if not table_exists(spark, fence_table):
-        history = rules.measured_observations(raw_history).where("crop IS NOT NULL")
         replace_table(fit_fences(history, "yield", ["crop"]), fence_table)
-    fences = Lookup(read_table(spark, fence_table), ["crop"], weight="n")
+    reports = rules.trim_names(deliveries).where("crop IS NOT NULL")
     alerts = (
-        fences.join(rules.trim_names(deliveries).where("crop IS NOT NULL"))
+        Lookup.of(read_table(spark, fence_table), ["crop"])
+        .join(reports, typical_rows=history)
         .where(outside_fences(F.col("yield").cast("double")))
         .select("report_id", "crop", "yield", "lower_bound", "upper_bound")
     )
-    return AppendedTable(_without_resends(alerts), output_dir)
-
-
-def _without_resends(reports: DataFrame) -> DataFrame:
-    return reports.dropDuplicates(["report_id"])
+    return AppendedTable(without_resends(alerts, "report_id"), output_dir)

@@ -6,8 +6,8 @@ Exact answers are restated in ``sql/``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import CROP_DELIVERIES, CROP_YIELD_RAW, Dataset
-from threshery.sources.scratch import scratch_folder
 from threshery.streaming import crop_feeds
 from threshery.streaming.tables import read_arrivals
 

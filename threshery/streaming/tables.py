@@ -10,14 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from threshery.operators.merging import latest_per_key
-from threshery.sources.files import is_file, join_path
-from threshery.sources.tables import (
-    append_table,
-    current_parts,
-    read_table,
-    replace_table,
-    table_exists,
-)
+from threshery.runtime.files import is_file, join_path
+from threshery.sources.tables import append_table, read_table, replace_table, table_exists
+from threshery.sources.versions import current_folders
 
 # Rows count however late they are, so state never expires and belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -38,7 +33,8 @@ def read_arrivals(
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamedTable(ABC):
@@ -102,7 +98,7 @@ class UpdatedTable(StreamedTable):
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         version = F.lit(batch_id).cast("bigint")
         versions = append_table(changed.withColumn("batch_id", version), self.path)
-        if len(current_parts(changed.sparkSession, self.path)) > BATCHES_PER_COMPACTION:
+        if len(current_folders(changed.sparkSession, self.path)) > BATCHES_PER_COMPACTION:
             replace_table(self._latest(versions), self.path)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
@@ -111,7 +107,7 @@ class UpdatedTable(StreamedTable):
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
+    """Apply the settings that the session leaves open, long enough for a query to copy them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
