@@ -52,6 +52,11 @@ def level_ordinal(value: Column, levels: Sequence[str]) -> Column:
     return F.nullif(place, F.lit(0)).cast("int")
 
 
+def most_frequent(value: str, frequency: str) -> Column:
+    """An aggregate over counted values: the one with the highest count, the smallest on ties."""
+    return F.min_by(column(value), F.struct(-column(frequency), column(value)))
+
+
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """One constant array of numbers, strings or (given as dicts) structs.
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType,
 
 from threshery.functions.numeric import finite, is_floating
 
+BOOLEAN_PATTERN = r"(?i)\A(?:true|false)\z"
 INTEGER_PATTERN = r"\A *+[+-]?+\d++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,4})?+ *+\z"
 
@@ -19,7 +20,7 @@ def parse_as(text: Column, data_type: DataType) -> Column:
         return text
     value = text.try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        return F.when(F.lower(text).isin("true", "false"), value)
+        return F.when(text.rlike(BOOLEAN_PATTERN), value)
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(INTEGER_PATTERN), value)
     if isinstance(data_type, NumericType):

@@ -1,4 +1,4 @@
-"""Data-quality audits: spellings, duplicates, contradictions and coverage."""
+"""Data-quality audits: frequencies, duplicates, contradictions and coverage."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from threshery.functions.columns import column, identifiers
 from threshery.functions.numeric import percentage, present
-from threshery.functions.text import fold_spelling
-from threshery.operators.joins import Lookup, join_on_keys
+from threshery.operators.joins import join_on_keys
 from threshery.operators.numbering import with_position
 from threshery.operators.profile import distinct_counts
-from threshery.operators.reshaping import stack
-from threshery.runtime.scratch import checkpoint
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -36,26 +33,6 @@ def share_of_total(df: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("percentage", share)
 
 
-def spelling_variants(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Spellings that differ from another in their column only by case or white space.
-
-    Each comes with the ``usual_spelling`` of its kind: the most frequent, then the smallest.
-    """
-    spellings = checkpoint(
-        stack(df, {name: column(name) for name in cols})
-        .groupBy("column_name", F.col("value").alias("spelling"))
-        .agg(F.count("*").alias("frequency"))
-        .withColumn("folded", fold_spelling(F.col("spelling")))
-    )
-    kind = ["column_name", "folded"]
-    usual = spellings.groupBy(kind).agg(
-        F.count("*").alias("variants"),
-        F.min_by("spelling", F.struct(-F.col("frequency"), "spelling")).alias("usual_spelling"),
-    )
-    variants = Lookup.of(usual.where("variants > 1"), kind).join(spellings)
-    return variants.select("column_name", "spelling", "frequency", "usual_spelling")
-
-
 def mark_duplicates(df: DataFrame, order_by: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``is_duplicate``: whether a row with a smaller unique key is equal in all ``cols``.
 

@@ -15,7 +15,7 @@ from threshery.functions.columns import column, identifiers
 from threshery.functions.numeric import uniform_draw
 from threshery.operators.joins import attach_stats
 
-_SAMPLE_SIZE = 2000
+SAMPLE_SIZE = 2000
 _RESTARTS = 12
 _SAMPLE_ITERATIONS = 25
 # The clustering has settled once at most this share of rows is nearer to another cluster's mean.
@@ -100,10 +100,10 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
 def _weighted_sample(
     df: DataFrame, key: str, features: Sequence[str], seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SAMPLE_SIZE`` points, far ones more likely, and how many rows each stands for."""
+    """About ``SAMPLE_SIZE`` points, far ones more likely, and how many rows each stands for."""
     from_origin = _squared_distances(features, np.zeros((1, len(features))))[0]
     scored = df.withColumn("_importance", 1 + from_origin / len(features))
-    chance = F.least(F.lit(1.0), F.try_divide("_importance", "_total") * _SAMPLE_SIZE)
+    chance = F.least(F.lit(1.0), F.try_divide("_importance", "_total") * SAMPLE_SIZE)
     drawn = attach_stats(scored, scored.agg(F.sum("_importance").alias("_total"))).where(
         uniform_draw(column(key), seed) <= chance
     )

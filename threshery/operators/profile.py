@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import array_literal, column, level_ordinal
+from threshery.functions.columns import array_literal, column, level_ordinal, most_frequent
 from threshery.functions.numeric import Measure, present, round_half_even
 from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
@@ -127,7 +127,7 @@ def describe_text(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
         .agg(
             F.sum("frequency").alias("count"),
             F.count("*").alias("unique_count"),
-            F.min_by("value", F.struct(-F.col("frequency"), "value")).alias("top_value"),
+            most_frequent("value", "frequency").alias("top_value"),
             F.max("frequency").alias("top_frequency"),
         )
     )

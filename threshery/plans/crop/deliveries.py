@@ -1,17 +1,25 @@
 """Bringing later reports into stored tables. Reports arrive at least once and in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from threshery.operators.merging import latest_per_key, upsert
 from threshery.operators.numbering import with_surrogate_key
 from threshery.plans.crop import rules
-from threshery.plans.crop.cleaning_job import CLEANED_SCHEMA, ready_to_store
+from threshery.plans.crop.cleaning_job import (
+    CLEANED_SCHEMA,
+    CLEANED_TABLE,
+    ready_to_store,
+    store_cleaned,
+)
+from threshery.plans.crop.loading import read_raw_table
+from threshery.runtime.files import join_path
 from threshery.runtime.scratch import stage
-from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
-from threshery.sources.tables import append_table, conform, read_table, replace_table
+from threshery.sources.datasets import CROP_DELIVERIES, HARVEST_COLUMNS, schema_of
+from threshery.sources.tables import append_table, conform, read_table, replace_table, table_exists
 
+CURRENT_TABLE = "current"
 CURRENT_SCHEMA = schema_of(
     {
         **HARVEST_COLUMNS,
@@ -23,6 +31,32 @@ CURRENT_SCHEMA = schema_of(
 )
 
 
+def run_append(
+    spark: SparkSession, source: str, output_dir: str, raw_table: str | None = None
+) -> DataFrame:
+    """Append delivered reports to the cleaned table, each of them once.
+
+    If the output folder has no cleaned table yet, the raw table is cleaned first.
+    """
+    table = join_path(output_dir, CLEANED_TABLE)
+    if not table_exists(spark, table):
+        store_cleaned(read_raw_table(spark, output_dir, raw_table), table)
+    return append_deliveries(read_table(spark, source, CROP_DELIVERIES.schema), table)
+
+
+def run_upsert(
+    spark: SparkSession, source: str, output_dir: str, raw_table: str | None = None
+) -> DataFrame:
+    """Merge delivered reports into the table of one current observation per business key.
+
+    If the output folder has no such table yet, it is started from the raw table.
+    """
+    table = join_path(output_dir, CURRENT_TABLE)
+    if not table_exists(spark, table):
+        store_current(read_raw_table(spark, output_dir, raw_table), table)
+    return upsert_deliveries(read_table(spark, source, CROP_DELIVERIES.schema), table)
+
+
 def append_deliveries(deliveries: DataFrame, cleaned_table: str) -> DataFrame:
     """Add each report that the cleaned table lacks, continuing its ids in ``report_id`` order."""
     stored = read_table(deliveries.sparkSession, cleaned_table, CLEANED_SCHEMA)

@@ -10,7 +10,7 @@ from threshery.plans.crop import rules
 from threshery.plans.crop.cleaning_job import CLEANED_SCHEMA, CLEANED_TABLE, store_cleaned
 from threshery.plans.crop.exploration_job import read_clean_export, summarize
 from threshery.plans.crop.exports import CLEAN_EXPORT, Export, export_clean, export_flagged
-from threshery.plans.crop.loading import QUARANTINE_TABLE, RAW_TABLE, store_raw
+from threshery.plans.crop.loading import QUARANTINE_TABLE, read_raw_table, store_raw
 from threshery.plans.outputs import read_report, save_report
 from threshery.plans.progress import Counts, Progress, fingerprint, require_equal
 from threshery.runtime.concurrency import run_together
@@ -18,7 +18,6 @@ from threshery.runtime.files import join_path
 from threshery.sources.csv_exports import read_export
 from threshery.sources.csv_lines import count_lines, read_lines
 from threshery.sources.csv_records import PLAIN
-from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table
 
 RUN_REPORT = "run_summary"
@@ -58,7 +57,7 @@ def _load(spark: SparkSession, source: str, output_dir: str) -> Counts:
 
 
 def _clean(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
-    raw = read_table(spark, join_path(output_dir, RAW_TABLE), CROP_YIELD_RAW.schema)
+    raw = read_raw_table(spark, output_dir)
     # The load has just numbered the rows from 1 without gaps.
     cleaned = store_cleaned(raw, join_path(output_dir, CLEANED_TABLE), renumber=False)
     is_clean = rules.is_clean()

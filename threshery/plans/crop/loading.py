@@ -15,7 +15,7 @@ from threshery.runtime.scratch import stage
 from threshery.sources.csv_lines import read_lines, record_lines
 from threshery.sources.csv_records import PLAIN, TRIMMED, check_records, faulty_lines
 from threshery.sources.datasets import CROP_YIELD_RAW, HARVEST_COLUMNS, schema_of
-from threshery.sources.tables import replace_table
+from threshery.sources.tables import read_table, replace_table
 
 RAW_TABLE = "raw"
 QUARANTINE_TABLE = "rejected_lines"
@@ -28,6 +28,11 @@ def load_raw_table(spark: SparkSession, source: str, output_dir: str) -> DataFra
     return store_raw(read_lines(spark, source), output_dir)
 
 
+def read_raw_table(spark: SparkSession, output_dir: str, elsewhere: str | None = None) -> DataFrame:
+    """The raw table that a load left in the output folder, unless one elsewhere is named."""
+    return read_table(spark, elsewhere or join_path(output_dir, RAW_TABLE), CROP_YIELD_RAW.schema)
+
+
 def store_raw(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the raw table with the lines that fit its schema, and the quarantine with the rest.
 

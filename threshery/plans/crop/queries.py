@@ -18,6 +18,7 @@ from threshery.operators import (
     regression,
     robust,
     sketches,
+    spelling,
 )
 from threshery.plans.crop import (
     audits,
@@ -30,6 +31,7 @@ from threshery.plans.crop import (
     forecast,
     loading,
     quality,
+    repairs,
     reviews,
     rules,
 )
@@ -90,25 +92,22 @@ def crop_files_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned table, then append each delivered report to it once."""
-    table = scratch_folder(spark)
-    cleaning_job.store_cleaned(_raw(spark, data_dir), table)
-    appended = deliveries.append_deliveries(CROP_DELIVERIES.read(spark, data_dir), table)
+    source, raw_table = CROP_DELIVERIES.path(data_dir), CROP_YIELD_RAW.path(data_dir)
+    appended = deliveries.run_append(spark, source, scratch_folder(spark), raw_table)
     return appended.drop("cleaning_notes", "created_at")
 
 
 def crop_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one observation per business key, then merge the delivered revisions into it."""
-    table = scratch_folder(spark)
-    deliveries.store_current(_raw(spark, data_dir), table)
-    current = deliveries.upsert_deliveries(CROP_DELIVERIES.read(spark, data_dir), table)
+    source, raw_table = CROP_DELIVERIES.path(data_dir), CROP_YIELD_RAW.path(data_dir)
+    current = deliveries.run_upsert(spark, source, scratch_folder(spark), raw_table)
     return current.drop("reported_at")
 
 
 def crop_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged observations, then let hand-made verdicts override flags and yields."""
-    output_dir = scratch_folder(spark)
-    reviews.store_for_review(_raw(spark, data_dir), output_dir)
-    merged = reviews.merge_reviews(CROP_REVIEWS.read(spark, data_dir), output_dir)
+    source, raw_table = CROP_REVIEWS.path(data_dir), CROP_YIELD_RAW.path(data_dir)
+    merged = reviews.run_merge(spark, source, scratch_folder(spark), raw_table)
     return merged.select("raw_id", "yield", "data_quality_flag", "review_id")
 
 
@@ -117,6 +116,11 @@ def crop_review_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.check_verdicts(CROP_REVIEWS.read(spark, data_dir))
 
 
+def crop_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often checks by hand confirm or overrule each flag, to judge the cleaning rules by."""
+    return reviews.rule_agreement(_cleaned(spark, data_dir), CROP_REVIEWS.read(spark, data_dir))
+
+
 # Reading and writing files
 
 
@@ -237,7 +241,26 @@ def crop_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that stay apart after trimming although only case or white space differs."""
-    return audit.spelling_variants(_cleaned(spark, data_dir), rules.NAME_COLUMNS)
+    return spelling.spelling_variants(_cleaned(spark, data_dir), rules.NAME_COLUMNS)
+
+
+# Proposed repairs
+
+
+def crop_standardised_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation's business key with each name in its usual spelling."""
+    keys = _cleaned(spark, data_dir).select("id", *rules.BUSINESS_KEY)
+    return spelling.respell(keys, rules.NAME_COLUMNS)
+
+
+def crop_yield_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yields that are a power of ten off from production per area, with the likely true value."""
+    return repairs.unit_slips(_cleaned(spark, data_dir))
+
+
+def crop_rainfall_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing or deviant rainfall, with the figure usually reported for that state and year."""
+    return repairs.rainfall_repairs(_cleaned(spark, data_dir))
 
 
 # Profiles of the clean observations

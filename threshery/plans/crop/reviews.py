@@ -1,6 +1,6 @@
 """Applying the verdicts of checks made by hand to the stored observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
@@ -9,9 +9,10 @@ from threshery.operators.cleaning import check_domain
 from threshery.operators.joins import Lookup
 from threshery.operators.merging import latest_per_key
 from threshery.plans.crop import rules
+from threshery.plans.crop.loading import read_raw_table
 from threshery.runtime.files import join_path
-from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
-from threshery.sources.tables import read_table, replace_table
+from threshery.sources.datasets import CROP_REVIEWS, HARVEST_COLUMNS, schema_of
+from threshery.sources.tables import read_table, replace_table, table_exists
 
 REVIEWED_TABLE = "reviewed"
 UNUSABLE_TABLE = "unusable_reviews"
@@ -30,6 +31,20 @@ REVIEWED_SCHEMA = schema_of(
     }
 )
 
+_RECENCY = ["reviewed_at", "review_id"]
+
+
+def run_merge(
+    spark: SparkSession, source: str, output_dir: str, raw_table: str | None = None
+) -> DataFrame:
+    """Let the verdicts of reviews override the flags and yields of the stored observations.
+
+    If the output folder has no reviewed table yet, it is started from the raw table.
+    """
+    if not table_exists(spark, join_path(output_dir, REVIEWED_TABLE)):
+        store_for_review(read_raw_table(spark, output_dir, raw_table), output_dir)
+    return merge_reviews(read_table(spark, source, CROP_REVIEWS.schema), output_dir)
+
 
 def check_verdicts(reviews: DataFrame, strict: bool = False) -> DataFrame:
     """Each verdict's place among the quality flags. In strict mode a wrong one fails the job."""
@@ -53,15 +68,13 @@ def merge_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
     stored = read_table(reviews.sparkSession, table, REVIEWED_SCHEMA)
     replace_table(_unusable(reviews, stored), join_path(output_dir, UNUSABLE_TABLE))
 
-    recency = ["reviewed_at", "review_id"]
-    valid = reviews.where(F.col("verdict").isin(rules.FLAGS)).drop("note")
-    latest = latest_per_key(valid, ["raw_id"], recency).select("raw_id", F.struct("*").alias("new"))
-    is_newer = F.struct([f"new.{name}" for name in recency]) > F.struct(recency)
+    latest = _deciding(reviews).select("raw_id", F.struct("*").alias("new"))
+    is_newer = F.struct([f"new.{name}" for name in _RECENCY]) > F.struct(_RECENCY)
     decided = {
         "yield": F.coalesce("new.corrected_yield", "reported_yield"),
         "data_quality_flag": F.col("new.verdict"),
         "cleaning_notes": F.lit(REVIEWED_NOTE),
-        **{name: F.col(f"new.{name}") for name in recency},
+        **{name: F.col(f"new.{name}") for name in _RECENCY},
     }
     with_reviews = Lookup.of(latest, ["raw_id"]).join(stored, "left")
     merged = with_reviews.withColumns(
@@ -70,6 +83,26 @@ def merge_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
     return replace_table(merged.drop("new"), table, REVIEWED_SCHEMA)
 
 
+def rule_agreement(cleaned: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per flag that the rules gave: its rows, and what the reviews of them decided."""
+    verdicts = _deciding(reviews).selectExpr("raw_id AS id", "verdict", "corrected_yield")
+    agrees = F.col("verdict") == F.col("data_quality_flag")
+    judged = Lookup.of(verdicts, ["id"]).join(cleaned, "left")
+    return judged.groupBy("data_quality_flag").agg(
+        F.count("*").alias("records"),
+        F.count("verdict").alias("reviewed"),
+        F.count_if(agrees).alias("confirmed"),
+        F.count_if(~agrees).alias("overruled"),
+        F.count("corrected_yield").alias("corrected"),
+    )
+
+
+def _deciding(reviews: DataFrame) -> DataFrame:
+    """The latest review with a valid verdict for each raw id."""
+    valid = reviews.where(F.col("verdict").isin(rules.FLAGS)).drop("note")
+    return latest_per_key(valid, ["raw_id"], _RECENCY)
+
+
 def _unusable(reviews: DataFrame, stored: DataFrame) -> DataFrame:
     cited = reviews.groupBy("raw_id").agg(F.count("*").alias("citations"))
     unknown = Lookup.of(cited.join(stored, "raw_id", "left_anti"), ["raw_id"])

@@ -6,11 +6,6 @@ WITH ranked AS (
     FROM name_summaries
     WHERE dimension = 'season' OR count >= 50
     QUALIFY dimension = 'season' OR position <= 10
-),
-correlations AS (
-    SELECT variable, variable_order, nullif(corr(value, yield), 'nan'::DOUBLE) AS r
-    FROM complete_numbers
-    GROUP BY ALL
 )
 SELECT
     struct_pack(
@@ -35,30 +30,30 @@ SELECT
         SELECT list(
             struct_pack(variable, r) ORDER BY round(abs(r), 12) DESC NULLS LAST, variable_order
         )
-        FROM correlations
+        FROM yield_correlations
     ) AS correlation_with_yield,
     (
-        SELECT list(
+        SELECT coalesce(list(
             struct_pack(
                 season := name, count, avg_yield, median_yield, sd_yield, min_yield, max_yield
             ) ORDER BY position
-        )
+        ), [])
         FROM ranked
         WHERE dimension = 'season'
     ) AS seasonal_summary,
     (
-        SELECT list(
+        SELECT coalesce(list(
             struct_pack(state := name, count, avg_yield, total_production, total_area)
             ORDER BY position
-        )
+        ), [])
         FROM ranked
         WHERE dimension = 'state'
     ) AS top_states,
     (
-        SELECT list(
+        SELECT coalesce(list(
             struct_pack(crop := name, count, avg_yield, total_production, total_area, avg_rainfall)
             ORDER BY position
-        )
+        ), [])
         FROM ranked
         WHERE dimension = 'crop'
     ) AS top_crops

@@ -1,10 +1,6 @@
 SELECT
     row_number() OVER (
-        ORDER BY round(abs(unrounded), 12) DESC NULLS LAST, variable_order
+        ORDER BY round(abs(r), 12) DESC NULLS LAST, variable_order
     )::INTEGER AS position,
-    variable, round(unrounded, 3) AS r
-FROM (
-    SELECT variable, variable_order, nullif(corr(value, yield), 'nan'::DOUBLE) AS unrounded
-    FROM complete_numbers
-    GROUP BY ALL
-)
+    variable, round(r, 3) AS r
+FROM yield_correlations

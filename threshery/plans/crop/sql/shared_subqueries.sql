@@ -21,20 +21,33 @@ clean AS (
 measured AS (
     SELECT *, yield::DECIMAL(18, 9) AS fine_yield FROM clean WHERE yield IS NOT NULL
 ),
-numbers AS (
-    SELECT id, yield,
-        unnest(range(1, 8)) AS variable_order,
+variables AS (
+    SELECT unnest(range(1, 8)) AS variable_order,
         unnest(['crop_year', 'area', 'production', 'annual_rainfall', 'fertilizer', 'pesticide',
-            'yield']) AS variable,
-        unnest([crop_year, area, production, annual_rainfall, fertilizer, pesticide,
-            yield::DECIMAL(27, 8)]) AS value
-    FROM clean
+            'yield']) AS variable
+),
+numbers AS (
+    SELECT *
+    FROM (
+        SELECT id, yield,
+            unnest(range(1, 8)) AS variable_order,
+            unnest([crop_year, area, production, annual_rainfall, fertilizer, pesticide,
+                yield::DECIMAL(27, 8)]) AS value
+        FROM clean
+    )
+    JOIN variables USING (variable_order)
 ),
 complete_numbers AS (
     SELECT id, variable, variable_order, value::DOUBLE AS value, yield::DOUBLE AS yield
     FROM numbers
     QUALIFY count(numbers.value) OVER (PARTITION BY id) = 7
 ),
+yield_correlations AS (
+    SELECT variable, variable_order, nullif(corr(value, yield), 'nan'::DOUBLE) AS r
+    FROM variables
+    LEFT JOIN complete_numbers USING (variable, variable_order)
+    GROUP BY ALL
+),
 points AS (
     SELECT variable AS predictor, value AS x, yield AS y
     FROM numbers

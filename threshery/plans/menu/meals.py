@@ -1,9 +1,12 @@
 """Completing each main dish to a balanced meal with a side and a drink.
 
-Items are not paired with each other. Each is placed on a fixed grid by the tenths of a meal's fat,
-protein and carbohydrates that it supplies, and each grid cell keeps its least salty and sugary side
-and drink. The best side and drink for every possible shortfall follow from the grid alone, and a
-main dish then needs a single lookup.
+Items are never paired with each other. Each is placed on a fixed grid by the tenths of a meal's
+fat, protein and carbohydrates that it supplies, and each grid cell keeps its least salty and sugary
+side and drink. The best side and drink for every possible shortfall follow from the grid alone,
+whose size does not depend on the menu, and a main dish then needs a single lookup.
+
+Best means the least ``cost``: the squared shares by which the meal misses its three targets, plus a
+small weight times the shares of the sodium and sugar limits that the side and the drink use up.
 """
 
 from itertools import product
@@ -11,9 +14,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import all_of
+from threshery.functions.columns import all_of, any_of
 from threshery.operators.cleaning import complete_rows
 from threshery.operators.joins import Lookup
+from threshery.plans.menu.labels import contradictions
 from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.runtime.scratch import checkpoint
 
@@ -21,65 +25,65 @@ from threshery.runtime.scratch import checkpoint
 # carbohydrates, and a third of the daily allowances of sodium (mg) and sugars (g).
 MEAL_TARGETS = {"total_fat": 23, "protein": 35, "carbohydrates": 88}
 MEAL_LIMITS = {"sodium": 800, "sugars": 30}
-KCAL_PER_GRAM = {"total_fat": 9, "protein": 4, "carbohydrates": 4}
+# A balanced meal is within this share of every target.
+TOLERANCE = 0.25
+LIMIT_WEIGHT = 0.1
 # Food with at least this many calories is a main dish; what is served in millilitres is a drink.
 MAIN_DISH_CALORIES = 300
 
-# Three items, each rounded to a tenth, bring a meal within 15% of every target.
 _STEPS = 10
 _AXES = [f"{name}_steps" for name in MEAL_TARGETS]
 _CELL = ["vegetarian", *_AXES]
-_COURSES = ["main", "side", "drink"]
 
 
 def balanced_meals(menu: DataFrame) -> DataFrame:
-    """One meal, with its nutrient totals, per main dish whose best completion is within the limits.
+    """Each main dish with its best side and drink and their totals, if that meal is balanced.
 
     A vegetarian main dish gets a vegetarian side and drink.
     """
     items = _placed_items(menu)
-    completions = Lookup.of(_best_completions(items.where("course != 'main'")), _CELL)
+    completions = _for_every_shortfall(_best_combinations(items.where("course != 'main'")))
     shortfalls = items.where("course = 'main'").select(
         "vegetarian", *[(_STEPS - F.col(axis)).alias(axis) for axis in _AXES], _item().alias("main")
     )
-    names = product(_COURSES, ["row_id", "item"])
-    meals = completions.join(shortfalls).selectExpr(
+    names = product(["main", "side", "drink"], ["row_id", "item"])
+    completed = Lookup.of(completions, _CELL).join(shortfalls)
+    meals = completed.selectExpr(
         *[f"{course}.{name} AS {course}_{name}" for course, name in names],
         "vegetarian",
         *[f"main.{name} + side.{name} + drink.{name} AS {name}" for name in NUTRIENTS],
     )
-    return meals.where(_within_limits())
+    is_enough = all_of(F.col(n) >= grams * (1 - TOLERANCE) for n, grams in MEAL_TARGETS.items())
+    return meals.where(is_enough & _fits_a_meal())
 
 
 def _placed_items(menu: DataFrame) -> DataFrame:
-    """Items with a believable label that fit into a meal, with their course and grid cell."""
-    energy = sum(F.col(name) * float(kcal) for name, kcal in KCAL_PER_GRAM.items())
-    adds_up = F.abs(F.col("calories") - energy) <= 20 + energy / 5
-    is_believable = (F.least(*NUTRIENTS) >= 0) & adds_up
-    steps = [F.rint(F.col(name) / grams * _STEPS) for name, grams in MEAL_TARGETS.items()]
+    """Items with a believable label that fit into a meal, with course, cost and grid cell."""
+    is_believable = F.col("serving_size").isNotNull() & ~any_of(contradictions(menu).values())
     course = (
         F.when(F.col("serving_size").rlike(r"(?i)ml\s*$"), "drink")
         .when(F.col("calories") >= MAIN_DISH_CALORIES, "main")
         .otherwise("side")
     )
-    fits = is_believable & _within_limits() & (F.greatest(*steps) <= _STEPS)
-    return complete_rows(menu, NUTRIENTS).where(fits).withColumns(
+    steps = [F.rint(F.col(name) / grams * _STEPS) for name, grams in MEAL_TARGETS.items()]
+    usable = complete_rows(menu, NUTRIENTS).where(is_believable & _fits_a_meal())
+    return usable.withColumns(
         {
             "course": course,
             "vegetarian": F.coalesce("vegetarian", F.lit(False)),
-            "burden": sum(F.col(name) / limit for name, limit in MEAL_LIMITS.items()),
+            "cost": LIMIT_WEIGHT * sum(F.col(name) / most for name, most in MEAL_LIMITS.items()),
             **{axis: step.cast("int") for axis, step in zip(_AXES, steps, strict=True)},
         }
     )
 
 
-def _best_completions(extras: DataFrame) -> DataFrame:
-    """Per grid cell, the ``side`` and ``drink`` that add up to it with the least burden."""
+def _best_combinations(extras: DataFrame) -> DataFrame:
+    """Per grid cell up to a whole meal, the cheapest ``side`` and ``drink`` that add up to it."""
     for_each_diet = F.explode(F.array_distinct(F.array("vegetarian", F.lit(False))))
     best = checkpoint(
         extras.withColumn("vegetarian", for_each_diet)
         .groupBy("course", *_CELL)
-        .agg(F.min_by(_item(), F.struct("burden", "row_id")).alias("best"))
+        .agg(F.min_by(_item(), F.struct("cost", "row_id")).alias("best"))
     )
     sides, drinks = (
         best.where(F.col("course") == course).select(*_CELL, F.col("best").alias(course))
@@ -87,21 +91,37 @@ def _best_completions(extras: DataFrame) -> DataFrame:
     )
     # A side asks for the drink in each cell that it leaves room for.
     for axis in _AXES:
-        sides = sides.withColumn(f"total_{axis}", F.explode(F.sequence(axis, F.lit(_STEPS))))
+        totals = F.explode(F.sequence(axis, F.lit(_STEPS)))
+        sides = sides.where(F.col(axis) <= _STEPS).withColumn(f"total_{axis}", totals)
         sides = sides.withColumn(axis, F.col(f"total_{axis}") - F.col(axis))
-    least_burden = F.expr("struct(side.burden + drink.burden, side.row_id, drink.row_id)")
-    return (
-        Lookup.of(drinks, _CELL)
-        .join(sides)
-        .groupBy("vegetarian", *[F.col(f"total_{axis}").alias(axis) for axis in _AXES])
-        .agg(F.min_by(F.struct("side", "drink"), least_burden).alias("best"))
-        .select(*_CELL, "best.*")
-    )
+    combined = Lookup.of(drinks, _CELL).join(sides)
+    placed = combined.withColumns({axis: F.col(f"total_{axis}") for axis in _AXES})
+    return _cheapest_per_cell(placed.withColumn("cost", F.expr("side.cost + drink.cost")))
+
+
+def _for_every_shortfall(combinations: DataFrame) -> DataFrame:
+    """Offer each combination to other cells at the cost of the miss, which adds up axis by axis."""
+    most_steps = round(_STEPS * (1 + TOLERANCE))
+    shortfall = F.explode(F.sequence(F.lit(_STEPS - most_steps), F.lit(_STEPS)))
+    for axis in _AXES:
+        miss = (F.col(axis) - F.col("shortfall")) / _STEPS
+        offers = combinations.withColumn("shortfall", shortfall).withColumns(
+            {"cost": F.col("cost") + miss * miss, axis: F.col("shortfall")}
+        )
+        combinations = _cheapest_per_cell(offers)
+    return combinations
+
+
+def _cheapest_per_cell(combinations: DataFrame) -> DataFrame:
+    order = F.expr("struct(cost, side.row_id AS side_id, drink.row_id AS drink_id)")
+    cheapest = F.min_by(F.struct("side", "drink", "cost"), order).alias("cheapest")
+    return combinations.groupBy(_CELL).agg(cheapest).select(*_CELL, "cheapest.*")
 
 
 def _item() -> Column:
-    return F.struct("row_id", "item", "burden", *NUTRIENTS)
+    return F.struct("row_id", "item", "cost", *NUTRIENTS)
 
 
-def _within_limits() -> Column:
-    return all_of(F.col(name) <= limit for name, limit in MEAL_LIMITS.items())
+def _fits_a_meal() -> Column:
+    most = {name: grams * (1 + TOLERANCE) for name, grams in MEAL_TARGETS.items()} | MEAL_LIMITS
+    return all_of(F.col(name) <= amount for name, amount in most.items())

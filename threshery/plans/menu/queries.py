@@ -7,7 +7,7 @@ functions themselves to choose where output goes. Exact answers are restated in
 from pyspark.sql import DataFrame, SparkSession
 
 from threshery.operators import distribution, profile, sketches
-from threshery.plans.menu import meals, nutrition, nutrition_job, reading, recommendations
+from threshery.plans.menu import labels, meals, nutrition, nutrition_job, reading, recommendations
 from threshery.plans.outputs import save_report
 from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import MENU_CSV_LINES, MENU_ITEMS
@@ -73,6 +73,11 @@ def menu_duplicate_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return nutrition.duplicate_marks(_menu(spark, data_dir))
 
 
+def menu_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many nutrition labels contradict themselves, and in which way."""
+    return labels.label_consistency(_menu(spark, data_dir))
+
+
 def approx_menu_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common item names with estimated frequencies, from one pass."""
     return sketches.frequent_values(_menu(spark, data_dir), "item", FREQUENT_SHARE)

@@ -5,20 +5,25 @@ WITH ratios AS (
         nullif(total_fat / protein, 'nan'::DOUBLE) AS fat_protein_ratio
     FROM menu_items
 ),
--- One row per menu row and variable. Variables 1 to 6 are the nutrients, 12 and 13 the ratios.
+-- Variables 1 to 6 are the nutrients, 12 and 13 the ratios.
+variable_names AS (
+    SELECT unnest(range(1, 14)) AS variable,
+        unnest(['calories', 'total_fat', 'protein', 'carbohydrates', 'sodium', 'sugars',
+            'saturated_fat', 'fiber', 'cholesterol', 'iron__dv', 'servings',
+            'protein_per_100cal', 'fat_protein_ratio']) AS column_name
+),
+-- One row per menu row and variable.
 variables AS (
     SELECT * REPLACE (if(isfinite(value), value, NULL) AS value)
     FROM (
         SELECT row_id, item,
             unnest(range(1, 14)) AS variable,
-            unnest(['calories', 'total_fat', 'protein', 'carbohydrates', 'sodium', 'sugars',
-                'saturated_fat', 'fiber', 'cholesterol', 'iron__dv', 'servings',
-                'protein_per_100cal', 'fat_protein_ratio']) AS column_name,
             unnest([calories, total_fat, protein, carbohydrates, sodium, sugars,
                 saturated_fat, fiber, cholesterol, iron__dv, servings,
                 protein_per_100cal, fat_protein_ratio]) AS value
         FROM ratios
     )
+    JOIN variable_names USING (variable)
 ),
 binned AS (
     SELECT *,

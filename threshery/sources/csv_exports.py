@@ -34,7 +34,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType, dialect: Dia
     ``file_name`` and ``row_counter`` give the rows' order.
     """
     as_text = schema_of(dict.fromkeys(schema.names, StringType()))
-    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False)
+    # Left at its default, the reader would take quoted empty text for null before the dialect can.
+    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0")
     return reader.csv(versions.locations_to_read(spark, path), as_text).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("row_counter"),

@@ -7,41 +7,35 @@ Exact answers are restated in ``sql/``.
 from pyspark.sql import DataFrame, SparkSession
 
 from threshery.runtime.scratch import scratch_folder
-from threshery.sources.datasets import CROP_DELIVERIES, CROP_YIELD_RAW, Dataset
-from threshery.streaming import crop_feeds
-from threshery.streaming.tables import read_arrivals
-
-
-def _arrivals(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return read_arrivals(spark, dataset.path(data_dir), dataset.schema)
+from threshery.sources.datasets import CROP_DELIVERIES, CROP_YIELD_RAW
+from threshery.streaming.jobs import run_feed, run_yield_alerts
 
 
 def stream_crop_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports as they arrive and store each one once, however often it is sent."""
-    deliveries = _arrivals(spark, data_dir, CROP_DELIVERIES)
-    return crop_feeds.cleaned_reports(deliveries, scratch_folder(spark)).catch_up()
+    source = CROP_DELIVERIES.path(data_dir)
+    return run_feed(spark, source, scratch_folder(spark), keep="cleaned_reports")
 
 
 def stream_daily_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving observations per load day and quality flag."""
-    observations = _arrivals(spark, data_dir, CROP_YIELD_RAW)
-    return crop_feeds.daily_flag_counts(observations, scratch_folder(spark)).catch_up()
+    source = CROP_YIELD_RAW.path(data_dir)
+    return run_feed(spark, source, scratch_folder(spark), keep="daily_flag_counts")
 
 
 def stream_crop_yield_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each crop's clean yield statistics current as observations arrive."""
-    observations = _arrivals(spark, data_dir, CROP_YIELD_RAW)
-    return crop_feeds.crop_yield_stats(observations, scratch_folder(spark)).catch_up()
+    source = CROP_YIELD_RAW.path(data_dir)
+    return run_feed(spark, source, scratch_folder(spark), keep="crop_yield_stats")
 
 
 def stream_duplicate_key_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the reports for business keys that come more than once, resends aside."""
-    deliveries = _arrivals(spark, data_dir, CROP_DELIVERIES)
-    return crop_feeds.repeated_keys(deliveries, scratch_folder(spark)).catch_up()
+    source = CROP_DELIVERIES.path(data_dir)
+    return run_feed(spark, source, scratch_folder(spark), keep="repeated_keys")
 
 
 def stream_yield_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each report whose yield is unusual for its crop."""
-    deliveries = _arrivals(spark, data_dir, CROP_DELIVERIES)
-    history = CROP_YIELD_RAW.read(spark, data_dir)
-    return crop_feeds.yield_alerts(deliveries, history, scratch_folder(spark)).catch_up()
+    source, history = CROP_DELIVERIES.path(data_dir), CROP_YIELD_RAW.path(data_dir)
+    return run_yield_alerts(spark, source, scratch_folder(spark), history)

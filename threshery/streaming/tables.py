@@ -52,9 +52,9 @@ class StreamedTable(ABC):
         with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived and return the table."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """``start``, wait until the stream has caught up or is stopped, and return the table."""
+        self.start(every).awaitTermination()
         return self.read()
 
     @abstractmethod
