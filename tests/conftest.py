@@ -27,6 +27,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
@@ -60,6 +61,12 @@ def no_broadcasts(set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, "-1")
 
 
+@pytest.fixture
+def all_partitions(set_conf):
+    """Keep small shuffles spread over all their partitions, as large ones would be."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -75,6 +82,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), size=0)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """The sample tables, and then small tables full of edge cases."""

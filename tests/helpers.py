@@ -7,9 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from threshery.catalog import equivalent_sql
 from threshery.sources.datasets import DATASETS
+from threshery.sources.versions import current_folders
 
 
 def rows(df):
@@ -30,7 +34,7 @@ def column_of(spark, items, data_type="double"):
 
 def table(spark, records, ddl):
     """A DataFrame from tuples, sent through Arrow so that no Python worker has to start."""
-    schema = spark.createDataFrame([], ddl).schema
+    schema = StructType.fromDDL(ddl)
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
@@ -38,7 +42,7 @@ def table(spark, records, ddl):
 def dataset_rows(spark, dataset, records):
     """Rows of an input table from dicts; omitted columns are null."""
     complete = [tuple(map(record.get, dataset.schema.names)) for record in records]
-    return table(spark, complete, dataset.schema)
+    return table(spark, complete, dataset.schema.toDDL())
 
 
 def write_parquet(path, dataset, records):
@@ -56,20 +60,48 @@ def duckdb_over(data_dir):
     return connection
 
 
-def csv_records(folder):
-    """The header and the records of an export, across its files in name order."""
+def write_lines(path, lines):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def exported(spark, path):
+    """The header and the records of an export's current version, across its files in name order."""
+    (folder,) = current_folders(spark, str(path))
     header, records = None, []
-    for path in sorted(Path(folder).glob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
+    for name in sorted(Path(folder).glob("*.csv")):
+        with name.open(newline="", encoding="utf-8") as file:
             header, *rest = csv.reader(file)
         records += rest
     return header, records
 
 
+def names_in(folder):
+    return {path.name for path in Path(folder).iterdir() if not path.name.startswith(".")}
+
+
+def failing(df):
+    """The same table, but every job that reads it stops with an error."""
+    return df.repartition(2).where(F.assert_true(F.rand(0) > 1, F.lit("stopped")).isNull())
+
+
+def largest_partition_share(df):
+    sizes = values(df.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_matches_sql(answer, query, data_dir):
+    """Compare an Arrow table with what DuckDB makes of the query's SQL, in types and in rows."""
+    connection = duckdb_over(data_dir)
+    found, expected = connection.from_arrow(answer), connection.sql(equivalent_sql(query))
+    assert (found.columns, found.types) == (expected.columns, expected.types)
+    assert_same_rows(found.fetchall(), expected.fetchall())
+
+
 def assert_same_rows(actual, expected):
     """Compare two collections of tuples in any order, allowing floats their rounding noise."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

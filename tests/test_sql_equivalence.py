@@ -1,40 +1,79 @@
 """Every query with one right answer agrees with its DuckDB statement, in types and in rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import assert_matches_sql
 from threshery.catalog import equivalent_sql, named_queries
+from threshery.operators.joins import BROADCAST_LIMIT_SETTING
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
-WITH_LOOKUPS = [
-    "crop_load_rejects",
+
+UNUSUAL_SETTINGS = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+SENSITIVE_TO_SETTINGS = [
+    "crop_delivery_upsert",
+    "crop_flag_shares",
     "crop_name_variants",
     "crop_peer_outliers",
+    "crop_raw_load",
+    "crop_review_merge",
     "crop_season_box_stats",
     "menu_correlation_matrix",
+    "stream_daily_flag_counts",
     "stream_yield_alerts",
 ]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    connection = duckdb_over(data_dir)
-    found, expected = connection.from_arrow(actual), connection.sql(equivalent_sql(QUERIES[name]))
-    assert (found.columns, found.types) == (expected.columns, expected.types)
-    assert_same_rows(found.fetchall(), expected.fetchall())
+@pytest.fixture(scope="class")
+def answers(request, spark):
+    """The results of the class's selected queries, computed side by side to save time."""
+    session = spark.newSession()
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+
+    def answer(name):
+        return QUERIES[name](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(answer, name) for name in names}
+
+
+class Comparison:
+    tables: str
+    settings = {}
+
+    def test_query_matches_its_sql(self, request, answers, name):
+        data_dir = request.getfixturevalue(self.tables)
+        assert_matches_sql(answers[name].result(), QUERIES[name], data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+class TestOnSampleTables(Comparison):
+    tables = "sample_dir"
+
 
+@pytest.mark.parametrize("name", WITH_SQL)
+class TestOnAwkwardTables(Comparison):
+    tables = "awkward_dir"
 
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_answer_is_the_same_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
-    assert_matches_sql(spark, name, awkward_dir)
+
+@pytest.mark.parametrize("name", WITH_SQL)
+class TestOnEmptyTables(Comparison):
+    tables = "empty_dir"
 
 
-def test_load_days_ignore_the_session_time_zone(spark, awkward_dir, set_conf):
-    set_conf("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(spark, "stream_daily_flag_counts", awkward_dir)
+@pytest.mark.parametrize("name", SENSITIVE_TO_SETTINGS)
+class TestWithUnusualSettings(Comparison):
+    tables = "awkward_dir"
+    settings = UNUSUAL_SETTINGS
