@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import dataset_rows, rows
-from threshery.plans.crop.forecast import forecast_yield
+from threshery.plans.crop.forecast import forecast_yield, run_forecast
 from threshery.plans.crop.rules import measured_observations
+from threshery.plans.outputs import read_report
 from threshery.sources.datasets import CROP_YIELD_RAW
 
 CROPS = {"Rye": 2, "Cane": 60, None: 5}
@@ -46,10 +47,11 @@ def test_later_rows_are_predicted_closely_without_a_look_at_their_yields(harvest
     assert dict(rows(blind.predictions.drop("yield"))) == pytest.approx(expected)
 
 
-def test_the_model_beats_crop_means_on_the_held_out_years(spark, sample_dir):
-    measured = measured_observations(CROP_YIELD_RAW.read(spark, sample_dir))
-    predictions, errors = forecast_yield(measured)
+def test_the_model_beats_crop_means_on_the_held_out_years(spark, sample_dir, tmp_path):
+    predictions = run_forecast(spark, CROP_YIELD_RAW.path(sample_dir), str(tmp_path))
+    errors = read_report(spark, str(tmp_path), "forecast_errors")
 
+    measured = measured_observations(CROP_YIELD_RAW.read(spark, sample_dir))
     frame = measured.selectExpr("id", "crop", "crop_year", "ln(yield) AS actual").toPandas()
     earlier, later = frame[frame.crop_year <= 2016], frame.merge(predictions.toPandas(), on="id")
     baseline = later.crop.map(earlier.groupby("crop").actual.mean()).fillna(earlier.actual.mean())

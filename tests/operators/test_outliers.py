@@ -23,7 +23,7 @@ def test_fences_fitted_on_some_rows_judge_all_rows(spark):
 def test_each_group_has_fences_of_its_own(spark):
     records = [(key, float(x)) for key, xs in {"a": [1] * 4, None: [50] * 4}.items() for x in xs]
     df = table(spark, [*records, ("a", 50.0), (None, 1.0), ("c", None)], "key string, x double")
-    flagged = outliers.flag_iqr(df, "x", keys=["key"])
+    flagged = outliers.flag_iqr_by(df, "x", ["key"])
     assert flagged.count() == 11
     assert set(rows(flagged.where("is_outlier").select("key", "x"))) == {("a", 50), (None, 1)}
 

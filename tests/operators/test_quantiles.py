@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, column_of, rows, table
+from tests.helpers import assert_same_rows, column_of, largest_partition_share, rows, table
 from threshery.operators import quantiles
-from threshery.operators.quantiles import exact_quantiles
+from threshery.operators.quantiles import exact_quantiles, with_group_quantiles
 
 PROBABILITIES = {"least": 0, "q1": 0.25, "third": 1 / 3, "median": 0.5, "p99": 0.99, "most": 1}
 
@@ -39,6 +39,18 @@ def test_ranges_too_large_to_sort_are_narrowed_in_further_passes(spark, monkeypa
     assert_same_rows(rows(found), [(key, *expected_row(xs)) for key, xs in groups.items()])
 
 
+def test_rows_get_their_groups_quantiles_and_a_huge_group_stays_spread_out(spark, all_partitions):
+    df = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, NULL, id % 1000) AS g", "if(g = 1 OR id % 7 = 0, NULL, sqrt(id)) AS x"
+    )
+    found = with_group_quantiles(df, "x", {"q1": 0.25}, ["g"])
+    frame = found.toPandas()
+    assert len(frame) == 30_000
+    expected = frame.groupby("g", dropna=False).x.transform("quantile", 0.25)
+    np.testing.assert_allclose(frame.q1, expected)
+    assert largest_partition_share(found.where("q1 > 0")) < 0.15
+
+
 def test_only_finite_values_count(spark):
     records = [(x, None) for x in (1.0, 2.0, 3.0, 4.0, None, math.nan, math.inf)]
     found = exact_quantiles(table(spark, records, "x double, y double"), ["x", "y"], {"q1": 0.25})

@@ -53,9 +53,11 @@ def test_rows_are_not_shuffled_to_meet_small_statistics(plan_of, name):
 @pytest.mark.parametrize("name", ["crop_duplicate_count", "menu_duplicate_marks"])
 def test_copies_of_a_row_collapse_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
-    assert "Window" not in plan
+    assert "Window" not in plan and "Broadcast" not in plan
     after_aggregating = re.findall(r" Exchange.*\n.*Aggregate.*partial_", plan)
-    assert len(after_aggregating) == plan.count(" Exchange") > 0
+    by_unique_key = re.findall(r" Exchange hashpartitioning\(coalesce\(row_id", plan)
+    assert after_aggregating
+    assert len(after_aggregating) + len(by_unique_key) == plan.count(" Exchange")
 
 
 def test_a_csv_line_is_parsed_once_by_code_that_the_jvm_compiles(spark, small_dir, capsys):

@@ -13,7 +13,9 @@ from threshery.plans.crop import deliveries, loading, reviews
 from threshery.plans.crop.cleaning_job import run_cleaning
 from threshery.plans.crop.end_to_end import run_files_to_findings
 from threshery.plans.crop.exploration_job import run_exploration
+from threshery.plans.crop.forecast import LAST_TRAINING_YEAR, run_forecast
 from threshery.plans.menu.nutrition_job import run_nutrition_analysis
+from threshery.plans.menu.recommendations import run_recommendations
 from threshery.runtime.session import build_session
 from threshery.sources.tables import read_table, replace_table
 from threshery.sources.versions import superseded_folders
@@ -61,6 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("clean", run_cleaning, raw_table=_RAW, output_dir=_OUTPUT)
     command("explore", run_exploration, export_dir="the clean export", output_dir=_OUTPUT)
     command("nutrition", run_nutrition_analysis, source=_CSV_FILES, output_dir=_OUTPUT)
+    command("recommend", run_recommendations, menu_table="a stored menu", output_dir=_OUTPUT)
+    forecast = command("forecast", run_forecast, raw_table=_RAW, output_dir=_OUTPUT)
+    forecast.add_argument("--last-training-year", type=int, default=LAST_TRAINING_YEAR)
 
     for update in (
         command("append", deliveries.run_append, source=_DELIVERIES, output_dir=_OUTPUT),

@@ -1,10 +1,12 @@
 """Reading text as typed values, more strictly than a cast, which takes ``1d`` for a number."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType
 
-from threshery.functions.numeric import finite, is_floating
+from threshery.functions.numeric import is_floating
 
 BOOLEAN_PATTERN = r"(?i)\A(?:true|false)\z"
 INTEGER_PATTERN = r"\A *+[+-]?+\d++ *+\z"
@@ -16,14 +18,14 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
     Spaces around numbers are ignored, and surplus decimals round half away from zero.
     """
-    if isinstance(data_type, StringType):
-        return text
-    value = text.try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        return F.when(text.rlike(BOOLEAN_PATTERN), value)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(INTEGER_PATTERN), value)
-    if isinstance(data_type, NumericType):
-        number = finite(value) if is_floating(data_type) else value
-        return F.when(text.rlike(NUMBER_PATTERN), number)
+        text = F.when(text.rlike(BOOLEAN_PATTERN), text)
+    elif isinstance(data_type, IntegralType):
+        text = F.when(text.rlike(INTEGER_PATTERN), text)
+    elif isinstance(data_type, NumericType):
+        text = F.when(text.rlike(NUMBER_PATTERN), text)
+    value = text.try_cast(data_type)
+    if is_floating(data_type):
+        # Too large a number becomes infinite. Unlike a condition, nullif parses the text only once.
+        value = F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
     return value

@@ -46,7 +46,7 @@ def mark_duplicates(df: DataFrame, order_by: str, cols: Sequence[str] | None = N
         .agg(F.min(column(order_by)).alias(order_by))
         .select(column(order_by), F.lit(True).alias("_is_first"))
     )
-    marked = join_on_keys(df, firsts, [order_by], "left")
+    marked = join_on_keys(df, firsts.hint("merge"), [order_by], "left")
     return marked.withColumn("is_duplicate", F.col("_is_first").isNull()).drop("_is_first")
 
 

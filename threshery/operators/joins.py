@@ -34,11 +34,6 @@ def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.select("*", *constants)
 
 
-def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every row the statistics of its group, or nulls. Without keys, there is one group."""
-    return Lookup.of(stats, keys).join(df, "left") if keys else attach_stats(df, stats)
-
-
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A checkpointed table of facts per key, to be joined onto many rows. Null matches null.

@@ -1,7 +1,7 @@
 """Centred sums of squares and products, from which correlations and fitted lines follow."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from threshery.functions.numeric import Measure, finite
 from threshery.operators.joins import Lookup
 from threshery.operators.reshaping import constant_table, for_every_column, stack_numbers
 
+# The indexes of a pair's columns, and where its three sums lie in an array of products.
+_PAIR_FIELDS = "x int, y int, xx int, yy int, xy int"
+
 
 def pearson_r() -> Column:
     """The correlation on a row of moments."""
@@ -51,45 +54,25 @@ def pair_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Rows that miss the same columns are summed together, which costs one multiplication per pair
     and row. A pair's moments are then pooled from the sums in which both of its columns occur.
     """
-    size = len(cols)
-    slots = {pair: slot for slot, pair in enumerate(combinations_with_replacement(range(size), 2))}
+    indexes = range(len(cols))
+    slots = {pair: slot for slot, pair in enumerate(combinations_with_replacement(indexes, 2))}
     pairs = [
-        {"i": i, "j": j, "xx": slots[i, i], "yy": slots[j, j], "xy": slots[min(i, j), max(i, j)]}
-        for i in range(size)
-        for j in range(size)
+        {"x": x, "y": y, "xx": slots[x, x], "yy": slots[y, y], "xy": slots[min(x, y), max(x, y)]}
+        for x, y in product(indexes, indexes)
     ]
-    fields = "i int, j int, xx int, yy int, xy int"
 
     def by_pair(per_pattern: DataFrame) -> DataFrame:
-        every_pair = F.inline(array_literal(pairs, f"struct<{fields}>"))
-        return per_pattern.select("*", every_pair).where("means[i] + means[j] IS NOT NULL")
+        every_pair = F.inline(array_literal(pairs, f"struct<{_PAIR_FIELDS}>"))
+        return per_pattern.select("*", every_pair).where("means[x] + means[y] IS NOT NULL")
 
     centres, sums = _pattern_sums(df, cols, list(slots))
-    pooled_means = by_pair(centres).groupBy("i", "j").agg(
-        F.expr("sum(n * means[i]) / sum(n) AS mean_x"),
-        F.expr("sum(n * means[j]) / sum(n) AS mean_y"),
-        F.expr("int(min(lows[i]) < max(highs[i])) AS x_varies"),
-        F.expr("int(min(lows[j]) < max(highs[j])) AS y_varies"),
-    )
-    pooled = (
-        by_pair(sums)
-        .join(F.broadcast(pooled_means), ["i", "j"])
-        .selectExpr("*", "means[i] - mean_x AS dx", "means[j] - mean_y AS dy")
-        .groupBy("i", "j")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("first(mean_x) AS mean_x"),
-            F.expr("sum((products[xx] + n * (dx * dx)) * x_varies) AS sxx"),
-            F.expr("sum((products[yy] + n * (dy * dy)) * y_varies) AS syy"),
-            F.expr("sum((products[xy] + n * (dx * dy)) * x_varies * y_varies) AS sxy"),
-        )
-    )
+    one_per_pair = _pooled(by_pair(centres), by_pair(sums))
     names = array_literal(cols, "string")
     return (
-        constant_table(df.sparkSession, pairs, fields)
-        .join(F.broadcast(pooled), ["i", "j"], "left")
+        constant_table(df.sparkSession, pairs, _PAIR_FIELDS)
+        .join(F.broadcast(one_per_pair), ["x", "y"], "left")
         .fillna(0, ["n"])
-        .withColumns({"col_x": names[F.col("i")], "col_y": names[F.col("j")]})
+        .withColumns({"col_x": names[F.col("x")], "col_y": names[F.col("y")]})
         .select("col_x", "col_y", "n", "mean_x", "sxx", "syy", "sxy")
     )
 
@@ -97,7 +80,10 @@ def pair_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _pattern_sums(
     df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> tuple[DataFrame, DataFrame]:
-    """Two passes per pattern of missing values: means and ranges, then centred ``products``."""
+    """Two passes per pattern of missing values: means and ranges, then centred ``products``.
+
+    The sums are written as SQL, which is much quicker to build than one ``Column`` per pair.
+    """
     names = [f"v{index}" for index in range(len(cols))]
     values = df.select([Measure.of(df, name).double for name in cols]).toDF(*names)
     values = values.selectExpr("*", f"xxhash64({_each('{} IS NULL', names)}) AS pattern")
@@ -111,10 +97,32 @@ def _pattern_sums(
     deviations = lookup.join(values).selectExpr(
         "pattern", *[f"{name} - means[{index}] AS {name}" for index, name in enumerate(names)]
     )
-    products = _each("sum({})", [f"v{i} * v{j}" for i, j in pairs])
+    products = _each("sum({})", [f"{names[x]} * {names[y]}" for x, y in pairs])
     sums = deviations.groupBy("pattern").agg(F.expr(f"array({products}) AS products"))
     return lookup.table, lookup.join(sums)
 
 
+def _pooled(centres: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add up each pair's patterns, shifting their products from their own means to the pair's."""
+    one_per_pair = centres.groupBy("x", "y").agg(
+        F.expr("sum(n * means[x]) / sum(n) AS mean_x"),
+        F.expr("sum(n * means[y]) / sum(n) AS mean_y"),
+        F.expr("int(min(lows[x]) < max(highs[x])) AS x_varies"),
+        F.expr("int(min(lows[y]) < max(highs[y])) AS y_varies"),
+    )
+    return (
+        sums.join(F.broadcast(one_per_pair), ["x", "y"])
+        .selectExpr("*", "means[x] - mean_x AS dx", "means[y] - mean_y AS dy")
+        .groupBy("x", "y")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("first(mean_x) AS mean_x"),
+            F.expr("sum((products[xx] + n * (dx * dx)) * x_varies) AS sxx"),
+            F.expr("sum((products[yy] + n * (dy * dy)) * y_varies) AS syy"),
+            F.expr("sum((products[xy] + n * (dx * dy)) * x_varies * y_varies) AS sxy"),
+        )
+    )
+
+
 def _each(template: str, terms: Sequence[str]) -> str:
     return ", ".join(map(template.format, terms))

@@ -52,7 +52,7 @@ def with_surrogate_key(
     offsets = with_total_before(sizes, identifiers(block), "_size", name="_before")
 
     in_block = F.row_number().over(Window.partitionBy(*identifiers(block)).orderBy(column(counter)))
-    placed = rows.withColumn("_in_block", in_block).join(offsets, block, "left")
+    placed = rows.withColumn("_in_block", in_block).join(offsets.hint("merge"), block, "left")
     before = F.coalesce("_before", F.raise_error(f"Cannot number rows with a null in {order_by}"))
     number = before + F.col("_in_block") + (start - 1)
     return placed.select(number.alias(name), *identifiers(df.drop(name).columns))

@@ -17,12 +17,13 @@ def top_rows(df: DataFrame, order_by: SortKeys, n: int) -> DataFrame:
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """The first ``n`` rows by an ascending key."""
-    return top_rows(df, identifiers(order_by), n)
+    return top_rows(_near_end(df, order_by[0], n, ascending=True), identifiers(order_by), n)
 
 
 def last_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """The last ``n`` rows by an ascending key, still in ascending order."""
-    return first_rows(df.orderBy([column(key).desc() for key in order_by]).limit(n), n, order_by)
+    near_end, key = _near_end(df, order_by[0], n, ascending=False), identifiers(order_by)
+    return top_rows(near_end.orderBy(key, ascending=False).limit(n), key, n)
 
 
 def n_largest(df: DataFrame, col: str, order_by: Sequence[str], n: int = 5) -> DataFrame:
@@ -58,3 +59,13 @@ def uniform_sample(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFra
     # The chance of too few is under 1e-40.
     share = (4 * size + 100) / max(df.count(), 1)
     return df.where(draw <= share).orderBy(draw, column(key)).limit(size)
+
+
+def _near_end(df: DataFrame, col: str, n: int, ascending: bool) -> DataFrame:
+    """The rows with one of the ``n`` outermost values of a column, or with none.
+
+    Finding the values first lets the scan skip the other columns nearly everywhere.
+    """
+    outermost = df.select(column(col)).orderBy(column(col), ascending=ascending).take(n)
+    known = [value for (value,) in outermost if value is not None]
+    return df.where(column(col).isin(known) | column(col).isNull())

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.numeric import Measure, percentage, round_half_even
-from threshery.operators.joins import attach_group_stats
-from threshery.operators.quantiles import exact_quantiles
+from threshery.operators.joins import attach_stats
+from threshery.operators.quantiles import exact_quantiles, with_group_quantiles
 
 FENCE_FACTOR = 1.5
 
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
+
 
 def with_fences(quartiles: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
     """Add the bounds ``k`` interquartile ranges beyond ``q1`` and ``q3``; all become doubles.
@@ -29,7 +32,7 @@ def fit_fences(
     df: DataFrame, col: str, keys: Sequence[str] = (), k: float = FENCE_FACTOR
 ) -> DataFrame:
     """Per group with values: ``n``, exact ``q1`` and ``q3``, and both bounds."""
-    quartiles = exact_quantiles(df, [col], {"q1": 0.25, "q3": 0.75}, keys)
+    quartiles = exact_quantiles(df, [col], _QUARTILES, keys)
     return with_fences(quartiles.drop("column_name"), k)
 
 
@@ -39,27 +42,25 @@ def outside_fences(value: Column) -> Column:
 
 
 def with_quartiles(
-    df: DataFrame,
-    col: str,
-    where: Column | None = None,
-    keys: Sequence[str] = (),
-    k: float = FENCE_FACTOR,
+    df: DataFrame, col: str, where: Column | None = None, k: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Give every row the quartiles and bounds of its group, fitted on the rows ``where`` picks."""
-    fences = fit_fences(df if where is None else df.where(where), col, keys, k)
-    return attach_group_stats(df, fences, keys).drop("n")
+    """Give every row the same quartiles and bounds, fitted on the rows that ``where`` picks."""
+    fences = fit_fences(df if where is None else df.where(where), col, k=k)
+    return attach_stats(df, fences.drop("n"))
 
 
 def flag_iqr(
-    df: DataFrame,
-    col: str,
-    fit_where: Column | None = None,
-    keys: Sequence[str] = (),
-    k: float = FENCE_FACTOR,
+    df: DataFrame, col: str, fit_where: Column | None = None, k: float = FENCE_FACTOR
 ) -> DataFrame:
     """``with_quartiles`` plus ``is_outlier``, which is null for a missing value."""
     is_outlier = outside_fences(Measure.of(df, col).double)
-    return with_quartiles(df, col, fit_where, keys, k).withColumn("is_outlier", is_outlier)
+    return with_quartiles(df, col, fit_where, k).withColumn("is_outlier", is_outlier)
+
+
+def flag_iqr_by(df: DataFrame, col: str, keys: Sequence[str], k: float = FENCE_FACTOR) -> DataFrame:
+    """``flag_iqr`` with quartiles and bounds of its own for each group, null keys included."""
+    fenced = with_group_quantiles(df, col, _QUARTILES, keys, partial(with_fences, k=k))
+    return fenced.withColumn("is_outlier", outside_fences(Measure.of(df, col).double))
 
 
 def iqr_fences(
@@ -67,7 +68,7 @@ def iqr_fences(
 ) -> DataFrame:
     """One row: quartiles and bounds fitted on some rows, and how many of all rows lie outside."""
     limits = [F.max(name).alias(name) for name in ("q1", "q3", "lower_bound", "upper_bound")]
-    flagged = flag_iqr(df, col, fit_where, k=k)
+    flagged = flag_iqr(df, col, fit_where, k)
     return flagged.agg(*limits, F.count_if("is_outlier").alias("outlier_count"))
 
 

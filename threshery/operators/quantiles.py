@@ -8,17 +8,17 @@ up to about a hundred million rows per group and three up to a trillion, and wha
 mostly counts.
 
 A range is a row that says: ``_size`` values lie from ``_low`` to ``_high``, and ``_rank`` of the
-group's ``n`` values lie below them.
+group's ``_total`` lie below them.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from threshery.functions.columns import any_of, identifiers
-from threshery.functions.numeric import INTEGER_AS_DECIMAL
+from threshery.functions.columns import any_of, column, identifiers
+from threshery.functions.numeric import INTEGER_AS_DECIMAL, Measure
 from threshery.operators.joins import Lookup, total_bytes
 from threshery.operators.reshaping import stack_numbers
 from threshery.runtime.scratch import checkpoint_with_metrics
@@ -26,6 +26,9 @@ from threshery.runtime.scratch import checkpoint_with_metrics
 # The most rows in a range whose values get sorted, and the slices that a larger one is cut into.
 SORT_LIMIT = 1_000_000
 SLICES = 16_384
+# Groups of up to about this many rows are simply sorted. A sample of this share tells them apart.
+SMALL_GROUP_ROWS = 4096
+_SIZING_SAMPLE = 0.01
 
 # The first ranges are 1.6% wide on a logarithmic scale. All doubles fall into 91,000 of them.
 _COARSE_RANGE = "floor(64 * signum(value) * log1p(abs(value)))"
@@ -44,15 +47,66 @@ def exact_quantiles(
     zero-based position (n - 1)p of the sorted values. Decimal and integer columns are interpolated
     in decimals, so that results can be rounded or compared without floating-point error.
     """
-    if not all(0 <= p <= 1 for p in probabilities.values()):
-        raise ValueError("Probabilities must lie between 0 and 1")
     group = [*keys, "column_name"]
     wanted = any_of(_holds_quantile(p) for p in probabilities.values())
     neighbours = _select_ranks(stack_numbers(df, cols, keys), group, wanted)
 
     exact_type = _exact_type((df.schema[name].dataType for name in cols), probabilities.values())
     quantiles = [_interpolate(p, exact_type).alias(name) for name, p in probabilities.items()]
-    return neighbours.groupBy(*identifiers(group), "n").agg(*quantiles)
+    return neighbours.groupBy(*identifiers(group), F.col("_total").alias("n")).agg(*quantiles)
+
+
+def with_group_quantiles(
+    df: DataFrame,
+    col: str,
+    probabilities: Mapping[str, float],
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda quantiles: quantiles,
+) -> DataFrame:
+    """Give every row the ``exact_quantiles`` of its group, or nulls if it has no values.
+
+    Counting pays off only for large groups. The rows of all the others are shuffled once, sorted
+    within their group and need no join, however many groups there are. ``derive`` may add columns
+    that follow from the quantiles; they are then worked out once per group and not for every row.
+    """
+    sample = df.select(identifiers(keys)).sample(_SIZING_SAMPLE, seed=0)
+    sizes = sample.groupBy(identifiers(keys)).agg(F.count("*").alias("_size"))
+    large = Lookup.of(sizes.where(F.col("_size") > SMALL_GROUP_ROWS * _SIZING_SAMPLE), keys)
+
+    ascending = Window.partitionBy(*identifiers(keys)).orderBy(F.asc_nulls_last("_low"))
+    in_small = derive(_on_first_rows(large.join(df, "left_anti"), col, probabilities, ascending))
+    added = in_small.drop(*df.columns, "_low").columns
+    spread = [F.first(column(name), True).over(_whole(ascending)).alias(name) for name in added]
+    by_sorting = in_small.select(*identifiers(df.columns), *spread)
+    if large.size_in_bytes == 0:
+        return by_sorting
+
+    in_large = large.join(df, "left_semi")
+    counted = exact_quantiles(in_large, [col], probabilities, keys).drop("column_name", "n")
+    return by_sorting.unionByName(Lookup.of(derive(counted), keys).join(in_large, "left"))
+
+
+def _on_first_rows(
+    df: DataFrame, col: str, probabilities: Mapping[str, float], ascending: WindowSpec
+) -> DataFrame:
+    """Put each group's quantiles on its first row, treating every row as a range of one value."""
+    ranges = df.withColumn("_low", Measure.of(df, col).double).withColumns(
+        {
+            "_size": F.lit(1),
+            "_rank": F.row_number().over(ascending) - 1,
+            "_total": F.count("_low").over(_whole(ascending)),
+        }
+    )
+    exact_type = _exact_type([df.schema[col].dataType], probabilities.values())
+    quantiles = [
+        F.when(F.col("_rank") == 0, _interpolate(p, exact_type, _whole(ascending))).alias(name)
+        for name, p in probabilities.items()
+    ]
+    return ranges.select(*identifiers(df.columns), "_low", *quantiles)
+
+
+def _whole(group: WindowSpec) -> WindowSpec:
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _select_ranks(points: DataFrame, group: Sequence[str], wanted: Column) -> DataFrame:
@@ -60,7 +114,7 @@ def _select_ranks(points: DataFrame, group: Sequence[str], wanted: Column) -> Da
     points = points.withColumn("_coarse", F.expr(_COARSE_RANGE))
     whole_group = Window.partitionBy(*identifiers(group))
     ranges = _count_ranges(points, [*group, "_coarse"]).withColumns(
-        {"_rank": _values_below(group), "n": F.sum("_size").over(whole_group)}
+        {"_rank": _values_below(group), "_total": F.sum("_size").over(whole_group)}
     )
     is_open = F.col("_low") < F.col("_high")
     while True:
@@ -88,7 +142,7 @@ def _split(ranges: Lookup, points: DataFrame) -> DataFrame:
     inside = ranges.join(points).where("value BETWEEN _low AND _high")
     even_slice = F.floor(F.expr("(value - _low) / (_high - _low)") * SLICES)
     part = F.when(F.col("_size") > SORT_LIMIT, even_slice).otherwise(F.col("value"))
-    keys = [*ranges.keys, "n", "_rank", "_part"]
+    keys = [*ranges.keys, "_total", "_rank", "_part"]
     return _count_ranges(inside.withColumn("_part", part), keys).drop("_part")
 
 
@@ -104,7 +158,9 @@ def _values_below(keys: Sequence[str]) -> Column:
 
 
 def _position(probability: float) -> Column:
-    return (F.col("n") - 1) * float(probability)
+    if not 0 <= probability <= 1:
+        raise ValueError("Probabilities must lie between 0 and 1")
+    return (F.col("_total") - 1) * float(probability)
 
 
 def _holds_quantile(probability: float) -> Column:
@@ -113,9 +169,14 @@ def _holds_quantile(probability: float) -> Column:
     return (offset > -1) & (offset < F.col("_size"))
 
 
-def _interpolate(probability: float, exact_type: DecimalType | None) -> Column:
+def _interpolate(
+    probability: float, exact_type: DecimalType | None, window: WindowSpec | None = None
+) -> Column:
+    """The quantile as an aggregate, or a window function, over ranges of one distinct value."""
     neighbour = F.when(_holds_quantile(probability), F.col("_low"))
     below, above, fraction = F.min(neighbour), F.max(neighbour), _position(probability) % 1
+    if window is not None:
+        below, above = below.over(window), above.over(window)
     if exact_type is not None:
         below, above = below.cast(exact_type), above.cast(exact_type)
         fraction = fraction.cast(_FRACTION_TYPE)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threshery.functions.columns import any_of, array_literal, column, identifiers
 from threshery.functions.numeric import Measure
-from threshery.operators.joins import attach_group_stats
+from threshery.operators.joins import Lookup
 from threshery.operators.outliers import outside_fences, with_fences
 from threshery.operators.reshaping import for_every_column, stack
 
@@ -48,7 +48,7 @@ def approx_fences(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     )
     fences = with_fences(quartiles)
     outlier_count = F.count_if(outside_fences(F.col("value"))).alias("outlier_count")
-    fenced = attach_group_stats(points, fences, keys)
+    fenced = Lookup.of(fences, keys).join(points)
     return fenced.groupBy(identifiers(fences.columns)).agg(outlier_count)
 
 

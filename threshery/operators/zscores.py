@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import any_of, column, first_match, identifiers
+from threshery.functions.columns import any_of, array_literal, column, identifiers
 from threshery.functions.numeric import Measure, finite
 
 Z_THRESHOLD = 3.0
@@ -85,19 +85,28 @@ def sigma_clip(
     pass are those inside one interval per column, so each pass is a filtered scan and no
     intermediate table is needed.
     """
-    aggregates = _scale_aggregates(df, cols)
     values = {name: Measure.of(df, name).double for name in cols}
+    aggregates = _scale_aggregates(df, cols)
+    history: dict[str, list[dict[str, float]]] = {name: [] for name in cols}
     outside: dict[str, Column] = {}
-    is_removed, passes = F.lit(False), []
+    is_removed = F.lit(False)
     for number in range(1, max_passes + 1):
         scales = _collect_scales(df.where(~is_removed), aggregates)
         tighter = {name: kept for name in cols if (kept := scales[name].clipped_range(threshold))}
         if not tighter:
             break
-        outside |= {name: ~values[name].between(*kept) for name, kept in tighter.items()}
+        for name, (low, high) in tighter.items():
+            history[name].append({"number": number, "low": low, "high": high})
+            outside[name] = ~values[name].between(low, high)
         is_removed = F.coalesce(any_of(outside.values()), F.lit(False))
-        passes.append((is_removed, F.lit(number)))
-    return df.where(is_removed).withColumn("removed_in_pass", first_match(passes).cast("int"))
+    failed = F.concat(*[_failed_passes(values[name], history[name]) for name in cols])
+    return df.where(is_removed).withColumn("removed_in_pass", F.array_min(failed))
+
+
+def _failed_passes(value: Column, intervals: Sequence[Mapping[str, float]]) -> Column:
+    """The numbers of the passes whose interval excludes the value."""
+    passes = array_literal(intervals, "struct<number int, low double, high double>")
+    return F.filter(passes, lambda kept: ~value.between(kept.low, kept.high))["number"]
 
 
 def _scale_aggregates(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:

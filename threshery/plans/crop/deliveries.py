@@ -60,7 +60,7 @@ def run_upsert(
 def append_deliveries(deliveries: DataFrame, cleaned_table: str) -> DataFrame:
     """Add each report that the cleaned table lacks, continuing its ids in ``report_id`` order."""
     stored = read_table(deliveries.sparkSession, cleaned_table, CLEANED_SCHEMA)
-    known = stored.where("report_id IS NOT NULL").select("report_id")
+    known = stored.where("report_id IS NOT NULL").select("report_id").hint("merge")
     new = stage(deliveries.dropDuplicates(["report_id"]).join(known, "report_id", "left_anti"))
     last_id = stored.agg(F.max("id")).first()[0] or 0
     numbered = with_surrogate_key(new.drop("reported_at"), ["report_id"], start=last_id + 1)

@@ -49,7 +49,9 @@ def export_flagged(cleaned: DataFrame) -> Export:
     """The other rows with flag and note for checking by hand, by flag and then latest year."""
     columns = [*rules.BUSINESS_COLUMNS, "data_quality_flag", "cleaning_notes"]
     order = [rules.flag_ordinal(), F.desc("crop_year"), "id"]
-    return Export(FLAGGED_EXPORT, cleaned.where(~rules.is_clean()), columns, order)
+    # A sort reads its input twice. Shuffling the few flagged rows first saves a scan of the table.
+    flagged = cleaned.where(~rules.is_clean()).repartition("id")
+    return Export(FLAGGED_EXPORT, flagged, columns, order)
 
 
 def export_ranking(ranking: DataFrame, output_dir: str, name: str) -> DataFrame:

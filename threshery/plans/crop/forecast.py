@@ -6,14 +6,17 @@ in that state, a trend over the years, and powers of rainfall and of the inputs
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.functions.text import trim_blanks
 from threshery.operators.additive import fit_additive_model
 from threshery.operators.joins import Lookup, attach_stats
 from threshery.plans.crop import rules
+from threshery.plans.outputs import save_report
 from threshery.runtime.scratch import stage
+from threshery.sources.datasets import CROP_YIELD_RAW
+from threshery.sources.tables import read_table
 
 LAST_TRAINING_YEAR = 2016
 
@@ -34,6 +37,19 @@ class Forecast(NamedTuple):
     errors: DataFrame
 
 
+def run_forecast(
+    spark: SparkSession,
+    raw_table: str,
+    output_dir: str,
+    last_training_year: int = LAST_TRAINING_YEAR,
+) -> DataFrame:
+    """Predict later yields from earlier harvests, and report the model's and a baseline's error."""
+    measured = rules.measured_observations(read_table(spark, raw_table, CROP_YIELD_RAW.schema))
+    predictions, errors = forecast_yield(measured, last_training_year)
+    save_report(errors, output_dir, "forecast_errors")
+    return save_report(predictions, output_dir, "forecast")
+
+
 def forecast_yield(measured: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> Forecast:
     """Learn from the harvests up to a year and predict the ones after it.
 

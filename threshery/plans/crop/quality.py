@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threshery.functions.columns import any_of
 from threshery.functions.numeric import Measure
 from threshery.operators.audit import period_gaps
-from threshery.operators.outliers import flag_iqr
+from threshery.operators.outliers import flag_iqr, flag_iqr_by
 from threshery.operators.sketches import approx_distinct_counts, identity
 from threshery.operators.zscores import flag_zscores
 from threshery.plans.crop import rules
@@ -51,7 +51,7 @@ def state_scorecard(raw: DataFrame) -> DataFrame:
 
 def peer_outliers(measured: DataFrame) -> DataFrame:
     """Yields outside the interquartile fences of their own crop and state."""
-    flagged = flag_iqr(measured, "yield", keys=["crop", "state"]).where("is_outlier")
+    flagged = flag_iqr_by(measured, "yield", ["crop", "state"]).where("is_outlier")
     return flagged.select("id", "crop", "state", "yield", "lower_bound", "upper_bound")
 
 

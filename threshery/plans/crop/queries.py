@@ -36,7 +36,6 @@ from threshery.plans.crop import (
     rules,
 )
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
-from threshery.plans.outputs import save_report
 from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import CROP_CSV_LINES, CROP_DELIVERIES, CROP_REVIEWS, CROP_YIELD_RAW
 
@@ -441,9 +440,7 @@ def crop_yield_robust_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yields after 2016 predicted from earlier harvests; also saves model and baseline errors."""
-    predictions, errors = forecast.forecast_yield(_measured(spark, data_dir))
-    save_report(errors, scratch_folder(spark), "forecast_errors")
-    return predictions
+    return forecast.run_forecast(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
 
 
 # One-pass estimates

@@ -104,15 +104,15 @@ def _deciding(reviews: DataFrame) -> DataFrame:
 
 
 def _unusable(reviews: DataFrame, stored: DataFrame) -> DataFrame:
-    cited = reviews.groupBy("raw_id").agg(F.count("*").alias("citations"))
-    unknown = Lookup.of(cited.join(stored, "raw_id", "left_anti"), ["raw_id"])
+    cited = Lookup.of(reviews.select("raw_id").distinct(), ["raw_id"])
+    found = cited.join(stored, "left_semi").selectExpr("raw_id", "true AS is_known")
     reason = first_match(
         [
             (F.col("raw_id").isNull(), "missing_raw_id"),
-            (F.col("citations").isNotNull(), "unknown_raw_id"),
+            (F.col("is_known").isNull(), "unknown_raw_id"),
             (F.col("verdict").isNull(), "missing_verdict"),
             (~F.col("verdict").isin(rules.FLAGS), "invalid_verdict"),
         ]
     )
-    explained = unknown.join(reviews, "left").select(*reviews.columns, reason.alias("reason"))
-    return explained.where("reason IS NOT NULL")
+    matched = Lookup.of(found, ["raw_id"]).join(reviews, "left")
+    return matched.select(*reviews.columns, reason.alias("reason")).where("reason IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.operators.cleaning import complete_rows
@@ -10,7 +10,11 @@ from threshery.operators.clustering import kmeans
 from threshery.operators.neighbours import nearest_rows
 from threshery.operators.ordering import top_per_group
 from threshery.operators.zscores import exceeds, with_zscores
+from threshery.plans.menu.meals import balanced_meals
 from threshery.plans.menu.nutrition import NUTRIENTS, with_ratios
+from threshery.plans.outputs import report_steps, section_steps
+from threshery.runtime.concurrency import run_together
+from threshery.sources.tables import read_table
 
 _SCORES = [f"{name}_z" for name in NUTRIENTS]
 
@@ -22,6 +26,24 @@ class FoodClusters(NamedTuple):
     profiles: DataFrame
 
 
+def run_recommendations(spark: SparkSession, menu_table: str, output_dir: str) -> DataFrame:
+    """Report food clusters, healthy picks and lower-sodium swaps, and return balanced meals."""
+
+    def clusters(items: DataFrame) -> dict[str, DataFrame]:
+        members, profiles = food_clusters(items)
+        return {"food_clusters": members, "cluster_profiles": profiles}
+
+    menu = read_table(spark, menu_table)
+    reports = {
+        "balanced_meals": balanced_meals,
+        "lower_sodium_swaps": lower_sodium_swaps,
+        "healthy_picks": healthy_picks,
+    }
+    steps = [*report_steps(menu, reports, output_dir), *section_steps(menu, [clusters], output_dir)]
+    meals, *_ = run_together(spark, steps)
+    return meals
+
+
 def food_clusters(menu: DataFrame, k: int = 8) -> FoodClusters:
     """Group the fully labelled items by their standardised nutrients."""
     clustered = kmeans(_standardised(menu), "row_id", _SCORES, k)

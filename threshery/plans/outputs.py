@@ -1,4 +1,4 @@
-"""A job's reports: small Parquet tables below ``reports`` in its output folder."""
+"""A job's reports: Parquet tables below ``reports`` in its output folder."""
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial

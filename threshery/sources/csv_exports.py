@@ -36,11 +36,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType, dialect: Dia
     as_text = schema_of(dict.fromkeys(schema.names, StringType()))
     # Left at its default, the reader would take quoted empty text for null before the dialect can.
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0")
-    return reader.csv(versions.locations_to_read(spark, path), as_text).select(
+    fields = reader.csv(versions.locations_to_read(spark, path), as_text).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("row_counter"),
-        *[
-            parse_as(dialect.text(column(field.name)), field.dataType).alias(field.name)
-            for field in schema
-        ],
+        "*",
     )
+    typed = {field.name: parse_as(column(field.name), field.dataType) for field in schema}
+    return dialect.apply(fields, schema.names).withColumns(typed)

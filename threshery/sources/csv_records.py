@@ -1,6 +1,6 @@
 """Turning the lines of headed CSV files into typed records, with a reason for each bad line."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +30,14 @@ class Dialect:
     missing: tuple[str, ...]
     trim: bool = False
 
-    def text(self, raw: Column) -> Column:
-        """The text of an unquoted field, or null if it stands for a missing value."""
-        value = trim_blanks(raw) if self.trim else raw
-        is_missing = F.array_contains(array_literal([*self.missing, _END_MARK], "string"), value)
-        return F.when(~is_missing, value)
+    def apply(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
+        """Read columns of unquoted fields: trim them if need be, and make missing values null."""
+        if self.trim:
+            df = df.withColumns({name: trim_blanks(column(name)) for name in cols})
+        missing = array_literal([*self.missing, _END_MARK], "string")
+        return df.withColumns(
+            {name: F.when(~F.array_contains(missing, column(name)), column(name)) for name in cols}
+        )
 
 
 PLAIN = Dialect(missing=("", "NA"))
@@ -55,14 +58,13 @@ def split_records(records: DataFrame, width: int, dialect: Dialect) -> DataFrame
     marked = F.concat("line", F.lit(f",{_END_MARK}"))
     parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), _PARSER_OPTIONS)
     # Below a generator the line is parsed once. Below a projection, every filter would repeat it.
-    split = records.select("*", F.inline(F.array(parsed)))
-    return split.withColumns(
+    split = records.select("*", F.inline(F.array(parsed))).withColumns(
         {
             "is_complete": field(width).eqNullSafe(_END_MARK),
             "is_readable": F.coalesce(*reversed(names)).eqNullSafe(_END_MARK),
-            **{name: dialect.text(F.col(name)) for name in names},
         }
     )
+    return dialect.apply(split, names[:width])
 
 
 def field(index: int) -> Column:
