@@ -55,7 +55,7 @@ def test_copies_of_a_row_collapse_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "Window" not in plan and "Broadcast" not in plan
     after_aggregating = re.findall(r" Exchange.*\n.*Aggregate.*partial_", plan)
-    by_unique_key = re.findall(r" Exchange hashpartitioning\(coalesce\(row_id", plan)
+    by_unique_key = re.findall(r" Exchange hashpartitioning\(coalesce\((row_id|_right_key)", plan)
     assert after_aggregating
     assert len(after_aggregating) + len(by_unique_key) == plan.count(" Exchange")
 
