@@ -17,9 +17,10 @@ from threshery.plans.crop.forecast import LAST_TRAINING_YEAR, run_forecast
 from threshery.plans.menu.nutrition_job import run_nutrition_analysis
 from threshery.plans.menu.recommendations import run_recommendations
 from threshery.runtime.session import build_session
-from threshery.sources.tables import read_table, replace_table
+from threshery.sources.tables import replace_table
 from threshery.sources.versions import superseded_folders
 from threshery.streaming.jobs import FEEDS, run_feed, run_yield_alerts
+from threshery.streaming.tables import read_current
 
 _CSV_FILES = "folder of headed CSV files, or a *.parquet table of their lines"
 _OUTPUT = "folder for tables, reports and exports; created if absent"
@@ -86,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of input tables")
     query.add_argument("--save", metavar="TABLE", help="store the whole result here")
     command("queries", _list_queries)
-    command("show", read_table, path="a stored table or report")
+    command("show", read_current, path="a stored table or report")
     command("superseded", _list_superseded, path="a stored table, report or export")
     return parser
 

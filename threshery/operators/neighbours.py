@@ -41,7 +41,7 @@ def nearest_rows(
     and the candidate's as ``neighbour_<name>``. The distance never exceeds ``slack`` plus
     ``factor`` times the least possible one; 0 and 1 make the search exact.
     """
-    own = [key, *carry]
+    own, parent = [key, *carry], [*within, "_parent"]
     used = identifiers(dict.fromkeys([*own, *within, *features]))
     found = ["distance", *identifiers(f"neighbour_{name}" for name in own)]
     could_be_closer = F.col("_best") > slack + factor * F.col("_box_distance")
@@ -51,7 +51,6 @@ def nearest_rows(
     )
     sightings = []
     for level in range(1, _DEEPEST_LEVEL + 1):
-        parent = [*within, "_parent"]
         parents = Lookup.of(open_cells.select(*identifiers(parent), "_is_leaf").distinct(), parent)
         cells = _sub_cells(candidates.select(used), parents, own, features, level)
         # Arranged by query first, the many rows out of a broadcast join need no shuffle.

@@ -54,9 +54,14 @@ def column_info(df: DataFrame) -> DataFrame:
 
 def missing_summary(df: DataFrame) -> DataFrame:
     """The columns ranked by their number of missing values; ties keep the table's order."""
-    counts = null_counts(df).selectExpr("column_name AS variable", "missing AS missing_count")
-    worst_first = [F.desc("missing_count"), level_ordinal(F.col("variable"), df.columns)]
-    return top_rows(counts, worst_first, len(df.columns))
+    return rank_by_missing(null_counts(df), df.columns)
+
+
+def rank_by_missing(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``missing_summary`` from the result of ``null_counts`` or ``column_info``."""
+    missing = counts.selectExpr("column_name AS variable", "missing AS missing_count")
+    worst_first = [F.desc("missing_count"), level_ordinal(F.col("variable"), cols)]
+    return top_rows(missing, worst_first, len(cols))
 
 
 def column_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from threshery.operators.joins import Lookup
 from threshery.operators.outliers import outside_fences, with_fences
 from threshery.operators.reshaping import for_every_column, stack
 
-# With this k, a KLL sketch's quantile is within 0.02% of its true rank 99 times out of 100.
-QUANTILE_SKETCH_SIZE = 16_384
+# With this k, a KLL sketch's quantile is within 0.04% of its true rank 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 8192
 # 2**15 registers give HyperLogLog's distinct counts a relative standard error of 0.6%.
 DISTINCT_REGISTER_BITS = 15
 MERGE_SHARDS = 1024

@@ -15,9 +15,7 @@ from threshery.plans.outputs import read_report, save_report
 from threshery.plans.progress import Counts, Progress, fingerprint, require_equal
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
-from threshery.sources.csv_exports import read_export
 from threshery.sources.csv_lines import count_lines, read_lines
-from threshery.sources.csv_records import PLAIN
 from threshery.sources.tables import read_table
 
 RUN_REPORT = "run_summary"
@@ -68,8 +66,7 @@ def _clean(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
 
 def _export(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
     def write_and_count(export: Export, expected: int) -> int:
-        schema = export.rows.select(export.columns).schema
-        written = read_export(spark, export.write(output_dir), schema, PLAIN).count()
+        written = export.write(output_dir)
         require_equal(f"Rows in {export.name}", expected, written)
         return written
 

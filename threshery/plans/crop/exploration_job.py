@@ -24,8 +24,6 @@ REPORTS: dict[str, Report] = {
     "yearly_trend": partial(yearly_trend, period="crop_year", col="yield"),
     "yield_outliers": partial(outlier_summary, col="yield"),
     "dataset_info": exploration.dataset_info,
-    "column_types": profile.column_info,
-    "missing_values": profile.missing_summary,
     "duplicate_count": audit.duplicate_count,
     "yield_histogram": partial(distribution.histogram_centered, col="yield"),
     "log_yield_histogram": partial(distribution.histogram_log, col="yield"),
@@ -40,9 +38,10 @@ def run_exploration(spark: SparkSession, export_dir: str, output_dir: str) -> Da
     in_file_order = read_clean_export(spark, export_dir)
     clean = in_file_order.select(BUSINESS_COLUMNS)
     preview = partial(exploration.head_and_tail, order_by=["file_name", "row_counter"])
+    sections = [_statistics, _season_boxes, _correlations, _lines, _columns]
     steps = [
         partial(summarize, clean, output_dir),
-        *section_steps(clean, [_statistics, _season_boxes, _correlations, _lines], output_dir),
+        *section_steps(clean, sections, output_dir),
         *report_steps(clean, REPORTS, output_dir),
         *report_steps(in_file_order, {"head_and_tail": preview}, output_dir),
     ]
@@ -66,6 +65,11 @@ def summarize(clean: DataFrame, output_dir: str) -> DataFrame:
     return save_report(exploration.key_findings(clean, rankings), output_dir, FINDINGS_REPORT)
 
 
+def _columns(clean: DataFrame) -> dict[str, DataFrame]:
+    info = checkpoint(profile.column_info(clean))
+    return {"column_types": info, "missing_values": profile.rank_by_missing(info, clean.columns)}
+
+
 def _statistics(clean: DataFrame) -> dict[str, DataFrame]:
     statistics = checkpoint(profile.column_statistics(clean, NUMERIC_COLUMNS))
     wide = profile.as_wide_row(statistics, NUMERIC_COLUMNS, exploration.DETAILED_STATISTICS)

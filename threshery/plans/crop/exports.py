@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import SortKeys
@@ -25,18 +25,21 @@ class Export:
     columns: list[str]
     order: SortKeys
 
-    def write(self, output_dir: str) -> str:
-        """Replace the export and return the folder of its files."""
-        return self._write_sorted(self.rows.orderBy(*self.order), output_dir)
+    def write(self, output_dir: str) -> int:
+        """Replace the export and return the number of rows written."""
+        written = Observation()
+        in_order = self.rows.orderBy(*self.order).select(self.columns)
+        self._write_sorted(in_order.observe(written, F.count("*").alias("rows")), output_dir)
+        return written.get["rows"]
 
     def write_numbered(self, output_dir: str) -> DataFrame:
         """Replace the export and return its rows with their ``position`` in it."""
         numbered = with_position(self.rows.select("id", *self.columns), self.order)
-        self._write_sorted(numbered, output_dir)
+        self._write_sorted(numbered.select(self.columns), output_dir)
         return numbered.select("position", *self.columns)
 
-    def _write_sorted(self, rows: DataFrame, output_dir: str) -> str:
-        return write_csv(rows.select(self.columns), join_path(output_dir, self.name), null="")
+    def _write_sorted(self, rows: DataFrame, output_dir: str) -> None:
+        write_csv(rows, join_path(output_dir, self.name), null="")
 
 
 def export_clean(cleaned: DataFrame) -> Export:

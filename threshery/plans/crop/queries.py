@@ -36,6 +36,7 @@ from threshery.plans.crop import (
     rules,
 )
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
+from threshery.runtime.files import join_path
 from threshery.runtime.scratch import scratch_folder
 from threshery.sources.datasets import CROP_CSV_LINES, CROP_DELIVERIES, CROP_REVIEWS, CROP_YIELD_RAW
 
@@ -76,7 +77,8 @@ def crop_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_eda_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean rows and run the whole exploration on the files; returns key findings."""
     output_dir = scratch_folder(spark)
-    export_dir = exports.export_clean(_cleaned(spark, data_dir)).write(output_dir)
+    exports.export_clean(_cleaned(spark, data_dir)).write(output_dir)
+    export_dir = join_path(output_dir, exports.CLEAN_EXPORT)
     return exploration_job.run_exploration(spark, export_dir, output_dir)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threshery.functions.text import trim_blanks
 from threshery.operators.joins import Lookup
 from threshery.operators.numbering import with_total_before
+from threshery.operators.ordering import first_rows
 from threshery.runtime.scratch import stage
 from threshery.sources.datasets import LINES_SCHEMA
 from threshery.sources.tables import read_table
@@ -43,7 +44,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def read_header(lines: DataFrame) -> list[str]:
     """The column names in the very first line; none if there are no lines."""
-    first = lines.orderBy("line_id").first()
+    first = first_rows(lines, 1, ["line_id"]).first()
     return [] if first is None else next(csv.reader([first.line])) or [""]
 
 

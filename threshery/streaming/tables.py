@@ -24,6 +24,9 @@ STATE_SETTINGS = {
 FILES_PER_BATCH = 10_000
 BATCHES_PER_COMPACTION = 20
 
+# Marks the column that orders the versions of a row, and names the columns that identify the row.
+_KEYS_PROPERTY = "threshery.versionOf"
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -37,6 +40,16 @@ def read_arrivals(
     return reader.parquet(path)
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table or report. If a stream updates it, outdated rows are left out."""
+    stored = read_table(spark, path)
+    for field in stored.schema:
+        if _KEYS_PROPERTY in field.metadata:
+            keys = field.metadata[_KEYS_PROPERTY]
+            return latest_per_key(stored, keys, [field.name]).drop(field.name)
+    return stored
+
+
 class StreamedTable(ABC):
     """A streaming result, and the folder that holds its table and its progress."""
 
@@ -90,19 +103,17 @@ class UpdatedTable(StreamedTable):
         spark = self.stream.sparkSession
         if not table_exists(spark, self.path):
             return spark.createDataFrame([], self.stream.schema)
-        return self._latest(read_table(spark, self.path)).drop("batch_id")
+        return read_current(spark, self.path)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        version = F.lit(batch_id).cast("bigint")
-        versions = append_table(changed.withColumn("batch_id", version), self.path)
-        if len(current_folders(changed.sparkSession, self.path)) > BATCHES_PER_COMPACTION:
-            replace_table(self._latest(versions), self.path)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, ["batch_id"])
+        spark, keys = changed.sparkSession, {_KEYS_PROPERTY: list(self.keys)}
+        version = F.lit(batch_id).cast("bigint").alias("batch_id", metadata=keys)
+        append_table(changed.select("*", version), self.path)
+        if len(current_folders(spark, self.path)) > BATCHES_PER_COMPACTION:
+            replace_table(read_current(spark, self.path).select("*", version), self.path)
 
 
 @contextmanager
