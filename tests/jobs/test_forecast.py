@@ -35,16 +35,16 @@ def harvests(spark):
 
 
 def test_later_rows_are_predicted_closely_without_a_look_at_their_yields(harvests):
-    predictions = forecast_yield(harvests).predictions.orderBy("id").collect()
-    assert len(predictions) == harvests.where("crop_year > 2016").count()
+    earlier, later = harvests.where("crop_year <= 2016"), harvests.where("crop_year > 2016")
+    predictions = forecast_yield(earlier, later).orderBy("id").collect()
+    assert len(predictions) == later.count()
     assert all(0 < row.predicted_yield < 1000 for row in predictions)
     for row in predictions[: -len(ODD_LATER_ROWS)]:
         assert row.predicted_yield == pytest.approx(float(row["yield"]), rel=0.1)
 
-    hidden = F.when(F.col("crop_year") > 2016, 1).otherwise(F.col("yield"))
-    blind = forecast_yield(harvests.withColumns({"yield": hidden, "production": F.col("id")}))
+    blind = forecast_yield(earlier, later.withColumn("yield", F.lit(1)).drop("production"))
     expected = {row.id: row.predicted_yield for row in predictions}
-    assert dict(rows(blind.predictions.drop("yield"))) == pytest.approx(expected)
+    assert dict(rows(blind.select("id", "predicted_yield"))) == pytest.approx(expected)
 
 
 def test_the_model_beats_crop_means_on_the_held_out_years(spark, sample_dir, tmp_path):

@@ -4,8 +4,6 @@ Yield is modelled as a product of factors: one each for the crop, the state, the
 in that state, a trend over the years, and powers of rainfall and of the inputs per hectare.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from threshery.operators.additive import fit_additive_model
 from threshery.operators.joins import Lookup, attach_stats
 from threshery.plans.crop import rules
 from threshery.plans.outputs import save_report
-from threshery.runtime.scratch import stage
 from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table
 
@@ -30,13 +27,6 @@ _LEVELS = {
 }
 
 
-class Forecast(NamedTuple):
-    """``id``, ``yield`` and ``predicted_yield`` of the later rows, and one row of errors."""
-
-    predictions: DataFrame
-    errors: DataFrame
-
-
 def run_forecast(
     spark: SparkSession,
     raw_table: str,
@@ -45,29 +35,38 @@ def run_forecast(
 ) -> DataFrame:
     """Predict later yields from earlier harvests, and report the model's and a baseline's error."""
     measured = rules.measured_observations(read_table(spark, raw_table, CROP_YIELD_RAW.schema))
-    predictions, errors = forecast_yield(measured, last_training_year)
-    save_report(errors, output_dir, "forecast_errors")
-    return save_report(predictions, output_dir, "forecast")
+    earlier = measured.where(F.col("crop_year") <= last_training_year)
+    later = measured.where(F.col("crop_year") > last_training_year)
+    predictions = save_report(forecast_yield(earlier, later), output_dir, "forecast")
+    save_report(forecast_errors(earlier, predictions), output_dir, "forecast_errors")
+    return predictions
+
+
+def forecast_yield(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Learn from the earlier harvests and give each later one a positive ``predicted_yield``."""
+    training = _with_features(earlier).withColumn("log_yield", F.log("yield"))
+    model = fit_additive_model(training, "log_yield", _COVARIATES, _LEVELS)
+    return model.predict(_with_features(later)).select(
+        "id", *rules.BUSINESS_KEY, "yield", F.exp("prediction").alias("predicted_yield")
+    )
 
 
-def forecast_yield(measured: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> Forecast:
-    """Learn from the harvests up to a year and predict the ones after it.
+def forecast_errors(earlier: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The mean absolute error in log yield of the predictions and of a baseline.
 
-    The errors are mean absolute differences of log yield on the later rows, for the model and for
-    a baseline that predicts each crop's earlier mean.
+    The baseline is each crop's earlier mean, or that of all crops if the crop is unknown or new.
     """
-    features = _with_features(measured)
-    earlier = features.where(F.col("crop_year") <= last_training_year)
-    later = features.where(F.col("crop_year") > last_training_year)
-    model = fit_additive_model(earlier, "log_yield", _COVARIATES, _LEVELS)
-    predicted = stage(model.predict(later).select("id", "crop", "yield", "log_yield", "prediction"))
-    errors = _with_baseline(predicted, earlier).agg(
+    per_crop = earlier.groupBy("crop").agg(
+        F.count("*").alias("n"), F.avg(F.log("yield")).alias("crop_mean")
+    )
+    means = Lookup.of(per_crop, ["crop"])
+    overall = means.table.agg(F.expr("sum(n * crop_mean) / sum(n) AS overall_mean"))
+    baseline = F.coalesce(F.when(F.col("crop").isNotNull(), F.col("crop_mean")), "overall_mean")
+    return attach_stats(means.join(predictions, "left"), overall).agg(
         F.count("*").alias("rows"),
-        F.expr("avg(abs(prediction - log_yield))").alias("model_error"),
-        F.expr("avg(abs(baseline - log_yield))").alias("baseline_error"),
+        F.avg(F.abs(F.log("predicted_yield") - F.log("yield"))).alias("model_error"),
+        F.avg(F.abs(baseline - F.log("yield"))).alias("baseline_error"),
     )
-    predicted_yield = F.exp("prediction").alias("predicted_yield")
-    return Forecast(predicted.select("id", "yield", predicted_yield), errors)
 
 
 def _with_features(measured: DataFrame) -> DataFrame:
@@ -75,19 +74,8 @@ def _with_features(measured: DataFrame) -> DataFrame:
     return measured.withColumns(
         {
             **{f"{name}_key": F.lower(trim_blanks(F.col(name))) for name in rules.NAME_COLUMNS},
-            "log_yield": F.log("yield"),
             "log_rainfall": F.log("annual_rainfall"),
             "log_fertilizer_rate": F.log("fertilizer") - F.log("area"),
             "log_pesticide_rate": F.log("pesticide") - F.log("area"),
         }
     )
-
-
-def _with_baseline(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    per_crop = earlier.groupBy("crop").agg(
-        F.count("*").alias("n"), F.avg("log_yield").alias("crop_mean")
-    )
-    means = Lookup.of(per_crop, ["crop"])
-    overall = means.table.agg(F.expr("sum(n * crop_mean) / sum(n) AS overall_mean"))
-    baseline = F.coalesce(F.when(F.col("crop").isNotNull(), F.col("crop_mean")), "overall_mean")
-    return attach_stats(means.join(later, "left"), overall).withColumn("baseline", baseline)

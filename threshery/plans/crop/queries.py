@@ -442,7 +442,8 @@ def crop_yield_robust_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yields after 2016 predicted from earlier harvests; also saves model and baseline errors."""
-    return forecast.run_forecast(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
+    predictions = forecast.run_forecast(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
+    return predictions.select("id", "yield", "predicted_yield")
 
 
 # One-pass estimates
