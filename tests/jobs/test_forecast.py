@@ -53,7 +53,8 @@ def test_the_model_beats_crop_means_on_the_held_out_years(spark, sample_dir, tmp
 
     measured = measured_observations(CROP_YIELD_RAW.read(spark, sample_dir))
     frame = measured.selectExpr("id", "crop", "crop_year", "ln(yield) AS actual").toPandas()
-    earlier, later = frame[frame.crop_year <= 2016], frame.merge(predictions.toPandas(), on="id")
+    earlier = frame[frame.crop_year <= 2016]
+    later = frame.merge(predictions.select("id", "predicted_yield").toPandas())
     baseline = later.crop.map(earlier.groupby("crop").actual.mean()).fillna(earlier.actual.mean())
     baseline_error = (baseline - later.actual).abs().mean()
     model_error = (np.log(later.predicted_yield) - later.actual).abs().mean()

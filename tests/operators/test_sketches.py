@@ -49,7 +49,8 @@ def test_distinct_counts_are_close(spark):
 def test_null_and_empty_text_are_told_apart_in_distinct_counts(spark):
     pairs = [("x", None), (None, "x"), (None, None), ("", "x"), ("x", ""), ("x", "")]
     df = table(spark, [(None, *pair) for pair in pairs], "key int, a string, b string")
-    counted = {"a": sketches.identity(["a"]), "both": sketches.identity("ab", count_null=True)}
+    both = sketches.identity(["a", "b"], count_null=True)
+    counted = {"a": sketches.identity(["a"]), "both": both}
     assert_same_rows(rows(sketches.approx_distinct_counts(df, ["key"], counted)), [(None, 6, 2, 5)])
 
 
@@ -62,3 +63,12 @@ def test_frequent_values_are_all_found_and_rare_ones_never(spark):
     for name, estimate in found.items():
         assert true[name] >= share / 2 * len(names)
         assert abs(estimate - true[name]) <= share / 4 * len(names)
+
+
+def test_a_column_without_values_has_no_estimates(spark, all_partitions):
+    df = spark.range(9).selectExpr("0 AS key", "if(id < 0, id, NULL) AS x")
+    assert rows(sketches.frequent_values(df, "x", 0.1)) == []
+    assert rows(sketches.approx_fences(df, "x", ["key"])) == []
+    assert rows(sketches.approx_quantiles(df.dropna(), ["x"], [50])) == [("x", 50, 0, None)]
+    distinct = sketches.approx_distinct_counts(df, ["key"], {"x": sketches.identity(["x"])})
+    assert rows(distinct) == [(0, 9, 0)]

@@ -1,5 +1,6 @@
 import math
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ def test_the_first_true_condition_decides(spark):
 
 
 def test_levels_are_ordered_as_declared(spark):
-    ordinals = evaluate(spark, ["z", "a", "A", None], "string", lambda x: level_ordinal(x, "za"))
-    assert ordinals == [1, 2, None, None]
+    ordinal = partial(level_ordinal, levels=["z", "a"])
+    assert evaluate(spark, ["z", "a", "A", None], "string", ordinal) == [1, 2, None, None]
 
 
 def test_division_by_zero_gives_a_signed_infinity_or_null(spark):

@@ -15,6 +15,7 @@ from threshery.functions.numeric import Measure
 from threshery.operators.joins import Lookup
 from threshery.operators.outliers import outside_fences, with_fences
 from threshery.operators.reshaping import for_every_column, stack
+from threshery.runtime.scratch import checkpoint_with_metrics
 
 # With this k, a KLL sketch's quantile is within 0.04% of its true rank 99 times out of 100.
 QUANTILE_SKETCH_SIZE = 8192
@@ -82,16 +83,18 @@ def frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:
     Every value that fills at least ``share`` of the non-null rows is listed, and none that fills
     less than half as many.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k_accumulate", column(col), F.lit(tracked))
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    # A shard's counts are off by at most 5.25 / tracked of its rows, so their sums are too.
+    tracked = F.lit(math.ceil(24 / share))
+    top = F.call_function("approx_top_k", column(col), tracked, tracked).alias("top")
+    per_shard, metrics = checkpoint_with_metrics(
+        _by_shard(df.where(column(col).isNotNull())).agg(F.count("*").alias("n"), top),
+        total=F.coalesce(F.sum("n"), F.lit(0)),
+    )
     return (
-        _by_shard(df.where(column(col).isNotNull()))
-        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
-        .agg(F.sum("n").alias("n"), top.alias("top"))
-        .select("n", F.inline("top"))
-        .where(F.col("count") >= F.col("n") * (0.75 * share))
-        .select(F.col("item").alias(col), F.col("count").alias("estimated_frequency"))
+        per_shard.select(F.inline("top"))
+        .groupBy(F.col("item").alias(col))
+        .agg(F.sum("count").alias("estimated_frequency"))
+        .where(F.col("estimated_frequency") >= 0.75 * share * metrics.total)
     )
 
 
