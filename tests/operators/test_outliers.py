@@ -38,3 +38,8 @@ def test_whiskers_end_at_actual_values_and_fliers_lie_beyond(spark):
     plot = boxes.BoxPlot(df.withColumn("y", F.lit(math.nan)), ["x", "y"])
     assert rows(plot.stats()) == [("x", 9, 0, 4, 6, 8, 13, 2), ("y", 0, *[None] * 5, 0)]
     assert sorted(rows(plot.fliers().select("value", "side"))) == [(-40, "low"), (15, "high")]
+
+
+def test_the_measure_may_itself_be_named_value(spark):
+    df = column_of(spark, [1, 1, 1, 1, 9]).toDF("id", "value")
+    assert rows(boxes.box_fliers(df, ["value"])) == [(4, "value", 9, "high")]

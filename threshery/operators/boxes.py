@@ -47,8 +47,9 @@ class BoxPlot:
         Adds ``column_name``, ``value`` and ``side``, which is ``low`` or ``high``.
         """
         side = F.when(F.col("value") < F.col("lower_bound"), "low").otherwise("high").alias("side")
-        beyond = self._points(keep=self._df.columns).where(outside_fences(F.col("value")))
-        return beyond.select(*identifiers(self._df.columns), "column_name", "value", side)
+        kept = [name for name in self._df.columns if name not in ("column_name", "value", "side")]
+        beyond = self._points(kept).where(outside_fences(F.col("value")))
+        return beyond.select(*identifiers(kept), "column_name", "value", side)
 
     def _points(self, keep: Sequence[str]) -> DataFrame:
         return self._boxes.join(stack_numbers(self._df, self._cols, keep))
