@@ -14,8 +14,7 @@ from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
 BROADCAST_LIMIT_SETTING = "spark.threshery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Hot keys are spotted in this share of the rows. It steers only where rows go, never which match.
-_HOT_KEY_SAMPLE = 0.02
+_SIZING_SAMPLE = 0.02
 
 
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -67,11 +66,15 @@ class Lookup:
         """
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        hot_keys = _hot_keys(rows if typical_rows is None else typical_rows, self.keys)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        searched = rows if typical_rows is None else typical_rows
+        hot_keys = checkpoint(large_groups(searched, self.keys, most=partitions))
+        salts = F.coalesce(F.ceil(F.col("_share") * partitions), F.lit(1))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             marked = join_on_keys(side, F.broadcast(hot_keys), self.keys, "left")
-            return marked.fillna(1, ["_salts"]).withColumn("_salt", F.expr(salt)).drop("_salts")
+            with_salt = marked.withColumn("_salts", salts).withColumn("_salt", F.expr(salt))
+            return with_salt.drop("_share", "_salts")
 
         # Unlike a random salt, the partition number is the same when a lost task runs again.
         left = salted(rows, "spark_partition_id() % _salts")
@@ -90,6 +93,20 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], most: int, min_rows: int = 0) -> DataFrame:
+    """Fewer than ``most`` keys: those whose ``_share`` of the rows is above one in ``most``.
+
+    Sizes are judged from a sample, so use this to choose how to treat rows and never which.
+    """
+    sample = rows.select(identifiers(keys)).sample(_SIZING_SAMPLE, seed=0)
+    sizes, metrics = checkpoint_with_metrics(
+        sample.groupBy(identifiers(keys)).agg(F.count("*").alias("_size")), total=F.sum("_size")
+    )
+    share = F.col("_size") / (metrics.total or 1)
+    is_large = (share > 1 / most) & (F.col("_size") > min_rows * _SIZING_SAMPLE)
+    return sizes.where(is_large).select(*identifiers(keys), share.alias("_share"))
+
+
 def total_bytes(df: DataFrame, where: Column | None = None) -> Column:
     """An aggregate that generously estimates how large the rows would be in a broadcast."""
     row_size = F.expr(" + ".join(_field_size(field) for field in df.schema))
@@ -103,17 +120,3 @@ def _field_size(field: StructField) -> str:
     if isinstance(field.dataType, AtomicType):
         return "16L"
     return f"16L + 4L * coalesce(octet_length(cast({name} AS string)), 0)"
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys whose rows fill several shuffle partitions, with that number in ``_salts``.
-
-    There cannot be more of them than there are partitions.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(identifiers(keys)).sample(_HOT_KEY_SAMPLE, seed=0)
-    sizes, metrics = checkpoint_with_metrics(
-        sample.groupBy(identifiers(keys)).agg(F.count("*").alias("_size")), total=F.sum("_size")
-    )
-    salts = F.ceil(F.col("_size") * partitions / (metrics.total or 1)).cast("int")
-    return checkpoint(sizes.select(*identifiers(keys), salts.alias("_salts")).where("_salts > 1"))

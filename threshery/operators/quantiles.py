@@ -19,16 +19,17 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from threshery.functions.columns import any_of, column, identifiers
 from threshery.functions.numeric import INTEGER_AS_DECIMAL, Measure
-from threshery.operators.joins import Lookup, total_bytes
+from threshery.operators.joins import Lookup, large_groups, total_bytes
 from threshery.operators.reshaping import stack_numbers
 from threshery.runtime.scratch import checkpoint_with_metrics
 
 # The most rows in a range whose values get sorted, and the slices that a larger one is cut into.
 SORT_LIMIT = 1_000_000
 SLICES = 16_384
-# Groups of up to about this many rows are simply sorted. A sample of this share tells them apart.
+# A group is small, and simply sorted, if it has up to about this many rows, or if the table is as
+# large as this many such groups.
 SMALL_GROUP_ROWS = 4096
-_SIZING_SAMPLE = 0.01
+MOST_LARGE_GROUPS = 100_000
 
 # The first ranges are 1.6% wide on a logarithmic scale. All doubles fall into 91,000 of them.
 _COARSE_RANGE = "floor(64 * signum(value) * log1p(abs(value)))"
@@ -69,9 +70,8 @@ def with_group_quantiles(
     within their group and need no join, however many groups there are. ``derive`` may add columns
     that follow from the quantiles; they are then worked out once per group and not for every row.
     """
-    sample = df.select(identifiers(keys)).sample(_SIZING_SAMPLE, seed=0)
-    sizes = sample.groupBy(identifiers(keys)).agg(F.count("*").alias("_size"))
-    large = Lookup.of(sizes.where(F.col("_size") > SMALL_GROUP_ROWS * _SIZING_SAMPLE), keys)
+    large_keys = large_groups(df, keys, MOST_LARGE_GROUPS, SMALL_GROUP_ROWS)
+    large = Lookup.of(large_keys.select(identifiers(keys)), keys)
 
     ascending = Window.partitionBy(*identifiers(keys)).orderBy(F.asc_nulls_last("_low"))
     in_small = derive(_on_first_rows(large.join(df, "left_anti"), col, probabilities, ascending))

@@ -7,7 +7,6 @@ in that state, a trend over the years, and powers of rainfall and of the inputs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshery.functions.text import trim_blanks
 from threshery.operators.additive import fit_additive_model
 from threshery.operators.joins import Lookup, attach_stats
 from threshery.plans.crop import rules
@@ -19,12 +18,7 @@ LAST_TRAINING_YEAR = 2016
 
 _COVARIATES = ["crop_year", "log_rainfall", "log_fertilizer_rate", "log_pesticide_rate"]
 # The shrinkage of each level's effects, in rows. Crops differ so much that one row is telling.
-_LEVELS = {
-    ("crop_key",): 0.1,
-    ("state_key",): 5.0,
-    ("season_key",): 20.0,
-    ("crop_key", "state_key"): 2.0,
-}
+_LEVELS = {("crop",): 0.1, ("state",): 5.0, ("season",): 20.0, ("crop", "state"): 2.0}
 
 
 def run_forecast(
@@ -73,7 +67,6 @@ def _with_features(measured: DataFrame) -> DataFrame:
     """Logarithms are null for zero and negative inputs, which the model takes as unknown."""
     return measured.withColumns(
         {
-            **{f"{name}_key": F.lower(trim_blanks(F.col(name))) for name in rules.NAME_COLUMNS},
             "log_rainfall": F.log("annual_rainfall"),
             "log_fertilizer_rate": F.log("fertilizer") - F.log("area"),
             "log_pesticide_rate": F.log("pesticide") - F.log("area"),
