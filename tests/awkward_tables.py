@@ -6,6 +6,8 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
+
 from tests.helpers import write_parquet
 from threshery.sources import datasets
 
@@ -59,6 +61,31 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 900) -> str:
     return str(folder)
 
 
+def write_meal_menu(folder: Path) -> tuple[list[dict], list[dict], list[dict]]:
+    """Write a menu whose best-looking sides are mislabelled; return its mains, sides and drinks."""
+    rng = np.random.default_rng(12)
+    mains = _course(rng, 100, "300 g", [12, 12, 38], [27, 40, 70])
+    sides = _course(rng, 200, "90 g", [5, 6, 15], [10, 13, 35])
+    drinks = _course(rng, 300, "250 ml", [0, 0, 10], [3, 5, 35])
+    faults = [{"total_fat": math.nan}, {"sodium": -5}, {"calories": 0}, {"protein": None}]
+    tempting = {**sides[0], "sodium": 0, "sugars": 0}
+    mislabelled = [{**tempting, "row_id": key, **fault} for key, fault in enumerate(faults)]
+    menu = datasets.MENU_ITEMS
+    write_parquet(menu.path(str(folder)), menu, [*mains, *sides, *drinks, *mislabelled])
+    return mains, sides, drinks
+
+
+def _course(rng, first_id, serving_size, least, most):
+    items = []
+    for key in range(first_id, first_id + 40):
+        fat, protein, carbohydrates = map(int, rng.integers(least, most))
+        item = {"row_id": key, "item": f"Item {key}", "serving_size": serving_size}
+        item |= {"total_fat": fat, "protein": protein, "carbohydrates": carbohydrates}
+        item |= {"calories": 9 * fat + 4 * (protein + carbohydrates), "vegetarian": key % 3 > 0}
+        items.append(item | {"sodium": int(rng.integers(400)), "sugars": int(rng.integers(11))})
+    return items
+
+
 def _keys(rng, count):
     return [-LARGEST - 1, LARGEST, 0, *rng.sample(range(1, 10**12), count)][:count]
 

@@ -1,100 +1,24 @@
-import math
-from itertools import product
-
 import numpy as np
-import pytest
 
-from tests.helpers import dataset_rows
-from threshery.plans.menu import meals, recommendations
-from threshery.plans.menu.meals import MEAL_LIMITS, MEAL_TARGETS
+from tests.awkward_tables import write_meal_menu
+from tests.helpers import names_in
 from threshery.plans.menu.nutrition import NUTRIENTS
+from threshery.plans.menu.recommendations import run_recommendations
+from threshery.plans.outputs import read_report
 from threshery.sources.datasets import MENU_ITEMS
 
 
-@pytest.fixture
-def menu(spark, data_dir):
-    return MENU_ITEMS.read(spark, data_dir)
-
-
-def labelled_items(menu):
-    """The items with all six nutrients, and their z-scores."""
-    items = menu.toArrow().to_pandas().set_index("row_id")
-    items = items[np.isfinite(items[NUTRIENTS]).all(axis=1)]
-    return items, (items[NUTRIENTS] - items[NUTRIENTS].mean()) / items[NUTRIENTS].std(ddof=0)
-
-
-def test_clusters_hold_every_labelled_item_and_report_their_means(menu):
-    items, scores = labelled_items(menu)
-    found = recommendations.food_clusters(menu)
-    members = found.members.toPandas().set_index("row_id").loc[items.index]
-    assert (found.members.count(), set(members.cluster)) == (len(items), set(range(8)))
-    offsets = scores - scores.groupby(members.cluster).transform("mean")
-    np.testing.assert_allclose(members.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
-
-    profiles = found.profiles.orderBy("cluster").toPandas()
-    by_cluster = items[NUTRIENTS].groupby(members.cluster)
-    np.testing.assert_array_equal(profiles["items"], by_cluster.size())
-    np.testing.assert_allclose(profiles[NUTRIENTS], by_cluster.mean())
-
-
-def test_swaps_are_close_to_the_best_that_a_full_search_finds(menu):
-    items, scores = labelled_items(menu.dropna(subset=["category"]))
-    is_salty = scores.pop("sodium") > 3
-    swaps = recommendations.lower_sodium_swaps(menu).collect()
-    has_candidate = is_salty & items.category.isin(items.category[~is_salty])
-    assert swaps and sorted(swap.row_id for swap in swaps) == sorted(items.index[has_candidate])
-    for salty, swap, distance, saved in swaps:
-        candidates = scores[~is_salty & (items.category == items.category[salty])]
-        distances = ((candidates - scores.loc[salty]) ** 2).sum(axis=1) ** 0.5
-        assert distance == pytest.approx(distances[swap])
-        assert distance <= 0.05 + 1.1 * distances.min()
-        assert saved == items.sodium[salty] - items.sodium[swap]
-
-
-def made_up_items(rng, first_id, serving_size, least, most):
-    items = []
-    for key in range(first_id, first_id + 40):
-        fat, protein, carbohydrates = map(int, rng.integers(least, most))
-        item = {"row_id": key, "item": f"Item {key}", "serving_size": serving_size}
-        item |= {"total_fat": fat, "protein": protein, "carbohydrates": carbohydrates}
-        item |= {"calories": 9 * fat + 4 * (protein + carbohydrates), "vegetarian": key % 3 > 0}
-        items.append(item | {"sodium": int(rng.integers(400)), "sugars": int(rng.integers(11))})
-    return items
-
-
-def best_meal(main, sides, drinks):
-    """Try every side with every drink, and return the best meal's ids if it is balanced."""
-
-    def tenths(items):
-        targets = MEAL_TARGETS.items()
-        return [sum(round(10 * item[name] / grams) for item in items) for name, grams in targets]
-
-    def suits(extras):
-        keeps_diet = all(item["vegetarian"] >= main["vegetarian"] for item in extras)
-        return keeps_diet and max(tenths(extras)) <= 10
-
-    def cost(extras):
-        used = sum(item[name] / limit for item in extras for name, limit in MEAL_LIMITS.items())
-        return sum((n / 10 - 1) ** 2 for n in tenths([main, *extras])) + meals.LIMIT_WEIGHT * used
-
-    meal = [main, *min(filter(suits, product(sides, drinks)), key=cost)]
-    totals = {name: sum(item[name] for item in meal) for name in NUTRIENTS}
-    on_target = all(abs(totals[n] / grams - 1) <= 0.25 for n, grams in MEAL_TARGETS.items())
-    in_limits = all(totals[name] <= limit for name, limit in MEAL_LIMITS.items())
-    return tuple(item["row_id"] for item in meal) if on_target and in_limits else None
-
-
-def test_meals_are_those_that_trying_every_combination_finds(spark):
-    rng = np.random.default_rng(12)
-    mains = made_up_items(rng, 100, "300 g", [12, 12, 38], [27, 40, 70])
-    sides = made_up_items(rng, 200, "90 g", [5, 6, 15], [10, 13, 35])
-    drinks = made_up_items(rng, 300, "250 ml", [0, 0, 10], [3, 5, 35])
-    faults = [{"total_fat": math.nan}, {"sodium": -5}, {"calories": 0}, {"protein": None}]
-    tempting = {**sides[0], "sodium": 0, "sugars": 0}
-    mislabelled = [{**tempting, "row_id": key, **fault} for key, fault in enumerate(faults)]
-
-    menu = dataset_rows(spark, MENU_ITEMS, [*mains, *sides, *drinks, *mislabelled])
-    found = meals.balanced_meals(menu).collect()
-    expected = {best_meal(main, sides, drinks) for main in mains} - {None}
-    assert 10 < len(expected) < len(mains)
-    assert {(meal.main_row_id, meal.side_row_id, meal.drink_row_id) for meal in found} == expected
+def test_every_recommendation_is_saved_and_clusters_come_with_their_means(spark, tmp_path):
+    data_dir, output = str(tmp_path), str(tmp_path / "output")
+    write_meal_menu(tmp_path)
+    assert not run_recommendations(spark, MENU_ITEMS.path(data_dir), output).isEmpty()
+    assert names_in(f"{output}/reports") == {
+        *("food_clusters", "cluster_profiles"),
+        *("healthy_picks", "lower_sodium_swaps", "balanced_meals"),
+    }
+
+    members = read_report(spark, output, "food_clusters")
+    items = members.join(MENU_ITEMS.read(spark, data_dir), "row_id").toPandas()
+    profiles = read_report(spark, output, "cluster_profiles").orderBy("cluster").toPandas()
+    np.testing.assert_array_equal(profiles["items"], items.groupby("cluster").size())
+    np.testing.assert_allclose(profiles[NUTRIENTS], items.groupby("cluster")[NUTRIENTS].mean())

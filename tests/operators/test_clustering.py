@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tests.brute_force import assert_good_clusters
 from tests.helpers import rows, table
 from threshery.operators import clustering
 from threshery.operators.clustering import kmeans
@@ -13,29 +14,12 @@ def cluster(spark, points, k):
     return found[:, 1].astype(int), found[:, 2]
 
 
-def distances(points, centres):
-    return np.linalg.norm(points[:, None] - np.array(centres), axis=2)
-
-
-def plain_kmeans_cost(points, k, rng):
-    centres = rng.choice(points, k, replace=False)
-    for _ in range(60):
-        labels = distances(points, centres).argmin(axis=1)
-        centres = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
-    return (distances(points, centres).min(axis=1) ** 2).sum()
-
-
 def test_clusters_are_stable_and_as_tight_as_the_best_of_many_plain_runs(spark):
     rng = np.random.default_rng(9)
     points = np.vstack([rng.standard_t(3, size=(6000, 2)), np.zeros((3000, 2)), [[90, -90]]])
     labels, reported = cluster(spark, points, k=8)
-
-    assert set(labels) == set(range(8))
+    assert_good_clusters(points, labels, reported, k=8)
     assert len(set(labels[6000:9000])) == 1
-    to_means = distances(points, [points[labels == label].mean(axis=0) for label in range(8)])
-    np.testing.assert_allclose(reported, to_means[np.arange(len(points)), labels], atol=1e-9)
-    assert np.mean(to_means.argmin(axis=1) == labels) >= 0.95
-    assert (reported**2).sum() <= 1.1 * min(plain_kmeans_cost(points, 8, rng) for _ in range(10))
 
 
 def test_points_that_the_starting_sample_misses_still_get_clusters(spark, monkeypatch):

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tests.brute_force import huber_loss, least_huber_loss
 from tests.helpers import assert_same_rows, rows, table, values
 from threshery.operators import regression
 from threshery.operators.robust import huber_fit
@@ -13,21 +14,6 @@ def points(spark, **columns):
     return table(spark, records, ", ".join(f"{name} double" for name in columns))
 
 
-def huber_loss(residuals):
-    size = np.abs(residuals)
-    return np.where(size <= 1, size**2 / 2, size - 0.5).mean()
-
-
-def least_huber_loss(x, y):
-    """Plain reweighted least squares, run far past convergence."""
-    design, weights = np.column_stack([np.ones_like(x), (x - x.mean()) / x.std()]), np.ones_like(x)
-    for _ in range(3000):
-        weighted = design.T * weights
-        residuals = y - design @ np.linalg.solve(weighted @ design, weighted @ y)
-        weights = 1 / np.maximum(np.abs(residuals), 1)
-    return huber_loss(residuals)
-
-
 def test_each_line_uses_the_rows_that_have_its_own_predictor(spark):
     x, y = np.array([1e9 + 1, 1e9 + 2, 1e9 + 4, 1e9 + 7]), np.array([2, 1, 5, 6])
     df = points(spark, x=x, gappy=[0, None, math.nan, 2], flat=[3] * 4, none=[None] * 4, y=y)

@@ -3,16 +3,10 @@ from collections import Counter
 
 import numpy as np
 
+from tests.brute_force import assert_estimated_fences, assert_near_rank
 from tests.helpers import assert_same_rows, column_of, rows, table
 from threshery.operators import sketches
 
-RANK_ERROR = 0.001
-
-
-def assert_near_rank(numbers, estimate, probability):
-    assert np.sum(numbers < estimate) <= (probability + RANK_ERROR) * len(numbers) + 1
-    assert np.sum(numbers <= estimate) >= (probability - RANK_ERROR) * len(numbers) - 1
-
 
 def test_estimated_quantiles_are_near_their_rank(spark):
     numbers = np.random.default_rng(6).lognormal(size=150_000)
@@ -31,11 +25,8 @@ def test_outliers_are_counted_exactly_against_estimated_fences(spark):
     df = table(spark, [*records, ("no values", None)], "key string, x double")
     found = sketches.approx_fences(df, "x", ["key"]).collect()
     assert {row.key: row.n for row in found} == {key: len(xs) for key, xs in groups.items()}
-    for key, _, q1, q3, lower, upper, outliers in found:
-        assert_near_rank(groups[key], q1, 0.25)
-        assert_near_rank(groups[key], q3, 0.75)
-        assert (lower, upper) == (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
-        assert outliers == np.sum((groups[key] < lower) | (groups[key] > upper))
+    for row in found:
+        assert_estimated_fences(groups[row.key], row)
 
 
 def test_distinct_counts_are_close(spark):

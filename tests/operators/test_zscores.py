@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.brute_force import sigma_clipped
 from tests.helpers import column_of, rows, table, values
 from threshery.operators import zscores
 
@@ -32,14 +33,8 @@ def test_sigma_clipping_agrees_with_removing_rows_pass_by_pass(spark, max_passes
     frame.loc[::17, "x"], frame.loc[::23, "y"] = math.nan, math.inf
     df = table(spark, frame.itertuples(), "id int, x double, y double, z double")
 
-    left, expected = frame.replace(math.inf, math.nan), {}
-    for number in range(1, max_passes + 1):
-        is_outlier = ((left - left.mean()).abs() > 3 * left.std(ddof=0)).any(axis=1)
-        expected |= dict.fromkeys(left.index[is_outlier], number)
-        left = left[~is_outlier]
-
     removed = zscores.sigma_clip(df, ["x", "y", "z"], max_passes=max_passes)
-    assert dict(rows(removed.select("id", "removed_in_pass"))) == expected
+    assert dict(rows(removed.select("id", "removed_in_pass"))) == sigma_clipped(frame, max_passes)
 
 
 def test_sigma_clipping_may_remove_nothing(spark):

@@ -118,7 +118,7 @@ def crop_review_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often checks by hand confirm or overrule each flag, to judge the cleaning rules by."""
+    """How often checks by hand confirm or overrule the flags that the cleaning rules gave."""
     return reviews.rule_agreement(_cleaned(spark, data_dir), CROP_REVIEWS.read(spark, data_dir))
 
 
