@@ -13,6 +13,7 @@ from tests.helpers import column_of, exported, rows, table, values, write_lines
 from threshery.sources import csv_exports, csv_lines, csv_records
 from threshery.sources.csv_records import PLAIN, Dialect, field
 from threshery.sources.datasets import schema_of
+from threshery.sources.tables import read_table
 
 VERBATIM = Dialect(missing=())
 TEXTS = st.text(' \t,"\\#\'aé\U0001f33e')
@@ -108,6 +109,13 @@ def test_a_scan_fails_on_surplus_fields(spark, tmp_path):
         csv_records.scan_csv(spark, str(tmp_path), schema_of({"name": StringType()})).collect()
 
 
+def test_a_scan_can_quarantine_unreadable_lines_instead(spark, tmp_path):
+    source, quarantine = tmp_path / "a.csv", str(tmp_path / "quarantine")
+    write_lines(source, ["file_name", "a,b", "c"])
+    assert rows(csv_records.scan_csv(spark, str(source), quarantine=quarantine)) == [("c",)]
+    assert values(read_table(spark, quarantine), "line") == ["a,b"]
+
+
 def test_awkward_text_survives_an_export(spark, tmp_path):
     texts = [" padded ", 'a "b", c', '"', "back\\slash", "two\nlines", "a\r\nb", "#1", "", None]
     df = column_of(spark, texts, "string")

@@ -15,6 +15,7 @@ COMMAND_LINES = [
     "stream in out --keep daily_flag_counts --every 1",
     "query menu_preview data",
     "show table",
+    "current table",
     "superseded table",
 ]
 
@@ -40,6 +41,8 @@ def test_a_query_can_be_saved_and_shown(spark, small_dir, tmp_path, capsys):
     assert read_table(spark, str(tmp_path)).count() == 5
     cli.main(["superseded", str(tmp_path)])
     assert capsys.readouterr().out == f"{tmp_path}/v00000001-full\n"
+    cli.main(["current", str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path}/v00000002-full\n"
 
 
 def test_an_update_starts_from_the_table_that_a_load_left(spark, small_dir, tmp_path):

@@ -18,7 +18,7 @@ from threshery.plans.menu.nutrition_job import run_nutrition_analysis
 from threshery.plans.menu.recommendations import run_recommendations
 from threshery.runtime.session import build_session
 from threshery.sources.tables import replace_table
-from threshery.sources.versions import superseded_folders
+from threshery.sources.versions import current_folders, superseded_folders
 from threshery.streaming.jobs import FEEDS, run_feed, run_yield_alerts
 from threshery.streaming.tables import read_current
 
@@ -88,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="TABLE", help="store the whole result here")
     command("queries", _list_queries)
     command("show", read_current, path="a stored table or report")
+    command("current", _list_current, path="a stored table, report or export")
     command("superseded", _list_superseded, path="a stored table, report or export")
     return parser
 
@@ -107,6 +108,12 @@ def _list_queries() -> None:
     print("\n".join(f"{name:32}{_summary(query)}" for name, query in named_queries().items()))
 
 
+def _list_current(spark: SparkSession, path: str) -> None:
+    """List the folders that hold an output's files now, for other tools to read."""
+    for folder in current_folders(spark, path):
+        print(folder)
+
+
 def _list_superseded(spark: SparkSession, path: str) -> None:
     """List the folders of an output that are no longer read and may be deleted."""
     for folder in superseded_folders(spark, path):

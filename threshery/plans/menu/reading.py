@@ -11,11 +11,15 @@ from threshery.functions.columns import array_literal
 from threshery.functions.text import tidy_name, tidy_names
 from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.runtime.files import join_path
-from threshery.sources import csv_records
 from threshery.sources.csv_lines import read_header, read_lines, record_lines
-from threshery.sources.csv_records import SPREADSHEET, field, split_records
-from threshery.sources.datasets import MENU_COLUMNS, schema_of
-from threshery.sources.tables import replace_table
+from threshery.sources.csv_records import (
+    SPREADSHEET,
+    field,
+    infer_types,
+    read_records,
+    split_records,
+)
+from threshery.sources.datasets import MENU_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -32,16 +36,8 @@ def read_menu(
     fields replace the quarantine; short lines are padded, and what doesn't fit a type is null.
     """
     lines = read_lines(spark, source)
-    names = column_names(read_header(lines))
-    split = split_records(record_lines(lines), len(names), SPREADSHEET)
-    rejected = split.where("NOT is_readable").selectExpr(*lines.columns, "'field_count' AS reason")
-    replace_table(rejected, join_path(output_dir, QUARANTINE_TABLE))
-
-    records = split.where("is_readable")
-    undeclared = {name: field(index) for index, name in enumerate(names) if name not in types}
-    known_types = {**types, **csv_records.inferred_types(records, undeclared)}
-    schema = schema_of({name: known_types[name] for name in names})
-    return records.select("file_name", "line_id", *csv_records.typed_fields(schema))
+    columns = {name: types.get(name) for name in column_names(read_header(lines))}
+    return read_records(lines, columns, SPREADSHEET, join_path(output_dir, QUARANTINE_TABLE))
 
 
 def column_names(header: list[str]) -> list[str]:
@@ -60,7 +56,7 @@ def describe_files(spark: SparkSession, source: str) -> DataFrame:
     width = max(len(header), 1)
     records = split_records(record_lines(lines), width, SPREADSHEET).where("is_readable")
     # Fields go by their index here, since a header may repeat a name.
-    types = csv_records.infer_types(records, {str(index): field(index) for index in range(width)})
+    types = infer_types(records, {str(index): field(index) for index in range(width)})
     index = F.col("column_name").cast("int")
     return types.where(index < len(header)).select(
         (index + 1).alias("position"),

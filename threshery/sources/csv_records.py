@@ -13,6 +13,7 @@ from threshery.functions.text import trim_blanks
 from threshery.operators.reshaping import for_every_column, stack
 from threshery.sources.csv_lines import read_header, read_lines, record_lines
 from threshery.sources.datasets import schema_of
+from threshery.sources.tables import replace_table
 
 # The types tried for a column, narrowest first. A column that fits none holds text.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
@@ -25,10 +26,15 @@ _PARSER_OPTIONS = {"escape": '"', "maxColumns": "250000"}
 
 @dataclass(frozen=True)
 class Dialect:
-    """How fields are read: which spellings mean missing, and whether outer blanks go first."""
+    """How fields are read.
+
+    ``missing`` lists the spellings of a missing value, ``trim`` drops outer blanks before anything
+    else, and ``integer_type`` is what a column of whole numbers is inferred to be.
+    """
 
     missing: tuple[str, ...]
     trim: bool = False
+    integer_type: DataType = LongType()
 
     def apply(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
         """Read columns of unquoted fields: trim them if need be, and make missing values null."""
@@ -41,7 +47,7 @@ class Dialect:
 
 
 PLAIN = Dialect(missing=("", "NA"))
-TRIMMED = Dialect(missing=("", "NA"), trim=True)
+TRIMMED = Dialect(missing=("", "NA"), trim=True, integer_type=DoubleType())
 # The spellings of a missing value that spreadsheets and data frame tools write.
 SPREADSHEET = Dialect(
     missing=("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "null", "NULL", "None")
@@ -138,13 +144,31 @@ def infer_types(df: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def inferred_types(
-    df: DataFrame, texts: Mapping[str, Column], integers: bool = True
-) -> dict[str, DataType]:
-    """Run ``infer_types`` and return Spark types. Without ``integers``, all numbers are doubles."""
-    types = {**INFERRED_TYPES, "bigint": LongType() if integers else DoubleType()}
-    found = dict(infer_types(df, texts).drop("non_missing").collect()) if texts else {}
-    return {name: types.get(found[name], StringType()) for name in texts}
+def read_records(
+    lines: DataFrame,
+    columns: Mapping[str, DataType | None],
+    dialect: Dialect,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The records of a table of lines: ``file_name``, ``line_id`` and the fields by position.
+
+    A column without a declared type gets the one that all its values fit. Short lines are padded,
+    and what doesn't fit a type is null. Unreadable lines replace the table at ``quarantine``; if
+    there is none, they fail the job.
+    """
+    split = split_records(record_lines(lines), len(columns), dialect)
+    if quarantine is None:
+        problem = F.format_string("Too many fields or an open quote in %s: %s", "file_name", "line")
+        records = split.where(F.assert_true("is_readable", problem).isNull())
+    else:
+        records, rejected = split.where("is_readable"), split.where("NOT is_readable")
+        replace_table(rejected.selectExpr(*lines.columns, "'field_count' AS reason"), quarantine)
+
+    undeclared = {name: field(i) for i, name in enumerate(columns) if columns[name] is None}
+    by_label = {**INFERRED_TYPES, "bigint": dialect.integer_type, "string": StringType()}
+    one_per_column = infer_types(records, undeclared).collect() if undeclared else []
+    inferred = {found.column_name: by_label[found.data_type] for found in one_per_column}
+    return records.select("file_name", "line_id", *typed_fields(schema_of({**columns, **inferred})))
 
 
 def scan_csv(
@@ -152,27 +176,23 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     dialect: Dialect = SPREADSHEET,
-    integers: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV files, by default with names from the header and types from all values.
-
-    Short lines are padded with nulls. An unreadable line fails the job; the jobs in
-    ``threshery.plans`` quarantine such lines instead.
-    """
+    """``read_records`` for headed CSV files, by default with the header's names and no types."""
     lines = read_lines(spark, path)
     names = read_header(lines) if schema is None else schema.names
-    problem = F.format_string("Too many fields or an open quote in %s: %s", "file_name", "line")
-    split = split_records(record_lines(lines), len(names), dialect)
-    split = split.where(F.assert_true("is_readable", problem).isNull())
-    if schema is None:
-        texts = {name: field(index) for index, name in enumerate(names)}
-        schema = schema_of(inferred_types(split, texts, integers))
-    return split.select(typed_fields(schema))
+    if len(set(names)) < len(names):
+        raise ValueError(f"The header repeats a name: {names}")
+    # Going by position leaves the file free to use any names, also those of the lines' own columns.
+    columns = {str(i): None if schema is None else schema[i].dataType for i in range(len(names))}
+    return read_records(lines, columns, dialect, quarantine).select(*columns).toDF(*names)
 
 
-def scan_csv_trimmed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv_trimmed(
+    spark: SparkSession, path: str, schema: StructType | None = None, quarantine: str | None = None
+) -> DataFrame:
     """``scan_csv`` with fields trimmed, only empty and NA missing, and numbers as doubles."""
-    return scan_csv(spark, path, schema, TRIMMED, integers=False)
+    return scan_csv(spark, path, schema, TRIMMED, quarantine)
 
 
 def _field_name(index: int) -> str:
