@@ -45,8 +45,9 @@ def test_a_query_can_be_saved_and_shown(spark, small_dir, tmp_path, capsys):
     assert capsys.readouterr().out == f"{tmp_path}/v00000002-full\n"
 
 
-def test_an_update_starts_from_the_table_that_a_load_left(spark, small_dir, tmp_path):
+def test_an_update_starts_from_the_table_that_a_load_left(spark, small_dir, tmp_path, capsys):
     cli.main(["load", CROP_CSV_LINES.path(small_dir), str(tmp_path)])
     cli.main(["upsert", CROP_DELIVERIES.path(small_dir), str(tmp_path)])
-    origins = read_table(spark, str(tmp_path / "current")).select("origin").distinct()
-    assert sorted(origins.collect()) == [("delivery",), ("raw",)]
+    capsys.readouterr()
+    cli.main(["sql", "SELECT sort_array(collect_set(origin)) FROM current", str(tmp_path)])
+    assert "[delivery, raw]" in capsys.readouterr().out

@@ -1,4 +1,5 @@
 import threading
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -72,6 +73,8 @@ def test_steps_run_at_the_same_time_and_answer_in_order(spark):
     assert run_together(spark, [lambda: meet("a"), lambda: meet("b")]) == ["a", "b"]
 
 
-def test_a_failing_step_fails_the_run(spark):
+def test_a_failing_step_fails_the_run_and_drops_those_still_waiting(spark):
+    slow_step = Mock(side_effect=lambda: time.sleep(2))
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, [lambda: 1, lambda: 1 / 0])
+        run_together(spark, [lambda: 1 / 0, *[slow_step] * 30])
+    assert slow_step.call_count < 30

@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from threshery import __version__
 from threshery.catalog import named_queries
 from threshery.plans.crop import deliveries, loading, reviews
-from threshery.plans.crop.cleaning_job import run_cleaning
+from threshery.plans.crop.cleaning_job import CLEANED_TABLE, run_cleaning
 from threshery.plans.crop.end_to_end import run_files_to_findings
 from threshery.plans.crop.exploration_job import run_exploration
 from threshery.plans.crop.forecast import LAST_TRAINING_YEAR, run_forecast
-from threshery.plans.menu.nutrition_job import run_nutrition_analysis
+from threshery.plans.menu.nutrition_job import MENU_TABLE, run_nutrition_analysis
 from threshery.plans.menu.recommendations import run_recommendations
+from threshery.runtime.files import join_path
 from threshery.runtime.session import build_session
-from threshery.sources.tables import replace_table
+from threshery.sources.tables import read_table, replace_table, table_exists
 from threshery.sources.versions import current_folders, superseded_folders
 from threshery.streaming.jobs import FEEDS, run_feed, run_yield_alerts
 from threshery.streaming.tables import read_current
 
+_SQL_TABLES = [
+    loading.RAW_TABLE,
+    CLEANED_TABLE,
+    deliveries.CURRENT_TABLE,
+    reviews.REVIEWED_TABLE,
+    MENU_TABLE,
+]
+
 _CSV_FILES = "folder of headed CSV files, or a *.parquet table of their lines"
 _OUTPUT = "folder for tables, reports and exports; created if absent"
 _RAW = "Parquet table of raw observations"
@@ -87,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of input tables")
     query.add_argument("--save", metavar="TABLE", help="store the whole result here")
     command("queries", _list_queries)
+    command("sql", _run_sql, statement="Spark SQL", output_dir="folder that the jobs wrote to")
     command("show", read_current, path="a stored table or report")
     command("current", _list_current, path="a stored table, report or export")
     command("superseded", _list_superseded, path="a stored table, report or export")
@@ -103,6 +113,15 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, save: str | None)
     return result if save is None else replace_table(result, save)
 
 
+def _run_sql(spark: SparkSession, statement: str, output_dir: str) -> DataFrame:
+    """Run SQL on the tables raw, cleaned, current, reviewed and menu of an output folder."""
+    for name in _SQL_TABLES:
+        path = join_path(output_dir, name)
+        if table_exists(spark, path):
+            read_table(spark, path).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def _list_queries() -> None:
     """List the named queries and what each answers."""
     print("\n".join(f"{name:32}{_summary(query)}" for name, query in named_queries().items()))

@@ -1,7 +1,7 @@
 """Submitting independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +15,14 @@ CONCURRENT_STEPS = 6
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps at the same time, so that one's small last stage doesn't idle the cluster.
 
-    Results come back in the order of the steps, and a step's error is raised here. The steps keep
-    the caller's job group, so cancelling it cancels them all.
+    Results come back in the order of the steps. If one fails, those still waiting are dropped and
+    its error is raised here. The steps keep the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_STEPS)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for finished in as_completed(running):
+            finished.result()
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
