@@ -15,7 +15,6 @@ from threshery.sources.csv_records import PLAIN, Dialect, field
 from threshery.sources.datasets import schema_of
 from threshery.sources.tables import read_table
 
-VERBATIM = Dialect(missing=())
 TEXTS = st.text(' \t,"\\#\'aé\U0001f33e')
 
 
@@ -120,7 +119,7 @@ def test_awkward_text_survives_an_export(spark, tmp_path):
     texts = [" padded ", 'a "b", c', '"', "back\\slash", "two\nlines", "a\r\nb", "#1", "", None]
     df = column_of(spark, texts, "string")
     csv_exports.write_csv(df, str(tmp_path), null="")
-    found = csv_exports.read_export(spark, str(tmp_path), df.schema, VERBATIM)
+    found = csv_exports.read_export(spark, str(tmp_path), df.schema)
     assert values(found.orderBy("file_name", "row_counter"), "x") == texts
 
 
@@ -136,4 +135,4 @@ def test_an_export_with_other_columns_is_refused(spark, tmp_path):
     write_lines(tmp_path / "a.csv", ["b,a", "1,2"])
     schema = schema_of(dict.fromkeys("ab", IntegerType()))
     with pytest.raises(Exception, match="header does not conform"):
-        csv_exports.read_export(spark, str(tmp_path), schema, PLAIN).collect()
+        csv_exports.read_export(spark, str(tmp_path), schema).collect()

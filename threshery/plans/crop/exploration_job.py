@@ -10,7 +10,12 @@ from threshery.operators.grouped import yearly_trend
 from threshery.operators.outliers import outlier_summary
 from threshery.plans.crop import exploration
 from threshery.plans.crop.exports import export_ranking
-from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
+from threshery.plans.crop.rules import (
+    BUSINESS_COLUMNS,
+    NAME_COLUMNS,
+    NUMERIC_COLUMNS,
+    YIELD_PREDICTORS,
+)
 from threshery.plans.outputs import Report, report_steps, save_report, section_steps
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.scratch import checkpoint, stage
@@ -51,7 +56,8 @@ def run_exploration(spark: SparkSession, export_dir: str, output_dir: str) -> Da
 
 def read_clean_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Parse the export once for all reports. Names lose outer blanks; empty and NA are null."""
-    return stage(read_export(spark, export_dir, schema_of(HARVEST_COLUMNS), TRIMMED))
+    exported = read_export(spark, export_dir, schema_of(HARVEST_COLUMNS))
+    return stage(TRIMMED.apply(exported, NAME_COLUMNS))
 
 
 def summarize(clean: DataFrame, output_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from threshery.functions.columns import column
-from threshery.functions.parsing import parse_as
 from threshery.sources import versions
-from threshery.sources.csv_records import Dialect
 from threshery.sources.datasets import schema_of
 
 # Text may hold line breaks, so one task reads a whole file. This keeps that task short.
@@ -28,18 +26,17 @@ def write_csv(df: DataFrame, path: str, null: str = "NA") -> str:
     return versions.publish(df.sparkSession, writer, path)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read well-formed files such as those of ``write_csv``. A header that differs fails the job.
 
-    ``file_name`` and ``row_counter`` give the rows' order.
+    ``NA`` and empty fields are null, but quoted empty text is not. ``file_name`` and
+    ``row_counter`` give the rows' order.
     """
+    # Casting text is faster than the reader's own conversion, and it allows padded numbers.
     as_text = schema_of(dict.fromkeys(schema.names, StringType()))
-    # Left at its default, the reader would take quoted empty text for null before the dialect can.
-    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0")
-    fields = reader.csv(versions.locations_to_read(spark, path), as_text).select(
+    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="NA")
+    return reader.csv(versions.locations_to_read(spark, path), as_text).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("row_counter"),
-        "*",
+        *[column(field.name).try_cast(field.dataType).alias(field.name) for field in schema],
     )
-    typed = {field.name: parse_as(column(field.name), field.dataType) for field in schema}
-    return dialect.apply(fields, schema.names).withColumns(typed)
