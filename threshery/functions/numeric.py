@@ -79,11 +79,13 @@ class Measure:
 
     @classmethod
     def of(cls, df: DataFrame, name: str) -> Self:
+        """The measure in a column of a table."""
         data_type = df.schema[name].dataType
         return cls(finite(column(name)) if is_floating(data_type) else column(name), data_type)
 
     @property
     def double(self) -> Column:
+        """Each row's value as a double."""
         return self.value.cast("double")
 
     def where(self, condition: Column) -> Self:
@@ -91,12 +93,15 @@ class Measure:
         return replace(self, value=F.when(condition, self.value))
 
     def count(self) -> Column:
+        """The number of values."""
         return F.count(self.value)
 
     def min(self) -> Column:
+        """The smallest value, in the column's own type."""
         return F.min(self.value)
 
     def max(self) -> Column:
+        """The largest value, in the column's own type."""
         return F.max(self.value)
 
     def total(self) -> Column:
@@ -116,9 +121,11 @@ class Measure:
         return F.avg(self.value)
 
     def population_sd(self) -> Column:
+        """The standard deviation with divisor n."""
         return self._zero_if_constant(F.stddev_pop(self.value))
 
     def sample_sd(self) -> Column:
+        """The standard deviation with divisor n - 1; null under two values."""
         return self._zero_if_constant(F.stddev_samp(self.value))
 
     def _zero_if_constant(self, spread: Column) -> Column:

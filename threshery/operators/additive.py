@@ -62,23 +62,8 @@ def fit_additive_model(
         *[_standardised(df, name, scales) for name in covariates],
         Measure.of(df, target).double,
     ).toDF(*keys, *xs, "_y")
-
-    variables, pairs = [*xs, "_y"], list(product(xs, [*xs, "_y"]))
-    cells = checkpoint(
-        rows.groupBy(identifiers(keys)).agg(
-            F.expr("count(*) AS _n"),
-            *[F.expr(f"sum({a}) AS _sum{a}") for a in variables],
-            *[F.expr(f"sum({a} * {b}) AS _sum{a}{b}") for a, b in pairs],
-        )
-    )
-    totals = cells.agg(
-        F.array([F.expr(f"try_divide(sum(_sum{a}), sum(_n))") for a in variables]),
-        F.array([F.expr(f"sum(_sum{a}{b} - _sum{a} * _sum{b} / _n)") for a, b in pairs]),
-    ).first()
-    means, scatter = (np.nan_to_num(np.array(values, dtype=float)) for values in totals)
-    scatter = scatter.reshape(len(xs), len(variables))
-    slopes = np.linalg.solve(scatter[:, :-1] + _RIDGE * np.eye(len(xs)), scatter[:, -1]).tolist()
-    intercept = float(means[-1] - means[:-1] @ slopes)
+    cells = checkpoint(_sums_per_cell(rows, keys, xs))
+    intercept, slopes = _fit_slopes(cells, xs)
 
     linear_part = sum(F.col(f"_sum{x}") * slope for x, slope in zip(xs, slopes, strict=True))
     unexplained = F.col("_sum_y") - F.col("_n") * intercept - linear_part
@@ -86,6 +71,29 @@ def fit_additive_model(
     return AdditiveModel(intercept, scales, dict(zip(covariates, slopes, strict=True)), effects)
 
 
+def _sums_per_cell(rows: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """Per key combination: its rows, and the sums of the variables and of their products."""
+    variables = [*xs, "_y"]
+    return rows.groupBy(identifiers(keys)).agg(
+        F.expr("count(*) AS _n"),
+        *[F.expr(f"sum({a}) AS _sum{a}") for a in variables],
+        *[F.expr(f"sum({a} * {b}) AS _sum{a}{b}") for a, b in product(xs, variables)],
+    )
+
+
+def _fit_slopes(cells: DataFrame, xs: Sequence[str]) -> tuple[float, list[float]]:
+    """The intercept and the ridge slopes of the rows' deviations from their cell's means."""
+    variables = [*xs, "_y"]
+    overall_means = [f"try_divide(sum(_sum{a}), sum(_n))" for a in variables]
+    within_cells = [f"sum(_sum{a}{b} - _sum{a} * _sum{b} / _n)" for a, b in product(xs, variables)]
+    totals = np.array(cells.selectExpr(*overall_means, *within_cells).first(), dtype=float)
+    # Without any rows the totals are null, and the model predicts 0.
+    matrix = np.nan_to_num(totals).reshape(len(xs) + 1, len(variables))
+    means, scatter = matrix[0], matrix[1:]
+    slopes = np.linalg.solve(scatter[:, :-1] + _RIDGE * np.eye(len(xs)), scatter[:, -1])
+    return float(means[-1] - means[:-1] @ slopes), slopes.tolist()
+
+
 def _fit_effects(cells: DataFrame, levels: Mapping[tuple[str, ...], float]) -> list[Lookup]:
     effects = []
     for keys, shrinkage in levels.items():

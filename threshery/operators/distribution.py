@@ -112,8 +112,10 @@ class _Axis:
         self._value, self._low, self._span, self._unit = map(F.col, [name, *self._parts])
 
     def range(self, unit: Column) -> list[Column]:
+        """Aggregates for where the axis starts, how long it is and how many units make 1."""
         low, high = F.min(self._value), F.max(self._value)
-        return [part.alias(name) for part, name in zip((low, high - low, unit), self._parts)]
+        parts = zip((low, high - low, unit), self._parts, strict=True)
+        return [part.alias(name) for part, name in parts]
 
     def position(self, steps: int) -> Column:
         """How many steps a value lies above the minimum. A constant sits in the middle."""
@@ -121,6 +123,7 @@ class _Axis:
         return F.when(self._span > 0, steps * offset / self._span).otherwise(offset + steps / 2)
 
     def bin(self, bins: int) -> Column:
+        """A value's bin from 0, with the maximum in the last one."""
         position = self.position(bins)
         return F.when(position >= bins, bins - 1).otherwise(F.floor(position)).cast("int")
 

@@ -46,6 +46,7 @@ def nearest_rows(
     found = ["distance", *identifiers(f"neighbour_{name}" for name in own)]
     could_be_closer = F.col("_best") > slack + factor * F.col("_box_distance")
 
+    # A row per query and cell that it still has to look into, with its best distance so far.
     open_cells = queries.selectExpr(
         *used, "0L AS _parent", "false AS _is_leaf", "double('infinity') AS _best"
     )
@@ -84,23 +85,22 @@ def _sub_cells(
     candidates: DataFrame, parents: Lookup, own: Sequence[str], features: Sequence[str], level: int
 ) -> DataFrame:
     """The occupied cells inside the open parents: size, bounding box and first row by key."""
-    key, *_ = names = identifiers(own)
-    first_row = [
-        F.min_by(name, key).alias(f"neighbour_{plain}")
-        for name, plain in zip(names, own, strict=True)
-    ]
-    geometry = [
-        F.expr(f"{aggregate.format(name, key)} AS _{part}_{axis}")
-        for axis, name in enumerate(identifiers(features))
-        for part, aggregate in {"low": "min({})", "high": "max({})", "at": "min_by({}, {})"}.items()
-    ]
+    key = column(own[0])
+    summary = [F.count("*").alias("_size")]
+    summary += [F.min_by(column(name), key).alias(f"neighbour_{name}") for name in own]
+    for axis, feature in enumerate(map(column, features)):
+        summary += [
+            F.min(feature).alias(f"_low_{axis}"),
+            F.max(feature).alias(f"_high_{axis}"),
+            F.min_by(feature, key).alias(f"_at_{axis}"),
+        ]
     is_single_point = F.col("_is_leaf") | (level == _DEEPEST_LEVEL)
     point = F.xxhash64(*identifiers(features))
     cell = F.when(is_single_point, point).otherwise(_cell(features, level)).alias("_cell")
     return (
         parents.join(candidates.withColumn("_parent", _cell(features, level - 1)))
         .groupBy(*identifiers(parents.keys), cell)
-        .agg(F.count("*").alias("_size"), *first_row, *geometry)
+        .agg(*summary)
     )
 
 

@@ -6,7 +6,7 @@ is the start of the next pass. A line is final once the dual problem proves it c
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +46,11 @@ class _Line(NamedTuple):
     tilt: float
 
 
+class _Trial(NamedTuple):
+    line: _Line
+    score: Row
+
+
 def huber_fit(
     df: DataFrame, y: str, xs: Sequence[str], threshold: float = 1.0, tolerance: float = 5e-5
 ) -> DataFrame:
@@ -55,27 +60,7 @@ def huber_fit(
     with fewer than two distinct values has no line.
     """
     moments = {row.predictor: row for row in line_moments(df, y, xs).collect()}
-    trials = [line for row in moments.values() if row.sxx for line in _starting_lines(row)]
-    points = stack_points(df, xs, y)
-    best: dict[str, tuple[_Line, Row]] = {}
-    for _ in range(_MAX_PASSES):
-        if not trials:
-            break
-        improved = set()
-        for line, score in _score(points, trials, threshold):
-            if line.column_name not in best or score.loss < best[line.column_name][1].loss:
-                best[line.column_name] = line, score
-                improved.add(line.column_name)
-        trials = [
-            line
-            for name in sorted(improved)
-            if _least_loss(*best[name], moments[name], threshold)
-            < best[name][1].loss * (1 - tolerance)
-            for line in _next_lines(*best[name])
-        ]
-    else:
-        raise RuntimeError(f"The robust fit did not settle in {_MAX_PASSES} passes")
-
+    best = _descend(stack_points(df, xs, y), moments, threshold, tolerance)
     fits = {name: {"predictor": name, "n": row.n} for name, row in moments.items()}
     for name, (line, score) in best.items():
         slope = line.tilt / line.spread
@@ -85,6 +70,31 @@ def huber_fit(
     return constant_table(df.sparkSession, fits.values(), fields)
 
 
+def _descend(
+    points: DataFrame, moments: Mapping[str, Row], threshold: float, tolerance: float
+) -> dict[str, _Trial]:
+    """Improve all predictors' lines together, one scan per step, until each is final."""
+
+    def is_final(name: str) -> bool:
+        line, score = best[name]
+        return _least_loss(line, score, moments[name], threshold) >= score.loss * (1 - tolerance)
+
+    best: dict[str, _Trial] = {}
+    lines = [line for row in moments.values() if row.sxx for line in _starting_lines(row)]
+    for _ in range(_MAX_PASSES):
+        if not lines:
+            return best
+        improved = set()
+        for trial in _score(points, lines, threshold):
+            name = trial.line.column_name
+            if name not in best or trial.score.loss < best[name].score.loss:
+                best[name] = trial
+                improved.add(name)
+        unfinished = [best[name] for name in sorted(improved) if not is_final(name)]
+        lines = [line for trial in unfinished for line in _next_lines(*trial)]
+    raise RuntimeError(f"The robust fit did not settle in {_MAX_PASSES} passes")
+
+
 def _least_squares_line(moments: Row) -> _Line:
     spread = math.sqrt(moments.sxx / moments.n)
     return _Line(moments.predictor, moments.mean_x, spread, moments.mean_y, moments.slope * spread)
@@ -96,9 +106,7 @@ def _starting_lines(moments: Row) -> list[_Line]:
     return [line, *[line._replace(level=line.level * share, tilt=0.0) for share in (1, 0.3, 0.1)]]
 
 
-def _score(
-    points: DataFrame, lines: Sequence[_Line], threshold: float
-) -> Iterable[tuple[_Line, Row]]:
+def _score(points: DataFrame, lines: Sequence[_Line], threshold: float) -> list[_Trial]:
     """The loss of each trial line with its gradient and curvature, from one scan."""
     trials = constant_table(
         points.sparkSession,
@@ -119,7 +127,7 @@ def _score(
     )
     means = [F.expr(f"sum({term}) / count(*) AS {name}") for name, term in _SCORES.items()]
     scores = sorted(residuals.groupBy("trial").agg(*means).collect())
-    return [(lines[score.trial], score) for score in scores]
+    return [_Trial(lines[score.trial], score) for score in scores]
 
 
 def _next_lines(line: _Line, score: Row) -> list[_Line]:
