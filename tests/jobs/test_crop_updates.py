@@ -35,6 +35,18 @@ def raw(spark):
     return dataset_rows(spark, CROP_YIELD_RAW, records)
 
 
+def test_cleaning_again_after_a_stop_changes_nothing(spark, raw, tmp_path):
+    def content(cleaned):
+        return sorted(rows(cleaned.drop("created_at")))
+
+    path = str(tmp_path)
+    first = store_cleaned(raw, path)
+    with pytest.raises(Exception, match="stopped"):
+        store_cleaned(failing(raw), path, renumber=False)
+    assert content(read_table(spark, path)) == content(first)
+    assert content(store_cleaned(first, path)) == content(first)
+
+
 def test_appends_continue_the_ids_and_store_no_report_twice(spark, raw, tmp_path):
     path = str(tmp_path)
     store_cleaned(raw, path)
@@ -76,6 +88,8 @@ def test_the_latest_review_decides_whichever_batch_it_came_in(spark, raw, tmp_pa
     untouched = [(20, "Rye", 2, "clean"), (30, None, 0, "zero_yield")]
     correction, withdrawal = (2, 10, "clean", Decimal(4), 1), (1, 10, "outlier", None, 2)
     assert merge(correction) == [(10, "Rye", 4, "clean"), *untouched]
+    with pytest.raises(Exception, match="stopped"):
+        reviews.merge_reviews(failing(verdicts(spark, withdrawal)), str(tmp_path))
     assert merge(withdrawal) == [(10, "Rye", 1, "outlier"), *untouched]
     assert merge(correction) == [(10, "Rye", 1, "outlier"), *untouched]
 
