@@ -22,9 +22,9 @@ def test_a_menu_without_categories_and_with_columns_of_its_own(spark, tmp_path):
     outliers = run_nutrition_analysis(spark, str(source), output)
 
     assert rows(outliers) == [(22, "Brine, Large", 310, 1, 11, 9, 90000, None)]
-    assert values(read_table(spark, f"{output}/rejected_lines"), "line") == LINES[-1:]
+    assert values(read_table(spark, f"{output}/rejected_menu_lines"), "line") == LINES[-1:]
     assert names_in(f"{output}/reports") == {
-        *("preview", "column_profile", "duplicate_marks", "numeric_summary", "text_summary"),
+        *("preview", "column_profile", "duplicate_marks", "numeric_columns", "text_columns"),
         *("histograms", "nutrient_boxes", "nutrient_box_fliers", "pair_grid"),
         *("calorie_fat_scatter", "correlations", "correlations_with_ratios", "nutrient_ratios"),
         *("top_protein_density", "lowest_sodium", "outliers"),

@@ -26,10 +26,10 @@ ITEM_REPORTS: dict[str, Report] = {
     "lowest_sodium": nutrition.lowest_sodium,
 }
 COLUMN_REPORTS: dict[str, Report] = {
-    "numeric_summary": profile.describe_numeric,
+    "numeric_columns": profile.describe_numeric,
     "histograms": distribution.histogram,
     "column_profile": profile.column_info,
-    "text_summary": profile.describe_text,
+    "text_columns": profile.describe_text,
 }
 CATEGORY_REPORTS: dict[str, Report] = {
     "category_means": nutrition.category_means,

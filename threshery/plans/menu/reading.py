@@ -23,7 +23,7 @@ from threshery.sources.datasets import MENU_COLUMNS
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE_TABLE = "rejected_lines"
+QUARANTINE_TABLE = "rejected_menu_lines"
 REQUIRED_COLUMNS = ["item", *NUTRIENTS]
 
 
