@@ -50,10 +50,10 @@ def write_parquet(path, dataset, records):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(dataset.schema)), path)
 
 
-def duckdb_over(data_dir):
+def duckdb_over(data_dir, datasets=DATASETS):
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
-    for dataset in DATASETS:
+    for dataset in datasets:
         path = Path(dataset.path(data_dir))
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(dataset.name)
@@ -94,9 +94,9 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(answer, query, data_dir):
+def assert_matches_sql(answer, query, data_dir, datasets=DATASETS):
     """Compare an Arrow table with what DuckDB makes of the query's SQL, in types and in rows."""
-    connection = duckdb_over(data_dir)
+    connection = duckdb_over(data_dir, datasets)
     found, expected = connection.from_arrow(answer), connection.sql(equivalent_sql(query))
     assert (found.columns, found.types) == (expected.columns, expected.types)
     assert_same_rows(found.fetchall(), expected.fetchall())

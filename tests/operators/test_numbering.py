@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import column_of, largest_partition_share, rows, table, values
-from threshery.operators.numbering import with_position, with_surrogate_key, with_total_before
+from threshery.operators.numbering import with_position, with_surrogate_key, with_totals_before
 
 pytestmark = pytest.mark.usefixtures("all_partitions")
 
@@ -20,7 +20,7 @@ def test_positions_run_on_across_partitions(spark):
 
 def test_running_totals_run_on_across_partitions(spark):
     sizes = random.Random(0).choices(range(100), k=200)
-    found = with_total_before(column_of(spark, sizes, "bigint"), ["id"], "x", name="before")
+    found = with_totals_before(column_of(spark, sizes, "bigint"), ["id"], {"before": "x"})
     assert values(found.orderBy("id"), "before") == list(accumulate(sizes[:-1], initial=0))
 
 

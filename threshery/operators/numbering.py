@@ -1,6 +1,6 @@
 """Gap-free numbering of whole tables. A global ``row_number`` would do it all in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,17 +21,25 @@ def with_position(df: DataFrame, order_by: SortKeys, data_type: str = "bigint")
 
     The result keeps the order when it is written out.
     """
-    ordered = _sort_into_partitions(df, order_by, weight=F.lit(1))
-    position = (F.col("_offset") + F.col("_row") + 1).cast(data_type)
+    ordered = _sort_into_partitions(df, order_by, weights=[F.lit(1)])
+    position = (F.col("_offset_0") + F.col("_row") + 1).cast(data_type)
     return ordered.select(position.alias("position"), *identifiers(df.columns))
 
 
-def with_total_before(df: DataFrame, order_by: SortKeys, col: str, name: str) -> DataFrame:
-    """Add the sum of an integer column over all rows that come earlier in an order."""
-    ordered = _sort_into_partitions(df, order_by, weight=column(col))
-    so_far = F.sum(column(col)).over(Window.partitionBy("_partition").orderBy("_row"))
-    total_before = F.col("_offset") + so_far - column(col)
-    return ordered.select(*identifiers(df.columns), total_before.alias(name))
+def with_totals_before(df: DataFrame, order_by: SortKeys, totals: Mapping[str, str]) -> DataFrame:
+    """Add sums over all rows that come earlier in an order.
+
+    ``totals`` maps the name of each new column to the column that it sums, which has no nulls.
+    """
+    ordered = _sort_into_partitions(df, order_by, weights=[column(c) for c in totals.values()])
+    earlier = (
+        Window.partitionBy("_partition").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    sums = [
+        (F.col(f"_offset_{i}") + F.coalesce(F.sum(column(col)).over(earlier), F.lit(0))).alias(name)
+        for i, (name, col) in enumerate(totals.items())
+    ]
+    return ordered.select(*identifiers(df.columns), *sums)
 
 
 def with_surrogate_key(
@@ -49,7 +57,7 @@ def with_surrogate_key(
     block = [*leading, "_block"]
     rows = df.withColumn("_block", F.shiftright(column(counter), _BLOCK_BITS))
     sizes = rows.groupBy(identifiers(block)).agg(F.count("*").alias("_size"))
-    offsets = with_total_before(sizes, identifiers(block), "_size", name="_before")
+    offsets = with_totals_before(sizes, identifiers(block), {"_before": "_size"})
 
     in_block = F.row_number().over(Window.partitionBy(*identifiers(block)).orderBy(column(counter)))
     placed = rows.withColumn("_in_block", in_block).join(offsets.hint("merge"), block, "left")
@@ -58,21 +66,22 @@ def with_surrogate_key(
     return placed.select(number.alias(name), *identifiers(df.drop(name).columns))
 
 
-def _sort_into_partitions(df: DataFrame, order_by: SortKeys, weight: Column) -> DataFrame:
-    """Add ``_partition``, the ``_row`` in it from 0, and ``_offset``: earlier partitions' weight.
+def _sort_into_partitions(df: DataFrame, order_by: SortKeys, weights: list[Column]) -> DataFrame:
+    """Add ``_partition``, the ``_row`` in it from 0, and for each weight an ``_offset_<index>``.
 
-    The sorted partitions are checkpointed, so the three agree whichever tasks run again.
+    An offset is the weight of all earlier partitions. The sorted partitions are checkpointed, so
+    the figures agree whichever tasks run again.
     """
     slotted = df.orderBy(*order_by).withColumn("_slot", F.monotonically_increasing_id())
     partition = F.shiftright("_slot", _ROW_BITS).cast("int")
     ordered, metrics = checkpoint_with_metrics(slotted, last_partition=F.max(partition))
     earlier = range(metrics.last_partition or 0)
-    weights = dict(ordered.groupBy(partition).agg(F.sum(weight)).collect()) if earlier else {}
-    offsets = accumulate((weights.get(index, 0) for index in earlier), initial=0)
-    return ordered.withColumns(
-        {
-            "_partition": partition,
-            "_row": F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1),
-            "_offset": F.get(array_literal(offsets, "bigint"), partition),
-        }
-    )
+    sums = ordered.groupBy(partition).agg(*map(F.sum, weights))
+    by_partition = {index: found for index, *found in sums.collect()} if earlier else {}
+
+    added = {"_partition": partition, "_row": F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1)}
+    for i, (_, data_type) in enumerate(sums.dtypes[1:]):
+        sizes = (by_partition[index][i] if index in by_partition else 0 for index in earlier)
+        offsets = array_literal(accumulate(sizes, initial=0), data_type)
+        added[f"_offset_{i}"] = F.get(offsets, partition)
+    return ordered.withColumns(added)

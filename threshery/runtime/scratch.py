@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -38,10 +39,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_with_metrics(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
     """``checkpoint``, plus some aggregates of the rows that are gathered as they are written."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = checkpoint(df.observe(observation, *named))
-    return stored, Row(**observation.get)
+    return _with_metrics(checkpoint, df, metrics)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -49,3 +47,17 @@ def stage(df: DataFrame) -> DataFrame:
     path = join_path(scratch_folder(df.sparkSession), "staged")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_with_metrics(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+    """``stage``, plus some aggregates of the rows that are gathered as they are written."""
+    return _with_metrics(stage, df, metrics)
+
+
+def _with_metrics(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, metrics: Mapping[str, Column]
+) -> tuple[DataFrame, Row]:
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored = store(df.observe(observation, *named))
+    return stored, Row(**observation.get)

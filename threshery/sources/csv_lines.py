@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threshery.functions.text import trim_blanks
 from threshery.operators.joins import Lookup
-from threshery.operators.numbering import with_total_before
+from threshery.operators.numbering import with_totals_before
 from threshery.operators.ordering import first_rows
 from threshery.runtime.scratch import stage
 from threshery.sources.datasets import LINES_SCHEMA
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     )
     block = ["file_name", "block"]
     sizes = scanned.groupBy(block).agg(F.count("*").alias("lines"), F.min("counter").alias("first"))
-    starts = with_total_before(sizes, block, "lines", name="lines_before")
+    starts = with_totals_before(sizes, block, {"lines_before": "lines"})
     placed = Lookup.of(starts, block).join(scanned)
     return placed.selectExpr("lines_before + counter - first + 1 AS line_id", "file_name", "line")
 
