@@ -61,8 +61,8 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 900) -> str:
     return str(folder)
 
 
-def write_meal_menu(folder: Path) -> tuple[list[dict], list[dict], list[dict]]:
-    """Write a menu whose best-looking sides are mislabelled; return its mains, sides and drinks."""
+def write_meal_menu(folder: Path) -> None:
+    """Write a menu whose best-looking sides are mislabelled."""
     rng = np.random.default_rng(12)
     mains = _course(rng, 100, "300 g", [12, 12, 38], [27, 40, 70])
     sides = _course(rng, 200, "90 g", [5, 6, 15], [10, 13, 35])
@@ -72,7 +72,6 @@ def write_meal_menu(folder: Path) -> tuple[list[dict], list[dict], list[dict]]:
     mislabelled = [{**tempting, "row_id": key, **fault} for key, fault in enumerate(faults)]
     menu = datasets.MENU_ITEMS
     write_parquet(menu.path(str(folder)), menu, [*mains, *sides, *drinks, *mislabelled])
-    return mains, sides, drinks
 
 
 def _course(rng, first_id, serving_size, least, most):

@@ -1,10 +1,10 @@
 """Slow and obvious single-machine versions of the models and estimates, to compare with."""
 
-from itertools import product
+from itertools import repeat
 
 import numpy as np
 
-from threshery.plans.menu.meals import LIMIT_WEIGHT, MEAL_LIMITS, MEAL_TARGETS
+from threshery.plans.menu.meals import MEAL_LIMITS, MEAL_TARGETS
 from threshery.plans.menu.nutrition import NUTRIENTS
 
 RANK_ERROR = 0.001
@@ -73,23 +73,27 @@ def _distances(points, centres):
     return np.linalg.norm(points[:, None] - centres, axis=2)
 
 
-def best_meal(main, sides, drinks):
-    """Try every side with every drink, and return the best meal's ids if it is balanced."""
-
-    def tenths(items):
-        targets = MEAL_TARGETS.items()
-        return [sum(round(10 * item[name] / grams) for item in items) for name, grams in targets]
-
-    def suits(extras):
-        keeps_diet = all(item["vegetarian"] >= main["vegetarian"] for item in extras)
-        return keeps_diet and max(tenths(extras)) <= 10
-
-    def cost(extras):
-        used = sum(item[name] / limit for item in extras for name, limit in MEAL_LIMITS.items())
-        return sum((n / 10 - 1) ** 2 for n in tenths([main, *extras])) + LIMIT_WEIGHT * used
-
-    meal = [main, *min(filter(suits, product(sides, drinks)), key=cost)]
-    totals = {name: sum(item[name] for item in meal) for name in NUTRIENTS}
-    on_target = all(abs(totals[n] / grams - 1) <= 0.25 for n, grams in MEAL_TARGETS.items())
-    in_limits = all(totals[name] <= limit for name, limit in MEAL_LIMITS.items())
-    return tuple(item["row_id"] for item in meal) if on_target and in_limits else None
+def balanced_meals(menu):
+    """The ids of every main dish, side and drink that are balanced together, by trying them all."""
+    labelled = np.isfinite(menu[NUTRIENTS]).all(axis=1) & (menu[NUTRIENTS] >= 0).all(axis=1)
+    energy = 9 * menu.total_fat + 4 * menu.protein + 4 * menu.carbohydrates
+    adds_up = (abs(menu.calories - energy) <= 20 + energy / 5) & (menu.sugars <= menu.carbohydrates)
+    menu = menu[labelled & adds_up & menu.serving_size.notna()]
+    is_drink, is_large = menu.serving_size.str.strip().str.endswith("ml"), menu.calories >= 300
+    mains, sides, drinks = menu[~is_drink & is_large], menu[~is_drink & ~is_large], menu[is_drink]
+
+    names = [*MEAL_TARGETS, *MEAL_LIMITS]
+    least = [0.75 * MEAL_TARGETS.get(name, 0) for name in names]
+    most = [1.25 * grams for grams in MEAL_TARGETS.values()] + list(MEAL_LIMITS.values())
+    meals = set()
+    for main_id, main in mains[(mains[names] <= most).all(axis=1)].iterrows():
+        amounts = main[names].to_numpy(float)
+        side, drink = (
+            extras.loc[(extras[names] + amounts <= most).all(axis=1)]
+            .loc[lambda df: df.vegetarian.eq(True) | (not main.vegetarian), names]
+            for extras in (sides, drinks)
+        )
+        totals = amounts + side.to_numpy()[:, None] + drink.to_numpy()
+        found = np.nonzero(((totals >= least) & (totals <= most)).all(axis=2))
+        meals |= set(zip(repeat(main_id), side.index[found[0]], drink.index[found[1]]))
+    return meals

@@ -1,15 +1,14 @@
 """Completing each main dish to a balanced meal with a side and a drink.
 
-Items are never paired with each other. Each is placed on a fixed grid by the tenths of a meal's
-fat, protein and carbohydrates that it supplies, and each grid cell keeps its least salty and sugary
-side and drink. The best side and drink for every possible shortfall follow from the grid alone,
-whose size does not depend on the menu, and a main dish then needs a single lookup.
-
-Best means the least ``cost``: the squared shares by which the meal misses its three targets, plus a
-small weight times the shares of the sodium and sugar limits that the side and the drink use up.
+Items are never all paired with each other. Sides and drinks are placed on a coarse grid of their
+nutrients, and each cell knows the range of its items and the least salty and sugary one. A main
+dish tries these picks for the pairs of cells whose ranges could complete it, which settles most
+dishes. The others look inside just those pairs on a finer grid, and at last at exact labels. So
+every main dish that has any balanced meal gets one.
 """
 
-from itertools import product
+from functools import reduce
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from threshery.operators.cleaning import complete_rows
 from threshery.operators.joins import Lookup
 from threshery.plans.menu.labels import contradictions
 from threshery.plans.menu.nutrition import NUTRIENTS
-from threshery.runtime.scratch import checkpoint
+from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
 
 # Grams in a 700 kcal meal with 30% of its energy from fat, 20% from protein and 50% from
 # carbohydrates, and a third of the daily allowances of sodium (mg) and sugars (g).
@@ -27,101 +26,113 @@ MEAL_TARGETS = {"total_fat": 23, "protein": 35, "carbohydrates": 88}
 MEAL_LIMITS = {"sodium": 800, "sugars": 30}
 # A balanced meal is within this share of every target.
 TOLERANCE = 0.25
+# Among balanced meals, how much the limits used up count beside the squared misses of the targets.
 LIMIT_WEIGHT = 0.1
 # Food with at least this many calories is a main dish; what is served in millilitres is a drink.
 MAIN_DISH_CALORIES = 300
 
-_STEPS = 10
-_AXES = [f"{name}_steps" for name in MEAL_TARGETS]
-_CELL = ["vegetarian", *_AXES]
+_LEAST = {name: grams * (1 - TOLERANCE) for name, grams in MEAL_TARGETS.items()}
+_MOST = {name: grams * (1 + TOLERANCE) for name, grams in MEAL_TARGETS.items()} | MEAL_LIMITS
+# Cells per nutrient on each grid. After the last, a cell holds one exact label.
+_GRIDS = (3, 9, 27, 81, 243)
+_EXTRAS = ("side", "drink")
 
 
 def balanced_meals(menu: DataFrame) -> DataFrame:
-    """Each main dish with its best side and drink and their totals, if that meal is balanced.
+    """Each main dish that can be part of a balanced meal, with a side, a drink and their totals.
 
-    A vegetarian main dish gets a vegetarian side and drink.
+    Of the balanced meals met on the coarsest grid that has any, the one nearest to the targets is
+    chosen. A vegetarian main dish gets a vegetarian side and drink.
     """
-    items = _placed_items(menu)
-    completions = _for_every_shortfall(_best_combinations(items.where("course != 'main'")))
-    shortfalls = items.where("course = 'main'").select(
-        "vegetarian", *[(_STEPS - F.col(axis)).alias(axis) for axis in _AXES], _item().alias("main")
+    items = checkpoint(_usable_items(menu))
+    cells = Lookup.of(_cells(items.where("course != 'main'")), ["parent"])
+    searches = items.where("course = 'main'").select(
+        "row_id",
+        "vegetarian",
+        _item().alias("main"),
+        *[F.xxhash64(F.lit(course), "vegetarian").alias(f"{course}_cell") for course in _EXTRAS],
     )
-    names = product(["main", "side", "drink"], ["row_id", "item"])
-    completed = Lookup.of(completions, _CELL).join(shortfalls)
-    meals = completed.selectExpr(
-        *[f"{course}.{name} AS {course}_{name}" for course, name in names],
+
+    meals = []
+    for level in range(len(_GRIDS) + 1):
+        found = Lookup.of(_best_meals(_look_inside(searches, cells, level)), ["row_id"])
+        meals.append(found.table)
+        unsettled = _look_inside(found.join(searches, "left_anti"), cells, level)
+        searches, left = checkpoint_with_metrics(unsettled.drop(*_EXTRAS), pairs=F.count("*"))
+        if not left.pairs:
+            break
+
+    names = product(["main", *_EXTRAS], ["row_id", "item"])
+    return reduce(DataFrame.unionByName, meals).select(
+        *[F.col(f"{course}.{name}").alias(f"{course}_{name}") for course, name in names],
         "vegetarian",
-        *[f"main.{name} + side.{name} + drink.{name} AS {name}" for name in NUTRIENTS],
+        *[_total(name).alias(name) for name in NUTRIENTS],
     )
-    is_enough = all_of(F.col(n) >= grams * (1 - TOLERANCE) for n, grams in MEAL_TARGETS.items())
-    return meals.where(is_enough & _fits_a_meal())
 
 
-def _placed_items(menu: DataFrame) -> DataFrame:
-    """Items with a believable label that fit into a meal, with course, cost and grid cell."""
+def _usable_items(menu: DataFrame) -> DataFrame:
+    """Items with a believable label that fit into a meal, with their course."""
     is_believable = F.col("serving_size").isNotNull() & ~any_of(contradictions(menu).values())
+    fits = all_of(F.col(name) <= most for name, most in _MOST.items())
     course = (
         F.when(F.col("serving_size").rlike(r"(?i)ml\s*$"), "drink")
         .when(F.col("calories") >= MAIN_DISH_CALORIES, "main")
         .otherwise("side")
     )
-    steps = [F.rint(F.col(name) / grams * _STEPS) for name, grams in MEAL_TARGETS.items()]
-    usable = complete_rows(menu, NUTRIENTS).where(is_believable & _fits_a_meal())
-    return usable.withColumns(
-        {
-            "course": course,
-            "vegetarian": F.coalesce("vegetarian", F.lit(False)),
-            "cost": LIMIT_WEIGHT * sum(F.col(name) / most for name, most in MEAL_LIMITS.items()),
-            **{axis: step.cast("int") for axis, step in zip(_AXES, steps, strict=True)},
-        }
-    )
+    usable = complete_rows(menu, NUTRIENTS).where(is_believable & fits)
+    vegetarian = F.coalesce("vegetarian", F.lit(False)).alias("vegetarian")
+    return usable.select("row_id", "item", *NUTRIENTS, course.alias("course"), vegetarian)
 
 
-def _best_combinations(extras: DataFrame) -> DataFrame:
-    """Per grid cell up to a whole meal, the cheapest ``side`` and ``drink`` that add up to it."""
+def _cells(extras: DataFrame) -> DataFrame:
+    """The occupied cells of every grid, for each course and diet, with their ranges and picks."""
+    places = [[F.floor(F.col(n) / most * grid) for n, most in _MOST.items()] for grid in _GRIDS]
+    ids = [F.xxhash64("course", "vegetarian", *place) for place in [[], *places, list(_MOST)]]
+    path = [F.struct(parent.alias("parent"), cell.alias("cell")) for parent, cell in pairwise(ids)]
     for_each_diet = F.explode(F.array_distinct(F.array("vegetarian", F.lit(False))))
-    best = checkpoint(
-        extras.withColumn("vegetarian", for_each_diet)
-        .groupBy("course", *_CELL)
-        .agg(F.min_by(_item(), F.struct("cost", "row_id")).alias("best"))
+    placed = extras.withColumn("vegetarian", for_each_diet).select(
+        "*", F.posexplode(F.array(path)).alias("level", "step")
     )
-    sides, drinks = (
-        best.where(F.col("course") == course).select(*_CELL, F.col("best").alias(course))
-        for course in ("side", "drink")
+    used_up = sum(F.col(name) / most for name, most in MEAL_LIMITS.items())
+    return placed.groupBy("level", "step.parent", "step.cell").agg(
+        F.struct([F.min(name).alias(name) for name in _MOST]).alias("low"),
+        F.struct([F.max(name).alias(name) for name in _LEAST]).alias("high"),
+        F.min_by(_item(), F.struct(used_up, "row_id")).alias("pick"),
     )
-    # A side asks for the drink in each cell that it leaves room for.
-    for axis in _AXES:
-        totals = F.explode(F.sequence(axis, F.lit(_STEPS)))
-        sides = sides.where(F.col(axis) <= _STEPS).withColumn(f"total_{axis}", totals)
-        sides = sides.withColumn(axis, F.col(f"total_{axis}") - F.col(axis))
-    combined = Lookup.of(drinks, _CELL).join(sides)
-    placed = combined.withColumns({axis: F.col(f"total_{axis}") for axis in _AXES})
-    return _cheapest_per_cell(placed.withColumn("cost", F.expr("side.cost + drink.cost")))
-
-
-def _for_every_shortfall(combinations: DataFrame) -> DataFrame:
-    """Offer each combination to other cells at the cost of the miss, which adds up axis by axis."""
-    most_steps = round(_STEPS * (1 + TOLERANCE))
-    shortfall = F.explode(F.sequence(F.lit(_STEPS - most_steps), F.lit(_STEPS)))
-    for axis in _AXES:
-        miss = (F.col(axis) - F.col("shortfall")) / _STEPS
-        offers = combinations.withColumn("shortfall", shortfall).withColumns(
-            {"cost": F.col("cost") + miss * miss, axis: F.col("shortfall")}
+
+
+def _look_inside(searches: DataFrame, cells: Lookup, level: int) -> DataFrame:
+    """Replace each pair of cells by the pairs inside it that might still complete its main dish."""
+    finer = Lookup(cells.table.where(F.col("level") == level), cells.keys, cells.size_in_bytes)
+    for course in _EXTRAS:
+        outer = searches.withColumnRenamed(f"{course}_cell", "parent")
+        searches = finer.join(outer).select(
+            *outer.drop("parent").columns,
+            F.col("cell").alias(f"{course}_cell"),
+            F.struct("low", "high", "pick").alias(course),
         )
-        combinations = _cheapest_per_cell(offers)
-    return combinations
+    return searches.where(_is_balanced(least=".low", most=".high"))
 
 
-def _cheapest_per_cell(combinations: DataFrame) -> DataFrame:
-    order = F.expr("struct(cost, side.row_id AS side_id, drink.row_id AS drink_id)")
-    cheapest = F.min_by(F.struct("side", "drink", "cost"), order).alias("cheapest")
-    return combinations.groupBy(_CELL).agg(cheapest).select(*_CELL, "cheapest.*")
+def _best_meals(searches: DataFrame) -> DataFrame:
+    """Each main dish's best balanced meal among the picks of its pairs of cells."""
+    meals = searches.withColumns({course: F.col(f"{course}.pick") for course in _EXTRAS})
+    misses = sum((_total(name) / grams - 1) ** 2 for name, grams in MEAL_TARGETS.items())
+    used_up = sum(_total(name) / most for name, most in MEAL_LIMITS.items())
+    order = F.struct(misses + LIMIT_WEIGHT * used_up, F.array("side.row_id", "drink.row_id"))
+    best = F.min_by(F.struct("vegetarian", "main", *_EXTRAS), order).alias("best")
+    return meals.where(_is_balanced()).groupBy("row_id").agg(best).select("row_id", "best.*")
 
 
-def _item() -> Column:
-    return F.struct("row_id", "item", "cost", *NUTRIENTS)
+def _is_balanced(least: str = "", most: str = "") -> Column:
+    """Whether the extras' ``most`` reaches every target and their ``least`` exceeds none."""
+    is_enough = all_of(_total(name, most) >= amount for name, amount in _LEAST.items())
+    return is_enough & all_of(_total(name, least) <= amount for name, amount in _MOST.items())
+
 
+def _total(nutrient: str, part: str = "") -> Column:
+    return F.expr(f"main.{nutrient} + side{part}.{nutrient} + drink{part}.{nutrient}")
 
-def _fits_a_meal() -> Column:
-    most = {name: grams * (1 + TOLERANCE) for name, grams in MEAL_TARGETS.items()} | MEAL_LIMITS
-    return all_of(F.col(name) <= amount for name, amount in most.items())
+
+def _item() -> Column:
+    return F.struct("row_id", "item", *NUTRIENTS)
