@@ -3,13 +3,12 @@ import pytest
 
 from tests.brute_force import assert_good_clusters
 from tests.helpers import rows, table
-from threshery.operators import clustering
 from threshery.operators.clustering import kmeans
 
 
 def cluster(spark, points, k):
     records = [(key, *point) for key, point in enumerate(np.asarray(points, float).tolist())]
-    clustered = kmeans(table(spark, records, "id int, a double, b double"), "id", ["a", "b"], k)
+    clustered = kmeans(table(spark, records, "id int, a double, b double"), ["a", "b"], k)
     found = np.array(sorted(rows(clustered.select("id", "cluster", "distance")))).reshape(-1, 3)
     return found[:, 1].astype(int), found[:, 2]
 
@@ -22,8 +21,7 @@ def test_clusters_are_stable_and_as_tight_as_the_best_of_many_plain_runs(spark):
     assert len(set(labels[6000:9000])) == 1
 
 
-def test_points_that_the_starting_sample_misses_still_get_clusters(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SAMPLE_SIZE", 10)
+def test_single_points_beside_a_crowd_still_get_clusters(spark):
     labels, reported = cluster(spark, [[0, 0]] * 2000 + [[0, 0.1], [0.1, 0]], k=3)
     assert (len(set(labels)), reported.max()) == (3, pytest.approx(0))
 

@@ -1,23 +1,27 @@
 """k-means on standardised features.
 
-Lloyd's iterations run over all rows as Spark aggregates. They start from the best of several runs
-on a small weighted sample (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight
-Coresets", 2018), which avoids poor local optima and leaves only a few full passes to do.
+MLlib seeds by k-means|| and iterates, both over all rows. The best of several runs avoids poor
+local optima. A few more of Lloyd's passes, as aggregates, then ensure what MLlib doesn't: that no
+cluster is empty and that each centre is exactly the mean of its members.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import column, identifiers
-from threshery.functions.numeric import uniform_draw
-from threshery.operators.joins import attach_stats
+from threshery.functions.columns import identifiers
+from threshery.runtime.concurrency import run_together
+from threshery.runtime.scratch import checkpoint_with_metrics
 
-SAMPLE_SIZE = 2000
-_RESTARTS = 12
-_SAMPLE_ITERATIONS = 25
+_RESTARTS = 6
+_SEEDING_STEPS = 4
+# A run ends once no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.02
 # The clustering has settled once at most this share of rows is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.02
 # Points that differ by less than this in every feature count as one.
@@ -25,21 +29,20 @@ _RESOLUTION = 1e-9
 _MAX_PASSES = 100
 
 
-def kmeans(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
-    The features are finite doubles centred on 0, and ``key`` is unique. There are ``k`` non-empty
-    clusters unless there are fewer distinct points. Equal points share a cluster.
+    The features are finite doubles with a spread of about 1. There are ``k`` non-empty clusters, at
+    least two, unless there are fewer distinct points. Equal points share a cluster.
     """
-    points, weights = _weighted_sample(df, key, features, seed)
-    if len(points) == 0:
+    points, found = checkpoint_with_metrics(df.select(identifiers(features)), rows=F.count("*"))
+    if not found.rows:
         return df.selectExpr("*", "0 AS cluster", "0D AS distance")
-    random = np.random.default_rng(seed)
-    runs = [_cluster_sample(points, weights, k, random) for _ in range(_RESTARTS)]
-    centres, previous = min(runs, key=lambda run: run[1])[0], None
+    runs = [partial(_fit, points, k, seed * _RESTARTS + run) for run in range(_RESTARTS)]
+    centres, previous = min(run_together(df.sparkSession, runs), key=lambda run: run[1])[0], None
 
     for _ in range(_MAX_PASSES):
-        means, widths, moved_share = _lloyd_pass(df, features, centres, previous)
+        means, widths, moved_share = _lloyd_pass(points, features, centres, previous)
         if len(means) < k and widths.max() > _RESOLUTION:
             centres, previous = _split_widest(means, widths), None
         elif len(means) < len(centres):
@@ -54,6 +57,13 @@ def kmeans(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int =
     raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
+def _fit(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, float]:
+    """The centres and the cost of one run."""
+    vectors = points.select(array_to_vector(F.array("*")).alias("features"))
+    model = KMeans(k=k, seed=seed, initSteps=_SEEDING_STEPS, tol=_TOLERANCE).fit(vectors)
+    return np.array(model.clusterCenters()), model.summary.trainingCost
+
+
 def _lloyd_pass(
     df: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, float]:
@@ -95,36 +105,3 @@ def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     distances = _squared_distances(features, centres)
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-
-def _weighted_sample(
-    df: DataFrame, key: str, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``SAMPLE_SIZE`` points, far ones more likely, and how many rows each stands for."""
-    from_origin = _squared_distances(features, np.zeros((1, len(features))))[0]
-    scored = df.withColumn("_importance", 1 + from_origin / len(features))
-    chance = F.least(F.lit(1.0), F.try_divide("_importance", "_total") * SAMPLE_SIZE)
-    drawn = attach_stats(scored, scored.agg(F.sum("_importance").alias("_total"))).where(
-        uniform_draw(column(key), seed) <= chance
-    )
-    sample = sorted(drawn.select(F.array(identifiers(features)), chance).collect())
-    return np.array([row[0] for row in sample]), np.array([1 / row[1] for row in sample])
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Centres and cost of one weighted k-means++ run."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, pull = points[:0], weights
-    while len(centres) < k and pull.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * squared_distances(centres).min(axis=1)
-    for _ in range(_SAMPLE_ITERATIONS):
-        labels = squared_distances(centres).argmin(axis=1)
-        membership = (labels == np.unique(labels)[:, None]) * weights
-        centres = membership @ points / membership.sum(axis=1, keepdims=True)
-    return centres, weights @ squared_distances(centres).min(axis=1)

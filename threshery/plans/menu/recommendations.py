@@ -46,7 +46,7 @@ def run_recommendations(spark: SparkSession, menu_table: str, output_dir: str) -
 
 def food_clusters(menu: DataFrame, k: int = 8) -> FoodClusters:
     """Group the fully labelled items by their standardised nutrients."""
-    clustered = kmeans(_standardised(menu), "row_id", _SCORES, k)
+    clustered = kmeans(_standardised(menu), _SCORES, k)
     profiles = clustered.groupBy("cluster").agg(
         F.count("*").alias("items"), *[F.avg(name).alias(name) for name in NUTRIENTS]
     )
