@@ -54,11 +54,7 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: SortKeys, n: int
 
 def uniform_sample(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """The ``size`` rows whose unique key hashes lowest: the same rows in any layout of a table."""
-    draw = uniform_draw(column(key), seed)
-    # Expect four times the rows needed below the cut-off, so that tasks hand on next to nothing.
-    # The chance of too few is under 1e-40.
-    share = (4 * size + 100) / max(df.count(), 1)
-    return df.where(draw <= share).orderBy(draw, column(key)).limit(size)
+    return df.orderBy(uniform_draw(column(key), seed), column(key)).limit(size)
 
 
 def _near_end(df: DataFrame, col: str, n: int, ascending: bool) -> DataFrame:

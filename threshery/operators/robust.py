@@ -20,6 +20,8 @@ from threshery.operators.reshaping import constant_table
 # The share of the outliers' curvature in each trial step: 1 never overshoots, and 0 is Newton's.
 _DAMPINGS = (1.0, 0.2, 0.02, 1e-7)
 _MAX_PASSES = 200
+# A smaller mean loss is the rounding noise of a perfect fit.
+_NO_LOSS = 1e-18
 
 # Means over the rows. u is the standardised predictor, r the residual and psi the clipped residual.
 _SCORES = {
@@ -73,25 +75,24 @@ def huber_fit(
 def _descend(
     points: DataFrame, moments: Mapping[str, Row], threshold: float, tolerance: float
 ) -> dict[str, _Trial]:
-    """Improve all predictors' lines together, one scan per step, until each is final."""
-
-    def is_final(name: str) -> bool:
-        line, score = best[name]
-        return _least_loss(line, score, moments[name], threshold) >= score.loss * (1 - tolerance)
+    """Improve all predictors' lines together, one scan per step, until each is proven final.
 
+    Where no trial improves on a line, the next trials take shorter steps from it.
+    """
     best: dict[str, _Trial] = {}
+    least, stride = dict.fromkeys(moments, _NO_LOSS), dict.fromkeys(moments, 1.0)
     lines = [line for row in moments.values() if row.sxx for line in _starting_lines(row)]
     for _ in range(_MAX_PASSES):
         if not lines:
             return best
-        improved = set()
+        stride = {name: length / 4 for name, length in stride.items()}
         for trial in _score(points, lines, threshold):
             name = trial.line.column_name
+            least[name] = max(least[name], _least_loss(*trial, moments[name], threshold))
             if name not in best or trial.score.loss < best[name].score.loss:
-                best[name] = trial
-                improved.add(name)
-        unfinished = [best[name] for name in sorted(improved) if not is_final(name)]
-        lines = [line for trial in unfinished for line in _next_lines(*trial)]
+                best[name], stride[name] = trial, 1.0
+        unproven = [name for name in best if least[name] < best[name].score.loss * (1 - tolerance)]
+        lines = [line for name in unproven for line in _next_lines(*best[name], stride[name])]
     raise RuntimeError(f"The robust fit did not settle in {_MAX_PASSES} passes")
 
 
@@ -130,13 +131,13 @@ def _score(points: DataFrame, lines: Sequence[_Line], threshold: float) -> list[
     return [_Trial(lines[score.trial], score) for score in scores]
 
 
-def _next_lines(line: _Line, score: Row) -> list[_Line]:
+def _next_lines(line: _Line, score: Row, stride: float) -> list[_Line]:
     def curvature(kind: str) -> np.ndarray:
         cross = score[f"{kind}_u"]
         return np.array([[score[kind], cross], [cross, score[f"{kind}_uu"]]])
 
     blends = [curvature("inlier") + damping * curvature("outlier") for damping in _DAMPINGS]
-    steps = [np.linalg.pinv(blend) @ [score.psi, score.psi_u] for blend in blends]
+    steps = [stride * np.linalg.pinv(blend) @ [score.psi, score.psi_u] for blend in blends]
     return [line._replace(level=line.level + up, tilt=line.tilt + turn) for up, turn in steps]
 
 
