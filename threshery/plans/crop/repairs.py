@@ -1,6 +1,6 @@
 """Corrections to propose for faults that the cleaning rules let through. None is applied here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import most_frequent
@@ -9,6 +9,7 @@ from threshery.operators.joins import Lookup
 
 # How far, in powers of ten, a reported yield may stray from production per area: about 40%.
 YIELD_TOLERANCE = 0.15
+PLACE = ["state", "crop_year"]
 
 
 def unit_slips(cleaned: DataFrame) -> DataFrame:
@@ -36,20 +37,28 @@ def unit_slips(cleaned: DataFrame) -> DataFrame:
 def rainfall_repairs(cleaned: DataFrame) -> DataFrame:
     """Rows whose rainfall is missing, negative or at odds with the rest of their state and year.
 
+    Where there is no ``usual_rainfall``, nothing is suggested and no record supports it.
+    """
+    reported = cleaned.select("id", *PLACE, "annual_rainfall")
+    compared = usual_rainfall(cleaned).join(reported, "left").fillna(0, ["supporting_records"])
+    return compared.where(lacks_rainfall() | F.expr("annual_rainfall != suggested_rainfall"))
+
+
+def usual_rainfall(cleaned: DataFrame) -> Lookup:
+    """The ``suggested_rainfall`` of each named state and known year that has a valid figure.
+
     All harvests of a state and year share one rainfall. The figure suggested is the one most often
     reported, then the lowest, and ``supporting_records`` says how often.
     """
-    place = ["state", "crop_year"]
-    located = cleaned.where("state != '' AND crop_year IS NOT NULL")
-    usual = (
-        located.where("annual_rainfall >= 0")
-        .groupBy(*place, "annual_rainfall")
-        .count()
-        .groupBy(place)
-        .agg(
-            most_frequent("annual_rainfall", "count").alias("suggested_rainfall"),
-            F.max("count").alias("supporting_records"),
-        )
+    valid = cleaned.where("state != '' AND crop_year IS NOT NULL").where(~lacks_rainfall())
+    figures = valid.groupBy(*PLACE, "annual_rainfall").count()
+    usual = figures.groupBy(PLACE).agg(
+        most_frequent("annual_rainfall", "count").alias("suggested_rainfall"),
+        F.max("count").alias("supporting_records"),
     )
-    compared = Lookup.of(usual, place).join(located.select("id", *place, "annual_rainfall"))
-    return compared.where("annual_rainfall IS DISTINCT FROM suggested_rainfall")
+    return Lookup.of(usual, PLACE)
+
+
+def lacks_rainfall() -> Column:
+    """Whether a row's rainfall is missing or negative."""
+    return F.col("annual_rainfall").isNull() | (F.col("annual_rainfall") < 0)

@@ -7,7 +7,8 @@ WITH usual AS (
         PARTITION BY state, crop_year ORDER BY supporting_records DESC, suggested_rainfall
     ) = 1
 )
-SELECT id, state, crop_year, annual_rainfall, suggested_rainfall, supporting_records
+SELECT id, state, crop_year, annual_rainfall, suggested_rainfall,
+    coalesce(supporting_records, 0) AS supporting_records
 FROM cleaned
-JOIN usual USING (state, crop_year)
-WHERE annual_rainfall IS DISTINCT FROM suggested_rainfall
+LEFT JOIN usual USING (state, crop_year)
+WHERE annual_rainfall IS NULL OR annual_rainfall < 0 OR annual_rainfall <> suggested_rainfall
