@@ -65,11 +65,10 @@ def write_lines(path, lines):
     Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def exported(spark, path):
-    """The header and the records of an export's current version, across its files in name order."""
-    (folder,) = current_folders(spark, str(path))
+def exported(path):
+    """The header and the records of an export, across its files in name order."""
     header, records = None, []
-    for name in sorted(Path(folder).glob("*.csv")):
+    for name in sorted(Path(path).glob("part-*.csv")):
         with name.open(newline="", encoding="utf-8") as file:
             header, *rest = csv.reader(file)
         records += rest
@@ -80,6 +79,11 @@ def names_in(folder):
     return {path.name for path in Path(folder).iterdir() if not path.name.startswith(".")}
 
 
+def rows_written_last(spark, path):
+    """The rows in a table's newest version folder alone."""
+    return spark.read.parquet(current_folders(spark, str(path))[-1]).count()
+
+
 def failing(df):
     """The same table, but every job that reads it stops with an error."""
     return df.repartition(2).where(F.assert_true(F.rand(0) > 1, F.lit("stopped")).isNull())

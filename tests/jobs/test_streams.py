@@ -40,19 +40,19 @@ def test_a_resumed_stream_ends_up_with_the_answer_for_all_files(spark, awkward_d
 
 def test_a_batch_stored_just_before_a_stop_does_not_count_twice(spark, tmp_path, monkeypatch):
     def store_and_stop(*arguments):
-        real_append(*arguments)
+        real_update(*arguments)
         raise RuntimeError("stopped")
 
-    inbox, output, real_append = tmp_path / "inbox", str(tmp_path / "output"), tables.append_table
+    inbox, output, real_update = tmp_path / "inbox", str(tmp_path / "output"), tables.update_table
     write_rye(inbox / "1.parquet", CROP_YIELD_RAW, [(1, 1), (2, 3)])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped"):
-        broken.setattr(tables, "append_table", store_and_stop)
+        broken.setattr(tables, "update_table", store_and_stop)
         run_feed(spark, str(inbox), output, "crop_yield_stats")
     assert rows(run_feed(spark, str(inbox), output, "crop_yield_stats")) == [("Rye", 2, 1, 3, 2, 1)]
 
 
 def test_a_running_stream_stays_current_and_compacts_its_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("threshery.sources.tables.MOST_CHANGE_FOLDERS", 1)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     observations = read_arrivals(spark, str(inbox), CROP_YIELD_RAW.schema)
@@ -69,6 +69,13 @@ def test_a_running_stream_stays_current_and_compacts_its_table(spark, tmp_path,
     assert len(current_folders(spark, statistics.path)) == 1
 
 
+def test_a_stream_has_its_own_settings_and_leaves_the_callers_alone(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "3")
+    before = spark.conf.getAll
+    own = read_arrivals(spark, str(tmp_path), CROP_YIELD_RAW.schema).sparkSession.conf.getAll
+    assert own == before | tables.STATE_SETTINGS != before == spark.conf.getAll
+
+
 def test_copies_of_one_report_are_thinned_out_before_the_shuffle(spark, tmp_path):
     write_rye(tmp_path / "inbox" / "1.parquet", CROP_DELIVERIES, [(1, 1)] * 5000 + [(2, 1)])
     deliveries = read_arrivals(spark, str(tmp_path / "inbox"), CROP_DELIVERIES.schema)

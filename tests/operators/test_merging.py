@@ -2,7 +2,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, rows, table
 from threshery.operators.joins import BROADCAST_LIMIT_SETTING
-from threshery.operators.merging import latest_per_key, upsert
+from threshery.operators.merging import latest_per_key, winning_changes
 
 SCHEMA = "key string, version int, value string"
 
@@ -17,7 +17,7 @@ def test_the_latest_row_wins_whole_even_with_its_nulls(spark):
 def test_an_upsert_inserts_updates_and_ignores_older_changes(spark, set_conf, broadcast_limit):
     set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
     stored = [("kept", 5, "stored"), ("newer", 5, "stored"), (None, 5, "stored")]
-    changes = [("newer", 4, "late"), (None, 6, "revised"), *[("added", 1, "new")] * 2]
+    changes = [stored[0], ("newer", 4, "late"), (None, 6, "revised"), *[("added", 1, "new")] * 2]
     sides = table(spark, stored, SCHEMA), table(spark, changes, SCHEMA)
-    merged = upsert(*sides, ["key"], ["version"])
-    assert_same_rows(rows(merged), [*stored[:2], (None, 6, "revised"), ("added", 1, "new")])
+    changed = winning_changes(*sides, ["key"], ["version"])
+    assert_same_rows(rows(changed), [(None, 6, "revised"), ("added", 1, "new")])

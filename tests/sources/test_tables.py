@@ -1,14 +1,16 @@
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
 
-from tests.helpers import failing, rows, table, values
-from threshery.sources import tables
+from tests.helpers import failing, physical_plan, rows, rows_written_last, table, values
+from threshery.runtime.files import write_text
+from threshery.sources import tables, versions
 from threshery.sources.datasets import schema_of
-from threshery.sources.versions import superseded_folders
+from threshery.sources.versions import current_folders, superseded_folders
 
 SCHEMA = schema_of({"id": LongType(), "amount": DecimalType(5, 2), "note": StringType()})
 
@@ -80,3 +82,44 @@ def test_superseded_folders_exclude_current_ones_and_writes_under_way(spark, pat
 def test_plain_parquet_is_read_as_it_is(spark, path):
     spark.range(2).write.parquet(path)
     assert stored_ids(spark, path) == [0, 1]
+
+
+def test_a_partitioned_table_is_pruned_and_can_grow_or_be_empty(spark, path):
+    notes = table(spark, [(1, "a"), (2, "b")], "id int, note string")
+    tables.replace_table(notes, path, SCHEMA, partition_by="note")
+    wanted = tables.append_table(notes.selectExpr("id + 2 AS id", "note"), path, SCHEMA)
+    wanted = wanted.where("note = 'b'")
+    assert sorted(values(wanted, "id")) == [2, 4]
+    assert "PartitionFilters: [isnotnull(note" in physical_plan(wanted)
+
+    tables.replace_table(notes.where("id < 0"), path, SCHEMA, partition_by="note")
+    assert stored_ids(spark, path) == []
+
+
+def test_changes_are_merged_without_rewriting_a_much_larger_table(spark, path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 2)
+    tables.replace_table(spark.range(20_000).selectExpr("id", "'old' AS note"), path)
+    for changes in ([(0, "a"), (None, "a")], [(0, "b"), (-1, "b")], [(None, "c")]):
+        tables.update_table(table(spark, changes, "id bigint, note string"), path, ["id"])
+
+    assert current_folders(spark, path) == [f"{path}/v00000001-full", f"{path}/v00000005-merged"]
+    assert rows_written_last(spark, path) == 3
+    stored = tables.read_table(spark, path)
+    assert stored.count() == 20_002
+    assert set(rows(stored.where("note != 'old'"))) == {(-1, "b"), (0, "b"), (None, "c")}
+
+
+def test_a_long_history_is_not_listed(spark, path, monkeypatch):
+    for _ in range(2):
+        tables.replace_table(spark.range(1), path)
+    monkeypatch.setattr(versions, "list_names", Mock(side_effect=AssertionError("listed")))
+    tables.update_table(spark.range(1, 2), path, ["id"])
+    assert stored_ids(spark, path) == [0, 1]
+
+
+@pytest.mark.parametrize("pointer", ['["v00000001-full"]', '["v0000'])
+def test_a_pointer_that_a_stop_left_stale_or_torn_is_ignored(spark, path, pointer):
+    tables.replace_table(spark.range(1), path)
+    tables.append_table(spark.range(1, 2), path)
+    write_text(spark, f"{path}/_current", pointer)
+    assert stored_ids(spark, path) == [0, 1]

@@ -21,16 +21,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: SortKeys) -> Dat
     return winners.select(identifiers(df.columns))
 
 
-def upsert(
+def winning_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], recency: SortKeys
 ) -> DataFrame:
-    """Merge changes into a table of one row per key: insert new keys and update outdated rows.
+    """What an upsert has to write: each key's latest change, if it beats the key's stored row.
 
-    Changes may be repeated, reordered or split into batches without changing the outcome. If their
-    keys fit a broadcast, the stored rows that they don't touch pass through without a shuffle.
+    Changes may be repeated, reordered or split into batches without changing the outcome. Of the
+    stored table only keys and recency are read, and only the contested rows are shuffled if the
+    changed keys fit a broadcast.
     """
+    age = F.struct(*recency).alias("_recency")
     changed = Lookup.of(changes.select(identifiers(keys)).distinct(), keys)
-    if not changed.is_small:
-        return latest_per_key(stored.unionByName(changes), keys, recency)
-    contested = changed.join(stored, "left_semi").unionByName(changes)
-    return changed.join(stored, "left_anti").unionByName(latest_per_key(contested, keys, recency))
+    contested = changed.join(stored, "left_semi").select(*identifiers(keys), age)
+    rivals = changes.select("*", age).unionByName(
+        contested.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    winners = latest_per_key(rivals, keys, ["_recency", "_is_stored"])
+    return winners.where("_is_stored IS NULL").select(identifiers(changes.columns))

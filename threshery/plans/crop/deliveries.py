@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from threshery.operators.merging import latest_per_key, upsert
+from threshery.operators.merging import latest_per_key, winning_changes
 from threshery.operators.numbering import with_surrogate_key
 from threshery.plans.crop import rules
 from threshery.plans.crop.cleaning_job import (
@@ -17,7 +17,14 @@ from threshery.plans.crop.loading import read_raw_table
 from threshery.runtime.files import join_path
 from threshery.runtime.scratch import stage
 from threshery.sources.datasets import CROP_DELIVERIES, HARVEST_COLUMNS, schema_of
-from threshery.sources.tables import append_table, conform, read_table, replace_table, table_exists
+from threshery.sources.tables import (
+    append_table,
+    conform,
+    read_table,
+    replace_table,
+    table_exists,
+    update_table,
+)
 
 CURRENT_TABLE = "current"
 CURRENT_SCHEMA = schema_of(
@@ -78,11 +85,14 @@ def upsert_deliveries(deliveries: DataFrame, current_table: str) -> DataFrame:
     """Merge reports into the current table: insert new keys, and update those they are newer for.
 
     A report beats a raw row, a later report an earlier or undated one, and then the higher id.
+    Only the rows that change are written.
     """
     stored = read_table(deliveries.sparkSession, current_table, CURRENT_SCHEMA)
     reports = _as_versions(deliveries, "delivery", "report_id")
     recency = [F.col("origin") == "delivery", "reported_at", "origin_id"]
-    return replace_table(upsert(stored, reports, rules.BUSINESS_KEY, recency), current_table)
+    changed = winning_changes(stored, reports, rules.BUSINESS_KEY, recency)
+    update_table(changed, current_table, rules.BUSINESS_KEY)
+    return read_table(deliveries.sparkSession, current_table, CURRENT_SCHEMA)
 
 
 def _as_versions(observations: DataFrame, origin: str, key: str) -> DataFrame:

@@ -22,9 +22,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute and with its file system's scheme, without percent-encoding."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -56,6 +62,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(spark._jvm.org.apache.hadoop.fs.Path(source), location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -19,6 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="threshery-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,10 +45,10 @@ def checkpoint_with_metrics(df: DataFrame, **metrics: Column) -> tuple[DataFrame
     return _with_metrics(checkpoint, df, metrics)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute a result now and keep it as Parquet, for readers that each need a few columns."""
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a result now and keep it as Parquet, for readers that each need only part of it."""
     path = join_path(scratch_folder(df.sparkSession), "staged")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,14 +1,27 @@
 """Typed Parquet tables. Each write is all or nothing; ``versions`` explains how."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threshery.functions.columns import column
+from threshery.functions.columns import column, identifiers
+from threshery.operators.joins import Lookup
+from threshery.operators.merging import latest_per_key
+from threshery.runtime.files import file_size, list_names
 from threshery.sources import versions
 
+# More folders of changes than this are merged into one. The table itself is rewritten only once
+# they have grown to this share of its size, so a rewrite never costs much more than they did.
+MOST_CHANGE_FOLDERS = 20
+REWRITE_SHARE = 0.25
+
+# Marks the columns that identify a changed row.
+_KEY_PROPERTY = "threshery.key"
+# Records the order of the columns, since Spark reads a partitioning column last.
+_ORDER_PROPERTY = "threshery.order"
+
 
 def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add each omitted column with its default. Nulls in a given column stay null."""
@@ -25,20 +38,62 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return filled.select([column(field.name).cast(field.dataType) for field in schema])
 
 
-def replace_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
-    """Make the rows the table's whole content and return the table as stored."""
-    return _write(df, path, schema, "full")
+def replace_table(
+    df: DataFrame, path: str, schema: StructType | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Make the rows the table's whole content and return the table as stored.
+
+    A filter on the text column ``partition_by`` then reads only the files of its own values.
+    """
+    spark, rows = df.sparkSession, df if schema is None else conform(df, schema)
+    if partition_by is None:
+        folder = versions.publish(spark, rows.write.format("parquet"), path)
+    else:
+        folder = _publish_partitions(rows, path, partition_by)
+    return spark.read.schema(rows.schema).parquet(folder).select(identifiers(rows.columns))
 
 
 def append_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Add the rows to the table and return the whole table as stored."""
-    return _write(df, path, schema, "added")
+    rows = df if schema is None else conform(df, schema)
+    versions.publish(df.sparkSession, rows.write.format("parquet"), path, "added")
+    return read_table(df.sparkSession, path, rows.schema)
+
+
+def update_table(changed: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Insert rows with distinct keys, replacing the stored rows that have those keys.
+
+    Only these rows are written; readers leave out what they replace. Null matches null.
+    """
+    spark = changed.sparkSession
+    if not table_exists(spark, path):
+        replace_table(changed, path)
+        return
+    _publish_changes(changed, path, keys, "changed")
+
+    folders = versions.current_folders(spark, path)
+    changes = list(filter(versions.holds_changes, folders))
+    if len(changes) > MOST_CHANGE_FOLDERS:
+        sizes = {folder: file_size(spark, folder) for folder in folders}
+        if sum(map(sizes.get, changes)) >= REWRITE_SHARE * sum(sizes.values()):
+            replace_table(read_table(spark, path), path)
+        else:
+            _publish_changes(_read_changes(spark, changes)[0], path, keys, "merged")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table written here, or any plain Parquet file or folder."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*versions.locations_to_read(spark, path))
+    first, *later = versions.locations_to_read(spark, path)
+    stored = reader.parquet(first)
+    if added := [folder for folder in later if not versions.holds_changes(folder)]:
+        stored = stored.unionByName(reader.parquet(*added))
+    if changes := list(filter(versions.holds_changes, later)):
+        changed, keys = _read_changes(spark, changes)
+        replaced = Lookup.of(changed.select(identifiers(keys)), keys)
+        stored = replaced.join(stored, "left_anti").unionByName(changed.to(stored.schema))
+    order = stored.schema[0].metadata.get(_ORDER_PROPERTY, []) if schema is None else schema.names
+    return stored.select(identifiers(order)) if set(order) == set(stored.columns) else stored
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -46,7 +101,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(versions.current_folders(spark, path))
 
 
-def _write(df: DataFrame, path: str, schema: StructType | None, kind: versions.Kind) -> DataFrame:
-    rows = df if schema is None else conform(df, schema)
-    versions.publish(df.sparkSession, rows.write.format("parquet"), path, kind)
-    return read_table(df.sparkSession, path, rows.schema)
+def _publish_partitions(rows: DataFrame, path: str, partition_by: str) -> str:
+    first = rows.drop(partition_by).columns[0]
+    marked = rows.withMetadata(first, {_ORDER_PROPERTY: rows.columns})
+    writer = marked.write.format("parquet").partitionBy(partition_by)
+    folder = versions.publish(rows.sparkSession, writer, path)
+    if not list_names(rows.sparkSession, folder, "*=*"):
+        # Without rows there are no partitions, and so no file that records the schema.
+        rows.limit(0).write.parquet(folder, mode="append")
+    return folder
+
+
+def _publish_changes(rows: DataFrame, path: str, keys: Sequence[str], kind: versions.Kind) -> None:
+    marks = {key: {_KEY_PROPERTY: True} for key in keys}
+    marked = rows.select([column(n).alias(n, metadata=marks.get(n)) for n in rows.columns])
+    versions.publish(rows.sparkSession, marked.write.format("parquet"), path, kind)
+
+
+def _read_changes(spark: SparkSession, folders: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each changed key's row from the latest folder that has it, and the names of the keys."""
+    rows = spark.read.parquet(*folders)
+    keys = [field.name for field in rows.schema if _KEY_PROPERTY in field.metadata]
+    if len(folders) > 1:
+        dated = rows.withColumn("_file", F.col("_metadata.file_path"))
+        rows = latest_per_key(dated, keys, ["_file"]).drop("_file")
+    return rows, keys

@@ -3,64 +3,120 @@
 Spark's overwrite mode deletes the old output before it has the new one. Here every write goes to a
 new numbered folder below the output's path, and counts once Spark has marked it with ``_SUCCESS``::
 
-    cleaned/v00000001-full     superseded
-    cleaned/v00000002-full     current
-    cleaned/v00000003-added    current
-
-The content is the newest ``full`` folder plus the ``added`` folders after it. So a job may replace
-an output with rows derived from it, and readers are never disturbed. Nothing is deleted:
-``superseded_folders`` tells a retention job what may go. An output takes one writer at a time.
+    current/v00000001-full       superseded
+    current/v00000002-full       all rows at that time
+    current/v00000003-added      further rows
+    current/v00000004-changed    superseded
+    current/v00000005-merged     all changed rows since the full folder
+    current/v00000006-changed    rows that replace those with the same key
+
+So a job may replace an output with rows derived from it, and readers are never disturbed. Nothing
+is deleted: ``superseded_folders`` tells a retention job what may go. An output takes one writer at
+a time.
 """
 
+import json
 import logging
-from typing import Literal
+from collections.abc import Sequence
+from typing import Literal, NamedTuple, get_args
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from threshery.runtime.files import exists, join_path, list_names
+from threshery.runtime.files import exists, join_path, list_names, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
-Kind = Literal["full", "added"]
+Kind = Literal["full", "added", "changed", "merged"]
+
+SUCCESS_MARKER = "_SUCCESS"
+WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_VERSION_PATTERN = "v[0-9]*-{full,added,changed,merged}"
+# Names the current folders, so that a long history need not be listed. It is only a shortcut.
+_POINTER = "_current"
 
-_VERSION_PATTERN = "v[0-9]*-{full,added}"
-_WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+class _History(NamedTuple):
+    current: list[str]
+    last_number: int
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str, kind: Kind = "full") -> str:
     """Save the writer's rows as the output's next version and return that version's folder."""
-    taken = [int(name[1:].partition("-")[0]) for name in list_names(spark, path, _VERSION_PATTERN)]
-    folder = join_path(path, f"v{max(taken, default=0) + 1:08d}-{kind}")
-    writer.option(_WRITE_MARKER_OPTION, True).save(folder)
-    logger.info("Wrote %s", folder)
-    return folder
+    current, last_number = _history(spark, path)
+    name = _name(last_number + 1, kind)
+    writer.option(WRITE_MARKER_OPTION, True).save(join_path(path, name))
+    if last_number:
+        write_text(spark, join_path(path, _POINTER), json.dumps(_in_force([*current, name])))
+    logger.info("Wrote %s", join_path(path, name))
+    return join_path(path, name)
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up an output now, oldest first; none until a write has finished."""
-    folders: list[str] = []
-    for folder in reversed(_all_folders(spark, path)):
-        if exists(spark, join_path(folder, "_SUCCESS")):
-            folders.insert(0, folder)
-            if folder.endswith("full"):
-                break
-    return folders
+    return [join_path(path, name) for name in _history(spark, path).current]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Replaced versions and the leftovers of stopped writes. A write under way is never listed."""
-    current = current_folders(spark, path)
-    newest = current[-1] if current else ""
-    return [old for old in _all_folders(spark, path) if old < newest and old not in current]
+    current = _history(spark, path).current
+    newest, names = max(current, default=""), list_names(spark, path, _VERSION_PATTERN)
+    return [join_path(path, name) for name in names if name < newest and name not in current]
 
 
 def locations_to_read(spark: SparkSession, path: str) -> list[str]:
     """The current folders of a versioned output, or the path itself if it has no versions."""
-    current = current_folders(spark, path)
-    if not current and _all_folders(spark, path):
+    current, last_number = _history(spark, path)
+    if last_number and not current:
         raise FileNotFoundError(f"No write to {path} has finished")
-    return current or [path]
+    return [join_path(path, name) for name in current] or [path]
+
+
+def holds_changes(folder: str) -> bool:
+    """Whether a version's rows replace earlier ones with the same key."""
+    return folder.endswith(("-changed", "-merged"))
+
+
+def _history(spark: SparkSession, path: str) -> _History:
+    pointed_at = _read_pointer(spark, path)
+    if pointed_at:
+        successors = [_name(_number(pointed_at[-1]) + 1, kind) for kind in get_args(Kind)]
+        if not any(exists(spark, join_path(path, name)) for name in successors):
+            return _History(pointed_at, _number(pointed_at[-1]))
+
+    names, finished = list_names(spark, path, _VERSION_PATTERN), []
+    for name in reversed(names):
+        if exists(spark, join_path(path, name, SUCCESS_MARKER)):
+            finished.insert(0, name)
+            if name.endswith("full"):
+                break
+    return _History(_in_force(finished), max(map(_number, names), default=0))
+
+
+def _read_pointer(spark: SparkSession, path: str) -> list[str]:
+    """No names if the pointer is absent, or unreadable because its write is or was cut short."""
+    pointer = join_path(path, _POINTER)
+    try:
+        return json.loads(read_text(spark, pointer)) if exists(spark, pointer) else []
+    except (json.JSONDecodeError, Py4JJavaError):
+        return []
+
+
+def _in_force(finished: Sequence[str]) -> list[str]:
+    current: list[str] = []
+    for name in finished:
+        if name.endswith("full"):
+            current = []
+        elif name.endswith("merged"):
+            current = [earlier for earlier in current if not holds_changes(earlier)]
+        current.append(name)
+    return current
+
+
+def _name(number: int, kind: Kind) -> str:
+    return f"v{number:08d}-{kind}"
 
 
-def _all_folders(spark: SparkSession, path: str) -> list[str]:
-    return [join_path(path, name) for name in list_names(spark, path, _VERSION_PATTERN)]
+def _number(name: str) -> int:
+    return int(name[1:].partition("-")[0])

@@ -1,18 +1,14 @@
 """Stored tables fed by streams of arriving files. A stopped stream resumes where it left off."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from threshery.operators.merging import latest_per_key
 from threshery.runtime.files import is_file, join_path
-from threshery.sources.tables import append_table, read_table, replace_table, table_exists
-from threshery.sources.versions import current_folders
+from threshery.sources.tables import read_table, table_exists, update_table
 
 # Rows count however late they are, so state never expires and belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -22,34 +18,27 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 FILES_PER_BATCH = 10_000
-BATCHES_PER_COMPACTION = 20
-
-# Marks the column that orders the versions of a row, and names the columns that identify the row.
-_KEYS_PROPERTY = "threshery.versionOf"
 
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later, as a stream."""
+    """The Parquet files that are in a folder or arrive there later, as a stream.
+
+    The stream has a copy of the session, with those ``STATE_SETTINGS`` that the caller left open.
+    """
+    session = spark.newSession()
+    for key, value in (STATE_SETTINGS | spark.conf.getAll).items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
     if is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table or report. If a stream updates it, outdated rows are left out."""
-    stored = read_table(spark, path)
-    for field in stored.schema:
-        if _KEYS_PROPERTY in field.metadata:
-            keys = field.metadata[_KEYS_PROPERTY]
-            return latest_per_key(stored, keys, [field.name]).drop(field.name)
-    return stored
-
-
 class StreamedTable(ABC):
     """A streaming result, and the folder that holds its table and its progress."""
 
@@ -61,9 +50,8 @@ class StreamedTable(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``1 minute``, or by default just once."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self._writer().option("checkpointLocation", self._progress).trigger(**trigger)
-        with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
-            return writer.start()
+        writer = self._writer().option("checkpointLocation", self._progress)
+        return writer.trigger(**trigger).start()
 
     def run(self, every: str | None = None) -> DataFrame:
         """``start``, wait until the stream has caught up or is stopped, and return the table."""
@@ -89,11 +77,7 @@ class AppendedTable(StreamedTable):
 
 
 class UpdatedTable(StreamedTable):
-    """An aggregate whose rows change.
-
-    A batch stores only the rows it changed, and readers take each key's latest version, so a
-    replayed batch does no harm. Now and then the versions are compacted to one per key.
-    """
+    """An aggregate. A batch stores the rows that it changed, so replaying it does no harm."""
 
     def __init__(self, stream: DataFrame, output_dir: str, keys: Sequence[str]) -> None:
         super().__init__(stream, output_dir)
@@ -103,27 +87,10 @@ class UpdatedTable(StreamedTable):
         spark = self.stream.sparkSession
         if not table_exists(spark, self.path):
             return spark.createDataFrame([], self.stream.schema)
-        return read_current(spark, self.path)
+        return read_table(spark, self.path)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        spark, keys = changed.sparkSession, {_KEYS_PROPERTY: list(self.keys)}
-        version = F.lit(batch_id).cast("bigint").alias("batch_id", metadata=keys)
-        append_table(changed.select("*", version), self.path)
-        if len(current_folders(spark, self.path)) > BATCHES_PER_COMPACTION:
-            replace_table(read_current(spark, self.path).select("*", version), self.path)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, long enough for a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        update_table(changed, self.path, self.keys)
