@@ -1,29 +1,70 @@
-"""Headed CSV files written for other people and tools, and read back."""
+"""Headed CSV files written for other people and tools, and read back.
+
+An export is a plain folder of CSV files. A new one is written in full to a hidden folder next to it
+and only then takes its place, so a stopped job leaves the old export as it was. The old files are
+kept in that hidden folder: ``replaced_exports`` tells a retention job what may go.
+"""
+
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from threshery.functions.columns import column
-from threshery.sources import versions
+from threshery.runtime import files
+from threshery.runtime.files import join_path
 from threshery.sources.datasets import schema_of
+from threshery.sources.versions import SUCCESS_MARKER, WRITE_MARKER_OPTION
 
 # Text may hold line breaks, so one task reads a whole file. This keeps that task short.
 ROWS_PER_FILE = 2_000_000
 
 _FORMAT = {"header": True, "escape": '"'}
+# Lists an export's own files, so that others in its folder are left alone.
+_MANIFEST = "_MANIFEST"
 
 
-def write_csv(df: DataFrame, path: str, null: str = "NA") -> str:
-    """Replace an export and return the folder of its files. In name order they keep row order."""
-    writer = df.write.format("csv").options(
+def write_csv(df: DataFrame, path: str, null: str = "NA") -> None:
+    """Replace the export in a folder. In name order its files keep the order of the rows."""
+    spark, history = df.sparkSession, _history_folder(df.sparkSession, path)
+    numbers = [int(name.partition("-")[0]) for name in files.list_names(spark, history, "*-*")]
+    prefix = join_path(history, f"{max(numbers, default=0) + 1:08d}")
+    staged, retired = f"{prefix}-staged", f"{prefix}-replaced"
+    df.write.option(WRITE_MARKER_OPTION, True).options(
         **_FORMAT,
         nullValue=null,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    )
-    return versions.publish(df.sparkSession, writer, path)
+    ).csv(staged)
+    new = [_MANIFEST, *files.list_names(spark, staged, "part-*"), SUCCESS_MARKER]
+    files.write_text(spark, join_path(staged, _MANIFEST), "\n".join(new))
+
+    present = set(files.list_names(spark, path, "*"))
+    old = [name for name in reversed(_listed_files(spark, path)) if name in present]
+    if not files.exists(spark, path):
+        moves = [(staged, path)]
+    elif len(old) == len(present):
+        moves = [(path, retired), (staged, path)]
+    else:
+        # The success marker leaves first and arrives last, so it never vouches for a part.
+        moves = [(join_path(path, name), join_path(retired, name)) for name in old]
+        moves += [(join_path(staged, name), join_path(path, name)) for name in new]
+    _move_all_or_none(spark, moves)
+
+
+def is_export(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_csv`` has written to a folder."""
+    return files.exists(spark, join_path(path, _MANIFEST))
+
+
+def replaced_exports(spark: SparkSession, path: str) -> list[str]:
+    """Earlier exports and the leftovers of stopped ones. A write under way is never listed."""
+    history = _history_folder(spark, path)
+    names = files.list_names(spark, history, "*-*")
+    newest = max((name for name in names if name.endswith("replaced")), default="")
+    return [join_path(history, name) for name in names if name <= newest]
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,8 +76,27 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     # Casting text is faster than the reader's own conversion, and it allows padded numbers.
     as_text = schema_of(dict.fromkeys(schema.names, StringType()))
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="NA")
-    return reader.csv(versions.locations_to_read(spark, path), as_text).select(
+    return reader.csv(path, as_text).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("row_counter"),
         *[column(field.name).try_cast(field.dataType).alias(field.name) for field in schema],
     )
+
+
+def _history_folder(spark: SparkSession, path: str) -> str:
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    return f"{parent}/.{name}.history"
+
+
+def _listed_files(spark: SparkSession, path: str) -> list[str]:
+    if not is_export(spark, path):
+        return []
+    return files.read_text(spark, join_path(path, _MANIFEST)).splitlines()
+
+
+def _move_all_or_none(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    with ExitStack() as undo:
+        for source, target in moves:
+            files.move(spark, source, target)
+            undo.callback(files.move, spark, target, source)
+        undo.pop_all()
