@@ -3,13 +3,15 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import DecimalType, IntegerType, StringType
 
-from tests.helpers import column_of, exported, rows, table, values, write_lines
+from tests.helpers import column_of, exported, failing, rows, table, values, write_lines
+from threshery.runtime import files
 from threshery.sources import csv_exports, csv_lines, csv_records
 from threshery.sources.csv_records import PLAIN, Dialect, field
 from threshery.sources.datasets import schema_of
@@ -38,10 +40,28 @@ def test_lines_are_numbered_in_order_when_files_are_read_in_blocks(spark, tmp_pa
     assert sorted(rows(found.select("line_id", "line"))) == list(enumerate(lines, start=1))
 
 
+def test_files_go_by_their_real_names(spark, tmp_path):
+    folder = tmp_path / "x y"
+    names = ["a b.csv", "a%41.csv", "a+.csv", "a1.csv", "a[1].csv", "é.csv"]
+    for name in names:
+        write_lines(folder / name, [name])
+    expected = [(line_id, name, name) for line_id, name in enumerate(names, start=1)]
+    assert sorted(rows(csv_lines.read_lines(spark, str(folder)))) == expected
+    assert values(csv_lines.read_lines(spark, str(folder / "a1.csv")), "file_name") == ["a1.csv"]
+
+
+def test_data_files_that_spark_would_skip_are_refused(spark, tmp_path):
+    for name in ("a.csv", "_late.csv", "_SUCCESS"):
+        write_lines(tmp_path / name, ["name"])
+    with pytest.raises(ValueError, match=r"cannot read \['_late.csv'\]"):
+        csv_lines.read_lines(spark, str(tmp_path))
+
+
 def test_every_line_is_either_skipped_or_a_record(spark):
     records = [(5, "a", "h"), (6, "a", " \t"), (7, "a", "h"), (1, "b", ""), (2, "b", "x")]
     lines = table(spark, records, "line_id bigint, file_name string, line string")
-    assert sorted(values(csv_lines.record_lines(lines), "line_id")) == [2, 7]
+    found = csv_lines.record_lines(lines, csv_lines.file_headers(lines))
+    assert sorted(values(found, "line_id")) == [2, 7]
     assert rows(csv_lines.count_lines(lines)) == [(5, 3)]
 
 
@@ -67,6 +87,7 @@ def test_the_first_fault_of_a_line_is_named(spark):
         "abcd,x,1,": ("field_count", None),
         "," * 30_000: ("field_count", None),
         '"a,1,2': ("field_count", None),
+        'a",1,2': ("field_count", None),
         "abcd,1.0,x": ("bad_number", "n"),
         "abcd,1,9.95": ("bad_number", "amount"),
         "abc ,1,1": ("text_too_long", "name"),
@@ -115,6 +136,71 @@ def test_a_scan_can_quarantine_unreadable_lines_instead(spark, tmp_path):
     assert values(read_table(spark, quarantine), "line") == ["a,b"]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", ["item,sodium,sugars", "Tea,1,2"])
+    write_lines(tmp_path / "b.csv", ["sugars,item,fiber", "3,Pie,4", "5"])
+    found = csv_records.scan_csv(spark, str(tmp_path))
+    assert found.columns == ["item", "sodium", "sugars", "fiber"]
+    assert set(rows(found)) == {("Tea", 1, 2, None), ("Pie", None, 3, 4), (None, None, 5, None)}
+    with pytest.raises(ValueError, match=r"b.csv lacks \['sodium'\]"):
+        csv_records.scan_csv(spark, str(tmp_path), schema_of({"sodium": IntegerType()}))
+
+
+def test_quoted_line_breaks_survive_being_read_in_blocks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
+    rng = random.Random(0)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\n\n", "\nn,x,y\n", " "]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(400)]
+    records = [(n, *texts[2 * n : 2 * n + 2]) for n in range(200)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("n", "x", "y"), *records])
+        file.write('200,12" pizza,z')
+    found = csv_records.scan_csv(spark, str(tmp_path))
+    assert sorted(rows(found)) == [*records, (200, '12" pizza', "z")]
+
+
+def test_a_quote_that_never_closes_makes_no_record(spark, tmp_path):
+    source, quarantine = tmp_path / "source", str(tmp_path / "quarantine")
+    write_lines(source / "a.csv", ["item,n", '"two', 'lines",1', '"open,2', "looks whole,3"])
+    write_lines(source / "b.csv", ["item,n", "next file,4"])
+    found = csv_records.scan_csv(spark, str(source), quarantine=quarantine)
+    assert set(rows(found)) == {("two\nlines", 1), ("next file", 4)}
+    assert sorted(rows(read_table(spark, quarantine))) == [
+        (4, "a.csv", '"open,2', "open_quote"),
+        (5, "a.csv", "looks whole,3", "open_quote"),
+    ]
+
+
+@pytest.mark.parametrize("with_other_files", [False, True])
+def test_any_reader_finds_one_whole_export(spark, tmp_path, monkeypatch, with_other_files):
+    def content():
+        return sorted(values(spark.read.csv(path, header=True, pathGlobFilter="part-*"), "id"))
+
+    path, note = str(tmp_path / "export"), tmp_path / "export" / "notes.csv"
+    if with_other_files:
+        write_lines(note, ["mine"])
+    csv_exports.write_csv(spark.range(5), path)
+    csv_exports.write_csv(spark.range(7, 9), path)
+    assert content() == ["7", "8"]
+    replaced = spark.read.csv(csv_exports.replaced_exports(spark, path), header=True)
+    assert replaced.count() == 5
+
+    with pytest.raises(Exception, match="stopped"):
+        csv_exports.write_csv(failing(spark.range(3)), path)
+    assert content() == ["7", "8"]
+
+    def stop_before_publishing(spark, source, target, move=files.move):
+        if "-staged" in source:
+            raise KeyboardInterrupt
+        move(spark, source, target)
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(files, "move", stop_before_publishing)
+        csv_exports.write_csv(spark.range(3), path)
+    assert content() == ["7", "8"]
+    assert note.exists() == with_other_files
+
+
 def test_awkward_text_survives_an_export(spark, tmp_path):
     texts = [" padded ", 'a "b", c', '"', "back\\slash", "two\nlines", "a\r\nb", "#1", "", None]
     df = column_of(spark, texts, "string")
@@ -128,7 +214,7 @@ def test_an_export_keeps_its_order_across_files_and_replaces_the_last(spark, tmp
     csv_exports.write_csv(spark.range(999, 1000), str(tmp_path))
     ordered = spark.range(100).selectExpr("nullif(99 - id, 0) AS n").orderBy("n")
     csv_exports.write_csv(ordered, str(tmp_path))
-    assert exported(spark, tmp_path) == (["n"], [["NA"], *[[str(n)] for n in range(1, 100)]])
+    assert exported(tmp_path) == (["n"], [["NA"], *[[str(n)] for n in range(1, 100)]])
 
 
 def test_an_export_with_other_columns_is_refused(spark, tmp_path):

@@ -12,13 +12,15 @@ from threshery.plans.outputs import save_report
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
 from threshery.runtime.scratch import stage
-from threshery.sources.csv_lines import read_lines, record_lines
+from threshery.sources.csv_headers import report_odd_headers
+from threshery.sources.csv_lines import file_headers, read_lines, record_lines
 from threshery.sources.csv_records import PLAIN, TRIMMED, check_records, faulty_lines
 from threshery.sources.datasets import CROP_YIELD_RAW, HARVEST_COLUMNS, schema_of
 from threshery.sources.tables import read_table, replace_table
 
 RAW_TABLE = "raw"
 QUARANTINE_TABLE = "rejected_lines"
+ODD_HEADERS_TABLE = "odd_headers"
 
 _LENIENT_SCHEMA = schema_of({**HARVEST_COLUMNS, **dict.fromkeys(NUMERIC_COLUMNS, DoubleType())})
 
@@ -36,10 +38,10 @@ def read_raw_table(spark: SparkSession, output_dir: str, elsewhere: str | None =
 def store_raw(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the raw table with the lines that fit its schema, and the quarantine with the rest.
 
-    Ids follow the order of the files' names and then of their lines.
+    Ids follow the order of the files' names and then of their lines. Fields go by position, and
+    files whose header names other columns are listed in ``odd_headers``.
     """
-    rejected_text = F.when(F.col("fault").isNotNull(), F.col("line"))
-    checked = stage(_check(lines).withColumn("line", rejected_text))
+    checked = _parse_once(_check(lines, output_dir))
     stores = [partial(store, checked, output_dir) for store in (_store_accepted, _store_rejected)]
     raw, _ = run_together(lines.sparkSession, stores)
     return raw
@@ -47,7 +49,7 @@ def store_raw(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """A dry run of the load: replace and return only the quarantine."""
-    return _store_rejected(_check(read_lines(spark, source)), output_dir)
+    return _store_rejected(_check(read_lines(spark, source), output_dir), output_dir)
 
 
 def read_leniently(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
@@ -56,13 +58,26 @@ def read_leniently(spark: SparkSession, source: str, output_dir: str) -> DataFra
     Unreadable numbers and the fields a short line lacks are null, and lines with surplus fields
     are left out. All such lines are listed in the report ``problem_lines``.
     """
-    checked = check_records(record_lines(read_lines(spark, source)), _LENIENT_SCHEMA, TRIMMED)
+    records = _records(read_lines(spark, source), output_dir)
+    checked = _parse_once(check_records(records, _LENIENT_SCHEMA, TRIMMED))
     save_report(faulty_lines(checked), output_dir, "problem_lines")
     return checked.where("is_readable").select("file_name", *BUSINESS_COLUMNS)
 
 
-def _check(lines: DataFrame) -> DataFrame:
-    return check_records(record_lines(lines), schema_of(HARVEST_COLUMNS), PLAIN, MAX_NAME_LENGTHS)
+def _records(lines: DataFrame, output_dir: str) -> DataFrame:
+    headers = file_headers(lines)
+    report_odd_headers(headers, BUSINESS_COLUMNS, join_path(output_dir, ODD_HEADERS_TABLE))
+    return record_lines(lines, headers)
+
+
+def _check(lines: DataFrame, output_dir: str) -> DataFrame:
+    records = _records(lines, output_dir)
+    return check_records(records, schema_of(HARVEST_COLUMNS), PLAIN, MAX_NAME_LENGTHS)
+
+
+def _parse_once(checked: DataFrame) -> DataFrame:
+    """Store checked records for their two readers, with the text of the faulty lines only."""
+    return stage(checked.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line"))))
 
 
 def _store_accepted(checked: DataFrame, output_dir: str) -> DataFrame:

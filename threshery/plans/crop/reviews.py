@@ -11,11 +11,15 @@ from threshery.operators.merging import latest_per_key
 from threshery.plans.crop import rules
 from threshery.plans.crop.loading import read_raw_table
 from threshery.runtime.files import join_path
+from threshery.runtime.scratch import checkpoint
+from threshery.sources.csv_records import PLAIN, scan_csv
 from threshery.sources.datasets import CROP_REVIEWS, HARVEST_COLUMNS, schema_of
-from threshery.sources.tables import read_table, replace_table, table_exists
+from threshery.sources.tables import read_table, replace_table, table_exists, update_table
 
 REVIEWED_TABLE = "reviewed"
 UNUSABLE_TABLE = "unusable_reviews"
+SHEETS_TABLE = "reviews"
+SHEETS_QUARANTINE = "rejected_review_lines"
 REVIEWED_NOTE = "Flag set by hand"
 
 # ``reported_yield`` keeps the original value, for a later review that withdraws a correction.
@@ -46,6 +50,18 @@ def run_merge(
     return merge_reviews(read_table(spark, source, CROP_REVIEWS.schema), output_dir)
 
 
+def load_review_sheets(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+    """Load reviews from headed CSV files whose quoted notes may run over several lines.
+
+    Returns the stored table, with each note's number of lines. Unreadable records go to a
+    quarantine, and so does, as ``open_quote``, the rest of a file that ends inside a quoted field.
+    """
+    quarantine = join_path(output_dir, SHEETS_QUARANTINE)
+    reviews = scan_csv(spark, source, CROP_REVIEWS.schema, PLAIN, quarantine)
+    counted = reviews.withColumn("note_lines", F.array_size(F.split("note", "\n")))
+    return replace_table(counted, join_path(output_dir, SHEETS_TABLE))
+
+
 def check_verdicts(reviews: DataFrame, strict: bool = False) -> DataFrame:
     """Each verdict's place among the quality flags. In strict mode a wrong one fails the job."""
     return check_domain(reviews.select("review_id", "verdict"), "verdict", rules.FLAGS, strict)
@@ -62,11 +78,14 @@ def merge_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Let each stored row's latest usable review decide its flag and yield.
 
     A review older than the one already applied changes nothing, so merges can be repeated or come
-    in batches. Unusable reviews replace the quarantine, each with its reason.
+    in batches. Only the rows that change are written. Unusable reviews replace the quarantine, each
+    with its reason.
     """
     table = join_path(output_dir, REVIEWED_TABLE)
     stored = read_table(reviews.sparkSession, table, REVIEWED_SCHEMA)
-    replace_table(_unusable(reviews, stored), join_path(output_dir, UNUSABLE_TABLE))
+    cited_ids = Lookup.of(reviews.select("raw_id").distinct(), ["raw_id"])
+    cited = checkpoint(cited_ids.join(stored, "left_semi"))
+    replace_table(_unusable(reviews, cited), join_path(output_dir, UNUSABLE_TABLE))
 
     latest = _deciding(reviews).select("raw_id", F.struct("*").alias("new"))
     is_newer = F.struct([f"new.{name}" for name in _RECENCY]) > F.struct(_RECENCY)
@@ -76,11 +95,9 @@ def merge_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
         "cleaning_notes": F.lit(REVIEWED_NOTE),
         **{name: F.col(f"new.{name}") for name in _RECENCY},
     }
-    with_reviews = Lookup.of(latest, ["raw_id"]).join(stored, "left")
-    merged = with_reviews.withColumns(
-        {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in decided.items()}
-    )
-    return replace_table(merged.drop("new"), table, REVIEWED_SCHEMA)
+    changed = cited.join(latest, "raw_id").where(is_newer).withColumns(decided)
+    update_table(changed.drop("new"), table, ["raw_id"])
+    return read_table(reviews.sparkSession, table, REVIEWED_SCHEMA)
 
 
 def rule_agreement(cleaned: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -103,9 +120,8 @@ def _deciding(reviews: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["raw_id"], _RECENCY)
 
 
-def _unusable(reviews: DataFrame, stored: DataFrame) -> DataFrame:
-    cited = Lookup.of(reviews.select("raw_id").distinct(), ["raw_id"])
-    found = cited.join(stored, "left_semi").selectExpr("raw_id", "true AS is_known")
+def _unusable(reviews: DataFrame, cited: DataFrame) -> DataFrame:
+    found = cited.selectExpr("raw_id", "true AS is_known")
     reason = first_match(
         [
             (F.col("raw_id").isNull(), "missing_raw_id"),

@@ -7,54 +7,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from threshery.functions.columns import array_literal
+from threshery.functions.columns import array_literal, level_ordinal
 from threshery.functions.text import tidy_name, tidy_names
 from threshery.plans.menu.nutrition import NUTRIENTS
+from threshery.plans.outputs import save_report
 from threshery.runtime.files import join_path
-from threshery.sources.csv_lines import read_header, read_lines, record_lines
+from threshery.sources.csv_headers import first_header, read_layouts, report_odd_headers
+from threshery.sources.csv_lines import file_headers, read_lines, record_lines
 from threshery.sources.csv_records import (
     SPREADSHEET,
     field,
     infer_types,
-    read_records,
+    split_by_name,
     split_records,
+    typed_records,
 )
 from threshery.sources.datasets import MENU_COLUMNS
 
 logger = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "rejected_menu_lines"
+ODD_HEADERS_TABLE = "odd_menu_headers"
+LAYOUTS_REPORT = "menu_layouts"
 REQUIRED_COLUMNS = ["item", *NUTRIENTS]
 
 
 def read_menu(
     spark: SparkSession, source: str, output_dir: str, types: Mapping[str, DataType] = MENU_COLUMNS
 ) -> DataFrame:
-    """Read a folder of headed CSV files into ``file_name``, ``line_id`` and typed columns.
+    """Read headed CSV files of one layout into ``file_name``, ``line_id`` and typed columns.
 
-    A column not named in ``types`` gets the type that all its values fit. Lines with surplus
-    fields replace the quarantine; short lines are padded, and what doesn't fit a type is null.
+    The first file names the columns, and files with another header are listed in a table. A column
+    not named in ``types`` gets the type that all its values fit. Lines with surplus fields replace
+    the quarantine; short lines are padded, and what doesn't fit a type is null.
     """
-    lines = read_lines(spark, source)
-    columns = {name: types.get(name) for name in column_names(read_header(lines))}
-    return read_records(lines, columns, SPREADSHEET, join_path(output_dir, QUARANTINE_TABLE))
+    lines = read_lines(spark, source, quoted_breaks=True)
+    headers = file_headers(lines)
+    columns = {name: types.get(name) for name in column_names(first_header(headers))}
+    report_odd_headers(headers, list(columns), join_path(output_dir, ODD_HEADERS_TABLE))
+    split = split_records(record_lines(lines, headers), len(columns), SPREADSHEET)
+    return typed_records(split, columns, SPREADSHEET, join_path(output_dir, QUARANTINE_TABLE))
+
+
+def read_mixed_menus(
+    spark: SparkSession, source: str, output_dir: str, types: Mapping[str, DataType] = MENU_COLUMNS
+) -> DataFrame:
+    """Read menu CSV files whose columns differ in order and number, each by its own header.
+
+    The result is like that of ``read_menu``, with null for the columns that a file lacks. A report
+    gives each file's header and those columns. A header that lacks the item or a nutrient, or in
+    which two names tidy to the same one, fails the job.
+    """
+    lines = read_lines(spark, source, quoted_breaks=True)
+    headers = file_headers(lines)
+    layouts = [raw._replace(names=list(map(tidy_name, raw.names))) for raw in read_layouts(headers)]
+    for layout in layouts:
+        layout.require(REQUIRED_COLUMNS)
+    found = [name for layout in layouts for name in layout.names]
+    columns = {name: types.get(name) for name in found or REQUIRED_COLUMNS}
+
+    lacking = [[name for name in columns if name not in layout.names] for layout in layouts]
+    which = level_ordinal(F.col("header"), [layout.header for layout in layouts]) - 1
+    absent = array_literal(lacking, "array<string>")[which].alias("absent_columns")
+    save_report(headers.table.select("header", "file_name", absent), output_dir, LAYOUTS_REPORT)
+
+    split = split_by_name(lines, headers, layouts, list(columns), SPREADSHEET)
+    return typed_records(split, columns, SPREADSHEET, join_path(output_dir, QUARANTINE_TABLE))
 
 
 def column_names(header: list[str]) -> list[str]:
-    """The header's tidy names, or the standard layout if it lacks a column that reports need."""
-    absent = set(REQUIRED_COLUMNS).difference(map(tidy_name, header))
-    if absent:
-        logger.warning("The header lacks %s; reading the standard menu columns", sorted(absent))
-        return list(MENU_COLUMNS)
-    return tidy_names(header)
+    """The header's tidy names, which must include the item and the nutrients.
+
+    A header without them stands for the standard layout if it is just as wide, or blank.
+    """
+    absent = [name for name in REQUIRED_COLUMNS if name not in map(tidy_name, header)]
+    if not absent:
+        return tidy_names(header)
+    if len(header) != len(MENU_COLUMNS) and "".join(header).strip():
+        raise ValueError(f"The header {header} lacks {absent}")
+    logger.warning("The header lacks %s; reading the standard menu columns", absent)
+    return list(MENU_COLUMNS)
 
 
 def describe_files(spark: SparkSession, source: str) -> DataFrame:
     """Each header field with its tidy name, its inferred type and its number of values."""
     lines = read_lines(spark, source)
-    header = read_header(lines)
+    headers = file_headers(lines)
+    header = first_header(headers)
     width = max(len(header), 1)
-    records = split_records(record_lines(lines), width, SPREADSHEET).where("is_readable")
+    records = split_records(record_lines(lines, headers), width, SPREADSHEET).where("is_readable")
     # Fields go by their index here, since a header may repeat a name.
     types = infer_types(records, {str(index): field(index) for index in range(width)})
     index = F.col("column_name").cast("int")

@@ -1,35 +1,45 @@
 """Delivered CSV files as a table of lines, so that every line can be accounted for.
 
 The table has a ``file_name``, the ``line`` itself and a unique ``line_id`` that orders the lines
-of a file. A record is one line, so a file of any size is read by many tasks.
+of a file. A file of any size is read by many tasks, also if its records span several lines.
 """
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.functions.text import trim_blanks
 from threshery.operators.joins import Lookup
-from threshery.operators.numbering import with_totals_before
-from threshery.operators.ordering import first_rows
-from threshery.runtime.scratch import stage
+from threshery.operators.numbering import with_position, with_totals_before
+from threshery.runtime.files import is_file, list_names, qualified
+from threshery.runtime.scratch import checkpoint, stage
 from threshery.sources.datasets import LINES_SCHEMA
 from threshery.sources.tables import read_table
-from threshery.sources.versions import locations_to_read
 
+# A quote that stays open for more lines than this is taken for a mistake.
+MOST_LINES_PER_RECORD = 100_000
+
+# Spark passes over names that start with a dot or an underscore, whatever the files hold.
+_HIDDEN_DATA_FILES = "[._]*.{csv,CSV,txt,gz,bz2,zst}"
+_OPENS_FIELD = r'(?:\A|,)"(?:[^"]++|"")*+\z'
+_CLOSES_FIELD = r'\A(?:[^"]++|"")*+"(?:,|\r?\z)'
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, source: str, quoted_breaks: bool = False) -> DataFrame:
     """The lines of a text file or folder, numbered from 1 with the files in name order.
 
+    Names are relative to the folder. With ``quoted_breaks``, a line break inside quotes stays in
+    its line, and the lines after a quote that never closes are marked as ``unclosed``.
+
     A source named ``*.parquet`` is a table of lines already, as a landing zone keeps them.
     """
     if source.rstrip("/").endswith(".parquet"):
         return read_table(spark, source, LINES_SCHEMA)
+    if hidden := list_names(spark, source, _HIDDEN_DATA_FILES):
+        raise ValueError(f"Spark cannot read {hidden} in {source}; rename or move these files")
     # Staging pins how the files were cut into blocks, on which the row counter depends.
     scanned = stage(
-        spark.read.text(locations_to_read(spark, source)).select(
-            F.col("_metadata.file_path").alias("file_name"),
+        spark.read.text(source, lineSep="\n" if quoted_breaks else None).select(
+            _relative_file_name(spark, source).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line"),
@@ -39,19 +49,19 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     sizes = scanned.groupBy(block).agg(F.count("*").alias("lines"), F.min("counter").alias("first"))
     starts = with_totals_before(sizes, block, {"lines_before": "lines"})
     placed = Lookup.of(starts, block).join(scanned)
-    return placed.selectExpr("lines_before + counter - first + 1 AS line_id", "file_name", "line")
+    lines = placed.selectExpr("lines_before + counter - first + 1 AS line_id", "file_name", "line")
+    return _join_quoted_lines(lines) if quoted_breaks else lines
 
 
-def read_header(lines: DataFrame) -> list[str]:
-    """The column names in the very first line; none if there are no lines."""
-    first = first_rows(lines, 1, ["line_id"]).first()
-    return [] if first is None else next(csv.reader([first.line])) or [""]
+def file_headers(lines: DataFrame) -> Lookup:
+    """Each file's first line: its ``file_name``, its ``line_id`` and its text as ``header``."""
+    first = [F.min("line_id").alias("line_id"), F.min_by("line", "line_id").alias("header")]
+    return Lookup.of(lines.groupBy("file_name").agg(*first), ["line_id"])
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold records: all but each file's first line and the blank ones."""
-    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).drop("file_name")
-    return Lookup.of(headers, ["line_id"]).join(lines.where(~_is_blank()), "left_anti")
+def record_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """The lines that hold records: all but the ``file_headers`` and the blank ones."""
+    return headers.join(lines.where(~_is_blank()), "left_anti")
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -63,5 +73,51 @@ def count_lines(lines: DataFrame) -> DataFrame:
     return per_file.agg(*[F.sum(name).alias(name) for name in per_file.columns[1:]]).fillna(0)
 
 
+def is_part_of_record() -> Column:
+    """Whether a line opens a quoted field without closing it, or the other way round."""
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (quotes % 2 == 1) & line.rlike(f"{_CLOSES_FIELD}|{_OPENS_FIELD}")
+
+
 def _is_blank() -> Column:
     return trim_blanks(F.col("line")) == ""
+
+
+def _relative_file_name(spark: SparkSession, source: str) -> Column:
+    location = qualified(spark, source)
+    folder = location.rpartition("/")[0] if is_file(spark, source) else location
+    # Spark reports a URI. Unlike in a form, a plus sign there is not a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.replace(path, F.lit(":///"), F.lit(":/"))
+    inside = F.substr(path, F.lit(len(folder) + 2))
+    return F.when(path.startswith(f"{folder}/"), inside).otherwise(path)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """A file's unbalanced lines open and close records in turn, so only they need to be sorted."""
+    edges = with_position(lines.where(is_part_of_record()).drop("line"), ["line_id"])
+    firsts = edges.groupBy("file_name").agg(F.min("position").alias("first"))
+    in_file = Lookup.of(firsts, ["file_name"])
+    if in_file.size_in_bytes:
+        turn = F.expr("(position - first) DIV 2")
+        spans = in_file.join(edges).groupBy("file_name", turn.alias("turn"))
+        spans = spans.agg(F.min("line_id").alias("start"), F.max("line_id").alias("end"))
+        lines = _join_spans(lines, checkpoint(spans))
+    line = F.col("line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.withColumn("line", without_return)
+
+
+def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    is_closed = (F.col("end") - F.col("start")).between(1, MOST_LINES_PER_RECORD)
+    cuts = spans.where(~is_closed).groupBy("file_name").agg(F.min("start").alias("cut"))
+    members = spans.where(is_closed).selectExpr("explode(sequence(start, end)) AS line_id", "start")
+    spanned = Lookup.of(members, ["line_id"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    joined = spanned.join(lines).groupBy("start", "file_name").agg(F.array_join(in_order, "\n"))
+    records = spanned.join(lines, "left_anti").union(joined)
+    unclosed = F.coalesce(F.col("line_id") >= F.col("cut"), F.lit(False))
+    marked = Lookup.of(cuts, ["file_name"]).join(records, "left")
+    return marked.withColumn("unclosed", unclosed).drop("cut")

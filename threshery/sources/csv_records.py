@@ -7,20 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from threshery.functions.columns import array_literal, column, first_match, identifiers
+from threshery.functions.columns import (
+    array_literal,
+    column,
+    first_match,
+    identifiers,
+    level_ordinal,
+)
 from threshery.functions.parsing import parse_as
 from threshery.functions.text import trim_blanks
+from threshery.operators.joins import Lookup
 from threshery.operators.reshaping import for_every_column, stack
-from threshery.sources.csv_lines import read_header, read_lines, record_lines
+from threshery.runtime.scratch import stage
+from threshery.sources.csv_headers import Layout, read_layouts
+from threshery.sources.csv_lines import file_headers, is_part_of_record, read_lines, record_lines
 from threshery.sources.datasets import schema_of
 from threshery.sources.tables import replace_table
 
 # The types tried for a column, narrowest first. A column that fits none holds text.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 
-# Spark's parser pads short lines and cuts long ones without a trace. An extra last field that no
-# line can contain shows where a record really ended.
-_END_MARK = "\n"
+# Spark's parser pads short lines and cuts long ones without a trace. An extra last field, made of
+# control and non-characters, shows where a record really ended.
+_END_MARK = "\n\x1e\ufdd0"
 _PARSER_OPTIONS = {"escape": '"', "maxColumns": "250000"}
 
 
@@ -58,19 +67,37 @@ def split_records(records: DataFrame, width: int, dialect: Dialect) -> DataFrame
     """Add the first ``width`` fields of each ``line``, which ``field`` gives access to.
 
     ``is_complete`` says that a line has exactly that many. ``is_readable`` also allows fewer, but
-    not more, nor a quote that never closes: either way the values cannot be told apart.
+    not more, nor half of a quoted field: either way the values cannot be told apart.
     """
-    names = [_field_name(index) for index in range(width + 1)]
-    marked = F.concat("line", F.lit(f",{_END_MARK}"))
-    parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), _PARSER_OPTIONS)
-    # Below a generator the line is parsed once. Below a projection, every filter would repeat it.
-    split = records.select("*", F.inline(F.array(parsed))).withColumns(
-        {
-            "is_complete": field(width).eqNullSafe(_END_MARK),
-            "is_readable": F.coalesce(*reversed(names)).eqNullSafe(_END_MARK),
-        }
-    )
-    return dialect.apply(split, names[:width])
+    return dialect.apply(_split(records, width), _field_names(width))
+
+
+def split_by_name(
+    lines: DataFrame,
+    headers: Lookup,
+    layouts: Sequence[Layout],
+    names: Sequence[str],
+    dialect: Dialect,
+) -> DataFrame:
+    """``split_records`` of all record lines, with each file's fields put in the order of ``names``.
+
+    The layouts say which names the ``file_headers`` stand for. Those that a file lacks are null.
+    """
+    plans = [
+        {"width": len(own), "places": [own.index(name) if name in own else -1 for name in names]}
+        for _, own, _ in layouts
+    ]
+    which = level_ordinal(F.col("header"), [layout.header for layout in layouts]) - 1
+    files = headers.table.select("file_name", which.alias("_layout"))
+    records = Lookup(files, ["file_name"], headers.size_in_bytes).join(record_lines(lines, headers))
+
+    widest = max((plan["width"] for plan in plans), default=0)
+    plan = array_literal(plans, "struct<width int, places array<int>>")[F.col("_layout")]
+    split = _split(records, widest).withColumn("_fields", F.array(_field_names(widest + 1)))
+    fits = F.array_position("_fields", _END_MARK) <= plan["width"] + 1
+    placed = {_field_name(i): F.get("_fields", plan["places"][i]) for i in range(len(names))}
+    rearranged = split.withColumns({**placed, "is_readable": F.col("is_readable") & fits})
+    return dialect.apply(rearranged, list(placed))
 
 
 def field(index: int) -> Column:
@@ -144,31 +171,40 @@ def infer_types(df: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def read_records(
-    lines: DataFrame,
+def typed_records(
+    split: DataFrame,
     columns: Mapping[str, DataType | None],
     dialect: Dialect,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """The records of a table of lines: ``file_name``, ``line_id`` and the fields by position.
+    """``file_name``, ``line_id`` and the fields of split records as columns, by position.
 
     A column without a declared type gets the one that all its values fit. Short lines are padded,
     and what doesn't fit a type is null. Unreadable lines replace the table at ``quarantine``; if
-    there is none, they fail the job.
+    there is none, they fail the job. Whatever is asked for, each line is parsed once.
     """
-    split = split_records(record_lines(lines), len(columns), dialect)
+    undeclared = {name: field(i) for i, name in enumerate(columns) if columns[name] is None}
     if quarantine is None:
         problem = F.format_string("Too many fields or an open quote in %s: %s", "file_name", "line")
-        records = split.where(F.assert_true("is_readable", problem).isNull())
-    else:
-        records, rejected = split.where("is_readable"), split.where("NOT is_readable")
-        replace_table(rejected.selectExpr(*lines.columns, "'field_count' AS reason"), quarantine)
+        split = split.where(F.assert_true("is_readable", problem).isNull())
+    if quarantine is not None or undeclared:
+        outcomes = [(F.col("is_readable"), "read"), (F.col("is_torn"), "open_quote")]
+        parsed = split.select(
+            "line_id",
+            "file_name",
+            F.when(~F.col("is_readable"), F.col("line")).alias("line"),
+            *_field_names(len(columns)),
+            first_match(outcomes, "field_count").alias("reason"),
+        )
+        parsed = stage(parsed, partition_by=["reason"])
+        split, rejected = parsed.where("reason = 'read'"), parsed.where("reason != 'read'")
+        if quarantine is not None:
+            replace_table(rejected.drop(*_field_names(len(columns))), quarantine)
 
-    undeclared = {name: field(i) for i, name in enumerate(columns) if columns[name] is None}
     by_label = {**INFERRED_TYPES, "bigint": dialect.integer_type, "string": StringType()}
-    one_per_column = infer_types(records, undeclared).collect() if undeclared else []
+    one_per_column = infer_types(split, undeclared).collect() if undeclared else []
     inferred = {found.column_name: by_label[found.data_type] for found in one_per_column}
-    return records.select("file_name", "line_id", *typed_fields(schema_of({**columns, **inferred})))
+    return split.select("file_name", "line_id", *typed_fields(schema_of({**columns, **inferred})))
 
 
 def scan_csv(
@@ -177,15 +213,28 @@ def scan_csv(
     schema: StructType | None = None,
     dialect: Dialect = SPREADSHEET,
     quarantine: str | None = None,
+    with_origin: bool = False,
 ) -> DataFrame:
-    """``read_records`` for headed CSV files, by default with the header's names and no types."""
-    lines = read_lines(spark, path)
-    names = read_header(lines) if schema is None else schema.names
-    if len(set(names)) < len(names):
-        raise ValueError(f"The header repeats a name: {names}")
+    """``typed_records`` of headed CSV files, whose quoted fields may hold line breaks.
+
+    Every file's columns are taken from its own header. A schema picks and types columns, which each
+    file must have. Without one, all columns are read, and those that a file lacks are null.
+    ``with_origin`` puts each record's ``file_name`` and ``line_id`` first.
+    """
+    lines = read_lines(spark, path, quoted_breaks=True)
+    headers = file_headers(lines)
+    layouts = read_layouts(headers)
+    declared = {} if schema is None else {target.name: target.dataType for target in schema}
+    for layout in layouts:
+        layout.require(declared)
+    types = declared or {name: None for layout in layouts for name in layout.names}
+
     # Going by position leaves the file free to use any names, also those of the lines' own columns.
-    columns = {str(i): None if schema is None else schema[i].dataType for i in range(len(names))}
-    return read_records(lines, columns, dialect, quarantine).select(*columns).toDF(*names)
+    columns = {str(index): data_type for index, data_type in enumerate(types.values())}
+    split = split_by_name(lines, headers, layouts, list(types), dialect)
+    origin = ["file_name", "line_id"] if with_origin else []
+    records = typed_records(split, columns, dialect, quarantine)
+    return records.select(*origin, *columns).toDF(*origin, *types)
 
 
 def scan_csv_trimmed(
@@ -195,6 +244,25 @@ def scan_csv_trimmed(
     return scan_csv(spark, path, schema, TRIMMED, quarantine)
 
 
+def _split(records: DataFrame, width: int) -> DataFrame:
+    names = _field_names(width + 1)
+    marked = F.concat("line", F.lit(f",{_END_MARK}"))
+    parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), _PARSER_OPTIONS)
+    unclosed = F.col("unclosed") if "unclosed" in records.columns else F.lit(False)
+    is_torn = (unclosed | is_part_of_record()).alias("is_torn")
+    # Below a generator the line is parsed once. Below a projection, every filter would repeat it.
+    return records.select("*", is_torn).select("*", F.inline(F.array(parsed))).withColumns(
+        {
+            "is_complete": ~F.col("is_torn") & field(width).eqNullSafe(_END_MARK),
+            "is_readable": ~F.col("is_torn") & F.coalesce(*reversed(names)).eqNullSafe(_END_MARK),
+        }
+    )
+
+
+def _field_names(width: int) -> list[str]:
+    return [_field_name(index) for index in range(width)]
+
+
 def _field_name(index: int) -> str:
     return f"_field_{index}"
 
