@@ -2,18 +2,18 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from tests.awkward_tables import CROP_HEADER
-from tests.helpers import assert_same_rows, exported, names_in, rows, table, values, write_lines
-from threshery.operators import correlation
-from threshery.plans.crop import cleaning_job, end_to_end, exploration, exploration_job, loading
-from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS
+from tests.helpers import assert_matches_sql, exported, names_in, rows, table, values, write_lines
+from threshery.plans.crop import cleaning_job, end_to_end, exploration_job, loading, queries
+from threshery.plans.crop.exports import export_clean
+from threshery.plans.crop.rules import BUSINESS_COLUMNS, trim_and_flag
 from threshery.plans.outputs import read_report
 from threshery.plans.progress import RowCountMismatch
+from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table
 
 ODD_LINES = [
@@ -80,7 +80,7 @@ def test_the_load_numbers_good_lines_in_file_order_and_stamps_them(spark, loaded
 
 def test_the_load_quarantines_bad_lines_with_file_and_reason(spark, loaded):
     rejected = read_table(spark, f"{loaded}/rejected_lines").orderBy("line_id")
-    assert {Path(name).name for name in values(rejected, "file_name")} == {"a.csv"}
+    assert set(values(rejected, "file_name")) == {"a.csv"}
     assert rows(rejected.select("line", "reason", "bad_column")) == [
         (ODD_LINES[5], "bad_number", "crop_year"),
         (ODD_LINES[6], "field_count", None),
@@ -108,12 +108,12 @@ def test_cleaning_stores_every_row_and_reports_on_both_tables(spark, cleaned):
 
 
 def test_the_two_exports_split_the_table_in_their_own_orders(spark, cleaned):
-    header, clean = exported(spark, f"{cleaned}/clean_export")
+    header, clean = exported(f"{cleaned}/clean_export")
     assert (header, len(clean)) == (BUSINESS_COLUMNS, 51)
     assert clean[0][:4] == ["Oat", "1999", "Dry\t", ""]
     assert clean == sorted(clean, key=lambda record: (record[1], float(record[4])))
 
-    header, flagged = exported(spark, f"{cleaned}/flagged_export")
+    header, flagged = exported(f"{cleaned}/flagged_export")
     assert header == [*BUSINESS_COLUMNS, "data_quality_flag", "cleaning_notes"]
     assert [record[10] for record in flagged] == ["outlier", "zero_yield", "extreme_value"]
     assert flagged[1][0] == 'Bean, "Tall"'
@@ -129,7 +129,7 @@ def test_the_exploration_writes_findings_summaries_and_chart_tables(spark, explo
     findings = read_report(spark, explored, "key_findings")
     assert rows(findings) == [(51, 2.06, 1, 30, "Dry", "North", "Rye")]
     assert names_in(f"{explored}/summaries") == {"seasonal_summary", "top_states", "top_crops"}
-    header, seasons = exported(spark, f"{explored}/summaries/seasonal_summary")
+    header, seasons = exported(f"{explored}/summaries/seasonal_summary")
     assert header[:3] == ["season", "count", "avg_yield"]
     assert seasons[0] == ["Dry", "1", "30.0", "30.0", "NA", "30.0", "30.0"]
     assert names_in(f"{explored}/reports") == {
@@ -141,14 +141,75 @@ def test_the_exploration_writes_findings_summaries_and_chart_tables(spark, explo
     }
 
 
-def test_reports_that_share_a_scan_equal_those_made_alone(spark, cleaned, explored):
-    clean = exploration_job.read_clean_export(spark, f"{cleaned}/clean_export")
-    alone = {
-        "yield_correlations": correlation.corr_with_target(clean, "yield", NUMERIC_COLUMNS),
-        "detailed_statistics": exploration.detailed_statistics(clean),
+def test_cleaning_reports_that_share_scans_equal_their_queries(spark, awkward_dir, tmp_path):
+    cleaning_job.run_cleaning(spark, CROP_YIELD_RAW.path(awkward_dir), str(tmp_path))
+    same_as = {
+        "raw_overview": queries.crop_raw_overview,
+        "season_padding": queries.crop_season_padding_audit,
+        "raw_yield_profile": queries.crop_raw_yield_profile,
+        "flag_shares": queries.crop_flag_shares,
+        "season_counts": queries.crop_season_counts,
+        "consistency": queries.crop_consistency_counts,
+        "year_coverage": queries.crop_year_coverage,
+        "clean_profile": queries.crop_clean_profile,
+        "crop_leaderboard": queries.crop_clean_leaderboard,
+        "state_productivity": queries.crop_state_productivity,
     }
-    for name, report in alone.items():
-        assert_same_rows(rows(read_report(spark, explored, name)), rows(report))
+    for name, query in same_as.items():
+        assert_matches_sql(read_report(spark, str(tmp_path), name).toArrow(), query, awkward_dir)
+
+
+def test_exploration_reports_that_share_scans_equal_their_queries(spark, small_dir, tmp_path):
+    output, export_dir = str(tmp_path), f"{tmp_path}/clean_export"
+    export_clean(trim_and_flag(CROP_YIELD_RAW.read(spark, small_dir))).write(output)
+    exploration_job.run_exploration(spark, export_dir, output)
+    as_read = exploration_job.read_clean_export(spark, export_dir)
+    as_raw = as_read.selectExpr("row_counter AS id", *BUSINESS_COLUMNS, "now() AS created_at")
+    as_raw.write.parquet(CROP_YIELD_RAW.path(output))
+    same_as = {
+        "dataset_info": queries.crop_dataset_info,
+        "column_types": queries.crop_column_profile,
+        "missing_values": queries.crop_missing_summary,
+        "detailed_statistics": queries.crop_detailed_stats,
+        "yield_outliers": queries.crop_yield_outlier_summary,
+        "yield_histogram": queries.crop_yield_histogram,
+        "log_yield_histogram": queries.crop_log_yield_histogram,
+        "yield_by_crop": queries.crop_yield_by_crop_chart,
+        "yield_by_state": queries.crop_yield_by_state_chart,
+        "yearly_trend": queries.crop_yearly_trend,
+        "scatter_density": queries.crop_scatter_density,
+        "yield_correlations": queries.crop_yield_correlations,
+    }
+    reports = {query: read_report(spark, output, name) for name, query in same_as.items()}
+    boxes = read_report(spark, output, "season_boxes").drop("column_name")
+    for query, report in (reports | {queries.crop_season_box_stats: boxes}).items():
+        assert_matches_sql(report.toArrow(), query, output, [CROP_YIELD_RAW])
+
+
+def test_a_file_from_elsewhere_is_explored_in_blocks_and_in_order(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
+    write_lines(tmp_path / "all.csv", [CROP_HEADER, *PLAIN_LINES, '"Two\nlines",2001,,NA,50'])
+    found = exploration_job.read_clean_export(spark, str(tmp_path)).orderBy("row_counter")
+    assert values(found, "area") == list(range(51))
+    assert rows(found.select("crop", "season", "state"))[-2:] == [
+        ("Rye", "Wet", "North"),
+        ("Two\nlines", None, None),
+    ]
+
+
+def test_a_load_reports_a_header_that_names_other_columns(spark, tmp_path):
+    swapped = CROP_HEADER.replace("area,production", "production,area")
+    write_lines(tmp_path / "source" / "a.csv", [CROP_HEADER.title(), *PLAIN_LINES[:1]])
+    write_lines(tmp_path / "source" / "b.csv", [swapped, *PLAIN_LINES[:1]])
+    assert loading.load_raw_table(spark, f"{tmp_path}/source", str(tmp_path)).count() == 2
+    assert rows(read_table(spark, f"{tmp_path}/odd_headers")) == [("b.csv", swapped)]
+
+
+def test_a_padded_na_is_an_unknown_name_that_can_lead(spark, tmp_path):
+    unnamed = [f"{name},2001,Wet,{name},1,1,1,1,1,9" for name in [" NA ", ""] * 25]
+    write_lines(tmp_path / "source" / "a.csv", [CROP_HEADER, *PLAIN_LINES, *unnamed])
+    found = end_to_end.run_files_to_findings(spark, f"{tmp_path}/source", f"{tmp_path}/output")
+    assert rows(found) == [(101, 1, 0, 0, 100, 5.25, None, None)]
 
 
 def test_the_whole_run_resumes_at_the_stage_that_failed(spark, source, tmp_path, monkeypatch):

@@ -1,10 +1,16 @@
 """The nutrition job, run on real files. The menus and their faults are made up for the tests."""
 
-from tests.helpers import names_in, rows, values, write_lines
+import pytest
+
+from tests.awkward_tables import MENU_HEADER
+from tests.helpers import assert_same_rows, names_in, rows, values, write_lines
+from threshery.operators import distribution, profile
+from threshery.operators.boxes import box_fliers
 from threshery.plans.menu import nutrition, reading
+from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.plans.menu.nutrition_job import run_nutrition_analysis
 from threshery.plans.outputs import read_report
-from threshery.sources.datasets import MENU_COLUMNS
+from threshery.sources.datasets import MENU_COLUMNS, MENU_CSV_LINES
 from threshery.sources.tables import read_table
 
 HEADER = "Item,Calories,Total Fat,Protein,Carbohydrates,Sodium,Sugars,Vit. A (% DV)"
@@ -29,12 +35,62 @@ def test_a_menu_without_categories_and_with_columns_of_its_own(spark, tmp_path):
         *("calorie_fat_scatter", "correlations", "correlations_with_ratios", "nutrient_ratios"),
         *("top_protein_density", "lowest_sodium", "outliers"),
     }
-    measured = {*nutrition.NUTRIENTS, "vit._a__dv"}
+    measured = {*NUTRIENTS, "vit._a__dv"}
     assert set(values(read_report(spark, output, "correlations"), "col_x")) == measured
     assert read_report(spark, output, "correlations_with_ratios").count() == 9 * 9
     assert rows(nutrition.category_means(read_table(spark, f"{output}/menu"))) == []
 
 
-def test_a_header_without_the_nutrients_falls_back_to_the_standard_layout(caplog):
-    assert reading.column_names(["Dish", "Energy"]) == list(MENU_COLUMNS)
+def test_reports_that_share_scans_equal_those_made_alone(spark, awkward_dir, tmp_path):
+    run_nutrition_analysis(spark, MENU_CSV_LINES.path(awkward_dir), str(tmp_path))
+    menu = read_table(spark, f"{tmp_path}/menu")
+    data = nutrition.data_columns(menu)
+    alone = {
+        "column_profile": profile.column_info(data),
+        "numeric_columns": profile.describe_numeric(data),
+        "text_columns": profile.describe_text(data),
+        "histograms": distribution.histogram(data),
+        "pair_grid": nutrition.nutrient_pair_grid(menu),
+        "calorie_fat_scatter": nutrition.calorie_fat_scatter(menu),
+        "nutrient_boxes": nutrition.nutrient_boxes(menu),
+        "nutrient_box_fliers": box_fliers(menu.select("row_id", "item", *NUTRIENTS), NUTRIENTS),
+        "lowest_sodium": nutrition.lowest_sodium(menu),
+        "sugar_by_category": nutrition.sugar_by_category(menu),
+    }
+    for name, report in alone.items():
+        assert_same_rows(rows(read_report(spark, str(tmp_path), name)), rows(report))
+
+
+def test_a_misspelt_header_stands_for_the_standard_layout_only_if_it_is_as_wide(caplog):
+    with pytest.raises(ValueError, match=r"lacks \['carbohydrates'\]"):
+        reading.column_names(HEADER.replace("Carbohydrates", "Carbs").split(","))
+    standard = MENU_HEADER.replace("Carbohydrates", "Carbs").split(",")
+    assert reading.column_names(standard) == list(MENU_COLUMNS)
     assert "The header lacks" in caplog.text
+
+
+def test_a_file_with_another_header_is_reported_or_read_by_name(spark, tmp_path, caplog):
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    swapped = "ITEM,Calories,Total Fat,Protein,Carbohydrates,Sugars,Sodium"
+    write_lines(source / "a.csv", [HEADER, "Pie,1,1,1,1,900,5,7"])
+    write_lines(source / "b.csv", [swapped, "Tea,1,1,1,1,6,20"])
+    write_lines(source / "c.csv", [HEADER.upper()])
+    reading.read_menu(spark, str(source), output)
+    assert rows(read_table(spark, f"{output}/odd_menu_headers")) == [("b.csv", swapped)]
+    assert "b.csv has an unexpected header" in caplog.text
+
+    mixed = reading.read_mixed_menus(spark, str(source), output)
+    assert sorted(row[-3:] for row in mixed.collect()) == [(20, 6, None), (900, 5, 7)]
+    layouts = read_report(spark, output, "menu_layouts").select("file_name", "absent_columns")
+    assert dict(rows(layouts)) == {"a.csv": [], "b.csv": ["vit._a__dv"], "c.csv": []}
+
+
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [(HEADER.replace("Sodium", "Salt"), "lacks ..sodium"), (f"{HEADER},ITEM", "repeats ..item")],
+)
+def test_a_mixed_load_names_the_file_whose_header_it_cannot_use(spark, tmp_path, header, problem):
+    write_lines(tmp_path / "source" / "a.csv", [HEADER])
+    write_lines(tmp_path / "source" / "b.csv", [header])
+    with pytest.raises(ValueError, match=f"b.csv {problem}"):
+        reading.read_mixed_menus(spark, str(tmp_path / "source"), str(tmp_path / "output"))

@@ -48,3 +48,12 @@ def test_a_seasonal_summary_keeps_the_unknown_key_and_ranks_it_last_on_ties(df):
 
 def test_a_trend_comes_in_period_order(df):
     assert values(grouped.yearly_trend(df, "key", "x"), "key") == [None, "a", "b", "c", "d"]
+
+
+def test_medians_are_exact_for_small_and_for_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("threshery.operators.grouped.SMALL_GROUP_ROWS", 500)
+    df = spark.range(4004).selectExpr("if(id < 4000, NULL, id % 2) AS k", "id * id AS x")
+    found = grouped.summary_with_median(df, ["k"], {}, "x")
+    middles = {None: (1999, 2000), 0: (4000, 4002), 1: (4001, 4003)}
+    expected = {key: (a * a + b * b) / 2 for key, (a, b) in middles.items()}
+    assert dict(rows(found.drop("count"))) == expected

@@ -6,9 +6,16 @@ import pytest
 
 from tests.helpers import physical_plan
 from threshery.catalog import named_queries
-from threshery.plans.crop.rules import MAX_NAME_LENGTHS
+from threshery.plans.crop.cleaning_job import store_cleaned
+from threshery.plans.crop.exports import export_clean, export_flagged
+from threshery.plans.crop.rules import (
+    MAX_NAME_LENGTHS,
+    clean_observations,
+    flagged_observations,
+    trim_and_flag,
+)
 from threshery.sources.csv_records import PLAIN, check_records, faulty_lines
-from threshery.sources.datasets import CROP_CSV_LINES, HARVEST_COLUMNS, schema_of
+from threshery.sources.datasets import CROP_CSV_LINES, CROP_YIELD_RAW, HARVEST_COLUMNS, schema_of
 
 QUERIES = named_queries()
 
@@ -28,6 +35,16 @@ def test_the_clean_filter_and_the_column_choice_reach_the_scan(plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_both_exports_read_only_their_own_rows(spark, small_dir, tmp_path, plan_of):
+    raw = CROP_YIELD_RAW.read(spark, small_dir)
+    from_raw = [export_clean(trim_and_flag(clean_observations(raw)))]
+    for export in [*from_raw, export_flagged(flagged_observations(raw))]:
+        assert re.search(r"PushedFilters: [^\]]*GreaterThan\(yield", physical_plan(export.rows))
+    stored = store_cleaned(raw, str(tmp_path))
+    for export in (export_clean(stored), export_flagged(stored)):
+        assert re.search(r"PartitionFilters: [^\]]* = clean", physical_plan(export.rows))
+
+
 @pytest.mark.parametrize(
     "name",
     [

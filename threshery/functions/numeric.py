@@ -6,12 +6,14 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StructType
 
 from threshery.functions.columns import column
 
 # Holds every 64-bit integer.
 INTEGER_AS_DECIMAL = DecimalType(19, 0)
+# In a tally, the column that says how many rows each row stands for.
+TALLIED_ROWS = "_rows"
 
 
 def is_floating(data_type: DataType) -> bool:
@@ -66,6 +68,14 @@ def uniform_draw(key: Column, seed: int = 0) -> Column:
     return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
 
 
+def count_rows(df: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate that counts a table's rows, or those that a tally of it stands for."""
+    if TALLIED_ROWS not in df.columns:
+        return F.count("*") if where is None else F.count_if(where)
+    rows = F.col(TALLIED_ROWS)
+    return F.coalesce(F.sum(rows if where is None else F.when(where, rows)), F.lit(0))
+
+
 @dataclass(frozen=True, eq=False)
 class Measure:
     """A numeric column and its aggregates, which skip null, NaN and infinite values.
@@ -78,9 +88,11 @@ class Measure:
     data_type: DataType
 
     @classmethod
-    def of(cls, df: DataFrame, name: str) -> Self:
-        """The measure in a column of a table."""
+    def of(cls, df: DataFrame, name: str) -> "Measure":
+        """The measure in a column of a table, or of a tally that has its ``partials``."""
         data_type = df.schema[name].dataType
+        if isinstance(data_type, StructType):
+            return _Tallied(column(name), data_type["min"].dataType, data_type["total"].dataType)
         return cls(finite(column(name)) if is_floating(data_type) else column(name), data_type)
 
     @property
@@ -128,6 +140,45 @@ class Measure:
         """The standard deviation with divisor n - 1; null under two values."""
         return self._zero_if_constant(F.stddev_samp(self.value))
 
+    def partials(self) -> Column:
+        """A group's aggregates in a form from which those of any union of groups follow."""
+        parts = {"n": self.count(), "total": self.total(), "min": self.min(), "max": self.max()}
+        parts["variance"] = F.var_pop(self.value)
+        return F.struct([part.alias(name) for name, part in parts.items()])
+
     def _zero_if_constant(self, spread: Column) -> Column:
         # Merging the moments of several partitions leaves rounding noise in a constant column.
         return spread * (self.min() < self.max()).cast("int")
+
+
+@dataclass(frozen=True, eq=False)
+class _Tallied(Measure):
+    total_type: DataType
+
+    def count(self) -> Column:
+        return F.coalesce(F.sum(self.value["n"]), F.lit(0))
+
+    def min(self) -> Column:
+        return F.min(self.value["min"])
+
+    def max(self) -> Column:
+        return F.max(self.value["max"])
+
+    def total(self) -> Column:
+        return F.sum(self.value["total"]).cast(self.total_type)
+
+    def mean(self) -> Column:
+        return self.exact_mean().cast("double")
+
+    def population_sd(self) -> Column:
+        return self._spread(divisor=self.count())
+
+    def sample_sd(self) -> Column:
+        return self._spread(divisor=self.count() - 1)
+
+    def _spread(self, divisor: Column) -> Column:
+        n, total = self.value["n"], self.value["total"].cast("double")
+        within = F.sum(self.value["variance"] * n)
+        between = F.sum(F.try_divide(total**2, n)) - F.try_divide(F.sum(total) ** 2, self.count())
+        squares = within + F.greatest(between, F.lit(0.0))
+        return self._zero_if_constant(F.sqrt(F.try_divide(squares, divisor)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import column, identifiers
-from threshery.functions.numeric import percentage, present
+from threshery.functions.numeric import count_rows, percentage, present
 from threshery.operators.joins import join_on_keys
 from threshery.operators.numbering import with_position
 from threshery.operators.profile import distinct_counts
@@ -14,7 +14,7 @@ from threshery.operators.profile import distinct_counts
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Each distinct value, null included, with its frequency, numbered in ascending order."""
-    frequencies = df.groupBy(column(col)).agg(F.count("*").alias("frequency"))
+    frequencies = df.groupBy(column(col)).agg(count_rows(df).alias("frequency"))
     return with_position(frequencies, [column(col)], "int")
 
 
@@ -26,7 +26,7 @@ def padding_audit(df: DataFrame, col: str) -> DataFrame:
 
 def share_of_total(df: DataFrame, key: str) -> DataFrame:
     """Rows per key and their percentage of the table, rounded to two decimals."""
-    counts = df.groupBy(column(key)).agg(F.count("*").alias("record_count"))
+    counts = df.groupBy(column(key)).agg(count_rows(df).alias("record_count"))
     # The subquery reuses the shuffled counts, so the table is scanned once.
     total = counts.agg(F.sum("record_count")).scalar()
     share = F.round(percentage(F.col("record_count"), total), 2).cast("decimal(5,2)")
@@ -69,14 +69,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def consistency_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The number of rows, and how many show each named contradiction."""
-    broken = [F.count_if(rule).alias(name) for name, rule in rules.items()]
-    return df.agg(F.count("*").alias("total_records"), *broken)
+    broken = [count_rows(df, rule).alias(name) for name, rule in rules.items()]
+    return df.agg(count_rows(df).alias("total_records"), *broken)
 
 
 def period_coverage(df: DataFrame, period: str, dims: Mapping[str, str]) -> DataFrame:
     """Rows and distinct names per period, in order. ``dims`` maps output names to columns."""
-    coverage = df.groupBy(column(period)).agg(F.count("*").alias("records"), *distinct_counts(dims))
-    return coverage.orderBy(column(period))
+    coverage = [count_rows(df).alias("records"), *distinct_counts(dims)]
+    return df.groupBy(column(period)).agg(*coverage).orderBy(column(period))
 
 
 def period_gaps(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:

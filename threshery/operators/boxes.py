@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import identifiers
+from threshery.functions.numeric import count_rows
 from threshery.operators.joins import Lookup
 from threshery.operators.outliers import outside_fences, with_fences
-from threshery.operators.quantiles import exact_quantiles
+from threshery.operators.quantiles import QUARTILES, exact_quantiles
 from threshery.operators.reshaping import for_every_column, stack_numbers
 
-_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 
 class BoxPlot:
-    """One box per numeric column and group. The quartiles are found once, for both tables."""
-
-    def __init__(self, df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> None:
+    """One box per numeric column and group. The quartiles are found once, unless they are given."""
+
+    def __init__(
+        self,
+        df: DataFrame,
+        cols: Sequence[str],
+        keys: Sequence[str] = (),
+        quartiles: DataFrame | None = None,
+    ) -> None:
         self._df, self._cols, self._keys = df, cols, keys
-        boxes = with_fences(exact_quantiles(df, cols, _QUARTILES, keys))
+        boxes = with_fences(quartiles or exact_quantiles(df, cols, QUARTILES, keys))
         boxes = boxes.withColumn("median", F.col("median").cast("double")).drop("n")
         self._boxes = Lookup.of(boxes, [*keys, "column_name"])
 
@@ -33,11 +38,11 @@ class BoxPlot:
         within = F.when(~is_flier, F.col("value"))
         per_box = self._points(keep=self._keys).groupBy(identifiers(self._boxes.keys))
         stats = per_box.agg(
-            F.count("*").alias("n"),
+            count_rows(self._df).alias("n"),
             F.min(within).alias("lower_whisker"),
-            *[F.first(name).alias(name) for name in _QUARTILES],
+            *[F.first(name).alias(name) for name in QUARTILES],
             F.max(within).alias("upper_whisker"),
-            F.count_if(is_flier).alias("flier_count"),
+            count_rows(self._df, is_flier).alias("flier_count"),
         )
         return stats if self._keys else for_every_column(stats, self._cols, ["n", "flier_count"])
 

@@ -22,7 +22,11 @@ def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 
     Each pair uses the rows where both of its values are finite.
     """
-    moments = pair_moments(df, cols or columns_of_kind(df, "number"))
+    return as_matrix(pair_moments(df, cols or columns_of_kind(df, "number")))
+
+
+def as_matrix(moments: DataFrame) -> DataFrame:
+    """``corr_pairwise`` from the result of ``pair_moments``."""
     return moments.select("col_x", "col_y", pearson_r().alias("r"), "n")
 
 

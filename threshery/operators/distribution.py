@@ -1,4 +1,8 @@
-"""The numbers behind histograms and scatter plots, reduced to tables ready to draw."""
+"""The numbers behind histograms and scatter plots, reduced to tables ready to draw.
+
+A chart takes one scan for the ranges of its axes and one to count. The first is saved by passing
+``ranges``: a table with the ``min`` and ``max`` of each ``column_name``.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -8,19 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from threshery.functions.columns import column
-from threshery.functions.numeric import Measure
+from threshery.functions.numeric import Measure, count_rows
 from threshery.operators.joins import attach_stats
 from threshery.operators.reshaping import columns_of_kind, stack
 
 
-def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
+def histogram(
+    df: DataFrame,
+    cols: Sequence[str] | None = None,
+    bins: int = 30,
+    ranges: DataFrame | None = None,
+) -> DataFrame:
     """Equal bins from each column's minimum to its maximum, empty ones included.
 
     A bin holds its lower edge, and the last one its upper edge too. By default every numeric
     column is binned; one without finite values has no rows.
     """
-    axis = _Axis("value")
-    return _histogram(df, cols or columns_of_kind(df, "number"), axis.bin(bins), bins).select(
+    axis, names = _Axis("value"), cols or columns_of_kind(df, "number")
+    return _histogram(df, names, axis.bin(bins), bins, ranges).select(
         "column_name",
         "bin",
         axis.point(F.col("bin"), bins).alias("lower_edge"),
@@ -29,14 +38,17 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 30)
     )
 
 
-def histogram_centered(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
-    """Equal bins, the first centred on the minimum and the last on the maximum.
+def centered_histograms(
+    df: DataFrame, cols: Sequence[str], bins: int = 50, ranges: DataFrame | None = None
+) -> DataFrame:
+    """Equal bins for each column, the first centred on its minimum and the last on its maximum.
 
     A bin holds its upper edge.
     """
     axis, steps = _Axis("value"), bins - 1
     nearest_centre = F.ceil(axis.position(steps) - 0.5).cast("int")
-    return _histogram(df, [col], nearest_centre, bins).select(
+    return _histogram(df, cols, nearest_centre, bins, ranges).select(
+        "column_name",
         "bin",
         axis.point(F.col("bin") - 0.5, steps).alias("lower_edge"),
         axis.point(F.col("bin") + 0.5, steps).alias("upper_edge"),
@@ -44,19 +56,35 @@ def histogram_centered(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     )
 
 
+def histogram_centered(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
+    """``centered_histograms`` of a single column."""
+    return centered_histograms(df, [col], bins).drop("column_name")
+
+
 def histogram_log(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """``histogram_centered`` of ln(value + 1), which spreads out a long tail."""
     return histogram_centered(df.select(F.log1p(column(col)).alias("logged")), "logged", bins)
 
 
-def scatter_density(df: DataFrame, xs: Sequence[str], y: str, bins: int = 30) -> DataFrame:
-    """The scatter plot of ``y`` against each ``predictor`` as counts in occupied grid cells."""
+def scatter_density(
+    df: DataFrame, xs: Sequence[str], y: str, bins: int = 30, ranges: DataFrame | None = None
+) -> DataFrame:
+    """The scatter plot of ``y`` against each ``predictor`` as counts in occupied grid cells.
+
+    Here ``ranges`` has each plot's ``min_x``, ``max_x``, ``min_y`` and ``max_y``.
+    """
     x_axis, y_axis = _Axis("value"), _Axis("_y")
+    x_unit, y_unit = _unit_by_name(df, xs), F.lit(_unit(df, y))
     with_y = df.withColumn("_y", _in_whole_units(df, y)).where("_y IS NOT NULL")
     points = stack(with_y, {name: _in_whole_units(df, name) for name in xs}, keep=["_y"])
-    ranges = points.groupBy("column_name").agg(
-        *x_axis.range(_unit_by_name(df, xs)), *y_axis.range(F.lit(_unit(df, y)))
-    )
+    if ranges is None:
+        ranges = points.groupBy("column_name").agg(*x_axis.range(x_unit), *y_axis.range(y_unit))
+    else:
+        ranges = ranges.select(
+            "column_name",
+            *x_axis.known_range(F.col("min_x"), F.col("max_x"), x_unit),
+            *y_axis.known_range(F.col("min_y"), F.col("max_y"), y_unit),
+        )
     cells = [x_axis.bin(bins).alias("bin_x"), y_axis.bin(bins).alias("bin_y")]
     return _count_cells(points, ranges, cells).select(
         F.col("column_name").alias("predictor"),
@@ -68,15 +96,23 @@ def scatter_density(df: DataFrame, xs: Sequence[str], y: str, bins: int = 30) ->
     )
 
 
-def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
+def pair_grid(
+    df: DataFrame, cols: Sequence[str], bins: int = 30, ranges: DataFrame | None = None
+) -> DataFrame:
     """Grid counts for every ordered pair of columns; the diagonal holds their histograms.
 
     Each column is binned once, over all of its own values.
     """
     axes = {name: _Axis(f"axis_{index}") for index, name in enumerate(cols)}
     values = df.select([_in_whole_units(df, name).alias(axes[name].name) for name in cols])
-    ranges = [part for name in cols for part in axes[name].range(F.lit(_unit(df, name)))]
-    binned = attach_stats(values, values.agg(*ranges)).select(
+
+    def extent(name: str) -> list[Column]:
+        unit, is_own = F.lit(_unit(df, name)), F.col("column_name") == name
+        low, high = (F.max(F.when(is_own, F.col(end))) for end in ("min", "max"))
+        return axes[name].range(unit) if ranges is None else axes[name].known_range(low, high, unit)
+
+    extents = (ranges or values).agg(*[part for name in cols for part in extent(name)])
+    binned = attach_stats(values, extents).select(
         [axis.bin(bins).alias(axis.name) for axis in axes.values()]
     )
     panels = [
@@ -113,7 +149,14 @@ class _Axis:
 
     def range(self, unit: Column) -> list[Column]:
         """Aggregates for where the axis starts, how long it is and how many units make 1."""
-        low, high = F.min(self._value), F.max(self._value)
+        return self._between(F.min(self._value), F.max(self._value), unit)
+
+    def known_range(self, low: Column, high: Column, unit: Column) -> list[Column]:
+        """The same from a minimum and a maximum in the column's own units."""
+        ends = (F.when(unit == 1, end).otherwise(F.rint(end * unit)) for end in (low, high))
+        return self._between(*ends, unit)
+
+    def _between(self, low: Column, high: Column, unit: Column) -> list[Column]:
         parts = zip((low, high - low, unit), self._parts, strict=True)
         return [part.alias(name) for part, name in parts]
 
@@ -154,12 +197,18 @@ def _unit_by_name(df: DataFrame, cols: Sequence[str]) -> Column:
 def _count_cells(points: DataFrame, ranges: DataFrame, cell: Sequence[Column]) -> DataFrame:
     """Count stacked points per cell, given one row of axis ranges per column."""
     placed = points.join(F.broadcast(ranges), "column_name")
-    return placed.groupBy(*ranges.columns, *cell).agg(F.count("*").alias("frequency"))
+    return placed.groupBy(*ranges.columns, *cell).agg(count_rows(points).alias("frequency"))
 
 
-def _histogram(df: DataFrame, cols: Sequence[str], bin_of_value: Column, bins: int) -> DataFrame:
+def _histogram(
+    df: DataFrame, cols: Sequence[str], bin_of_value: Column, bins: int, ranges: DataFrame | None
+) -> DataFrame:
+    axis, unit = _Axis("value"), _unit_by_name(df, cols)
     points = stack(df, {name: _in_whole_units(df, name) for name in cols})
-    ranges = points.groupBy("column_name").agg(*_Axis("value").range(_unit_by_name(df, cols)))
+    if ranges is None:
+        ranges = points.groupBy("column_name").agg(*axis.range(unit))
+    else:
+        ranges = ranges.select("column_name", *axis.known_range(F.col("min"), F.col("max"), unit))
     occupied = _count_cells(points, ranges, [bin_of_value.alias("bin")])
     return (
         occupied.groupBy(ranges.columns)

@@ -6,20 +6,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import SortKeys, column, identifiers
-from threshery.functions.numeric import Measure
-from threshery.operators.joins import join_on_keys
+from threshery.functions.numeric import Measure, count_rows
+from threshery.operators.joins import Lookup, join_on_keys, large_groups
 from threshery.operators.numbering import with_position
 from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
 from threshery.operators.reshaping import columns_of_kind
 
+# Spark's own median holds a group's values in memory, so larger groups are left to counting.
+SMALL_GROUP_ROWS = 20_000
+
 
 def group_summary(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """Per group, null keys included: its ``count`` of rows and the named aggregates."""
     named = [value.alias(name) for name, value in aggregates.items()]
-    return df.groupBy(identifiers(keys)).agg(F.count("*").alias("count"), *named)
+    return df.groupBy(identifiers(keys)).agg(count_rows(df).alias("count"), *named)
+
+
+def summary_with_median(
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], col: str
+) -> DataFrame:
+    """``group_summary`` plus the exact ``median_<col>``, for very many groups of any size."""
+    sized = large_groups(df, keys, most=2**62, min_rows=SMALL_GROUP_ROWS)
+    large = Lookup.of(sized.select(*identifiers(keys), F.lit(True).alias("_is_large")), keys)
+    if_small = Measure.of(df, col).where(F.col("_is_large").isNull()).double
+    sorted_in_place = {**aggregates, "_sorted": F.median(if_small)}
+    summary = group_summary(large.join(df, "left"), keys, sorted_in_place)
+
+    counted = exact_quantiles(large.join(df, "left_semi"), [col], {"_counted": 0.5}, keys)
+    both = Lookup.of(counted.drop("column_name", "n"), keys).join(summary, "left")
+    median = F.coalesce(F.col("_counted").cast("double"), "_sorted")
+    return both.withColumn(f"median_{col}", median).drop("_counted", "_sorted")
 
 
 def leaderboard(
@@ -59,8 +78,13 @@ def sorted_group_mean(df: DataFrame, key: str, col: str) -> DataFrame:
     return with_position(means, [column(f"avg_{col}").asc_nulls_last(), column(key)], "int")
 
 
-def group_distribution(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Per key: rows, and a measure's mean, exact median, sample standard deviation and range."""
+def group_distribution(
+    df: DataFrame, key: str, col: str, quantiles: DataFrame | None = None
+) -> DataFrame:
+    """Per key: rows, and a measure's mean, exact median, sample standard deviation and range.
+
+    ``quantiles`` may supply each key's ``median``.
+    """
     measure = Measure.of(df, col)
     aggregates = {
         f"avg_{col}": measure.mean(),
@@ -68,18 +92,24 @@ def group_distribution(df: DataFrame, key: str, col: str) -> DataFrame:
         f"min_{col}": measure.min(),
         f"max_{col}": measure.max(),
     }
-    medians = exact_quantiles(df, [col], {f"median_{col}": 0.5}, [key])
+    quantiles = quantiles or exact_quantiles(df, [col], {"median": 0.5}, [key])
+    medians = quantiles.select(column(key), F.col("median").alias(f"median_{col}"))
     summary = join_on_keys(group_summary(df, [key], aggregates), medians, [key], "left")
     statistics = [column(f"{stat}_{col}") for stat in ("avg", "median", "sd", "min", "max")]
     return summary.select(column(key), "count", *[value.cast("double") for value in statistics])
 
 
-def seasonal_summary(df: DataFrame, key: str, col: str) -> DataFrame:
+def seasonal_summary(
+    df: DataFrame, key: str, col: str, quantiles: DataFrame | None = None
+) -> DataFrame:
     """``group_distribution`` with the groups numbered from the highest mean down."""
-    return with_position(group_distribution(df, key, col), highest_first(f"avg_{col}", key), "int")
+    summary = group_distribution(df, key, col, quantiles)
+    return with_position(summary, highest_first(f"avg_{col}", key), "int")
 
 
-def yearly_trend(df: DataFrame, period: str, col: str) -> DataFrame:
+def yearly_trend(
+    df: DataFrame, period: str, col: str, quantiles: DataFrame | None = None
+) -> DataFrame:
     """Mean, median and row count for each period that occurs, in order."""
     shown = identifiers([period, f"avg_{col}", f"median_{col}", "count"])
-    return group_distribution(df, period, col).select(shown).orderBy(column(period))
+    return group_distribution(df, period, col, quantiles).select(shown).orderBy(column(period))

@@ -24,7 +24,7 @@ def pearson_r() -> Column:
 def target_moments(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
     """For each ``column_name`` in ``xs``, its moments with ``y`` over the ``n`` rows with both.
 
-    They are the means, the range of x, and the sums of squared deviations (``sxx``, ``syy``) and
+    They are the means, the ranges, and the sums of squared deviations (``sxx``, ``syy``) and
     of their products (``sxy``). Sums that involve a constant column are exactly 0.
     """
     points = stack_points(df, xs, y)
@@ -35,6 +35,8 @@ def target_moments(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
         F.avg("y").alias("mean_y"),
         F.min("x").alias("min_x"),
         F.max("x").alias("max_x"),
+        F.min("y").alias("min_y"),
+        F.max("y").alias("max_y"),
         F.expr(f"regr_sxx(y, x) * {x_varies}").alias("sxx"),
         F.expr(f"regr_syy(y, x) * {y_varies}").alias("syy"),
         F.expr(f"regr_sxy(y, x) * {x_varies} * {y_varies}").alias("sxy"),
@@ -73,7 +75,20 @@ def pair_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .join(F.broadcast(one_per_pair), ["x", "y"], "left")
         .fillna(0, ["n"])
         .withColumns({"col_x": names[F.col("x")], "col_y": names[F.col("y")]})
-        .select("col_x", "col_y", "n", "mean_x", "sxx", "syy", "sxy")
+        .select("col_x", "col_y", "n", "mean_x", "min_x", "max_x", "sxx", "syy", "sxy")
+    )
+
+
+def own_moments(pairs: DataFrame) -> DataFrame:
+    """From ``pair_moments``, each column's ``count``, ``mean``, deviations and range."""
+    return pairs.where("col_x = col_y").selectExpr(
+        "col_x AS column_name",
+        "n AS count",
+        "mean_x AS mean",
+        "sqrt(try_divide(sxx, n - 1)) AS sd",
+        "sqrt(try_divide(sxx, n)) AS population_sd",
+        "min_x AS min",
+        "max_x AS max",
     )
 
 
@@ -117,6 +132,8 @@ def _pooled(centres: DataFrame, sums: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("first(mean_x) AS mean_x"),
+            F.expr("min(lows[x]) AS min_x"),
+            F.expr("max(highs[x]) AS max_x"),
             F.expr("sum((products[xx] + n * (dx * dx)) * x_varies) AS sxx"),
             F.expr("sum((products[yy] + n * (dy * dy)) * y_varies) AS syy"),
             F.expr("sum((products[xy] + n * (dx * dy)) * x_varies * y_varies) AS sxy"),

@@ -72,10 +72,14 @@ def iqr_fences(
     return flagged.agg(*limits, F.count_if("is_outlier").alias("outlier_count"))
 
 
-def outlier_summary(df: DataFrame, col: str) -> DataFrame:
-    """The number of interquartile outliers, their share of all rows, their range and mean."""
-    outliers = Measure.of(df, col).where(F.col("is_outlier"))
-    return flag_iqr(df, col).agg(
+def outlier_summary(df: DataFrame, col: str, quartiles: DataFrame | None = None) -> DataFrame:
+    """The number of interquartile outliers, their share of all rows, their range and mean.
+
+    ``quartiles`` may supply the column's ``q1`` and ``q3``.
+    """
+    fences = fit_fences(df, col) if quartiles is None else with_fences(quartiles)
+    outliers = Measure.of(df, col).where(outside_fences(Measure.of(df, col).double))
+    return attach_stats(df, fences.select("lower_bound", "upper_bound")).agg(
         F.count("*").alias("total_records"),
         outliers.count().alias("outlier_count"),
         round_half_even(percentage(outliers.count(), F.count("*")), 2).alias("outlier_percentage"),

@@ -9,38 +9,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import array_literal, column, level_ordinal, most_frequent
-from threshery.functions.numeric import Measure, present, round_half_even
+from threshery.functions.numeric import Measure, count_rows, present, round_half_even
 from threshery.operators.ordering import top_rows
-from threshery.operators.quantiles import exact_quantiles
+from threshery.operators.quantiles import QUARTILES, exact_quantiles
 from threshery.operators.reshaping import (
     columns_of_kind,
     for_every_column,
     kind_of,
+    select_by_type,
     stack,
     summarize_columns,
 )
 
-QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
-
 
 def table_shape(df: DataFrame) -> DataFrame:
     """The numbers of rows and columns."""
     return df.agg(F.count("*").alias("total_rows"), F.lit(len(df.columns)).alias("total_columns"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """Per column, in table order: how many values are present and how many are null or NaN."""
-    counts = summarize_columns(
-        df, df.columns, lambda name: {"filled": F.count(present(df, name)), "rows": F.count("*")}
-    )
-    return counts.selectExpr("column_name", "filled AS non_missing", "rows - filled AS missing")
+def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Per column, by default for all: how many values are present and how many null or NaN."""
+
+    def counts(name: str) -> dict[str, Column]:
+        filled = count_rows(df, present(df, name).isNotNull())
+        return {"non_missing": filled, "missing": count_rows(df) - filled}
+
+    return summarize_columns(df, cols or df.columns, counts)
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Each column's position, type, kind and missing count, beside the table's shape."""
+def column_info(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each column's position, type, kind and missing count, beside the table's shape.
+
+    Given its ``null_counts``, the table is not read.
+    """
     position = level_ordinal(F.col("column_name"), df.columns)
     types = [field.dataType for field in df.schema]
-    return null_counts(df).select(
+    return (counts or null_counts(df)).select(
         position.alias("position"),
         "column_name",
         array_literal((t.simpleString() for t in types), "string")[position - 1].alias("data_type"),
@@ -64,34 +68,44 @@ def rank_by_missing(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
     return top_rows(missing, worst_first, len(cols))
 
 
-def column_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per numeric column with exact statistics of its finite values.
-
-    They are ``count`` and ``missing``, ``mean`` and sample ``sd``, and ``min``, ``q25``,
-    ``median``, ``q75`` and ``max``.
-    """
+def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per numeric column: ``count``, ``missing``, ``mean``, sample ``sd``, ``min`` and ``max``."""
 
     def statistics(name: str) -> dict[str, Column]:
         measure = Measure.of(df, name)
         return {
             "count": measure.count(),
-            "missing": F.count("*") - measure.count(),
+            "missing": count_rows(df) - measure.count(),
             "mean": measure.mean(),
             "sd": measure.sample_sd(),
             "min": measure.min().cast("double"),
             "max": measure.max().cast("double"),
         }
 
-    one_per_column = exact_quantiles(df, cols, QUARTILES).select(
-        "column_name", *[F.col(name).cast("double") for name in QUARTILES]
+    return summarize_columns(df, cols, statistics)
+
+
+def column_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The finite values' ``column_moments`` and their exact ``q25``, ``median`` and ``q75``."""
+    return add_quartiles(column_moments(df, cols), exact_quantiles(df, cols, QUARTILES))
+
+
+def add_quartiles(moments: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """``column_statistics`` from its two parts."""
+    one_per_column = quartiles.selectExpr(
+        "column_name", "double(q1) AS q25", "double(median) AS median", "double(q3) AS q75"
     )
-    summary = summarize_columns(df, cols, statistics)
-    return summary.join(F.broadcast(one_per_column), "column_name", "left")
+    return moments.join(F.broadcast(one_per_column), "column_name", "left")
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, range and quartiles, by default of all numbers."""
-    return column_statistics(df, cols or columns_of_kind(df, "number")).selectExpr(
+    return as_description(column_statistics(df, cols or select_by_type(df, "number").columns))
+
+
+def as_description(statistics: DataFrame) -> DataFrame:
+    """``column_statistics`` in the layout of ``describe_numeric``."""
+    return statistics.selectExpr(
         "column_name", "count", "mean", "sd AS std", "min", "q25", "median", "q75", "max"
     )
 
@@ -127,7 +141,7 @@ def describe_text(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     names = cols or columns_of_kind(df, "text")
     frequencies = stack(df, {name: column(name) for name in names}).groupBy("column_name", "value")
     one_per_column = (
-        frequencies.agg(F.count("*").alias("frequency"))
+        frequencies.agg(count_rows(df).alias("frequency"))
         .groupBy("column_name")
         .agg(
             F.sum("frequency").alias("count"),
@@ -145,7 +159,7 @@ def overview(df: DataFrame, dims: Mapping[str, str], year: str) -> DataFrame:
     ``dims`` maps output names to the columns whose values are counted.
     """
     return df.agg(
-        F.count("*").alias("total_records"),
+        count_rows(df).alias("total_records"),
         *distinct_counts(dims),
         F.min(column(year)).alias("earliest_year"),
         F.max(column(year)).alias("latest_year"),
@@ -160,7 +174,7 @@ def cardinalities(df: DataFrame, dims: Mapping[str, str], year: str) -> DataFram
     first, last = F.min(column(year)), F.max(column(year))
     span = F.when(F.every(column(year).isNotNull()), F.concat_ws(" to ", first, last))
     return df.agg(
-        F.count("*").alias("total_records"),
+        count_rows(df).alias("total_records"),
         F.lit(len(df.columns)).alias("total_columns"),
         *distinct_counts(dims, count_null=True),
         first.alias("first_year"),
@@ -193,14 +207,14 @@ def measure_aggregates(df: DataFrame, col: str) -> list[Column]:
 def measure_profile(df: DataFrame, col: str, conditions: Mapping[str, Column]) -> DataFrame:
     """One measure's range, mean and spread, and how many rows meet each named condition."""
     return df.agg(
-        F.count("*").alias("total_records"),
+        count_rows(df).alias("total_records"),
         *measure_aggregates(df, col),
-        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
+        *[count_rows(df, condition).alias(name) for name, condition in conditions.items()],
     )
 
 
 def clean_profile(df: DataFrame, col: str, dims: Mapping[str, str]) -> DataFrame:
     """Size, distinct names and one measure's statistics for the rows that passed cleaning."""
     return df.agg(
-        F.count("*").alias("clean_records"), *distinct_counts(dims), *measure_aggregates(df, col)
+        count_rows(df).alias("clean_records"), *distinct_counts(dims), *measure_aggregates(df, col)
     )

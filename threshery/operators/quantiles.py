@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from threshery.functions.columns import any_of, column, identifiers
-from threshery.functions.numeric import INTEGER_AS_DECIMAL, Measure
+from threshery.functions.columns import any_of, array_literal, column, identifiers
+from threshery.functions.numeric import INTEGER_AS_DECIMAL, Measure, count_rows
 from threshery.operators.joins import Lookup, large_groups, total_bytes
-from threshery.operators.reshaping import stack_numbers
-from threshery.runtime.scratch import checkpoint_with_metrics
+from threshery.operators.reshaping import only_own_keys, stack, stack_numbers
+from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The most rows in a range whose values get sorted, and the slices that a larger one is cut into.
 SORT_LIMIT = 1_000_000
@@ -48,13 +50,32 @@ def exact_quantiles(
     zero-based position (n - 1)p of the sorted values. Decimal and integer columns are interpolated
     in decimals, so that results can be rounded or compared without floating-point error.
     """
-    group = [*keys, "column_name"]
-    wanted = any_of(_holds_quantile(p) for p in probabilities.values())
-    neighbours = _select_ranks(stack_numbers(df, cols, keys), group, wanted)
+    types = [df.schema[name].dataType for name in cols]
+    return _search(stack_numbers(df, cols, keys), [*keys, "column_name"], probabilities, types)
 
-    exact_type = _exact_type((df.schema[name].dataType for name in cols), probabilities.values())
-    quantiles = [_interpolate(p, exact_type).alias(name) for name, p in probabilities.items()]
-    return neighbours.groupBy(*identifiers(group), F.col("_total").alias("n")).agg(*quantiles)
+
+def quantiles_by_groupings(
+    df: DataFrame,
+    cols_by_keys: Mapping[tuple[str, ...], Sequence[str]],
+    probabilities: Mapping[str, float],
+) -> list[DataFrame]:
+    """The ``exact_quantiles`` of some columns for each of several groupings, in one search."""
+    groupings = list(cols_by_keys)
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    wanted = [(i, name) for i, cols in enumerate(cols_by_keys.values()) for name in cols]
+    indexes, names = zip(*wanted, strict=True)
+    values = {str(slot): Measure.of(df, name).double for slot, name in enumerate(names)}
+    slot = F.col("column_name").cast("int")
+    points = stack(df, values, keys).withColumn("_grouping", array_literal(indexes, "int")[slot])
+
+    types = [df.schema[name].dataType for name in names]
+    group = ["_grouping", *keys, "column_name"]
+    found = _search(only_own_keys(points, groupings), group, probabilities, types)
+    found = checkpoint(found.withColumn("column_name", array_literal(names, "string")[slot]))
+    return [
+        found.where(F.col("_grouping") == index).drop("_grouping", *set(keys) - set(grouping))
+        for index, grouping in enumerate(groupings)
+    ]
 
 
 def with_group_quantiles(
@@ -109,6 +130,18 @@ def _whole(group: WindowSpec) -> WindowSpec:
     return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _search(
+    points: DataFrame,
+    group: Sequence[str],
+    probabilities: Mapping[str, float],
+    types: Iterable[DataType],
+) -> DataFrame:
+    neighbours = _select_ranks(points, group, any_of(map(_holds_quantile, probabilities.values())))
+    exact_type = _exact_type(types, probabilities.values())
+    quantiles = [_interpolate(p, exact_type).alias(name) for name, p in probabilities.items()]
+    return neighbours.groupBy(*identifiers(group), F.col("_total").alias("n")).agg(*quantiles)
+
+
 def _select_ranks(points: DataFrame, group: Sequence[str], wanted: Column) -> DataFrame:
     """Narrow the ``wanted`` ranges until each holds one distinct value."""
     points = points.withColumn("_coarse", F.expr(_COARSE_RANGE))
@@ -148,7 +181,9 @@ def _split(ranges: Lookup, points: DataFrame) -> DataFrame:
 
 def _count_ranges(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(identifiers(keys)).agg(
-        F.count("*").alias("_size"), F.min("value").alias("_low"), F.max("value").alias("_high")
+        count_rows(points).alias("_size"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from threshery.functions.columns import array_literal, identifiers
-from threshery.functions.numeric import Measure
+from threshery.functions.columns import array_literal, column, identifiers
+from threshery.functions.numeric import TALLIED_ROWS, Measure
 from threshery.functions.text import tidy_names
 
 Kind = Literal["number", "text", "other"]
@@ -34,7 +34,7 @@ def kind_of(data_type: DataType) -> Kind:
 
 def columns_of_kind(df: DataFrame, kind: Kind) -> list[str]:
     """The names of the numeric, the text or the remaining columns, in table order."""
-    return [field.name for field in df.schema if kind_of(field.dataType) == kind]
+    return [field.name for field in df.drop(TALLIED_ROWS).schema if kind_of(field.dataType) == kind]
 
 
 def select_by_type(df: DataFrame, kind: Kind) -> DataFrame:
@@ -59,6 +59,7 @@ def stack(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ())
     """Turn named expressions into rows of ``keep``, ``column_name`` and non-null ``value``."""
     if not values:
         raise ValueError("Need at least one column")
+    keep = [*keep, TALLIED_ROWS] if TALLIED_ROWS in df.columns else keep
     # Computing the values under names of their own lets a column be both kept and stacked.
     slots = {name: f"_stacked_{index}" for index, name in enumerate(values)}
     wide = df.select(*identifiers(keep), *[values[name].alias(slots[name]) for name in values])
@@ -71,6 +72,25 @@ def stack_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
     return stack(df, {name: Measure.of(df, name).double for name in cols}, keep)
 
 
+def for_each_grouping(df: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """A copy of every row for each ``_grouping``, from 0, with the other groupings' keys as null.
+
+    Unlike SQL's grouping sets, this takes any number of keys and need not be aggregated at once.
+    """
+    copies = df.withColumn("_grouping", F.explode(array_literal(range(len(groupings)), "int")))
+    return only_own_keys(copies, groupings)
+
+
+def only_own_keys(df: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Make those keys null that are not among the keys of a row's ``_grouping``."""
+    users: dict[str, list[int]] = {}
+    for index, grouping in enumerate(groupings):
+        for key in grouping:
+            users.setdefault(key, []).append(index)
+    own = {key: F.when(F.col("_grouping").isin(users[key]), column(key)) for key in users}
+    return df.withColumns(own)
+
+
 def summarize_columns(
     df: DataFrame, cols: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:

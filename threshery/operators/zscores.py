@@ -43,15 +43,18 @@ def fit_scales(df: DataFrame, cols: Sequence[str]) -> dict[str, Scale]:
 
 
 def with_zscores(
-    df: DataFrame, cols: Sequence[str], nan_policy: Literal["omit", "propagate"] = "omit"
+    df: DataFrame,
+    cols: Sequence[str],
+    nan_policy: Literal["omit", "propagate"] = "omit",
+    scales: Mapping[str, Scale] | None = None,
 ) -> DataFrame:
     """Add ``<col>_z``, the distance from the mean in population standard deviations.
 
     A missing value or a constant column gives null. With ``propagate``, so does every value of a
-    column that has a missing one.
+    column that has a missing one. Unless the columns' ``scales`` are given, they are fitted now.
     """
     scores = {}
-    for name, scale in fit_scales(df, cols).items():
+    for name, scale in (scales or fit_scales(df, cols)).items():
         is_blanked = nan_policy == "propagate" and scale.missing > 0
         usable = scale._replace(sd=None) if is_blanked else scale
         scores[f"{name}_z"] = usable.z(Measure.of(df, name).double)
@@ -63,17 +66,26 @@ def exceeds(z: Column, threshold: float = Z_THRESHOLD) -> Column:
     return F.coalesce(z > threshold * _MARGIN, F.lit(False))
 
 
-def flag_zscores(df: DataFrame, cols: Sequence[str], threshold: float = Z_THRESHOLD) -> DataFrame:
+def flag_zscores(
+    df: DataFrame,
+    cols: Sequence[str],
+    threshold: float = Z_THRESHOLD,
+    scales: Mapping[str, Scale] | None = None,
+) -> DataFrame:
     """``with_zscores`` plus ``is_outlier``: whether any absolute z-score exceeds the threshold."""
     is_outlier = any_of(exceeds(F.abs(column(f"{name}_z")), threshold) for name in cols)
-    return with_zscores(df, cols).withColumn("is_outlier", is_outlier)
+    return with_zscores(df, cols, scales=scales).withColumn("is_outlier", is_outlier)
 
 
 def zscore_outliers(
-    df: DataFrame, cols: Sequence[str], threshold: float = Z_THRESHOLD
+    df: DataFrame,
+    cols: Sequence[str],
+    threshold: float = Z_THRESHOLD,
+    scales: Mapping[str, Scale] | None = None,
 ) -> DataFrame:
     """The rows with an absolute z-score above the threshold in any of the columns."""
-    return flag_zscores(df, cols, threshold).where("is_outlier").select(identifiers(df.columns))
+    flagged = flag_zscores(df, cols, threshold, scales)
+    return flagged.where("is_outlier").select(identifiers(df.columns))
 
 
 def sigma_clip(

@@ -1,4 +1,7 @@
-"""The labelled reports of a cleaning run: audits of the raw table and checks of the cleaned one."""
+"""The labelled reports of a cleaning run: audits of the raw table and checks of the cleaned one.
+
+Those that only aggregate also take a tally that has their conditions as keys.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +30,7 @@ def season_padding(raw: DataFrame) -> DataFrame:
 
 def raw_yield_profile(raw: DataFrame) -> DataFrame:
     """Range, mean and spread of yield, and how many yields are zero or extreme."""
-    suspect = {
-        "zero_yield_count": F.col("yield") == 0,
-        "extreme_high_yield_count": F.col("yield") > rules.MAX_YIELD,
-    }
+    suspect = _unless_tallied(raw, rules.suspect_yields())
     return project(profile.measure_profile(raw, "yield", suspect), label="Yield Distribution")
 
 
@@ -67,7 +67,7 @@ def repeated_keys(cleaned: DataFrame) -> DataFrame:
 
 def consistency(cleaned: DataFrame) -> DataFrame:
     """How many rows show each contradiction between area, production and yield."""
-    counts = audit.consistency_counts(cleaned, rules.contradictions())
+    counts = audit.consistency_counts(cleaned, _unless_tallied(cleaned, rules.contradictions()))
     return project(counts, label="Area-Production Consistency")
 
 
@@ -106,5 +106,9 @@ def _rank_by_printed_mean(
     return ranking.withColumnRenamed("count", "records")
 
 
+def _unless_tallied(df: DataFrame, conditions: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.col(name) if name in df.columns else test for name, test in conditions.items()}
+
+
 def _two_decimals(value: Column) -> Column:
     return F.round(value, 2).cast("decimal(15,2)")

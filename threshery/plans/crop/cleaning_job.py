@@ -8,9 +8,10 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from threshery.operators.cleaning import enforce_domain
 from threshery.operators.numbering import with_surrogate_key
+from threshery.operators.tallies import Tallies
 from threshery.plans.crop import audits, rules
 from threshery.plans.crop.exports import export_clean, export_flagged
-from threshery.plans.outputs import report_steps
+from threshery.plans.outputs import read_report, report_steps, section_steps
 from threshery.plans.progress import require_equal
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
@@ -29,54 +30,79 @@ CLEANED_SCHEMA = schema_of(
     }
 )
 
-RAW_REPORTS = {
-    "raw_overview": audits.raw_overview,
-    "season_padding": audits.season_padding,
-    "raw_yield_profile": audits.raw_yield_profile,
+# The reports that need the rows themselves. All others share one tally of each table.
+RAW_ROW_REPORTS = {
     "raw_yield_fences": audits.raw_yield_fences,
     "zero_yields": audits.zero_yield_inspection,
 }
-CLEANED_REPORTS = {
-    "flag_shares": audits.flag_shares,
-    "season_counts": audits.season_counts,
-    "duplicate_keys": audits.repeated_keys,
-    "consistency": audits.consistency,
-    "year_coverage": audits.year_coverage,
-}
-CLEAN_ROW_REPORTS = {
-    "clean_profile": audits.clean_statistics,
-    "crop_leaderboard": audits.top_crops_clean,
-    "state_productivity": audits.state_productivity,
-}
+CLEANED_ROW_REPORTS = {"duplicate_keys": audits.repeated_keys}
 
 
 def run_cleaning(spark: SparkSession, raw_table: str, output_dir: str) -> DataFrame:
     """Clean a raw table into an output folder and return the cleaned table as stored."""
     raw = read_table(spark, raw_table, CROP_YIELD_RAW.schema)
-    store = partial(store_cleaned, raw, join_path(output_dir, CLEANED_TABLE))
-    cleaned, *_ = run_together(spark, [store, *report_steps(raw, RAW_REPORTS, output_dir)])
-    require_equal("Cleaned rows", raw.count(), cleaned.count())
     steps = [
-        partial(export_clean(cleaned).write, output_dir),
-        partial(export_flagged(cleaned).write, output_dir),
-        *report_steps(cleaned, CLEANED_REPORTS, output_dir),
-        *report_steps(cleaned.where(rules.is_clean()), CLEAN_ROW_REPORTS, output_dir),
+        partial(_store_and_deliver, raw, output_dir),
+        *section_steps(raw, [_raw_summaries], output_dir),
+        *report_steps(raw, RAW_ROW_REPORTS, output_dir),
     ]
-    run_together(spark, steps)
+    cleaned, *_ = run_together(spark, steps)
+    reports = (read_report(spark, output_dir, name) for name in ("raw_overview", "consistency"))
+    require_equal("Cleaned rows", *(report.first().total_records for report in reports))
     return cleaned
 
 
 def store_cleaned(raw: DataFrame, table: str, renumber: bool = True) -> DataFrame:
-    """Replace the cleaned table with every raw row, trimmed and flagged.
+    """Replace the cleaned table with every raw row, trimmed and flagged, partitioned by flag.
 
     Fresh ids from 1 cost a shuffle, which a caller whose raw ids have no gaps can do without.
     """
     numbered = with_surrogate_key(raw, ["id"]) if renumber else raw
     rows = rules.trim_and_flag(numbered.drop("created_at"))
-    return replace_table(ready_to_store(rows), table, CLEANED_SCHEMA)
+    return replace_table(ready_to_store(rows), table, CLEANED_SCHEMA, "data_quality_flag")
 
 
 def ready_to_store(rows: DataFrame) -> DataFrame:
     """Apply the cleaned table's defaults and its rule that a flag is one of the four."""
     defaults = {"data_quality_flag": F.lit(rules.CLEAN.flag), "created_at": F.current_timestamp()}
     return enforce_domain(with_defaults(rows, defaults), "data_quality_flag", rules.FLAGS)
+
+
+def _store_and_deliver(raw: DataFrame, output_dir: str) -> DataFrame:
+    cleaned = store_cleaned(raw, join_path(output_dir, CLEANED_TABLE))
+    steps = [
+        partial(export_clean(cleaned).write, output_dir),
+        partial(export_flagged(cleaned).write, output_dir),
+        *section_steps(cleaned, [_cleaned_summaries], output_dir),
+        *report_steps(cleaned, CLEANED_ROW_REPORTS, output_dir),
+    ]
+    run_together(raw.sparkSession, steps)
+    return cleaned
+
+
+def _raw_summaries(raw: DataFrame) -> dict[str, DataFrame]:
+    kind = ["crop_year", "season", *rules.suspect_yields()]
+    marked = raw.withColumns(rules.suspect_yields())
+    tallies = Tallies.of(marked, [kind, ["crop"], ["state"]], ["yield"])
+    return {
+        "raw_overview": audits.raw_overview(tallies.with_all_keys(*kind)),
+        "season_padding": audits.season_padding(tallies.by(*kind)),
+        "raw_yield_profile": audits.raw_yield_profile(tallies.by(*kind)),
+    }
+
+
+def _cleaned_summaries(cleaned: DataFrame) -> dict[str, DataFrame]:
+    crops, states = (["data_quality_flag", "crop_year", name] for name in ("crop", "state"))
+    kind = ["season", *rules.contradictions()]
+    marked = cleaned.withColumns(rules.contradictions())
+    tallies = Tallies.of(marked, [kind, crops, states], ["yield", "production"])
+    everywhere, is_clean = tallies.with_all_keys(*crops), rules.is_clean()
+    return {
+        "flag_shares": audits.flag_shares(tallies.by(*crops)),
+        "season_counts": audits.season_counts(tallies.by(*kind)),
+        "consistency": audits.consistency(tallies.by(*kind)),
+        "year_coverage": audits.year_coverage(everywhere.dropna(subset="data_quality_flag")),
+        "clean_profile": audits.clean_statistics(everywhere.where(is_clean)),
+        "crop_leaderboard": audits.top_crops_clean(tallies.by(*crops).where(is_clean)),
+        "state_productivity": audits.state_productivity(tallies.by(*states).where(is_clean)),
+    }

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshery.functions.numeric import Measure
+from threshery.functions.numeric import Measure, count_rows
+from threshery.operators.quantiles import exact_quantiles
 from threshery.plans.crop import rules
 from threshery.plans.crop.cleaning_job import CLEANED_SCHEMA, CLEANED_TABLE, store_cleaned
-from threshery.plans.crop.exploration_job import read_clean_export, summarize
+from threshery.plans.crop.exploration_job import read_clean_export, summarize, tally_by_key
 from threshery.plans.crop.exports import CLEAN_EXPORT, Export, export_clean, export_flagged
 from threshery.plans.crop.loading import QUARANTINE_TABLE, read_raw_table, store_raw
 from threshery.plans.outputs import read_report, save_report
@@ -80,9 +81,12 @@ def _export(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
 
 def _explore(spark: SparkSession, output_dir: str, so_far: Counts) -> Counts:
     clean = read_clean_export(spark, join_path(output_dir, CLEAN_EXPORT))
-    explored, mean_yield = clean.agg(F.count("*"), Measure.of(clean, "yield").mean()).first()
+    find_medians = partial(exact_quantiles, clean, ["yield"], {"median": 0.5}, ["season"])
+    tallies, medians = run_together(spark, [partial(tally_by_key, clean), find_medians])
+    whole = tallies.by("season")
+    explored, mean_yield = whole.agg(count_rows(whole), Measure.of(whole, "yield").mean()).first()
     require_equal("Explored rows", so_far["rows_clean"], explored)
-    summary = summarize(clean, output_dir).select(
+    summary = summarize(tallies, medians, output_dir).select(
         *[F.lit(so_far[name]).cast("bigint").alias(name) for name in _LINE_COUNTS],
         F.lit(mean_yield).cast("double").alias("avg_yield"),
         "top_crop",

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.numeric import Measure, round_half_even
+from threshery.functions.numeric import Measure, count_rows, round_half_even
 from threshery.operators import profile
 from threshery.operators.correlation import corr_with_target
 from threshery.operators.grouped import highest_first, leaderboard, order_levels, seasonal_summary
@@ -15,6 +15,7 @@ from threshery.plans.crop.rules import BUSINESS_COLUMNS, NUMERIC_COLUMNS
 from threshery.runtime.concurrency import run_together
 
 DETAILED_STATISTICS = ["mean", "median", "sd", "min", "max", "q25", "q75"]
+DISTINCT_NAMES = {"unique_crops": "crop", "unique_states": "state", "unique_seasons": "season"}
 
 
 class Rankings(NamedTuple):
@@ -27,8 +28,7 @@ class Rankings(NamedTuple):
 
 def dataset_info(clean: DataFrame) -> DataFrame:
     """Shape, distinct names with null counted as one, and the range of years."""
-    dims = {"unique_crops": "crop", "unique_states": "state", "unique_seasons": "season"}
-    return profile.cardinalities(clean.select(BUSINESS_COLUMNS), dims, "crop_year")
+    return profile.cardinalities(clean.select(BUSINESS_COLUMNS), DISTINCT_NAMES, "crop_year")
 
 
 def head_and_tail(clean: DataFrame, order_by: list[str], n: int = 6) -> DataFrame:
@@ -53,20 +53,20 @@ def top_states(clean: DataFrame, min_count: int = 100, k: int = 15) -> DataFrame
     return _bar_chart(clean, "state", min_count, k)
 
 
-def seasons_detailed(clean: DataFrame) -> DataFrame:
+def seasons_detailed(clean: DataFrame, quantiles: DataFrame | None = None) -> DataFrame:
     """Every season's yield statistics, best season first."""
-    return seasonal_summary(clean, "season", "yield")
+    return seasonal_summary(clean, "season", "yield", quantiles)
 
 
 def top_states_detailed(clean: DataFrame, min_count: int = 50, k: int = 10) -> DataFrame:
     """The highest-yielding states with their total production and area."""
-    return _rank_by_mean(clean, "state", _totals(clean), min_count, k)
+    return _rank_by_mean(clean, "state", output_totals(clean), min_count, k)
 
 
 def top_crops_detailed(clean: DataFrame, min_count: int = 50, k: int = 10) -> DataFrame:
     """The highest-yielding crops with their total production and area and their mean rainfall."""
     rainfall = {"avg_rainfall": Measure.of(clean, "annual_rainfall").mean()}
-    return _rank_by_mean(clean, "crop", {**_totals(clean), **rainfall}, min_count, k)
+    return _rank_by_mean(clean, "crop", {**output_totals(clean), **rainfall}, min_count, k)
 
 
 RANKING_REPORTS = {
@@ -101,7 +101,7 @@ def key_findings(clean: DataFrame, rankings: Rankings) -> DataFrame:
 
     value = Measure.of(clean, "yield")
     statistics = clean.agg(
-        F.count("*").alias("total_records"),
+        count_rows(clean).alias("total_records"),
         round_half_even(value.exact_mean(), 2).alias("avg_yield"),
         round_half_even(value.min(), 2).alias("min_yield"),
         round_half_even(value.max(), 2).alias("max_yield"),
@@ -126,7 +126,8 @@ def _bar_chart(clean: DataFrame, key: str, min_count: int, k: int) -> DataFrame:
     return bars.select("position", key, "avg_yield", "count", "axis_position")
 
 
-def _totals(clean: DataFrame) -> dict[str, Column]:
+def output_totals(clean: DataFrame) -> dict[str, Column]:
+    """Total production and area as aggregates, which are 0 without values."""
     return {
         f"total_{name}": F.coalesce(Measure.of(clean, name).total().cast("double"), F.lit(0.0))
         for name in ("production", "area")

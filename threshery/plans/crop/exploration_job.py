@@ -1,53 +1,50 @@
-"""The exploration run: from the clean export to profiles, chart tables, summaries and findings."""
+"""The exploration run: from the clean export to profiles, chart tables, summaries and findings.
+
+The reports share their passes over the data: one tally for all counts, means and ranges, one search
+for all quartiles, and one set of moments each for the correlations and for the fitted lines.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threshery.operators import audit, correlation, distribution, profile, regression
 from threshery.operators.boxes import BoxPlot
 from threshery.operators.grouped import yearly_trend
 from threshery.operators.outliers import outlier_summary
+from threshery.operators.quantiles import QUARTILES, quantiles_by_groupings
+from threshery.operators.tallies import Tallies
 from threshery.plans.crop import exploration
 from threshery.plans.crop.exports import export_ranking
 from threshery.plans.crop.rules import (
     BUSINESS_COLUMNS,
+    BUSINESS_KEY,
     NAME_COLUMNS,
     NUMERIC_COLUMNS,
     YIELD_PREDICTORS,
 )
-from threshery.plans.outputs import Report, report_steps, save_report, section_steps
+from threshery.plans.outputs import report_steps, save_report, section_steps
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.scratch import checkpoint, stage
-from threshery.sources.csv_exports import read_export
-from threshery.sources.csv_records import TRIMMED
+from threshery.sources.csv_exports import is_export, read_export
+from threshery.sources.csv_records import TRIMMED, scan_csv
 from threshery.sources.datasets import HARVEST_COLUMNS, schema_of
 
 FINDINGS_REPORT = "key_findings"
 
-REPORTS: dict[str, Report] = {
-    "yearly_trend": partial(yearly_trend, period="crop_year", col="yield"),
-    "yield_outliers": partial(outlier_summary, col="yield"),
-    "dataset_info": exploration.dataset_info,
-    "duplicate_count": audit.duplicate_count,
-    "yield_histogram": partial(distribution.histogram_centered, col="yield"),
-    "log_yield_histogram": partial(distribution.histogram_log, col="yield"),
-    "scatter_density": partial(distribution.scatter_density, xs=YIELD_PREDICTORS, y="yield"),
-    "yield_by_crop": exploration.top_crops,
-    "yield_by_state": exploration.top_states,
-}
+_FILE_ORDER = ["file_name", "row_counter"]
 
 
 def run_exploration(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
     """Explore the headed CSV files of a clean export and return the key findings."""
     in_file_order = read_clean_export(spark, export_dir)
     clean = in_file_order.select(BUSINESS_COLUMNS)
-    preview = partial(exploration.head_and_tail, order_by=["file_name", "row_counter"])
-    sections = [_statistics, _season_boxes, _correlations, _lines, _columns]
+    preview = partial(exploration.head_and_tail, order_by=_FILE_ORDER)
     steps = [
-        partial(summarize, clean, output_dir),
-        *section_steps(clean, sections, output_dir),
-        *report_steps(clean, REPORTS, output_dir),
+        partial(_describe, clean, output_dir),
+        *section_steps(clean, [_correlations, _lines], output_dir),
+        *report_steps(clean, {"duplicate_count": audit.duplicate_count}, output_dir),
         *report_steps(in_file_order, {"head_and_tail": preview}, output_dir),
     ]
     findings, *_ = run_together(spark, steps)
@@ -55,36 +52,104 @@ def run_exploration(spark: SparkSession, export_dir: str, output_dir: str) -> Da
 
 
 def read_clean_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Parse the export once for all reports. Names lose outer blanks; empty and NA are null."""
-    exported = read_export(spark, export_dir, schema_of(HARVEST_COLUMNS))
-    return stage(TRIMMED.apply(exported, NAME_COLUMNS))
+    """Parse the export once for all reports. Names lose outer blanks; empty and NA are null.
+
+    Files from elsewhere may be of any size, so they take the reader that can split them.
+    """
+    schema = schema_of(HARVEST_COLUMNS)
+    if is_export(spark, export_dir):
+        return stage(TRIMMED.apply(read_export(spark, export_dir, schema), NAME_COLUMNS))
+    records = scan_csv(spark, export_dir, schema, TRIMMED, with_origin=True)
+    return stage(records.toDF(*_FILE_ORDER, *schema.names))
+
+
+def tally_by_key(clean: DataFrame) -> Tallies:
+    """Tallies by crop, by year, by season and by state, of all that the rankings show."""
+    measures = ["yield", "production", "area", "annual_rainfall"]
+    return Tallies.of(clean, [[key] for key in BUSINESS_KEY], measures)
 
 
-def summarize(clean: DataFrame, output_dir: str) -> DataFrame:
+def summarize(tallies: Tallies, season_quantiles: DataFrame, output_dir: str) -> DataFrame:
     """Write the season, state and crop summaries as CSV; save and return the key findings."""
+    by_season = tallies.by("season")
+    rankings = exploration.Rankings(
+        exploration.seasons_detailed(by_season, season_quantiles),
+        exploration.top_states_detailed(tallies.by("state")),
+        exploration.top_crops_detailed(tallies.by("crop")),
+    )
+    steps = [partial(export_ranking, r, output_dir, name) for name, r in rankings._asdict().items()]
+    exported = exploration.Rankings(*run_together(by_season.sparkSession, steps))
+    return save_report(exploration.key_findings(by_season, exported), output_dir, FINDINGS_REPORT)
+
+
+def _describe(clean: DataFrame, output_dir: str) -> DataFrame:
+    """Save everything that follows from tallies, moments and quartiles; returns the findings."""
+    wanted = {(): NUMERIC_COLUMNS, ("season",): ["yield"], ("crop_year",): ["yield"]}
+    passes = [
+        partial(tally_by_key, clean),
+        partial(checkpoint, profile.column_moments(clean, NUMERIC_COLUMNS)),
+        partial(quantiles_by_groupings, clean, wanted, QUARTILES),
+    ]
+    tallies, moments, (overall, by_season, by_year) = run_together(clean.sparkSession, passes)
+    sections = [
+        partial(_statistics, moments=moments, quartiles=overall),
+        partial(_columns, moments=moments, tallies=tallies),
+        partial(_histograms, moments=moments),
+        partial(_comparisons, tallies=tallies, by_season=by_season, by_year=by_year),
+    ]
+    rank = partial(summarize, tallies, by_season, output_dir)
+    return run_together(clean.sparkSession, [rank, *section_steps(clean, sections, output_dir)])[0]
 
-    def export(name: str) -> DataFrame:
-        return export_ranking(exploration.RANKING_REPORTS[name](clean), output_dir, name)
 
-    exports = [partial(export, name) for name in exploration.Rankings._fields]
-    rankings = exploration.Rankings(*run_together(clean.sparkSession, exports))
-    return save_report(exploration.key_findings(clean, rankings), output_dir, FINDINGS_REPORT)
+def _statistics(clean: DataFrame, moments: DataFrame, quartiles: DataFrame) -> dict[str, DataFrame]:
+    statistics = profile.add_quartiles(moments, quartiles)
+    wide = profile.as_wide_row(statistics, NUMERIC_COLUMNS, exploration.DETAILED_STATISTICS)
+    outliers = outlier_summary(clean, "yield", quartiles.where("column_name = 'yield'"))
+    return {"numeric_summary": statistics, "detailed_statistics": wide, "yield_outliers": outliers}
 
 
-def _columns(clean: DataFrame) -> dict[str, DataFrame]:
-    info = checkpoint(profile.column_info(clean))
-    return {"column_types": info, "missing_values": profile.rank_by_missing(info, clean.columns)}
+def _columns(clean: DataFrame, moments: DataFrame, tallies: Tallies) -> dict[str, DataFrame]:
+    counts = moments.selectExpr("column_name", "count AS non_missing", "missing")
+    for name in NAME_COLUMNS:
+        counts = counts.unionByName(profile.null_counts(tallies.by(name), [name]))
+    info = checkpoint(profile.column_info(clean, counts.coalesce(1)).orderBy("position"))
 
+    distinct = [
+        tallies.by(name).agg(F.count("*")).scalar().alias(label)
+        for label, name in exploration.DISTINCT_NAMES.items()
+    ]
+    years = profile.cardinalities(tallies.by("crop_year"), {}, "crop_year")
+    width = F.lit(len(clean.columns)).alias("total_columns")
+    return {
+        "column_types": info,
+        "missing_values": profile.rank_by_missing(info, clean.columns),
+        "dataset_info": years.select("total_records", width, *distinct, *years.columns[2:]),
+    }
 
-def _statistics(clean: DataFrame) -> dict[str, DataFrame]:
-    statistics = checkpoint(profile.column_statistics(clean, NUMERIC_COLUMNS))
-    wide = profile.as_wide_row(statistics, NUMERIC_COLUMNS, exploration.DETAILED_STATISTICS)
-    return {"numeric_summary": statistics, "detailed_statistics": wide}
 
+def _histograms(clean: DataFrame, moments: DataFrame) -> dict[str, DataFrame]:
+    scales = {"yield_histogram": F.col, "log_yield_histogram": F.log1p}
+    values = clean.select([scale("yield").alias(name) for name, scale in scales.items()])
+    ends = [
+        F.struct(F.lit(name).alias("column_name"), *[scale(e).alias(e) for e in ("min", "max")])
+        for name, scale in scales.items()
+    ]
+    ranges = moments.where("column_name = 'yield'").select(F.inline(F.array(ends)))
+    bins = checkpoint(distribution.centered_histograms(values, list(scales), ranges=ranges))
+    return {name: bins.where(F.col("column_name") == name).drop("column_name") for name in scales}
 
-def _season_boxes(clean: DataFrame) -> dict[str, DataFrame]:
-    plot = BoxPlot(clean, ["yield"], ["season"])
-    return {"season_boxes": plot.stats(), "season_box_fliers": plot.fliers()}
+
+def _comparisons(
+    clean: DataFrame, tallies: Tallies, by_season: DataFrame, by_year: DataFrame
+) -> dict[str, DataFrame]:
+    boxes = BoxPlot(clean, ["yield"], ["season"], by_season)
+    return {
+        "season_boxes": boxes.stats(),
+        "season_box_fliers": boxes.fliers(),
+        "yearly_trend": yearly_trend(tallies.by("crop_year"), "crop_year", "yield", by_year),
+        "yield_by_crop": exploration.top_crops(tallies.by("crop")),
+        "yield_by_state": exploration.top_states(tallies.by("state")),
+    }
 
 
 def _correlations(clean: DataFrame) -> dict[str, DataFrame]:
@@ -99,7 +164,10 @@ def _correlations(clean: DataFrame) -> dict[str, DataFrame]:
 
 def _lines(clean: DataFrame) -> dict[str, DataFrame]:
     lines = checkpoint(regression.line_moments(clean, "yield", YIELD_PREDICTORS))
+    ranges = lines.withColumnRenamed("predictor", "column_name")
+    points = distribution.scatter_density(clean, YIELD_PREDICTORS, "yield", ranges=ranges)
     return {
         "linear_fits": lines.select(regression.LINE_COLUMNS),
         "fit_bands": regression.confidence_bands(lines),
+        "scatter_density": points,
     }

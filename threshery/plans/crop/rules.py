@@ -58,11 +58,22 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return trim_names(raw.where(F.col("yield").isNull() | has_believable_yield()))
 
 
+def flagged_observations(raw: DataFrame) -> DataFrame:
+    """The other rows, trimmed and flagged, also by a filter that reaches the scan."""
+    return trim_and_flag(raw.where(~has_believable_yield()))
+
+
 def measured_observations(raw: DataFrame) -> DataFrame:
     """The clean observations whose yield is known."""
     return trim_names(raw.where(has_believable_yield()))
 
 
+def suspect_yields() -> dict[str, Column]:
+    """The kinds of yield that the profile of the raw table counts."""
+    value = F.col("yield")
+    return {"zero_yield_count": value == 0, "extreme_high_yield_count": value > MAX_YIELD}
+
+
 def contradictions() -> dict[str, Column]:
     """The ways in which area, production and yield can contradict one another."""
     area, production = F.col("area"), F.col("production")

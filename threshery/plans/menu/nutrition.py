@@ -67,9 +67,9 @@ def correlations_with_ratios(menu: DataFrame) -> DataFrame:
     return correlation.corr_pairwise(with_ratios(data_columns(menu)))
 
 
-def nutrient_pair_grid(menu: DataFrame) -> DataFrame:
+def nutrient_pair_grid(menu: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """The pair plot of calories and the three nutrients that supply them."""
-    return distribution.pair_grid(menu, PAIR_PLOT_NUTRIENTS)
+    return distribution.pair_grid(menu, PAIR_PLOT_NUTRIENTS, ranges=ranges)
 
 
 def calorie_fat_scatter(menu: DataFrame) -> DataFrame:
@@ -94,9 +94,10 @@ def nutrient_zscores(menu: DataFrame) -> DataFrame:
     return zscores.flag_zscores(menu, NUTRIENTS).select("row_id", "item", *scores, "is_outlier")
 
 
-def nutrient_outliers(menu: DataFrame) -> DataFrame:
+def nutrient_outliers(menu: DataFrame, scales: dict[str, zscores.Scale] | None = None) -> DataFrame:
     """The items with a nutrient more than three standard deviations from its mean."""
-    return zscores.zscore_outliers(menu, NUTRIENTS).select("row_id", "item", *NUTRIENTS)
+    outliers = zscores.zscore_outliers(menu, NUTRIENTS, scales=scales)
+    return outliers.select("row_id", "item", *NUTRIENTS)
 
 
 def masked_outliers(menu: DataFrame) -> DataFrame:

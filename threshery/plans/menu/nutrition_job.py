@@ -1,13 +1,29 @@
-"""The nutrition analysis, from menu CSV files to profiles, chart tables, rankings and outliers."""
+"""The nutrition analysis, from menu CSV files to profiles, chart tables, rankings and outliers.
+
+Reports on single columns share one count of every column's values. Means, spreads, ranges and
+correlations share one set of moments. Only the reports that list items read the menu again.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from threshery.operators import distribution, profile
+from threshery.functions.columns import any_of
+from threshery.functions.numeric import count_rows, finite
+from threshery.operators import correlation, distribution, profile
 from threshery.operators.boxes import BoxPlot
+from threshery.operators.moments import own_moments, pair_moments
+from threshery.operators.outliers import with_fences
+from threshery.operators.quantiles import QUARTILES, exact_quantiles
+from threshery.operators.reshaping import columns_of_kind
+from threshery.operators.tallies import Tallies
+from threshery.operators.zscores import Scale, exceeds
 from threshery.plans.menu import nutrition
+from threshery.plans.menu.nutrition import NUTRIENTS, RATIOS
 from threshery.plans.menu.reading import read_menu
-from threshery.plans.outputs import Report, report_steps, section_steps
+from threshery.plans.outputs import Report, read_report, report_steps, section_steps
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
 from threshery.runtime.scratch import checkpoint
@@ -16,53 +32,108 @@ from threshery.sources.tables import replace_table
 MENU_TABLE = "menu"
 
 ITEM_REPORTS: dict[str, Report] = {
-    "outliers": nutrition.nutrient_outliers,
-    "pair_grid": nutrition.nutrient_pair_grid,
-    "calorie_fat_scatter": nutrition.calorie_fat_scatter,
     "preview": nutrition.preview,
     "duplicate_marks": nutrition.duplicate_marks,
     "nutrient_ratios": nutrition.nutrient_ratios,
     "top_protein_density": nutrition.top_protein_density,
-    "lowest_sodium": nutrition.lowest_sodium,
-}
-COLUMN_REPORTS: dict[str, Report] = {
-    "numeric_columns": profile.describe_numeric,
-    "histograms": distribution.histogram,
-    "column_profile": profile.column_info,
-    "text_columns": profile.describe_text,
-}
-CATEGORY_REPORTS: dict[str, Report] = {
-    "category_means": nutrition.category_means,
-    "sugar_by_category": nutrition.sugar_by_category,
 }
 
+_SCATTERED = ["total_fat", "calories"]
+_LIST_LENGTH = 5
+
 
 def run_nutrition_analysis(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Analyse a folder of menu CSV files and return the items with an outlying nutrient.
 
-    The parsed menu is stored once and every report reads that table. Reports by category are
-    skipped if the files have no such column.
+    The parsed menu is stored once. Reports by category are skipped if there is no such column.
     """
-    types = {"item": StringType(), **dict.fromkeys(nutrition.NUTRIENTS, DoubleType())}
+    types = {"item": StringType(), **dict.fromkeys(NUTRIENTS, DoubleType())}
     records = read_menu(spark, source, output_dir, types).withColumnRenamed("line_id", "row_id")
     menu = replace_table(records.drop("file_name"), join_path(output_dir, MENU_TABLE))
     steps = [
+        partial(_describe, menu, output_dir),
+        *section_steps(menu, [_categories] if "category" in menu.columns else [], output_dir),
         *report_steps(menu, ITEM_REPORTS, output_dir),
-        *section_steps(menu, [_correlations, _boxes], output_dir),
-        *report_steps(nutrition.data_columns(menu), COLUMN_REPORTS, output_dir),
-        *report_steps(menu, CATEGORY_REPORTS if "category" in menu.columns else {}, output_dir),
     ]
-    outliers, *_ = run_together(spark, steps)
-    return outliers
+    run_together(spark, steps)
+    return read_report(spark, output_dir, "outliers")
+
+
+def _describe(menu: DataFrame, output_dir: str) -> None:
+    data = nutrition.data_columns(menu)
+    numbers = columns_of_kind(data, "number")
+
+    def count_values() -> tuple[Tallies, DataFrame]:
+        tallies = Tallies.of(data, [_SCATTERED, *[[name] for name in data.columns]])
+        return tallies, checkpoint(exact_quantiles(tallies.by_each(numbers), numbers, QUARTILES))
+
+    def sum_products() -> DataFrame:
+        return checkpoint(pair_moments(nutrition.with_ratios(data), [*numbers, *RATIOS]))
+
+    (tallies, quartiles), pairs = run_together(menu.sparkSession, [count_values, sum_products])
+    moments = own_moments(pairs).where(F.col("column_name").isin(numbers))
+    shared = {"tallies": tallies, "moments": moments, "quartiles": quartiles}
+    sections = [partial(section, **shared) for section in (_profiles, _charts, _unusual_items)]
+    steps = section_steps(menu, sections, output_dir)
+    run_together(menu.sparkSession, [*steps, *section_steps(pairs, [_correlations], output_dir)])
+
+
+def _profiles(
+    menu: DataFrame, tallies: Tallies, moments: DataFrame, quartiles: DataFrame
+) -> dict[str, DataFrame]:
+    data = nutrition.data_columns(menu)
+    values, whole = tallies.by_each(data.columns), tallies.by("sugars")
+    missing = whole.agg(count_rows(whole)).scalar() - F.col("non_missing")
+    counts = profile.null_counts(values, data.columns).withColumn("missing", missing)
+    return {
+        "column_profile": profile.column_info(data, counts),
+        "text_columns": profile.describe_text(values),
+        "numeric_columns": profile.as_description(profile.add_quartiles(moments, quartiles)),
+    }
+
+
+def _charts(
+    menu: DataFrame, tallies: Tallies, moments: DataFrame, quartiles: DataFrame
+) -> dict[str, DataFrame]:
+    values = tallies.by_each(columns_of_kind(nutrition.data_columns(menu), "number"))
+    return {
+        "histograms": distribution.histogram(values, ranges=moments),
+        "nutrient_boxes": BoxPlot(values, NUTRIENTS, quartiles=quartiles).stats(),
+        "calorie_fat_scatter": nutrition.calorie_fat_scatter(tallies.by(*_SCATTERED)),
+        "pair_grid": nutrition.nutrient_pair_grid(menu, moments),
+    }
+
+
+def _unusual_items(
+    menu: DataFrame, tallies: Tallies, moments: DataFrame, quartiles: DataFrame
+) -> dict[str, DataFrame]:
+    """One scan keeps the items that any of these three lists could hold."""
+    spreads = moments.join(with_fences(quartiles), "column_name").withColumn(
+        "sd", finite(F.col("population_sd"))
+    )
+    known = spreads.where(F.col("column_name").isin(NUTRIENTS)).collect()
+    scales = dict.fromkeys(NUTRIENTS, Scale(None, None, None, None, missing=0))
+    scales |= {row.column_name: Scale(row.mean, row.sd, row.min, row.max, 0) for row in known}
+    reasons = [exceeds(F.abs(scale.z(F.col(name)))) for name, scale in scales.items()]
+    reasons += [~F.col(row.column_name).between(row.lower_bound, row.upper_bound) for row in known]
+
+    least_sodium = tallies.by("sodium").orderBy(F.asc_nulls_last("sodium")).take(_LIST_LENGTH)
+    reasons += [F.col("sodium").eqNullSafe(row.sodium) for row in least_sodium]
+    items = checkpoint(menu.where(any_of(reasons)).select("row_id", "item", *NUTRIENTS))
+    return {
+        "outliers": nutrition.nutrient_outliers(items, scales),
+        "nutrient_box_fliers": BoxPlot(items, NUTRIENTS, quartiles=quartiles).fliers(),
+        "lowest_sodium": nutrition.lowest_sodium(items, _LIST_LENGTH),
+    }
 
 
-def _correlations(menu: DataFrame) -> dict[str, DataFrame]:
+def _correlations(pairs: DataFrame) -> dict[str, DataFrame]:
     """Pairs are independent, so the matrix before adding the ratios is part of the one after."""
-    matrix = checkpoint(nutrition.correlations_with_ratios(menu))
-    has_ratio = matrix.col_x.isin(nutrition.RATIOS) | matrix.col_y.isin(nutrition.RATIOS)
+    matrix = correlation.as_matrix(pairs)
+    has_ratio = matrix.col_x.isin(RATIOS) | matrix.col_y.isin(RATIOS)
     return {"correlations": matrix.where(~has_ratio), "correlations_with_ratios": matrix}
 
 
-def _boxes(menu: DataFrame) -> dict[str, DataFrame]:
-    plot = BoxPlot(menu.select("row_id", "item", *nutrition.NUTRIENTS), nutrition.NUTRIENTS)
-    return {"nutrient_boxes": plot.stats(), "nutrient_box_fliers": plot.fliers()}
+def _categories(menu: DataFrame) -> dict[str, DataFrame]:
+    means = checkpoint(nutrition.category_means(menu))
+    return {"category_means": means, "sugar_by_category": nutrition.sugar_by_category(means)}

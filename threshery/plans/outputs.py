@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
 from threshery.sources.tables import read_table, replace_table
 
@@ -18,6 +19,12 @@ def save_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
     return replace_table(report, _report_path(output_dir, name))
 
 
+def save_reports(reports: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Replace several reports side by side."""
+    spark = next(iter(reports.values())).sparkSession
+    run_together(spark, [partial(save_report, reports[name], output_dir, name) for name in reports])
+
+
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The latest report of that name."""
     return read_table(spark, _report_path(output_dir, name))
@@ -40,8 +47,7 @@ def section_steps(
     """For each section, a step that builds its reports from a table and saves them."""
 
     def build_and_save(section: Section) -> None:
-        for name, report in section(df).items():
-            save_report(report, output_dir, name)
+        save_reports(section(df), output_dir)
 
     return [partial(build_and_save, section) for section in sections]
 
