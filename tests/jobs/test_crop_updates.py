@@ -3,8 +3,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import dataset_rows, failing, rows
-from threshery.plans.crop import deliveries, reviews
+from tests.helpers import dataset_rows, failing, rows, rows_written_last
+from threshery.plans.crop import deliveries, history, reviews
 from threshery.plans.crop.cleaning_job import store_cleaned
 from threshery.sources.datasets import CROP_DELIVERIES, CROP_REVIEWS, CROP_YIELD_RAW
 from threshery.sources.tables import read_table
@@ -104,3 +104,31 @@ def test_unusable_reviews_are_quarantined_with_the_reason(spark, raw, tmp_path):
     assert sorted(rows(unusable)) == list(enumerate(reasons, start=1))
     with pytest.raises(Exception, match="not: Clean"):
         reviews.check_verdicts(entered, strict=True).collect()
+
+
+def test_a_one_row_change_writes_one_row_and_repeating_it_writes_none(spark, raw, tmp_path):
+    current, reviewed = tmp_path / "current", tmp_path / "reviewed"
+    deliveries.store_current(raw, str(current))
+    reviews.store_for_review(raw, str(tmp_path))
+    for expected in (1, 0):
+        upserted = deliveries.upsert_deliveries(reports(spark, (1, "Rye", 5, 9)), str(current))
+        merged = reviews.merge_reviews(verdicts(spark, (1, 10, "outlier", None, 1)), str(tmp_path))
+        assert (upserted.count(), merged.count()) == (2, 3)
+        assert rows_written_last(spark, current) == rows_written_last(spark, reviewed) == expected
+
+
+def test_a_late_report_takes_its_place_in_the_history(spark, raw, tmp_path):
+    def merge(*sent):
+        history.merge_into_history(reports(spark, *sent), str(tmp_path))
+        rye = history.read_history(spark, str(tmp_path)).where("crop = 'Rye'")
+        return sorted(rows(rye.selectExpr("version", "yield", "day(valid_to)", "is_current")))
+
+    history.start_history(raw, str(tmp_path))
+    assert merge((1, "Rye", 5, 3), (2, "Rye", 5, 9)) == [(1, 2, 3, False), (2, 5, None, True)]
+    with pytest.raises(Exception, match="stopped"):
+        history.merge_into_history(failing(reports(spark, (4, "Rye", 8, 4))), str(tmp_path))
+    expected = [(1, 2, 3, False), (2, 5, 6, False), (3, 7, 9, False), (4, 5, None, True)]
+    assert merge((3, " Rye", 7, 6)) == merge((3, " Rye", 7, 6), (1, "Rye", 5, 3)) == expected
+
+    then = history.as_of(history.read_history(spark, str(tmp_path)), day(6))
+    assert set(rows(then.select("crop", "yield"))) == {("Rye", 7), (None, 0)}

@@ -10,7 +10,8 @@ from threshery.sources.tables import read_table
 COMMAND_LINES = [
     *[f"{job} in out" for job in ("run", "check", "load", "clean", "explore", "nutrition")],
     *[f"{update} in out --raw-table raw" for update in ("append", "upsert", "review", "alerts")],
-    "recommend in out",
+    *[f"{job} in out" for job in ("repair", "dashboard", "effects", "sheets", "recommend")],
+    "history in out --raw-table raw",
     "forecast in out --last-training-year 2010",
     "stream in out --keep daily_flag_counts --every 1",
     "query menu_preview data",

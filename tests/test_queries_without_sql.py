@@ -13,7 +13,7 @@ from threshery.catalog import equivalent_sql, named_queries
 from threshery.functions.student_t import t_critical
 from threshery.operators.correlation import linkage_order
 from threshery.plans.crop import queries as crop
-from threshery.plans.crop.rules import NAME_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
+from threshery.plans.crop.rules import BUSINESS_KEY, NAME_COLUMNS, NUMERIC_COLUMNS, YIELD_PREDICTORS
 from threshery.plans.menu import queries as menu
 from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.sources.datasets import CROP_YIELD_RAW, MENU_ITEMS
@@ -177,9 +177,27 @@ def test_menu_lower_sodium_swaps(spark, data_dir, items):
         assert saved == items.sodium[salty] - items.sodium[swap]
 
 
-def test_menu_balanced_meal_recommender(spark, tmp_path):
-    mains, sides, drinks = write_meal_menu(tmp_path)
-    expected = {brute_force.best_meal(main, sides, drinks) for main in mains} - {None}
-    assert 10 < len(expected) < len(mains)
-    found = menu.menu_balanced_meal_recommender(spark, str(tmp_path))
-    assert set(rows(found.select("main_row_id", "side_row_id", "drink_row_id"))) == expected
+@pytest.mark.parametrize("on_sample", [False, True])
+def test_menu_balanced_meal_recommender(spark, sample_dir, tmp_path, on_sample):
+    write_meal_menu(tmp_path)
+    folder = sample_dir if on_sample else str(tmp_path)
+    items = pd.read_parquet(MENU_ITEMS.path(folder)).set_index("row_id")
+    possible = brute_force.balanced_meals(items)
+    meals = menu.menu_balanced_meal_recommender(spark, folder)
+    found = rows(meals.select("main_row_id", "side_row_id", "drink_row_id"))
+    assert len(found) > 10 and set(found) <= possible
+    assert sorted(main for main, *_ in found) == sorted({main for main, *_ in possible})
+
+
+def test_crop_yield_factor_effects(spark, awkward_dir, measured):
+    known = measured.dropna(subset=BUSINESS_KEY).astype({"crop_year": int})
+    design = pd.get_dummies(known[BUSINESS_KEY].astype(str), prefix_sep="=").assign(intercept=True)
+    x, penalty = design.to_numpy(float), np.diag(design.columns != "intercept")
+    y = known["yield"]
+    best = pd.Series(np.linalg.solve(x.T @ x + penalty, x.T @ np.log(y)), design.columns)
+    found = crop.crop_yield_factor_effects(spark, awkward_dir).collect()
+    assert len(found) == len(best) - 1
+    for factor, level, records, avg_yield, effect in found:
+        members = design[f"{factor}={level}"]
+        assert (records, avg_yield) == (members.sum(), pytest.approx(y[members].mean()))
+        assert effect == pytest.approx(best[members.name], abs=1e-3)

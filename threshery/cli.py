@@ -9,25 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threshery import __version__
 from threshery.catalog import named_queries
-from threshery.plans.crop import deliveries, loading, reviews
+from threshery.plans.crop import dashboard, deliveries, history, loading, repair_job, reviews
 from threshery.plans.crop.cleaning_job import CLEANED_TABLE, run_cleaning
 from threshery.plans.crop.end_to_end import run_files_to_findings
 from threshery.plans.crop.exploration_job import run_exploration
+from threshery.plans.crop.factors import run_factor_effects
 from threshery.plans.crop.forecast import LAST_TRAINING_YEAR, run_forecast
 from threshery.plans.menu.nutrition_job import MENU_TABLE, run_nutrition_analysis
 from threshery.plans.menu.recommendations import run_recommendations
 from threshery.runtime.files import join_path
 from threshery.runtime.session import build_session
+from threshery.sources.csv_exports import replaced_exports
 from threshery.sources.tables import read_table, replace_table, table_exists
 from threshery.sources.versions import current_folders, superseded_folders
 from threshery.streaming.jobs import FEEDS, run_feed, run_yield_alerts
-from threshery.streaming.tables import read_current
 
 _SQL_TABLES = [
     loading.RAW_TABLE,
     CLEANED_TABLE,
     deliveries.CURRENT_TABLE,
     reviews.REVIEWED_TABLE,
+    repair_job.REPAIRED_TABLE,
+    history.HISTORY_TABLE,
+    dashboard.CUBE_TABLE,
     MENU_TABLE,
 ]
 
@@ -72,6 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", loading.load_raw_table, source=_CSV_FILES, output_dir=_OUTPUT)
     command("clean", run_cleaning, raw_table=_RAW, output_dir=_OUTPUT)
     command("explore", run_exploration, export_dir="the clean export", output_dir=_OUTPUT)
+    command("repair", repair_job.run_repairs, raw_table=_RAW, output_dir=_OUTPUT)
+    command("dashboard", dashboard.run_dashboard, raw_table=_RAW, output_dir=_OUTPUT)
+    command("effects", run_factor_effects, raw_table=_RAW, output_dir=_OUTPUT)
+    command("sheets", reviews.load_review_sheets, source=_CSV_FILES, output_dir=_OUTPUT)
     command("nutrition", run_nutrition_analysis, source=_CSV_FILES, output_dir=_OUTPUT)
     command("recommend", run_recommendations, menu_table="a stored menu", output_dir=_OUTPUT)
     forecast = command("forecast", run_forecast, raw_table=_RAW, output_dir=_OUTPUT)
@@ -80,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     for update in (
         command("append", deliveries.run_append, source=_DELIVERIES, output_dir=_OUTPUT),
         command("upsert", deliveries.run_upsert, source=_DELIVERIES, output_dir=_OUTPUT),
+        command("history", history.run_history, source=_DELIVERIES, output_dir=_OUTPUT),
         command("review", reviews.run_merge, source="Parquet table of reviews", output_dir=_OUTPUT),
     ):
         update.add_argument("--raw-table", help=f"{_RAW} to start from, if not output_dir/raw")
@@ -97,8 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="TABLE", help="store the whole result here")
     command("queries", _list_queries)
     command("sql", _run_sql, statement="Spark SQL", output_dir="folder that the jobs wrote to")
-    command("show", read_current, path="a stored table or report")
-    command("current", _list_current, path="a stored table, report or export")
+    command("show", read_table, path="a stored table or report")
+    command("current", _list_current, path="a stored table or report")
     command("superseded", _list_superseded, path="a stored table, report or export")
     return parser
 
@@ -114,7 +123,7 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, save: str | None)
 
 
 def _run_sql(spark: SparkSession, statement: str, output_dir: str) -> DataFrame:
-    """Run SQL on the tables raw, cleaned, current, reviewed and menu of an output folder."""
+    """Run SQL on an output folder's tables, such as raw, cleaned, current, repaired and menu."""
     for name in _SQL_TABLES:
         path = join_path(output_dir, name)
         if table_exists(spark, path):
@@ -128,12 +137,12 @@ def _list_queries() -> None:
 
 
 def _list_current(spark: SparkSession, path: str) -> None:
-    """List the folders that hold an output's files now, for other tools to read."""
+    """List the folders that hold a table's files now."""
     for folder in current_folders(spark, path):
         print(folder)
 
 
 def _list_superseded(spark: SparkSession, path: str) -> None:
     """List the folders of an output that are no longer read and may be deleted."""
-    for folder in superseded_folders(spark, path):
+    for folder in [*superseded_folders(spark, path), *replaced_exports(spark, path)]:
         print(folder)

@@ -15,6 +15,7 @@ from threshery.operators import (
     ordering,
     outliers,
     profile,
+    ranks,
     regression,
     robust,
     sketches,
@@ -23,14 +24,18 @@ from threshery.operators import (
 from threshery.plans.crop import (
     audits,
     cleaning_job,
+    dashboard,
     deliveries,
     end_to_end,
     exploration,
     exploration_job,
     exports,
+    factors,
     forecast,
+    history,
     loading,
     quality,
+    repair_job,
     repairs,
     reviews,
     rules,
@@ -59,6 +64,10 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.measured_observations(_raw(spark, data_dir))
 
 
+def _clean_export(spark: SparkSession, data_dir: str) -> exports.Export:
+    return exports.export_clean(rules.trim_and_flag(_clean(spark, data_dir)))
+
+
 # Whole jobs
 
 
@@ -77,7 +86,7 @@ def crop_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_eda_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean rows and run the whole exploration on the files; returns key findings."""
     output_dir = scratch_folder(spark)
-    exports.export_clean(_cleaned(spark, data_dir)).write(output_dir)
+    _clean_export(spark, data_dir).write(output_dir)
     export_dir = join_path(output_dir, exports.CLEAN_EXPORT)
     return exploration_job.run_exploration(spark, export_dir, output_dir)
 
@@ -88,6 +97,16 @@ def crop_files_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run_files_to_findings(spark, source, output_dir)
 
 
+def crop_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unify spellings, drop repeats, mend yields and rainfall; logs every change."""
+    return repair_job.run_repairs(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
+
+
+def crop_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean yield, production and area by crop, year, season and state, with subtotals."""
+    return dashboard.run_dashboard(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
+
+
 # Keeping stored tables current
 
 
@@ -105,6 +124,17 @@ def crop_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.drop("reported_at")
 
 
+def crop_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each observation, with the period in which it held."""
+    source, raw_table = CROP_DELIVERIES.path(data_dir), CROP_YIELD_RAW.path(data_dir)
+    return history.run_history(spark, source, scratch_folder(spark), raw_table)
+
+
+def crop_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crop's delivered yields differ from its history, as after a change of unit."""
+    return factors.delivery_drift(_raw(spark, data_dir), CROP_DELIVERIES.read(spark, data_dir))
+
+
 def crop_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged observations, then let hand-made verdicts override flags and yields."""
     source, raw_table = CROP_REVIEWS.path(data_dir), CROP_YIELD_RAW.path(data_dir)
@@ -138,12 +168,13 @@ def crop_csv_trimmed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean observations as CSV, by year, state and crop."""
-    return exports.export_clean(_cleaned(spark, data_dir)).write_numbered(scratch_folder(spark))
+    return _clean_export(spark, data_dir).write_numbered(scratch_folder(spark))
 
 
 def crop_flagged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flagged observations with their notes as CSV, by flag and latest year."""
-    return exports.export_flagged(_cleaned(spark, data_dir)).write_numbered(scratch_folder(spark))
+    flagged = rules.flagged_observations(_raw(spark, data_dir))
+    return exports.export_flagged(flagged).write_numbered(scratch_folder(spark))
 
 
 def crop_season_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +446,13 @@ def crop_yield_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.corr_with_target(_measured(spark, data_dir), "yield", NUMERIC_COLUMNS)
 
 
+def crop_yield_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns ranked by their rank correlation with yield, which tails cannot sway."""
+    found = ranks.rank_correlations(_measured(spark, data_dir), "yield", NUMERIC_COLUMNS)
+    ranked = correlation.rank_by_strength(found, NUMERIC_COLUMNS, digits=None)
+    return ranked.withColumnRenamed("r", "rho")
+
+
 def crop_correlation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper triangle of the correlation matrix, with similar variables side by side."""
     return correlation.corr_heatmap(_measured(spark, data_dir), NUMERIC_COLUMNS)
@@ -440,6 +478,11 @@ def crop_yield_robust_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust.huber_fit(_measured(spark, data_dir), "yield", YIELD_PREDICTORS)
 
 
+def crop_yield_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crop, year, season and state adds to ln(yield), with the others held fixed."""
+    return factors.run_factor_effects(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
+
+
 def crop_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yields after 2016 predicted from earlier harvests; also saves model and baseline errors."""
     predictions = forecast.run_forecast(spark, CROP_YIELD_RAW.path(data_dir), scratch_folder(spark))
