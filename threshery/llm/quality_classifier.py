@@ -69,11 +69,14 @@ class HashedNgrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """FTRL-Proximal. A feature's state is its shifted gradient sum ``z`` and squared sum ``n``."""
+    """FTRL-Proximal. A feature's state is its shifted gradient sum ``z`` and squared sum ``n``.
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
+    The learning rate ``alpha`` is high because the entries of a unit vector of n-grams are small.
+    """
+
+    alpha: float = 20.0
+    beta: float = 1.0
+    l1: float = 0.1
     l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
