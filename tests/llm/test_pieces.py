@@ -1,6 +1,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -74,6 +76,14 @@ def test_only_the_seed_and_the_id_vary_a_segmentation(spark, model):
     assert len(set(map(tuple, first + encoded(docs, model, seed=1)))) == 12
 
 
+def test_cutting_a_long_text_into_parts_changes_no_id(model, monkeypatch):
+    texts = pa.array([prose(random.Random(0), 300), *TRICKY, "".join(TRICKY)])
+    keys = np.arange(len(texts)) * 2**59
+    whole = model.encode(texts, keys, dropout=0.3)
+    monkeypatch.setattr(pieces, "_CHARACTERS_AT_ONCE", 7)
+    assert model.encode(texts, keys, dropout=0.3) == whole
+
+
 def test_odd_rows_make_the_round_trip(odd_docs, odd_records, model):
     found = pieces.encode(odd_docs, model)
     expected = [(doc_id, text or "") for doc_id, text, _ in odd_records]

@@ -9,7 +9,7 @@ keyed like this.
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,7 +36,7 @@ _NOTHING_TO_MERGE = np.iinfo(np.int64).max
 _POSITION_BITS = 32
 _LOW_64_BITS = 2**64 - 1
 _LONGEST_IN_STEP = 64
-_SLICE_BYTES = 1 << 16
+_CHARACTERS_AT_ONCE = 1 << 16
 _ENCODED = schema_of(
     {"doc_id": LongType(), "token_ids": ArrayType(IntegerType()), "lossless": BooleanType()}
 )
@@ -102,6 +102,19 @@ class PieceModel(NamedTuple):
         key = left * len(self.surfaces) + right
         return self.pairs.get_loc(key) if key in self.pairs else _NO_PAIR
 
+    def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
+        """The ids of texts. A long one is worked off in parts, which changes nothing but memory."""
+        spaced = [text and f" {text}" for text in texts.to_pylist()]
+        found = [(row, *part) for row, text in enumerate(spaced) for part in self._parts(text)]
+        rows, starts, parts = zip(*found, strict=True)
+        part_keys = keys.take(rows) + starts
+        groups = row_slices(pa.array(map(len, parts), pa.int64()), _CHARACTERS_AT_ONCE)
+        ids = pa.concat_arrays(
+            [_Agendas(self, parts[some], part_keys[some], dropout).token_ids() for some in groups]
+        )
+        lengths = np.bincount(rows, pc.list_value_length(ids).to_numpy())
+        return lists_of(ids.flatten(), lengths.astype(np.int64))
+
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The UTF-8 that lists of ids stand for. Control pieces stand for nothing."""
         lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
@@ -110,6 +123,17 @@ class PieceModel(NamedTuple):
         without_first = pc.binary_replace_slice(joined, 0, 1, "")
         return pc.if_else(pc.starts_with(joined, " "), without_first, joined)
 
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """The text with its offset, or parts of it that are cut where no merge can cross."""
+        start, cut = 0, _CHARACTERS_AT_ONCE
+        while cut < len(text):
+            neighbours = [ord(text[cut - 1]), ord(text[cut])]
+            if self.find_pair(*self.character_pieces.take(neighbours, mode="clip")) == _NO_PAIR:
+                yield start, text[start:cut]
+                start, cut = cut, cut + _CHARACTERS_AT_ONCE
+            cut += 1
+        yield start, text[start:]
+
 
 def encode(
     docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, seed: int = 0
@@ -127,8 +151,8 @@ def encode(
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(*shared.value)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            ids = _Agendas(model, batch["text"], batch["key"].to_numpy(), dropout).token_ids()
+        for batch in text_slices(batches):
+            ids = model.encode(batch["text"], batch["key"].to_numpy(), dropout)
             lossless = pc.equal(model.decode(ids), batch["text"].cast(pa.binary()))
             yield pa.record_batch([batch["doc_id"], ids, lossless], _ENCODED.names)
 
@@ -178,11 +202,10 @@ class _Agendas:
     cuts, roughly words, each have an agenda of their own. They all advance one step at a time.
     """
 
-    def __init__(self, model: PieceModel, texts: pa.Array, keys: np.ndarray, dropout: float):
-        spaced = [text and f" {text}" for text in texts.to_pylist()]
+    def __init__(self, model: PieceModel, texts: Sequence[str], keys: np.ndarray, dropout: float):
         self.model, self.threshold = model, round(dropout * 2**32)
-        self.bounds = np.cumsum([0, *map(len, spaced)])
-        self.characters = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+        self.bounds = np.cumsum([0, *map(len, texts)])
+        self.characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         positions = np.arange(len(self.characters))
         text_keys = np.repeat(keys - self.bounds[:-1], np.diff(self.bounds))
         self.keys = (text_keys + positions).view(np.uint64)
