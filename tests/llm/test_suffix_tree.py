@@ -113,6 +113,15 @@ def test_words_too_rare_for_the_tree_keep_their_exact_counts(spark):
     assert_same_rows(rows(model.score(documents(spark, ["c a z", ""]))), expected)
 
 
+def test_a_frequent_but_very_long_word_is_counted_without_being_broadcast(spark):
+    texts = ["x" * 65] * 6
+    model = train_suffix_tree(documents(spark, texts))
+    assert model.frequent_words.to_pylist() == [""]
+    assert model.score(documents(spark, texts)).first()[1:4] == pytest.approx(
+        PlainTree(texts).scores(texts[0])[:3]
+    )
+
+
 def test_odd_rows_train_and_are_scored(odd_docs, odd_records):
     plain = PlainTree(text for _, text, _ in odd_records)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text, _ in odd_records]

@@ -27,6 +27,8 @@ from threshery.runtime.scratch import stage, stage_with_metrics
 
 # No word is empty, so this token can end every text and stand before its first word.
 BOUNDARY = ""
+# A word of more bytes is treated as a rare one, which bounds the tree's size in bytes as well.
+LONGEST_TREE_WORD = 64
 
 _ABSENT = -1
 _SLICE_BYTES = 2 << 20
@@ -146,7 +148,8 @@ def train_suffix_tree(
         distinct=F.count("*"),
     )
     is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * found.tokens))
-    words, word_counts = _sorted_columns(vocabulary.where(is_frequent))
+    is_short = F.octet_length("word") <= LONGEST_TREE_WORD
+    words, word_counts = _sorted_columns(vocabulary.where(is_frequent & is_short))
 
     keys, counts = [], [word_counts]
     while len(keys) < max_context and len(counts[-1]):
