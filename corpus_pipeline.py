@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. Null
 and an empty table pass through each stage as its docstring and its operator's say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threshery.llm import pieces
@@ -15,6 +17,8 @@ from threshery.llm.quality_rules import drop_low_quality
 from threshery.llm.queries import SOURCE_WEIGHTS
 from threshery.llm.simhash import drop_near_duplicates
 from threshery.runtime.scratch import stage
+from threshery.runtime.session import build_session
+from threshery.sources.tables import replace_table
 
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit`` and store its tokens."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("table", help="where to store the tokens")
+    arguments = parser.parse_args()
+    replace_table(run(build_session("corpus-pipeline"), arguments.data_dir), arguments.table)
+
+
+if __name__ == "__main__":
+    main()
