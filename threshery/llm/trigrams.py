@@ -5,21 +5,22 @@ Texts without them need no regex search. The idea is that of Cox, "Regular Expre
 a Trigram Index" (2012). Index and queries both fold A to Z, so one index serves either case.
 """
 
-import operator
 import re
 import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, product
 from re import _parser as regex_syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threshery.functions.columns import any_of
 from threshery.llm.corpus import id_rank, whole_text
 
 _BLOCK_BITS = 6
+_PIECE_BYTES = 1024
 _MOST_SPELLINGS = 16
 _PRINTABLE = range(0x20, 0x7F)
 # Nested classes, class intersections and the comments flag, which Java and Python read differently.
@@ -38,15 +39,13 @@ class TrigramQuery:
         """All trigrams that the query asks about."""
         return {t for x in self.terms for t in ([x] if isinstance(x, str) else x.trigrams)}
 
-    def evaluate(self, postings: Column) -> Column:
-        """Intersect and unite the bitmaps in a map from trigram to bitmap."""
+    def as_sql(self) -> str:
+        """Intersect and unite the bitmaps in ``postings``, a map from trigram to bitmap."""
         bitmaps = [
-            F.coalesce(postings[x], F.lit(0)) if isinstance(x, str) else x.evaluate(postings)
-            for x in self.terms
+            f"coalesce(postings[{_literal(term)}], 0)" if isinstance(term, str) else term.as_sql()
+            for term in self.terms
         ]
-        combine = "bitwiseAND" if self.needs_all else "bitwiseOR"
-        start = F.lit(-1 if self.needs_all else 0).cast("bigint")
-        return reduce(lambda left, right: getattr(left, combine)(right), bitmaps, start)
+        return f"({(' & ' if self.needs_all else ' | ').join(bitmaps)})"
 
 
 ANY_TEXT = TrigramQuery(needs_all=True, terms=())
@@ -68,16 +67,21 @@ def trigram_query(pattern: str) -> TrigramQuery:
 def build_index(docs: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
     """Postings ``(trigram, block, bitmap)``: which of a block's 64 ids have the trigram.
 
-    Without ``trigrams``, all are indexed and the index answers any later query. Rows that share an
-    id share a bit, which can only add candidates.
+    Without ``trigrams``, all of printable ASCII are indexed, which answers any later query. Rows
+    that share an id share a bit, which can only add candidates.
     """
-    wanted = "..." if trigrams is None else _any_string(sorted(trigrams))
-    found = F.regexp_extract_all(whole_text(), F.lit(f"(?is)(?=({wanted}))"))
-    hits = docs.select(
-        block_of_row().alias("block"),
-        bit_of_row().alias("bit"),
-        F.explode(F.array_distinct(found)).alias("found"),
-    )
+    utf8 = whole_text().cast("binary").alias("bytes")
+    texts = docs.select(block_of_row().alias("block"), bit_of_row().alias("bit"), utf8)
+    # Cutting twice keeps every array short, however long the text is.
+    pieces = _windows(texts, step=_PIECE_BYTES, width=_PIECE_BYTES + 2)
+    hits = _windows(pieces, step=1, width=3).withColumn("found", F.col("bytes").cast("string"))
+    if trigrams is None:
+        hits = hits.where(F.col("found").rlike("[ -~]{3}"))
+    else:
+        cases = (product(*zip(trigram, trigram.upper(), strict=True)) for trigram in trigrams)
+        spellings = sorted({"".join(letters) for letters in chain.from_iterable(cases)})
+        hits = hits.where(f"found IN ({', '.join(map(_literal, spellings)) or 'NULL'})")
+
     trigram = F.translate("found", string.ascii_uppercase, string.ascii_lowercase)
     return hits.groupBy(trigram.alias("trigram"), "block").agg(F.bit_or("bit").alias("bitmap"))
 
@@ -93,8 +97,8 @@ def candidate_blocks(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> D
         .groupBy("block")
         .agg(F.map_from_entries(F.collect_list(F.struct("trigram", "bitmap"))).alias("postings"))
     )
-    answers = [query.evaluate(F.col("postings")).alias(name) for name, query in queries.items()]
-    matched = reduce(operator.or_, (F.col(name) != 0 for name in queries))
+    answers = [F.expr(query.as_sql()).alias(name) for name, query in queries.items()]
+    matched = any_of(F.col(name) != 0 for name in queries)
     return blocks.select("block", *answers).where(matched)
 
 
@@ -109,15 +113,15 @@ def bit_of_row() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def _any_string(strings: Sequence[str]) -> str:
-    """A regex for sorted strings of one length, in which they share their prefixes."""
-    if "" in strings:
-        return ""
-    branches = (
-        re.escape(first) + _any_string([text[1:] for text in group])
-        for first, group in groupby(strings, operator.itemgetter(0))
-    )
-    return f"(?:{'|'.join(branches)})"
+def _literal(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _windows(df: DataFrame, step: int, width: int) -> DataFrame:
+    """Replace ``bytes`` by its windows. Unlike text, bytes are cut in constant time."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)), F.lit(step))
+    started = df.withColumn("start", F.explode(starts))
+    return started.withColumn("bytes", F.substr("bytes", "start", F.lit(width)))
 
 
 def _sequence_query(nodes: Iterable[tuple]) -> TrigramQuery:
