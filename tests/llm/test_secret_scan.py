@@ -62,6 +62,7 @@ def test_the_index_loses_nothing_that_a_full_scan_finds(spark, sample_texts, tmp
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 25))) for _ in range(1500)]
     texts += [*sample_texts.values(), None, "token=token = made-up", "token=made-up " * 5_000]
+    texts += ["é" * 500 + " " * shift + "token=made-up" for shift in range(16, 28)]
     records = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
     write_parquet(DOCUMENTS.path(str(tmp_path)), DOCUMENTS, records)
     found = queries.secret_spans(spark, str(tmp_path))
