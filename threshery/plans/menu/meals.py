@@ -46,19 +46,26 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
     """
     items = checkpoint(_usable_items(menu))
     cells = Lookup.of(_cells(items.where("course != 'main'")), ["parent"])
+    any_drink = F.struct(
+        F.struct([F.lit(0).alias(name) for name in _MOST]).alias("low"),
+        F.struct([F.lit(most).alias(name) for name, most in _MOST.items()]).alias("high"),
+    )
     searches = items.where("course = 'main'").select(
         "row_id",
         "vegetarian",
         _item().alias("main"),
         *[F.xxhash64(F.lit(course), "vegetarian").alias(f"{course}_cell") for course in _EXTRAS],
+        any_drink.alias("drink"),
     )
 
-    meals = []
+    meals, tasks = [], int(menu.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for level in range(len(_GRIDS) + 1):
+        # Few rows stand for much work here, so Spark must not size the tasks by their bytes.
+        searches = searches.repartition(tasks, "row_id")
         found = Lookup.of(_best_meals(_look_inside(searches, cells, level)), ["row_id"])
         meals.append(found.table)
         unsettled = _look_inside(found.join(searches, "left_anti"), cells, level)
-        searches, left = checkpoint_with_metrics(unsettled.drop(*_EXTRAS), pairs=F.count("*"))
+        searches, left = checkpoint_with_metrics(unsettled.drop("side"), pairs=F.count("*"))
         if not left.pairs:
             break
 
@@ -107,11 +114,12 @@ def _look_inside(searches: DataFrame, cells: Lookup, level: int) -> DataFrame:
     for course in _EXTRAS:
         outer = searches.withColumnRenamed(f"{course}_cell", "parent")
         searches = finer.join(outer).select(
-            *outer.drop("parent").columns,
+            *outer.drop("parent", course).columns,
             F.col("cell").alias(f"{course}_cell"),
             F.struct("low", "high", "pick").alias(course),
         )
-    return searches.where(_is_balanced(least=".low", most=".high"))
+        searches = searches.where(_is_balanced(least=".low", most=".high"))
+    return searches
 
 
 def _best_meals(searches: DataFrame) -> DataFrame:
