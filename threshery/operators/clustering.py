@@ -18,10 +18,10 @@ from threshery.functions.columns import identifiers
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.scratch import checkpoint_with_metrics
 
-_RESTARTS = 6
-_SEEDING_STEPS = 4
+_RESTARTS = 4
+_SEEDING_STEPS = 3
 # A run ends once no centre moves by more than this many standard deviations.
-_TOLERANCE = 0.02
+_TOLERANCE = 0.1
 # The clustering has settled once at most this share of rows is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.02
 # Points that differ by less than this in every feature count as one.

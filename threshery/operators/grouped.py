@@ -13,7 +13,7 @@ from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
 from threshery.operators.reshaping import columns_of_kind
 
-# Spark's own median holds a group's values in memory, so larger groups are left to counting.
+# A group of up to about this many rows is sorted for its median. Larger ones are left to counting.
 SMALL_GROUP_ROWS = 20_000
 
 
@@ -32,12 +32,13 @@ def summary_with_median(
     sized = large_groups(df, keys, most=2**62, min_rows=SMALL_GROUP_ROWS)
     large = Lookup.of(sized.select(*identifiers(keys), F.lit(True).alias("_is_large")), keys)
     if_small = Measure.of(df, col).where(F.col("_is_large").isNull()).double
-    sorted_in_place = {**aggregates, "_sorted": F.median(if_small)}
+    sorted_in_place = {**aggregates, "_sorted": F.sort_array(F.collect_list(if_small))}
     summary = group_summary(large.join(df, "left"), keys, sorted_in_place)
 
     counted = exact_quantiles(large.join(df, "left_semi"), [col], {"_counted": 0.5}, keys)
     both = Lookup.of(counted.drop("column_name", "n"), keys).join(summary, "left")
-    median = F.coalesce(F.col("_counted").cast("double"), "_sorted")
+    middle = "(get(_sorted, (size(_sorted) - 1) >> 1) + get(_sorted, size(_sorted) >> 1)) / 2"
+    median = F.coalesce(F.col("_counted").cast("double"), F.expr(middle))
     return both.withColumn(f"median_{col}", median).drop("_counted", "_sorted")
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import array_literal
-from threshery.functions.numeric import Measure
 from threshery.operators.grouped import summary_with_median
 from threshery.operators.reshaping import for_each_grouping
-from threshery.plans.crop.exploration import output_totals
 from threshery.plans.crop.rules import BUSINESS_KEY, clean_observations
 from threshery.runtime.files import join_path
+from threshery.runtime.scratch import checkpoint
 from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table, replace_table
 
@@ -27,8 +26,21 @@ def run_dashboard(spark: SparkSession, raw_table: str, output_dir: str) -> DataF
     the level that it shows.
     """
     clean = clean_observations(read_table(spark, raw_table, CROP_YIELD_RAW.schema))
-    aggregates = {"avg_yield": Measure.of(clean, "yield").mean(), **output_totals(clean)}
-    rows, keys = for_each_grouping(clean, _LEVELS), ["_grouping", *BUSINESS_KEY]
+    # Whole numbers add up exactly as doubles too, and several times faster than decimals.
+    numbers = clean.selectExpr(
+        *BUSINESS_KEY,
+        "double(yield) AS yield",
+        "double(production) AS production",
+        "double(area * 100) AS hundredths",
+    )
+    aggregates = {
+        "avg_yield": F.avg("yield"),
+        "total_production": F.expr("coalesce(sum(production), 0)"),
+        "total_area": F.expr("coalesce(sum(hundredths), 0) / 100"),
+    }
+    # Every row is about to become sixteen, so the input's own partitions would be too large.
+    spread = numbers.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows, keys = for_each_grouping(checkpoint(spread), _LEVELS), ["_grouping", *BUSINESS_KEY]
     names = array_literal(["+".join(level) or "total" for level in _LEVELS], "string")
     cube = summary_with_median(rows, keys, aggregates, "yield").select(
         names[F.col("_grouping")].alias("level"),
