@@ -147,6 +147,7 @@ def test_cleaning_reports_that_share_scans_equal_their_queries(spark, awkward_di
         "raw_overview": queries.crop_raw_overview,
         "season_padding": queries.crop_season_padding_audit,
         "raw_yield_profile": queries.crop_raw_yield_profile,
+        "raw_yield_fences": queries.crop_raw_yield_fences,
         "flag_shares": queries.crop_flag_shares,
         "season_counts": queries.crop_season_counts,
         "consistency": queries.crop_consistency_counts,

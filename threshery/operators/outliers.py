@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.functions.numeric import Measure, percentage, round_half_even
+from threshery.functions.numeric import Measure, count_rows, percentage, round_half_even
 from threshery.operators.joins import attach_stats
 from threshery.operators.quantiles import exact_quantiles, with_group_quantiles
 
 FENCE_FACTOR = 1.5
+FENCE_COLUMNS = ["q1", "q3", "lower_bound", "upper_bound"]
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -67,9 +68,13 @@ def iqr_fences(
     df: DataFrame, col: str, fit_where: Column | None = None, k: float = FENCE_FACTOR
 ) -> DataFrame:
     """One row: quartiles and bounds fitted on some rows, and how many of all rows lie outside."""
-    limits = [F.max(name).alias(name) for name in ("q1", "q3", "lower_bound", "upper_bound")]
-    flagged = flag_iqr(df, col, fit_where, k)
-    return flagged.agg(*limits, F.count_if("is_outlier").alias("outlier_count"))
+    return summarize_fences(flag_iqr(df, col, fit_where, k))
+
+
+def summarize_fences(flagged: DataFrame) -> DataFrame:
+    """``iqr_fences`` from the result of ``flag_iqr``, or from a tally of it."""
+    limits = [F.max(name).alias(name) for name in FENCE_COLUMNS]
+    return flagged.agg(*limits, count_rows(flagged, F.col("is_outlier")).alias("outlier_count"))
 
 
 def outlier_summary(df: DataFrame, col: str, quartiles: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from threshery.functions.numeric import Measure
 from threshery.operators import audit, profile
 from threshery.operators.grouped import leaderboard
 from threshery.operators.ordering import inspect_rows, top_rows
-from threshery.operators.outliers import iqr_fences
+from threshery.operators.outliers import flag_iqr, iqr_fences, summarize_fences
 from threshery.operators.reshaping import project
 from threshery.plans.crop import rules
 
@@ -36,7 +36,14 @@ def raw_yield_profile(raw: DataFrame) -> DataFrame:
 
 def raw_yield_fences(raw: DataFrame) -> DataFrame:
     """Interquartile fences of the positive yields, and how many of all yields lie outside."""
-    return project(iqr_fences(raw, "yield", fit_where=F.col("yield") > 0), label="Outlier Analysis")
+    is_marked = "is_outlier" in raw.columns
+    fences = summarize_fences(raw) if is_marked else iqr_fences(raw, "yield", F.col("yield") > 0)
+    return project(fences, label="Outlier Analysis")
+
+
+def mark_raw_yields(raw: DataFrame) -> DataFrame:
+    """Add the conditions and fences that a tally for the two reports above needs as keys."""
+    return flag_iqr(raw, "yield", F.col("yield") > 0).withColumns(rules.suspect_yields())
 
 
 def zero_yield_inspection(raw: DataFrame, n: int = 20) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from threshery.operators.cleaning import enforce_domain
 from threshery.operators.numbering import with_surrogate_key
+from threshery.operators.outliers import FENCE_COLUMNS
 from threshery.operators.tallies import Tallies
 from threshery.plans.crop import audits, rules
 from threshery.plans.crop.exports import export_clean, export_flagged
@@ -31,10 +32,7 @@ CLEANED_SCHEMA = schema_of(
 )
 
 # The reports that need the rows themselves. All others share one tally of each table.
-RAW_ROW_REPORTS = {
-    "raw_yield_fences": audits.raw_yield_fences,
-    "zero_yields": audits.zero_yield_inspection,
-}
+RAW_ROW_REPORTS = {"zero_yields": audits.zero_yield_inspection}
 CLEANED_ROW_REPORTS = {"duplicate_keys": audits.repeated_keys}
 
 
@@ -81,13 +79,13 @@ def _store_and_deliver(raw: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _raw_summaries(raw: DataFrame) -> dict[str, DataFrame]:
-    kind = ["crop_year", "season", *rules.suspect_yields()]
-    marked = raw.withColumns(rules.suspect_yields())
-    tallies = Tallies.of(marked, [kind, ["crop"], ["state"]], ["yield"])
+    kind = ["crop_year", "season", *rules.suspect_yields(), "is_outlier", *FENCE_COLUMNS]
+    tallies = Tallies.of(audits.mark_raw_yields(raw), [kind, ["crop"], ["state"]], ["yield"])
     return {
         "raw_overview": audits.raw_overview(tallies.with_all_keys(*kind)),
         "season_padding": audits.season_padding(tallies.by(*kind)),
         "raw_yield_profile": audits.raw_yield_profile(tallies.by(*kind)),
+        "raw_yield_fences": audits.raw_yield_fences(tallies.by(*kind)),
     }
 
 
