@@ -218,13 +218,17 @@ def scan_csv(
     """``typed_records`` of headed CSV files, whose quoted fields may hold line breaks.
 
     Every file's columns are taken from its own header. A schema picks and types columns, which each
-    file must have. Without one, all columns are read, and those that a file lacks are null.
-    ``with_origin`` puts each record's ``file_name`` and ``line_id`` first.
+    file must have, in any case. Without one, all columns are read, and those that a file lacks are
+    null. ``with_origin`` puts each record's ``file_name`` and ``line_id`` first.
     """
     lines = read_lines(spark, path, quoted_breaks=True)
     headers = file_headers(lines)
-    layouts = read_layouts(headers)
     declared = {} if schema is None else {target.name: target.dataType for target in schema}
+    as_declared = {name.casefold(): name for name in declared}
+    layouts = [
+        layout._replace(names=[as_declared.get(name.casefold(), name) for name in layout.names])
+        for layout in read_layouts(headers)
+    ]
     for layout in layouts:
         layout.require(declared)
     types = declared or {name: None for layout in layouts for name in layout.names}

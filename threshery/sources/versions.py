@@ -80,7 +80,7 @@ def holds_changes(folder: str) -> bool:
 
 def _history(spark: SparkSession, path: str) -> _History:
     pointed_at = _read_pointer(spark, path)
-    if pointed_at:
+    if pointed_at and exists(spark, join_path(path, pointed_at[-1], SUCCESS_MARKER)):
         successors = [_name(_number(pointed_at[-1]) + 1, kind) for kind in get_args(Kind)]
         if not any(exists(spark, join_path(path, name)) for name in successors):
             return _History(pointed_at, _number(pointed_at[-1]))
