@@ -64,7 +64,9 @@ def row_key(*content: str) -> Column:
 
     It is the id and a hash of the text and of any further ``content`` columns.
     """
-    return F.struct(id_rank().alias("rank"), F.xxhash64(whole_text(), *content).alias("content"))
+    # With the same type as a stored key, a join needs no cast and can reuse a partitioning by it.
+    key = F.struct(id_rank(), F.xxhash64(whole_text(), *content))
+    return key.cast("struct<rank: bigint, content: bigint>")
 
 
 def keyed_rows(docs: DataFrame, *content: str) -> DataFrame:
