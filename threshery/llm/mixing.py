@@ -56,6 +56,7 @@ class Mix:
     sizes: DataFrame
     targets: Lookup
     schedule: DataFrame
+    budget: float
 
     def usage(self) -> DataFrame:
         """For every input row: its ``size``, its source's figures, and the words ``taken``."""
@@ -75,7 +76,11 @@ class Mix:
         """The mix itself, in serving order: each row as often as it is taken, with all columns."""
         rows = keyed_rows(self.docs, "source").dropDuplicates(["key"])
         served = rows.join(self.schedule.select("key", "words_before"), "key")
-        return served.orderBy("words_before").select("row.*")
+        # The ranges are known, so unlike a plain sort this need not read the texts to sample them.
+        partitions = int(served.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partition = (F.col("words_before") / max(self.budget, 1) * partitions).cast("int")
+        ranged = served.repartitionById(partitions, partition)
+        return ranged.sortWithinPartitions("words_before").select("row.*")
 
 
 def mix_sources(
@@ -115,7 +120,7 @@ def mix_sources(
     finishing = _finish_times(targets.join(sizes), max_epochs, seed)
     timeline = with_totals_before(finishing, ["finish", "place"], {"words_before": "size"})
     schedule = timeline.where(F.col("words_before") + F.col("size") <= math.floor(budget))
-    return Mix(docs, sizes, targets, schedule.select("slot", "key", "words_before"))
+    return Mix(docs, sizes, targets, schedule.select("slot", "key", "words_before"), budget)
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
