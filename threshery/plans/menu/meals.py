@@ -8,7 +8,7 @@ every main dish that has any balanced meal gets one.
 """
 
 from functools import reduce
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ MAIN_DISH_CALORIES = 300
 
 _LEAST = {name: grams * (1 - TOLERANCE) for name, grams in MEAL_TARGETS.items()}
 _MOST = {name: grams * (1 + TOLERANCE) for name, grams in MEAL_TARGETS.items()} | MEAL_LIMITS
+# The ends of a cell's range, as far apart as they can be.
+_WIDEST = {f"low_{name}": 0 for name in _MOST} | {f"high_{name}": _MOST[name] for name in _LEAST}
+# Keeps floating-point noise from ruling out a cell. Meals themselves are tested without it.
+_NOISE = 1e-9
 # Cells per nutrient on each grid. After the last, a cell holds one exact label.
 _GRIDS = (3, 9, 27, 81, 243)
 _EXTRAS = ("side", "drink")
@@ -46,10 +50,7 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
     """
     items = checkpoint(_usable_items(menu))
     cells = Lookup.of(_cells(items.where("course != 'main'")), ["parent"])
-    any_drink = F.struct(
-        F.struct([F.lit(0).alias(name) for name in _MOST]).alias("low"),
-        F.struct([F.lit(most).alias(name) for name, most in _MOST.items()]).alias("high"),
-    )
+    any_drink = F.struct([F.lit(amount).alias(end) for end, amount in _WIDEST.items()])
     searches = items.where("course = 'main'").select(
         "row_id",
         "vegetarian",
@@ -102,8 +103,8 @@ def _cells(extras: DataFrame) -> DataFrame:
     )
     used_up = sum(F.col(name) / most for name, most in MEAL_LIMITS.items())
     return placed.groupBy("level", "step.parent", "step.cell").agg(
-        F.struct([F.min(name).alias(name) for name in _MOST]).alias("low"),
-        F.struct([F.max(name).alias(name) for name in _LEAST]).alias("high"),
+        *[F.min(name).alias(f"low_{name}") for name in _MOST],
+        *[F.max(name).alias(f"high_{name}") for name in _LEAST],
         F.min_by(_item(), F.struct(used_up, "row_id")).alias("pick"),
     )
 
@@ -111,14 +112,20 @@ def _cells(extras: DataFrame) -> DataFrame:
 def _look_inside(searches: DataFrame, cells: Lookup, level: int) -> DataFrame:
     """Replace each pair of cells by the pairs inside it that might still complete its main dish."""
     finer = Lookup(cells.table.where(F.col("level") == level), cells.keys, cells.size_in_bytes)
-    for course in _EXTRAS:
-        outer = searches.withColumnRenamed(f"{course}_cell", "parent")
-        searches = finer.join(outer).select(
-            *outer.drop("parent", course).columns,
-            F.col("cell").alias(f"{course}_cell"),
-            F.struct("low", "high", "pick").alias(course),
+    # The join tests many pairs, so its condition only compares columns that are ready.
+    overlaps = [f"high_{name} >= need_{name}" for name in _LEAST]
+    overlaps += [f"low_{name} <= room_{name}" for name in _MOST]
+    for course, other in permutations(_EXTRAS):
+        kept = searches.drop(course, f"{course}_cell").columns
+        outer = searches.selectExpr(
+            *kept,
+            f"{course}_cell AS parent",
+            *[f"{x - _NOISE}D - main.{n} - {other}.high_{n} need_{n}" for n, x in _LEAST.items()],
+            *[f"{x + _NOISE}D - main.{n} - {other}.low_{n} room_{n}" for n, x in _MOST.items()],
+        )
+        searches = finer.join(outer).where(" AND ".join(overlaps)).select(
+            *kept, F.col("cell").alias(f"{course}_cell"), F.struct(*_WIDEST, "pick").alias(course)
         )
-        searches = searches.where(_is_balanced(least=".low", most=".high"))
     return searches
 
 
@@ -132,14 +139,12 @@ def _best_meals(searches: DataFrame) -> DataFrame:
     return meals.where(_is_balanced()).groupBy("row_id").agg(best).select("row_id", "best.*")
 
 
-def _is_balanced(least: str = "", most: str = "") -> Column:
-    """Whether the extras' ``most`` reaches every target and their ``least`` exceeds none."""
-    is_enough = all_of(_total(name, most) >= amount for name, amount in _LEAST.items())
-    return is_enough & all_of(_total(name, least) <= amount for name, amount in _MOST.items())
+def _is_balanced() -> Column:
+    return all_of(_total(name).between(_LEAST.get(name, 0), most) for name, most in _MOST.items())
 
 
-def _total(nutrient: str, part: str = "") -> Column:
-    return F.expr(f"main.{nutrient} + side{part}.{nutrient} + drink{part}.{nutrient}")
+def _total(nutrient: str) -> Column:
+    return F.expr(f"main.{nutrient} + side.{nutrient} + drink.{nutrient}")
 
 
 def _item() -> Column:
