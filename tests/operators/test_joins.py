@@ -2,7 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, largest_partition_share, physical_plan, rows, table
-from threshery.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach_stats, join_on_keys
+from threshery.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    attach_stats,
+    find_hot_keys,
+    join_on_keys,
+    spread_join,
+)
 
 
 @pytest.fixture
@@ -54,3 +61,10 @@ def test_hot_keys_are_spread_out(facts, skewed, no_broadcasts, all_partitions, s
     set_conf("spark.sql.shuffle.partitions", "32")
     joined = Lookup.of(facts, ["k"]).join(skewed, "left")
     assert largest_partition_share(joined) < 0.2
+
+
+def test_evenly_spread_keys_are_joined_without_a_salt(spark, facts):
+    even = spark.range(40_000).selectExpr("int(id) AS k")
+    joined = spread_join(even, facts, ["k"], find_hot_keys(even, ["k"]))
+    assert "_salt" not in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert_same_rows(rows(joined), [(1, "one"), (4, "four")])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from threshery.functions.columns import all_of, column, identifiers, quoted
-from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
+from threshery.runtime.scratch import checkpoint_with_metrics
+from threshery.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.threshery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -66,20 +67,42 @@ class Lookup:
         """
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        searched = rows if typical_rows is None else typical_rows
-        hot_keys = checkpoint(large_groups(searched, self.keys, most=partitions))
-        salts = F.coalesce(F.ceil(F.col("_share") * partitions), F.lit(1))
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = join_on_keys(side, F.broadcast(hot_keys), self.keys, "left")
-            with_salt = marked.withColumn("_salts", salts).withColumn("_salt", F.expr(salt))
-            return with_salt.drop("_share", "_salts")
-
-        # Unlike a random salt, the partition number is the same when a lost task runs again.
-        left = salted(rows, "spark_partition_id() % _salts")
-        right = salted(self.table, "explode(sequence(0, _salts - 1))").hint("merge")
-        return join_on_keys(left, right, [*self.keys, "_salt"], how).drop("_salt")
+        hot_keys = find_hot_keys(rows if typical_rows is None else typical_rows, self.keys)
+        return spread_join(rows, self.table, self.keys, hot_keys, how)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose ``_share`` of the rows overfills a shuffle partition, if there are any."""
+    large = large_groups(rows, keys, most=shuffle_partitions(rows))
+    hot_keys, found = checkpoint_with_metrics(large, hot=F.count("*"))
+    return hot_keys if found.hot else None
+
+
+def spread_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    """A shuffled ``join_on_keys`` that spreads each hot key over as many partitions as it fills.
+
+    The facts may be of any size. Only ``hot_keys`` is broadcast, which is shaped like the result of
+    ``find_hot_keys`` and so has fewer rows than there are partitions.
+    """
+    if hot_keys is None:
+        return join_on_keys(rows, facts.hint("merge"), keys, how)
+    salts = F.coalesce(F.ceil(F.col("_share") * shuffle_partitions(rows)), F.lit(1))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = join_on_keys(side, F.broadcast(hot_keys), keys, "left")
+        with_salt = marked.withColumn("_salts", salts).withColumn("_salt", F.expr(salt))
+        return with_salt.drop("_share", "_salts")
+
+    # Unlike a random salt, the partition number is the same when a lost task runs again.
+    left = salted(rows, "spark_partition_id() % _salts")
+    right = salted(facts, "explode(sequence(0, _salts - 1))").hint("merge")
+    return join_on_keys(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_on_keys(

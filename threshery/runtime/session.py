@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and a table of many columns can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs come back to the same generated code, and outgrow the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,3 +29,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions a table's session shuffles it, before small ones are combined."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
