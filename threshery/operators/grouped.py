@@ -28,18 +28,27 @@ def group_summary(
 def summary_with_median(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], col: str
 ) -> DataFrame:
-    """``group_summary`` plus the exact ``median_<col>``, for very many groups of any size."""
+    """``group_summary`` plus the exact ``median_<col>``, for very many groups of any size.
+
+    Only the rows of small groups are sorted. Large groups shrink to sums and counts in each task.
+    """
     sized = large_groups(df, keys, most=2**62, min_rows=SMALL_GROUP_ROWS)
-    large = Lookup.of(sized.select(*identifiers(keys), F.lit(True).alias("_is_large")), keys)
-    if_small = Measure.of(df, col).where(F.col("_is_large").isNull()).double
-    sorted_in_place = {**aggregates, "_sorted": F.sort_array(F.collect_list(if_small))}
-    summary = group_summary(large.join(df, "left"), keys, sorted_in_place)
+    large, median = Lookup.of(sized.select(identifiers(keys)), keys), f"median_{col}"
 
-    counted = exact_quantiles(large.join(df, "left_semi"), [col], {"_counted": 0.5}, keys)
-    both = Lookup.of(counted.drop("column_name", "n"), keys).join(summary, "left")
+    # Spark sorts by the group to gather lists. A leading hash settles most comparisons at once.
+    in_small = large.join(df, "left_anti").withColumn("_hash", F.xxhash64(*identifiers(keys)))
+    values = F.sort_array(F.collect_list(Measure.of(df, col).double))
     middle = "(get(_sorted, (size(_sorted) - 1) >> 1) + get(_sorted, size(_sorted) >> 1)) / 2"
-    median = F.coalesce(F.col("_counted").cast("double"), F.expr(middle))
-    return both.withColumn(f"median_{col}", median).drop("_counted", "_sorted")
+    by_sorting = group_summary(in_small, ["_hash", *keys], {**aggregates, "_sorted": values})
+    by_sorting = by_sorting.withColumn(median, F.expr(middle)).drop("_hash", "_sorted")
+    if not large.size_in_bytes:
+        return by_sorting
+
+    in_large = large.join(df, "left_semi")
+    counted = exact_quantiles(in_large, [col], {median: 0.5}, keys)
+    medians = counted.select(*identifiers(keys), column(median).cast("double"))
+    by_counting = join_on_keys(group_summary(in_large, keys, aggregates), medians, keys, "left")
+    return by_sorting.unionByName(by_counting)
 
 
 def leaderboard(

@@ -11,6 +11,7 @@ from threshery.operators.reshaping import for_each_grouping
 from threshery.plans.crop.rules import BUSINESS_KEY, clean_observations
 from threshery.runtime.files import join_path
 from threshery.runtime.scratch import checkpoint
+from threshery.runtime.session import shuffle_partitions
 from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table, replace_table
 
@@ -39,7 +40,7 @@ def run_dashboard(spark: SparkSession, raw_table: str, output_dir: str) -> DataF
         "total_area": F.expr("coalesce(sum(hundredths), 0) / 100"),
     }
     # Every row is about to become sixteen, so the input's own partitions would be too large.
-    spread = numbers.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = numbers.repartition(shuffle_partitions(numbers))
     rows, keys = for_each_grouping(checkpoint(spread), _LEVELS), ["_grouping", *BUSINESS_KEY]
     names = array_literal(["+".join(level) or "total" for level in _LEVELS], "string")
     cube = summary_with_median(rows, keys, aggregates, "yield").select(
