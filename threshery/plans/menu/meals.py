@@ -19,6 +19,7 @@ from threshery.operators.joins import Lookup
 from threshery.plans.menu.labels import contradictions
 from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
+from threshery.runtime.session import shuffle_partitions
 
 # Grams in a 700 kcal meal with 30% of its energy from fat, 20% from protein and 50% from
 # carbohydrates, and a third of the daily allowances of sodium (mg) and sugars (g).
@@ -48,7 +49,9 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
     Of the balanced meals met on the coarsest grid that has any, the one nearest to the targets is
     chosen. A vegetarian main dish gets a vegetarian side and drink.
     """
-    items = checkpoint(_usable_items(menu))
+    # Few rows stand for much work here, so Spark must not size the tasks by their bytes.
+    tasks = shuffle_partitions(menu)
+    items = checkpoint(_usable_items(menu).repartition(tasks, "row_id"))
     cells = Lookup.of(_cells(items.where("course != 'main'")), ["parent"])
     any_drink = F.struct([F.lit(amount).alias(end) for end, amount in _WIDEST.items()])
     searches = items.where("course = 'main'").select(
@@ -59,14 +62,14 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
         any_drink.alias("drink"),
     )
 
-    meals, tasks = [], int(menu.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meals = []
     for level in range(len(_GRIDS) + 1):
-        # Few rows stand for much work here, so Spark must not size the tasks by their bytes.
-        searches = searches.repartition(tasks, "row_id")
         found = Lookup.of(_best_meals(_look_inside(searches, cells, level)), ["row_id"])
         meals.append(found.table)
-        unsettled = _look_inside(found.join(searches, "left_anti"), cells, level)
-        searches, left = checkpoint_with_metrics(unsettled.drop("side"), pairs=F.count("*"))
+        unsettled = _look_inside(found.join(searches, "left_anti"), cells, level).drop("side")
+        # A few hard dishes keep most of the pairs, so pairs are dealt out and not dishes.
+        dealt = unsettled.repartition(tasks, "row_id", "side_cell", "drink_cell")
+        searches, left = checkpoint_with_metrics(dealt, pairs=F.count("*"))
         if not left.pairs:
             break
 
