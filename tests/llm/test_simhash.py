@@ -84,6 +84,19 @@ def test_components_of_chains_and_stars(spark):
     assert {node: expected[leader] for node, leader in leaders.items()} == expected
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    led = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert [size for _, size in rows(led.groupBy("leader").count())] == [20_001]
+
+
+def test_a_hub_with_most_links_is_spread_over_the_partitions(spark, set_conf, all_partitions):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.enabled", "false")
+    led = connected_components(spark.range(1, 4000).selectExpr("0L AS a", "id AS b"))
+    assert [size for _, size in rows(led.groupBy("leader").count())] == [4000]
+    assert largest_partition_share(led) < 0.4
+
+
 def test_a_hot_key_is_spread_over_the_partitions(spark, set_conf, all_partitions):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     members = spark.range(4000).selectExpr("id", "if(id < 3000, 0, id) AS k")

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
+from threshery.operators.joins import spread_join
+from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics, stage_with_metrics
+from threshery.runtime.session import shuffle_partitions
 
 
 def salted_join(
@@ -17,8 +20,7 @@ def salted_join(
     A key's facts are copied only to the salts that its rows have, so a rare key costs one row and
     no key needs to be known as hot beforehand. ``rows`` is read twice and should be stored.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
@@ -29,36 +31,63 @@ def connected_components(links: DataFrame) -> DataFrame:
     By randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the neighbour
     with the lowest hash, and the links between those leaders are contracted next. The graph shrinks
     by a constant factor each time, so even a long chain takes a logarithmic number of steps. A
-    node's links are only ever reduced by partial aggregates, or joined where Spark can split them.
+    node's links are reduced by partial aggregates, which also count them, and are joined with a
+    salt if they would overfill a partition.
     """
     steps = []
     links = checkpoint(links.select("a", "b").distinct())
     for step in count():
-        leaders = checkpoint(_lowest_neighbours(links, seed=step))
-        steps.append(leaders)
-        links, left = checkpoint_with_metrics(_contract(links, leaders), links=F.count("*"))
+        # A step puts a star's lowest hash at its centre, so one more with that seed collapses it.
+        steps.append(_follow_lowest_neighbours(links, seed=step // 2))
+        # A checkpoint would keep the joins' estimated size, whose digits multiply with every step.
+        links, left = stage_with_metrics(steps[-1].contract(links), links=F.count("*"))
         if not left.links:
             break
 
-    final = steps.pop()
+    final = steps.pop().leaders
     for earlier in reversed(steps):
-        later = final.toDF("leader", "final")
-        final = earlier.join(later, "leader", "left").select(
+        final = earlier.join(earlier.leaders, final.toDF("leader", "final"), "leader").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     return final
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+class _Step(NamedTuple):
+    """One contraction: each ``node``'s ``leader``, and the nodes that are hot keys, if any.
+
+    Only its neighbours can follow a node, so its links also bound its followers.
+    """
+
+    leaders: DataFrame
+    hubs: DataFrame | None
+
+    def contract(self, links: DataFrame) -> DataFrame:
+        """Move both ends of each link to their leaders, and keep what still links two of them."""
+        half_moved = self.join(links, self.leaders.toDF("a", "x"), "a")
+        moved = self.join(half_moved, self.leaders.toDF("b", "y"), "b").where("x != y")
+        return moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+
+    def join(self, rows: DataFrame, facts: DataFrame, node: str) -> DataFrame:
+        """Left-join facts by a column that holds this step's nodes."""
+        hubs = None if self.hubs is None else self.hubs.withColumnRenamed("node", node)
+        return spread_join(rows, facts, [node], hubs, "left")
+
+
+def _follow_lowest_neighbours(links: DataFrame, seed: int) -> _Step:
     def draw(node: str):
         return F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
-    between = moved.where(F.col("x") != F.col("y"))
-    return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    nodes, degrees = checkpoint_with_metrics(
+        offers.groupBy("node").agg(
+            F.min_by("offer", draw("offer")).alias("leader"), F.count("*").alias("degree")
+        ),
+        total=F.sum("degree"),
+        largest=F.max("degree"),
+    )
+    leaders, even_load = nodes.drop("degree"), (degrees.total or 0) / shuffle_partitions(links)
+    if (degrees.largest or 0) <= even_load:
+        return _Step(leaders, None)
+    share_of_links = (2 * F.col("degree") / degrees.total).alias("_share")
+    return _Step(leaders, nodes.where(F.col("degree") > even_load).select("node", share_of_links))

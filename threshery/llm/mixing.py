@@ -20,6 +20,7 @@ from threshery.llm.corpus import WORD_PATTERN, keyed_rows, row_key, whole_text
 from threshery.operators.joins import Lookup
 from threshery.operators.numbering import with_position, with_totals_before
 from threshery.runtime.scratch import checkpoint_with_metrics, stage
+from threshery.runtime.session import shuffle_partitions
 
 # Adds a ``weight`` to a table with one row for each ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -77,7 +78,7 @@ class Mix:
         rows = keyed_rows(self.docs, "source").dropDuplicates(["key"])
         served = rows.join(self.schedule.select("key", "words_before"), "key")
         # The ranges are known, so unlike a plain sort this need not read the texts to sample them.
-        partitions = int(served.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(served)
         partition = (F.col("words_before") / max(self.budget, 1) * partitions).cast("int")
         ranged = served.repartitionById(partitions, partition)
         return ranged.sortWithinPartitions("words_before").select("row.*")
