@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, physical_plan, rows
 from tests.llm.texts import ascii_lower, documents, words_of
 from threshery.llm import queries
 from threshery.llm.suffix_tree import train_suffix_tree
@@ -122,6 +122,15 @@ def test_a_frequent_but_very_long_word_is_counted_without_being_broadcast(spark)
     )
 
 
+def test_a_rare_word_that_fills_the_scored_texts_is_joined_with_a_salt(spark):
+    learnt = ["a a a a a seldom", "a once"]
+    scored = [f"seldom a {'seldom ' * (i % 4)}once new{i}" for i in range(2000)]
+    found = train_suffix_tree(documents(spark, learnt)).score(documents(spark, scored))
+    assert "_salt" in physical_plan(found)
+    plain = PlainTree(learnt)
+    assert_same_rows(rows(found), [(i, *plain.scores(text)) for i, text in enumerate(scored)])
+
+
 def test_odd_rows_train_and_are_scored(odd_docs, odd_records):
     plain = PlainTree(text for _, text, _ in odd_records)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text, _ in odd_records]

@@ -7,7 +7,8 @@ the tree has. The root predicts every word of the corpus, with add-one smoothing
 All training text is counted, one n-gram length per pass. As in the paper, only n-grams with a given
 share of the tokens can enter the tree; a pass therefore counts just those whose two shorter parts
 did. The share also proves the tree small enough to broadcast. The vocabulary has no such bound, so
-it stays a table, and the words that are too rare for the tree are scored by a join with it.
+it stays a table, and the words that are too rare for the tree are scored by a join with it. A word
+that was rare in training may be everywhere in the scored texts, so that join spreads hot words.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from threshery.llm.batches import Words, lists_of, split_words, text_slices
 from threshery.llm.corpus import whole_text
+from threshery.operators.joins import find_hot_keys, spread_join
 from threshery.runtime.scratch import stage, stage_with_metrics
 
 # No word is empty, so this token can end every text and stand before its first word.
@@ -35,6 +37,7 @@ _SLICE_BYTES = 2 << 20
 # An n-gram's key is two ids among the shorter n-grams: that without its last word, then its first.
 _ID_BITS = 32
 _SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
+_RARE_WORDS = "rare_words array<struct<word: string, times: bigint>>"
 
 
 class Level(NamedTuple):
@@ -73,11 +76,12 @@ class SuffixTree:
         slot = F.monotonically_increasing_id()
         partial = stage(self._score_frequent(texts).withColumn("slot", slot))
 
-        mentions = partial.select("slot", F.explode("rare_words").alias("word"))
+        mentions = partial.select("slot", F.inline("rare_words"))
+        gain = F.col("times") * F.log10(F.col("count") + 1)
         rare = (
-            mentions.join(self.vocabulary, "word")
+            spread_join(mentions, self.vocabulary, ["word"], find_hot_keys(mentions, ["word"]))
             .groupBy("slot")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
+            .agg(F.sum("times").alias("known"), F.sum(gain).alias("gain"))
         )
         return partial.join(rare, "slot", "left").fillna(0, ["known", "gain"]).select(
             "doc_id",
@@ -106,7 +110,6 @@ class SuffixTree:
                     np.bincount(tokens.rows, values * predicted)
                     for values in (1, known, base, _in_longest_context(base, ids, levels))
                 )
-                rare_words = tokens.vocabulary.take(tokens.codes[rare])
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -114,11 +117,11 @@ class SuffixTree:
                         "n_known": n_known.astype(np.int64),
                         "base_score": base_score,
                         "score": tree_score,
-                        "rare_words": lists_of(rare_words, (n_tokens - n_known).astype(np.int64)),
+                        "rare_words": _tallied_by_text(tokens, rare),
                     }
                 )
 
-        return texts.mapInArrow(score, f"doc_id bigint, {_SUMS}, rare_words array<string>")
+        return texts.mapInArrow(score, f"doc_id bigint, {_SUMS}, {_RARE_WORDS}")
 
 
 def train_suffix_tree(
@@ -174,6 +177,15 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words(vocabulary, codes, rows), np.diff(rows, prepend=-1) == 0
 
 
+def _tallied_by_text(tokens: Words, chosen: np.ndarray) -> pa.ListArray:
+    """For each text, every distinct ``word`` among its chosen tokens, and how many ``times``."""
+    mentions = tokens.rows[chosen] << _ID_BITS | tokens.codes[chosen]
+    cells, times = np.unique(mentions, return_counts=True)
+    rows, codes = np.divmod(cells, 1 << _ID_BITS)
+    tally = pa.StructArray.from_arrays([tokens.vocabulary.take(codes), times], ["word", "times"])
+    return lists_of(tally, np.bincount(rows, minlength=tokens.rows[-1] + 1))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         tokens, predicted = _tokens(batch["text"])
