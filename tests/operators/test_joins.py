@@ -68,3 +68,8 @@ def test_evenly_spread_keys_are_joined_without_a_salt(spark, facts):
     joined = spread_join(even, facts, ["k"], find_hot_keys(even, ["k"]))
     assert "_salt" not in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
     assert_same_rows(rows(joined), [(1, "one"), (4, "four")])
+
+
+def test_a_key_with_too_few_rows_is_not_hot(skewed):
+    assert rows(find_hot_keys(skewed, ["k"], min_rows=15_000).select("k")) == [(None,)]
+    assert find_hot_keys(skewed, ["k"], min_rows=30_000) is None

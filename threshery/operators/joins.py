@@ -71,9 +71,12 @@ class Lookup:
         return spread_join(rows, self.table, self.keys, hot_keys, how)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys whose ``_share`` of the rows overfills a shuffle partition, if there are any."""
-    large = large_groups(rows, keys, most=shuffle_partitions(rows))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame | None:
+    """The keys whose ``_share`` of the rows overfills a shuffle partition, if there are any.
+
+    A key with no more than about ``min_rows`` rows is never hot, however small the table.
+    """
+    large = large_groups(rows, keys, shuffle_partitions(rows), min_rows)
     hot_keys, found = checkpoint_with_metrics(large, hot=F.count("*"))
     return hot_keys if found.hot else None
 
