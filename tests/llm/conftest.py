@@ -53,3 +53,20 @@ def odd_docs(spark, odd_records):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return table(spark, [], DOCUMENTS.schema.toDDL())
+
+
+@pytest.fixture(scope="session")
+def repeating_docs(spark):
+    """A third of the rows are one row over and over, and another third have no id."""
+    return spark.range(0, 9_000, numPartitions=16).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS doc_id",
+        "concat('a footer that all share', char(10), 'own line ', sign(id % 3) * id) AS text",
+        "'web' AS source",
+    )
+
+
+@pytest.fixture
+def wide_shuffles(set_conf, all_partitions):
+    """Shuffle every join over enough partitions for a hot key to stand out."""
+    set_conf("spark.sql.shuffle.partitions", "24")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

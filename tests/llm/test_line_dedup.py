@@ -4,11 +4,12 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, largest_partition_share, rows
 from tests.llm.texts import ascii_lower, documents
 from threshery.llm import queries
 from threshery.llm.corpus import DOCUMENTS
 from threshery.llm.line_dedup import apply_bitmaps, drop_repeated_lines, keep_bitmaps
+from threshery.runtime.scratch import checkpoint
 
 
 def by_dictionary(records):
@@ -44,6 +45,12 @@ def test_a_line_that_spans_partitions_and_batches_has_one_owner(spark, set_conf,
     assert_same_rows(rows(apply_bitmaps(docs, keep_bitmaps(docs))), expected)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_out(repeating_docs, wide_shuffles):
+    found = apply_bitmaps(repeating_docs, keep_bitmaps(repeating_docs))
+    assert_same_rows(rows(found), by_dictionary(rows(repeating_docs)))
+    assert largest_partition_share(checkpoint(found)) < 0.2
+
+
 def test_a_bitmap_is_compressed_and_marks_the_lines_that_stay(spark):
     docs = documents(spark, ["a shared footer", "x\na shared footer" + "\nx" * 9_998])
     (found,) = keep_bitmaps(docs).collect()

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows, table, values
+from tests.helpers import assert_same_rows, physical_plan, rows, table, values
 from tests.llm.texts import words_of
 from threshery.llm import queries
 from threshery.llm.corpus import row_key
@@ -98,5 +98,11 @@ def test_odd_rows_are_mixed_without_a_broadcast(odd_docs, odd_records, no_broadc
     assert_same_rows([(r.doc_id, len(words_of(r.text))) for r in served.collect()], expected)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_out(repeating_docs, wide_shuffles):
+    served = mix_sources(repeating_docs, named_weights({"web": 1}), budget_share=2).documents()
+    assert "_salt" in physical_plan(served)
+    assert Counter(rows(served)) == Counter(2 * rows(repeating_docs))
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert rows(mix_sources(no_docs, cyclic_weights([1])).usage()) == []

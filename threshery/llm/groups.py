@@ -7,10 +7,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshery.operators.joins import spread_join
+from threshery.operators.joins import find_hot_keys, spread_join
 from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics, stage_with_metrics
 from threshery.runtime.session import shuffle_partitions
 
+# One task handles this many rows of a key in less time than it takes to look for them.
+_MIN_HOT_ROWS = 500
+
+
+def hot_row_keys(rows: DataFrame) -> DataFrame | None:
+    """The values of ``key`` that so many rows repeat that they overfill a partition, if any.
+
+    A key can be hot only if its ``doc_id`` is. Ids are cheap to read, so they are searched first.
+    """
+    if find_hot_keys(rows, ["doc_id"], _MIN_HOT_ROWS) is None:
+        return None
+    return find_hot_keys(rows, ["key"], _MIN_HOT_ROWS)
+
+
+def join_by_row_key(
+    rows: DataFrame, facts: DataFrame, hot_keys: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join one row of facts per ``key``, spreading out the keys that ``hot_row_keys`` found.
+
+    Without any, it is a plain join, which can reuse a partitioning by the key.
+    """
+    if hot_keys is None:
+        return rows.join(facts, "key", how)
+    return spread_join(rows, facts, ["key"], hot_keys, how)
+
 
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str

@@ -11,17 +11,19 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.llm.batches import utf8
 from threshery.llm.corpus import WHITESPACE, keyed_rows, row_key, whole_text
+from threshery.llm.groups import hot_row_keys, join_by_row_key
 from threshery.runtime.scratch import stage
 
 MIN_KEY_CHARS = 10
 
 # A line's 128-bit hash, then its document and its place there.
-_ORDER = ["hash_high", "hash_low", "rank", "content", "position"]
+_LINE = ["hash_high", "hash_low"]
+_ORDER = [*_LINE, "rank", "content", "position"]
 _RAW_DEFLATE = -15
 
 
@@ -36,14 +38,17 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     Rows that share an id count as one document, and so do all rows without an id, which rank last.
     A bitmap has one bit per line, set if the line stays, and is compressed with raw DEFLATE.
     """
-    # The range covers the document too, so a line that is everywhere spans many partitions.
-    occurrences = stage(_occurrences(docs, min_chars))
-    ordered = occurrences.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    # The range covers the document too, so a line that is everywhere spans many partitions. So does
+    # a line of a row that is repeated everywhere, since its copies differ in their origin.
+    occurrences = stage(_occurrences(docs, min_chars).withColumn("origin", F.spark_partition_id()))
+    ranged = occurrences.repartitionByRange(*_ORDER, "origin").drop("origin")
+    ordered = ranged.sortWithinPartitions(*_ORDER)
     verdicts = stage(ordered.mapInArrow(_stream_repeats, f"{ordered.schema.toDDL()}, sure boolean"))
 
-    owner = F.min("rank").over(Window.partitionBy("hash_high", "hash_low"))
-    claims = verdicts.where(~F.col("sure")).distinct().withColumn("owner", owner)
-    outranked = claims.where(F.col("rank") > F.col("owner")).drop("owner")
+    # A partition has claims to at most two lines, which bounds the table of their owners.
+    claims = verdicts.where(~F.col("sure"))
+    owners = F.broadcast(claims.groupBy(_LINE).agg(F.min("rank").alias("owner")))
+    outranked = claims.join(owners, _LINE).where(F.col("rank") > F.col("owner")).drop("owner")
     dropped = verdicts.where("sure").unionByName(outranked)
 
     by_document = dropped.groupBy("rank", "content", "n_lines")
@@ -57,7 +62,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``n_lines`` before dropping, ``n_dropped`` and remaining ``text``."""
     narrow = docs.select("doc_id", whole_text().alias("text"))
-    return keyed_rows(narrow).join(bitmaps, "key", "left").select(
+    return _with_bitmaps(narrow, bitmaps).select(
         "row.doc_id",
         F.size(F.split("row.text", "\n")).cast("bigint").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
@@ -73,7 +78,7 @@ def drop_repeated_lines(
     A text that loses nothing is unchanged, even a null one; one that loses everything is empty.
     Where a text changes, ``length_column`` is set to its new number of code points.
     """
-    joined = keyed_rows(docs).join(keep_bitmaps(docs, min_chars), "key", "left")
+    joined = _with_bitmaps(docs, keep_bitmaps(docs, min_chars))
     row = F.col("row").withField("text", F.col("remaining"))
     if length_column is not None:
         length = F.when(F.col("keep_bitmap").isNull(), F.col("row")[length_column])
@@ -81,6 +86,11 @@ def drop_repeated_lines(
     return joined.withColumn("remaining", _remaining_text()).select(row.alias("r")).select("r.*")
 
 
+def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    hot_keys = hot_row_keys(docs.select("doc_id", row_key().alias("key")))
+    return join_by_row_key(keyed_rows(docs), bitmaps, hot_keys, "left")
+
+
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     split = docs.select(row_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
     lines = split.select("key.*", "lines", F.size("lines").alias("n_lines")).select(

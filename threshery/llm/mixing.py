@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from threshery.functions.columns import array_literal, first_match
 from threshery.llm.corpus import WORD_PATTERN, keyed_rows, row_key, whole_text
+from threshery.llm.groups import hot_row_keys, join_by_row_key
 from threshery.operators.joins import Lookup
 from threshery.operators.numbering import with_position, with_totals_before
 from threshery.runtime.scratch import checkpoint_with_metrics, stage
@@ -76,7 +77,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself, in serving order: each row as often as it is taken, with all columns."""
         rows = keyed_rows(self.docs, "source").dropDuplicates(["key"])
-        served = rows.join(self.schedule.select("key", "words_before"), "key")
+        turns = self.schedule.select("key", "words_before")
+        served = join_by_row_key(turns, rows, hot_row_keys(self.sizes))
         # The ranges are known, so unlike a plain sort this need not read the texts to sample them.
         partitions = shuffle_partitions(served)
         partition = (F.col("words_before") / max(self.budget, 1) * partitions).cast("int")
