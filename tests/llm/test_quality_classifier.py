@@ -87,6 +87,14 @@ def test_odd_rows_and_labels_all_get_a_score(spark, odd_docs, odd_records):
     assert dict(found)[1] == dict(found)[2] == dict(found)[3]
 
 
+def test_a_label_teaches_one_text_however_many_rows_have_its_id(spark):
+    labels = labelled(spark, [(0, 0), (1, 1)])
+    docs = documents(spark, ["buy now", "some fine words"])
+    repeats = table(spark, [(0, "buy now"), (1, None), (1, "other")] * 200, docs.schema.toDDL())
+    expected = train_classifier(docs, labels, epochs=1).weights
+    assert np.array_equal(train_classifier(docs.union(repeats), labels, epochs=1).weights, expected)
+
+
 def test_without_examples_every_score_is_a_half(spark, no_docs):
     model = train_classifier(no_docs, labelled(spark, []), epochs=1)
     assert rows(model.score(no_docs)) == []

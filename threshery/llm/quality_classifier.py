@@ -133,7 +133,8 @@ def train_classifier(
     partitioning.
 
     Labels with another value, a null id or no document are ignored. A repeated label counts once,
-    and an id with both labels is an example of each. Without examples, every score is 0.5.
+    and an id with both labels is an example of each. A label teaches one text: where rows share its
+    id, the last in code point order. Without examples, every score is 0.5.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     drawn = usable.select("doc_id", F.col("label").cast("int")).distinct()
@@ -141,11 +142,10 @@ def train_classifier(
     sample, found = checkpoint_with_metrics(
         drawn.orderBy("draw", "label").limit(max_examples), examples=F.count("*")
     )
-    texts = docs.select("doc_id", whole_text().alias("text"))
     shards = checkpoint(
-        texts.join(F.broadcast(sample), "doc_id")
+        _examples(docs, sample)
         .repartition(max(math.ceil(found.examples / shard_examples), 1), "draw")
-        .sortWithinPartitions("draw", "label", "text")
+        .sortWithinPartitions("draw", "label")
         .select("text", "label")
     )
 
@@ -155,6 +155,16 @@ def train_classifier(
     return QualityClassifier(features, optimiser.weights(*state))
 
 
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """One text for each label, so that a repeated id can overfill neither a shard nor the bound."""
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    by_label = texts.groupBy("draw", "label")
+    # Counting reads only the ids, and usually spares the texts a shuffle.
+    if by_label.count().where(F.col("count") > 1).isEmpty():
+        return texts
+    return by_label.agg(F.max("text").alias("text"))
+
+
 def _mean_update(
     shards: DataFrame, state: np.ndarray, features: HashedNgrams, optimiser: Ftrl
 ) -> np.ndarray:
