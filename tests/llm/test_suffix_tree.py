@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, physical_plan, rows
 from tests.llm.texts import ascii_lower, documents, words_of
 from threshery.llm import queries
 from threshery.llm.suffix_tree import train_suffix_tree
+from threshery.operators.joins import BROADCAST_LIMIT_SETTING
 
 
 class PlainTree:
@@ -100,14 +101,35 @@ def test_only_informative_contexts_are_retained(spark):
         assert sum(plain.probability(context, token) for token in outcomes) == pytest.approx(1)
 
     model = train_suffix_tree(documents(spark, texts[:300]), min_divergence=0.3)
-    assert sum(level.retained.sum() for level in model.levels) == len(plain.states)
+    assert model.states.count() == len(plain.states)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)]
     assert_same_rows(rows(model.score(documents(spark, texts))), expected)
 
 
+def test_a_phrase_seen_five_times_is_learnt_among_millions_of_tokens(spark):
+    filler = spark.range(5_100).selectExpr("id AS doc_id", "repeat('a ', 1000) AS text")
+    model = train_suffix_tree(filler.union(documents(spark, ["green tea"] * 5)))
+    assert model.train_tokens > 5_000_000
+    first_word = 6 / (model.train_tokens + model.distinct_tokens + 1)
+    expected = math.log10(first_word) + 2 * math.log10(4.25 / 5)
+    assert model.score(documents(spark, ["green tea"])).first().score == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("limit", ["-1", "400"])
+def test_states_beyond_the_broadcast_are_joined_with_a_salt(spark, set_conf, limit):
+    set_conf(BROADCAST_LIMIT_SETTING, limit)
+    rng = random.Random(0)
+    learnt = [patterned(rng) for _ in range(300)] + ["z z"] * 5
+    scored = learnt + ["z z"] * 20_000
+    found = train_suffix_tree(documents(spark, learnt)).score(documents(spark, scored))
+    assert "_salt" in physical_plan(found)
+    scores = cache(PlainTree(learnt).scores)
+    assert_same_rows(rows(found), [(i, *scores(text)) for i, text in enumerate(scored)])
+
+
 def test_words_too_rare_for_the_tree_keep_their_exact_counts(spark):
     texts = ["a b a", "b c", None]
-    model = train_suffix_tree(documents(spark, texts), min_count=1, min_share=0.5)
+    model = train_suffix_tree(documents(spark, texts), min_count=4)
     assert len(model.frequent_words) == 0
     expected = [(i, *PlainTree(texts).scores(text)) for i, text in enumerate(["c a z", ""])]
     assert_same_rows(rows(model.score(documents(spark, ["c a z", ""]))), expected)

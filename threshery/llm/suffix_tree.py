@@ -4,28 +4,36 @@ The tree holds contexts of varying length. A context stays only if the words tha
 from those that follow its shorter suffix, and each word is predicted by the longest context that
 the tree has. The root predicts every word of the corpus, with add-one smoothing.
 
-All training text is counted, one n-gram length per pass. As in the paper, only n-grams with a given
-share of the tokens can enter the tree; a pass therefore counts just those whose two shorter parts
-did. The share also proves the tree small enough to broadcast. The vocabulary has no such bound, so
-it stays a table, and the words that are too rare for the tree are scored by a join with it. A word
-that was rare in training may be everywhere in the scored texts, so that join spreads hot words.
+All training text is counted, one n-gram length per pass, and n-grams go by 64-bit hashes. The count
+that they need is the same for a corpus of any size, so neither the tree nor the vocabulary has a
+bound, and both stay tables. Their most common entries are broadcast and all others are scored by
+joins; which way an entry takes changes no score. What was rare in training may be everywhere in the
+scored texts, so those joins spread hot keys.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.llm.batches import Words, lists_of, split_words, text_slices
+from threshery.llm.batches import Words, lists_of, split_words, text_slices, utf8
 from threshery.llm.corpus import whole_text
-from threshery.operators.joins import find_hot_keys, spread_join
+from threshery.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    DEFAULT_BROADCAST_LIMIT,
+    find_hot_keys,
+    spread_join,
+)
 from threshery.runtime.scratch import stage, stage_with_metrics
+from threshery.runtime.session import shuffle_partitions
 
 # No word is empty, so this token can end every text and stand before its first word.
 BOUNDARY = ""
@@ -34,36 +42,34 @@ LONGEST_TREE_WORD = 64
 
 _ABSENT = -1
 _SLICE_BYTES = 2 << 20
-# An n-gram's key is two ids among the shorter n-grams: that without its last word, then its first.
 _ID_BITS = 32
+# The seed of Spark's ``xxhash64``, so that a word has the same key in tables and in arrays.
+_WORD_SEED = 42
+# About how many partial counts of n-grams a task adds up at a time.
+_BUCKET_ROWS = 1 << 19
+_MOST_SIEVE_CELLS = 1 << 21
+_NGRAMS = "key bigint, context bigint, suffix bigint, count bigint"
 _SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
 _RARE_WORDS = "rare_words array<struct<word: string, times: bigint>>"
-
-
-class Level(NamedTuple):
-    """The frequent n-grams of one length, from two words up, and what they predict.
-
-    ``log_probability`` has an entry for each n-gram: that of its last word after the others.
-    ``retained`` and ``log_backoff`` have one for each shorter n-gram as a context: whether it is a
-    state of the tree, and the weight that it gives its suffix's prediction for any other word.
-    """
-
-    keys: np.ndarray
-    log_probability: np.ndarray
-    retained: np.ndarray
-    log_backoff: np.ndarray
+_RARE_NGRAMS = "rare_ngrams array<struct<key: bigint, times: bigint>>"
 
 
 @dataclass(frozen=True, eq=False)
 class SuffixTree:
-    """A trained model. ``vocabulary`` has every training ``word`` with its ``count``."""
+    """A trained model. ``vocabulary`` has every training ``word`` with its ``count``.
+
+    ``states`` has a row for each retained context. ``weights`` says by ``key`` what each occurrence
+    of an n-gram adds to the log10 probability that a text has under the root.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     frequent_words: pa.Array
     frequent_counts: np.ndarray
-    levels: list[Level]
+    max_context: int
+    states: DataFrame
+    weights: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -76,95 +82,116 @@ class SuffixTree:
         slot = F.monotonically_increasing_id()
         partial = stage(self._score_frequent(texts).withColumn("slot", slot))
 
-        mentions = partial.select("slot", F.inline("rare_words"))
-        gain = F.col("times") * F.log10(F.col("count") + 1)
+        words = _joined(partial.select("slot", F.inline("rare_words")), self.vocabulary, "word")
+        ngrams = _joined(partial.select("slot", F.inline("rare_ngrams")), self.weights, "key")
+        added = ["known", "gain", "in_context"]
         rare = (
-            spread_join(mentions, self.vocabulary, ["word"], find_hot_keys(mentions, ["word"]))
+            words.selectExpr("slot", "times AS known", "times * log10(count + 1) AS gain")
+            .unionByName(
+                ngrams.selectExpr("slot", "times * weight AS in_context"), allowMissingColumns=True
+            )
             .groupBy("slot")
-            .agg(F.sum("times").alias("known"), F.sum(gain).alias("gain"))
+            .agg(*(F.sum(name).alias(name) for name in added))
         )
-        return partial.join(rare, "slot", "left").fillna(0, ["known", "gain"]).select(
+        return partial.join(rare, "slot", "left").fillna(0, added).select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.col("known")).alias("n_known"),
             (F.col("base_score") + F.col("gain")).alias("base_score"),
-            (F.col("score") + F.col("gain")).alias("score"),
+            (F.col("score") + F.col("gain") + F.col("in_context")).alias("score"),
         )
 
     def _score_frequent(self, texts: DataFrame) -> DataFrame:
-        """Score texts as if their rare words were unseen, and list those words."""
-        total = self.train_tokens + self.distinct_tokens + 1
+        """Score texts by what is broadcast, and list the words and n-grams that need a join."""
+        total, longer = self.train_tokens + self.distinct_tokens + 1, self.max_context
+        common = _most_common(self.weights, 16).select("key", "weight").toArrow().sort_by("key")
         shared = texts.sparkSession.sparkContext.broadcast(
-            (self.frequent_words, self.frequent_counts, [tuple(level) for level in self.levels])
+            (
+                self.frequent_words,
+                np.append(self.frequent_counts, 0),
+                *(column.to_numpy() for column in common.columns),
+                _sieve(self.weights),
+            )
         )
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, counts, levels = shared.value
-            counts, levels = np.append(counts, 0), [Level(*level) for level in levels]
+            words, counts, common_keys, weights, sieve = shared.value
             for batch in text_slices(batches, _SLICE_BYTES):
                 tokens, predicted = _tokens(batch["text"])
-                ids = _ngram_ids(tokens, predicted, words, [level.keys for level in levels])
-                base = np.log10((counts[ids[0]] + 1) / total)
-                known, rare = (ids[0] != _ABSENT), (ids[0] == _ABSENT) & predicted
-                n_tokens, n_known, base_score, tree_score = (
+                ids = _places(tokens.vocabulary, words)[tokens.codes]
+                known, rare = (ids != _ABSENT), (ids == _ABSENT) & predicted
+                n_tokens, n_known, base_score = (
                     np.bincount(tokens.rows, values * predicted)
-                    for values in (1, known, base, _in_longest_context(base, ids, levels))
+                    for values in (1, known, np.log10((counts[ids] + 1) / total))
                 )
+                ngrams = _sifted_ngrams(tokens, predicted, longer, sieve)
+                places = _sorted_places(ngrams.vocabulary.to_numpy(), common_keys)[ngrams.codes]
+                found = places != _ABSENT
+                in_context = np.bincount(ngrams.rows[found], weights[places[found]], len(batch))
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": n_tokens.astype(np.int64),
                         "n_known": n_known.astype(np.int64),
                         "base_score": base_score,
-                        "score": tree_score,
-                        "rare_words": _tallied_by_text(tokens, rare),
+                        "score": base_score + in_context,
+                        "rare_words": _tallied_by_text(tokens, rare, "word", len(batch)),
+                        "rare_ngrams": _tallied_by_text(ngrams, ~found, "key", len(batch)),
                     }
                 )
 
-        return texts.mapInArrow(score, f"doc_id bigint, {_SUMS}, {_RARE_WORDS}")
+        return texts.mapInArrow(score, f"doc_id bigint, {_SUMS}, {_RARE_WORDS}, {_RARE_NGRAMS}")
 
 
 def train_suffix_tree(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 5,
     min_divergence: float = 0.01,
     discount: float = 0.75,
 ) -> SuffixTree:
     """Learn from every row's whole text; repeated rows count each time, and null as empty.
 
-    An n-gram is frequent if it makes up ``min_share`` of the tokens and occurs ``min_count`` times,
-    so there are at most ``1 / min_share`` of each length. A context is retained if the
+    An n-gram is frequent if it occurs ``min_count`` times. A context is retained if the
     Kullback-Leibler divergence of its next word from its suffix's is ``min_divergence`` nats or
     more, or if a longer context needs it. Its frequent successors each give up ``discount`` counts,
     and all other words share the rest as the suffix would have them.
 
     An empty table gives a model to which every token is the unknown word, with probability 1.
     """
-    if not (0 < min_share <= 1 and 0 < discount < 1):
-        raise ValueError("The share and the discount must lie between 0 and 1")
+    if not 0 < discount < 1:
+        raise ValueError("The discount must lie between 0 and 1")
     texts = docs.select(whole_text().alias("text"))
     vocabulary, found = stage_with_metrics(
         _summed(texts.mapInArrow(_count_words, "word string, count bigint")),
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
         distinct=F.count("*"),
     )
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * found.tokens))
-    is_short = F.octet_length("word") <= LONGEST_TREE_WORD
-    words, word_counts = _sorted_columns(vocabulary.where(is_frequent & is_short))
-
-    keys, counts = [], [word_counts]
-    while len(keys) < max_context and len(counts[-1]):
-        candidates = _summed(_count_extensions(texts, words, keys))
-        longer, longer_counts = _sorted_columns(candidates.where(is_frequent))
-        keys.append(longer.to_numpy())
-        counts.append(longer_counts)
-
-    retained = _retained_contexts(keys, counts, found.tokens, min_divergence)
-    root = (word_counts + 1) / (found.tokens + found.distinct + 1)
-    levels = _smoothed_levels(keys, counts, retained, root, discount)
-    return SuffixTree(vocabulary, found.tokens, found.distinct, words, word_counts, levels)
+    frequent = vocabulary.where(F.col("count") >= min_count)
+    short = frequent.where(F.octet_length("word") <= LONGEST_TREE_WORD)
+    words, counts = _most_common(short, LONGEST_TREE_WORD + 16).toArrow().columns
+
+    unigrams = short.selectExpr("xxhash64(word) AS key", "bigint(NULL) AS suffix", "count")
+    levels = [unigrams]
+    for length in range(1, max_context + 1):
+        levels.append(stage(_extensions(texts, levels[-1], length, found.tokens, min_count)))
+    no_ngrams = docs.sparkSession.createDataFrame([], _NGRAMS).limit(0)
+    ngrams = reduce(DataFrame.union, levels[1:], no_ngrams)
+
+    root = (F.col("count") + 1) / (found.tokens + found.distinct + 1)
+    unigrams = unigrams.withColumns({"total": F.lit(found.tokens), "probability": root})
+    successors = stage(_successors(unigrams, ngrams, discount))
+    states = stage(_retained_contexts(successors, max_context, min_divergence))
+    return SuffixTree(
+        vocabulary,
+        found.tokens,
+        found.distinct,
+        words.combine_chunks(),
+        counts.to_numpy(),
+        max_context,
+        states,
+        stage(_weights(successors, states)),
+    )
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -177,13 +204,13 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words(vocabulary, codes, rows), np.diff(rows, prepend=-1) == 0
 
 
-def _tallied_by_text(tokens: Words, chosen: np.ndarray) -> pa.ListArray:
-    """For each text, every distinct ``word`` among its chosen tokens, and how many ``times``."""
+def _tallied_by_text(tokens: Words, chosen: np.ndarray, name: str, n_texts: int) -> pa.ListArray:
+    """For each text, every distinct value among its chosen tokens, and how many ``times``."""
     mentions = tokens.rows[chosen] << _ID_BITS | tokens.codes[chosen]
     cells, times = np.unique(mentions, return_counts=True)
     rows, codes = np.divmod(cells, 1 << _ID_BITS)
-    tally = pa.StructArray.from_arrays([tokens.vocabulary.take(codes), times], ["word", "times"])
-    return lists_of(tally, np.bincount(rows, minlength=tokens.rows[-1] + 1))
+    tally = pa.StructArray.from_arrays([tokens.vocabulary.take(codes), times], [name, "times"])
+    return lists_of(tally, np.bincount(rows, minlength=n_texts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,100 +220,174 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens.vocabulary, "count": counts})
 
 
-def _count_extensions(texts: DataFrame, words: pa.Array, keys: list[np.ndarray]) -> DataFrame:
-    """Partial counts of the n-grams that are one word longer than the longest known so far."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, list(keys)))
+def _extensions(
+    texts: DataFrame, frequent: DataFrame, length: int, n_tokens: int, min_count: int
+) -> DataFrame:
+    """The frequent n-grams that are one word longer than the ``frequent`` ones of ``length``.
+
+    ``context`` is the key of an n-gram without its last word, and ``suffix`` without its first.
+    Both are frequent if it is, so no others need counting. Partial counts travel as arrays, one for
+    each bucket of keys, which costs far less than a row for each.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_sieve(frequent))
+    n_buckets = max(shuffle_partitions(texts), math.ceil(n_tokens / _BUCKET_ROWS))
+    names = ["context", "suffix", "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            tokens, predicted = _tokens(batch["text"])
-            _, found = _extensions(_ngram_ids(tokens, predicted, *shared.value)[-1], predicted)
-            yield pa.record_batch(list(np.unique_counts(found)), ["key", "count"])
+            keys, rows = next(islice(_ngram_keys(_tokens(batch["text"])[0]), length - 1, None))
+            passed = _passes(keys, shared.value)
+            starts = np.flatnonzero(passed[:-1] & passed[1:] & (rows[:-1] == rows[1:]))
+            longer = _combined(keys[starts], keys[starts + 1])
+            distinct, codes, counts = np.unique(longer, return_inverse=True, return_counts=True)
+            start = np.empty_like(distinct)
+            start[codes] = starts
+            # A bucket is a range of keys, so the sorted keys are grouped by bucket already.
+            buckets, sizes = np.unique((distinct >> 32) * n_buckets >> 32, return_counts=True)
+            lists = [lists_of(values, sizes) for values in (keys[start], keys[start + 1], counts)]
+            yield pa.record_batch([buckets, *lists], ["bucket", *names])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        partial = pa.table({name: pc.list_flatten(bucket[name]) for name in names})
+        sums = partial.group_by(names[:2], use_threads=False).aggregate([("count", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["count_sum"], min_count))
+        context, suffix, counts = (sums[name].to_numpy() for name in (*names[:2], "count_sum"))
+        return pa.table([_combined(context, suffix), context, suffix, counts], ["key", *names])
+
+    arrays = ", ".join(f"{name} array<bigint>" for name in names)
+    partial_counts = texts.mapInArrow(count, f"bucket bigint, {arrays}")
+    return partial_counts.groupBy("bucket").applyInArrow(add_up, _NGRAMS)
+
+
+def _ngram_keys(tokens: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one word up, the keys of all n-grams in order, and their texts' rows."""
+    hashes = map(xxhash.xxh64_intdigest, utf8(tokens.vocabulary), repeat(_WORD_SEED))
+    keys, rows = np.fromiter(hashes, np.uint64).view(np.int64)[tokens.codes], tokens.rows
+    while True:
+        yield keys, rows
+        in_one_text = rows[:-1] == rows[1:]
+        keys, rows = _combined(keys[:-1], keys[1:])[in_one_text], rows[1:][in_one_text]
+
+
+def _combined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, mixed from those of their two shorter parts as in SplitMix64."""
+    keys = contexts.view(np.uint64) * 0x9E3779B97F4A7C15
+    keys = (keys ^ keys >> 32) + suffixes.view(np.uint64)
+    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
+    return (keys ^ keys >> 31).view(np.int64)
+
+
+def _sieve(table: DataFrame) -> np.ndarray:
+    """A Bloom filter of bounded size. Each ``key`` passes, and others that do only cost work."""
+    cells = np.zeros(min(table.count() // 2 + 1, _MOST_SIEVE_CELLS), np.int64)
+    cell = F.pmod(F.shiftright("key", 12), F.lit(len(cells)))
+    bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
+    places, values = table.groupBy(cell).agg(F.bit_or(bits)).toArrow().columns
+    cells[places.to_numpy()] = values.to_numpy()
+    return cells
+
+
+def _passes(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63)
+    return sieve[(keys >> 12) % len(sieve)] & bits == bits
+
+
+def _sifted_ngrams(tokens: Words, predicted: np.ndarray, longer: int, sieve: np.ndarray) -> Words:
+    """The n-grams of every length that pass the sieve, with their keys as the vocabulary.
+
+    A text's two boundaries have one key, so the closing one stands in for the opening context.
+    """
+    by_length = _ngram_keys(tokens)
+    keys, rows = next(by_length)
+    passed = _passes(keys, sieve) & predicted
+    found = [(keys[passed], rows[passed])]
+    for keys, rows in islice(by_length, longer):
+        passed = _passes(keys, sieve)
+        found.append((keys[passed], rows[passed]))
+    keys, rows = map(np.concatenate, zip(*found, strict=True))
+    distinct, codes = np.unique(keys, return_inverse=True)
+    return Words(pa.array(distinct), codes, rows)
 
-    return texts.mapInArrow(count, "key bigint, count bigint")
 
+def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(values, known).fill_null(_ABSENT).to_numpy()
 
-def _ngram_ids(
-    tokens: Words, predicted: np.ndarray, words: pa.Array, keys: list[np.ndarray]
-) -> list[np.ndarray]:
-    """For each length, the id of the frequent n-gram that ends at each token, if there is one."""
-    ids = [_places(tokens.vocabulary, words)[tokens.codes]]
-    for known in keys:
-        ends, found = _extensions(ids[-1], predicted)
-        ids.append(np.full_like(ids[0], _ABSENT))
-        ids[-1][ends] = _places(pa.array(found), pa.array(known))
-    return ids
 
+def _sorted_places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.full(len(values), _ABSENT)
+    places = np.searchsorted(known, values)
+    return np.where(known.take(places, mode="clip") == values, places, _ABSENT)
 
-def _extensions(ids: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two overlapping frequent n-grams of one text end, and the keys of what they form."""
-    ends = np.flatnonzero((ids[:-1] != _ABSENT) & (ids[1:] != _ABSENT) & predicted[1:]) + 1
-    return ends, ids[ends - 1].astype(np.int64) << _ID_BITS | ids[ends]
 
+def _summed(partial_counts: DataFrame) -> DataFrame:
+    return partial_counts.groupBy(partial_counts.columns[0]).agg(F.sum("count").alias("count"))
 
-def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, known).fill_null(_ABSENT).to_numpy()
 
+def _joined(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    return spread_join(rows, facts, [key], find_hot_keys(rows, [key]))
 
-def _summed(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy(partial_counts.columns[0]).agg(F.sum("count").alias("count"))
+
+def _most_common(table: DataFrame, row_bytes: int) -> DataFrame:
+    """The rows with the highest ``count``, as far as they fit the broadcast limit."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    room = int(limit or DEFAULT_BROADCAST_LIMIT) // row_bytes
+    # Counts that add up to n have fewer than sqrt(2n) distinct values.
+    histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    counts, rows = histogram.sort_by([("count", "descending")]).columns
+    too_many = counts.to_numpy()[np.cumsum(rows.to_numpy()) > room]
+    return table.where(F.col("count") > int(too_many.max(initial=0)))
 
 
-def _sorted_columns(frequent: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The most frequent come first, so the ids in most keys are small and compress well."""
-    order = [("count", "descending"), (frequent.columns[0], "ascending")]
-    values, counts = frequent.toArrow().sort_by(order).columns
-    return values.combine_chunks(), counts.to_numpy()
+def _successors(unigrams: DataFrame, ngrams: DataFrame, discount: float) -> DataFrame:
+    """Add each n-gram's ``probability``, its context's ``total``, and the same of its suffix."""
+    contexts = ngrams.unionByName(unigrams, allowMissingColumns=True).selectExpr(
+        "key AS context", "suffix AS parent", "count AS total"
+    )
+    probability = (F.col("count") - discount) / F.col("total")
+    own = stage(_joined(ngrams, contexts, "context").withColumn("probability", probability))
+    suffixes = own.unionByName(unigrams, allowMissingColumns=True).selectExpr(
+        "key AS suffix",
+        "count AS suffix_count",
+        "total AS suffix_total",
+        "probability AS in_suffix",
+    )
+    return _joined(own, suffixes, "suffix")
 
 
-def _retained_contexts(
-    keys: list[np.ndarray], counts: list[np.ndarray], tokens: int, min_divergence: float
-) -> list[np.ndarray]:
+def _retained_contexts(successors: DataFrame, max_context: int, min_divergence: float) -> DataFrame:
     """Test each context on its frequent successors, with all other words as one more outcome."""
-    retained, shares = [], counts[0] / max(tokens, 1)
-    for level_keys, context_counts, level_counts in zip(keys, counts, counts[1:], strict=False):
-        context, shorter = np.divmod(level_keys, 1 << _ID_BITS)
-        expected, shares = shares[shorter], level_counts / context_counts[context]
-        own, inherited, divergence = (
-            np.bincount(context, values, minlength=len(context_counts))
-            for values in (shares, expected, shares * np.log(shares / expected))
+    total, suffix_total = F.col("total"), F.col("suffix_total")
+
+    def term(count: Column, suffix_count: Column) -> Column:
+        share, expected = count / total, suffix_count / suffix_total
+        return F.when(count > 0, share * F.log(share / expected)).otherwise(0)
+
+    listed = F.sum(term(F.col("count"), F.col("suffix_count")))
+    rest = term(total - F.sum("count"), suffix_total - F.sum("suffix_count"))
+    contexts = stage(
+        successors.groupBy("context", "parent", "total", "suffix_total").agg(
+            (listed + rest >= min_divergence).alias("diverges"),
+            F.log10((1 - F.sum("probability")) / (1 - F.sum("in_suffix"))).alias("log_backoff"),
         )
-        rest, expected_rest = np.maximum(1 - np.stack([own, inherited]), np.finfo(float).eps)
-        retained.append(divergence + rest * np.log(rest / expected_rest) >= min_divergence)
-
-    for depth in reversed(range(1, len(retained))):
-        suffixes = keys[depth - 1][retained[depth]] % (1 << _ID_BITS)
-        retained[depth - 1][suffixes] = True
-    return retained
-
-
-def _smoothed_levels(
-    keys: list[np.ndarray],
-    counts: list[np.ndarray],
-    retained: list[np.ndarray],
-    root: np.ndarray,
-    discount: float,
-) -> list[Level]:
-    levels, probability = [], root
-    for depth, level_keys in enumerate(keys):
-        context, shorter = np.divmod(level_keys, 1 << _ID_BITS)
-        in_suffix = probability[shorter]
-        probability = (counts[depth + 1] - discount) / counts[depth][context]
-        left, left_in_suffix = (
-            1 - np.bincount(context, values, minlength=len(counts[depth]))
-            for values in (probability, in_suffix)
-        )
-        backoff = np.log10(left / left_in_suffix)
-        levels.append(Level(level_keys, np.log10(probability), retained[depth], backoff))
-    return levels
-
-
-def _in_longest_context(root: np.ndarray, ids: list[np.ndarray], levels: list[Level]) -> np.ndarray:
-    """Each token's log probability, refined by every longer state that its history matches."""
-    scores = root.copy()
-    for level, contexts, ngrams in zip(levels, ids, ids[1:], strict=False):
-        after = np.flatnonzero(np.append(level.retained, False)[contexts[:-1]]) + 1
-        scores[after] += level.log_backoff[contexts[after - 1]]
-        listed = after[ngrams[after] != _ABSENT]
-        scores[listed] = level.log_probability[ngrams[listed]]
-    return scores
+    )
+
+    retained = diverging = contexts.where("diverges")
+    for _ in range(max_context - 1):
+        needed = retained.select(F.col("parent").alias("context")).distinct()
+        parents = contexts.where("NOT diverges").join(needed, "context")
+        retained = diverging.unionByName(parents)
+    return retained.select("context", "total", "log_backoff")
+
+
+def _weights(successors: DataFrame, states: DataFrame) -> DataFrame:
+    """Turn prediction by the longest context into a sum over all n-grams of a text.
+
+    A state adds its back-off weight wherever it occurs. A frequent successor takes that back, and
+    puts its own probability in place of that after the state's suffix.
+    """
+    gain = F.log10(F.col("probability") / F.col("in_suffix")) - F.col("log_backoff")
+    listed = _joined(successors, states.drop("total"), "context")
+    terms = listed.select("key", "count", gain.alias("weight")).union(states)
+    return terms.groupBy("key").agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))
