@@ -144,6 +144,13 @@ def test_a_frequent_but_very_long_word_is_counted_without_being_broadcast(spark)
     )
 
 
+def test_very_long_words_are_predicted_and_serve_as_contexts(spark):
+    texts = [f"see {'x' * 64}a now", f"try {'x' * 64}b later", f"or {'é' * 5_000} never"] * 6
+    docs, plain = documents(spark, texts), PlainTree(texts)
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
+    assert_same_rows(rows(train_suffix_tree(docs).score(docs)), expected)
+
+
 def test_a_rare_word_that_fills_the_scored_texts_is_joined_with_a_salt(spark):
     learnt = ["a a a a a seldom", "a once"]
     scored = [f"seldom a {'seldom ' * (i % 4)}once new{i}" for i in range(2000)]

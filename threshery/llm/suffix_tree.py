@@ -37,12 +37,12 @@ from threshery.runtime.session import shuffle_partitions
 
 # No word is empty, so this token can end every text and stand before its first word.
 BOUNDARY = ""
-# A word of more bytes is treated as a rare one, which bounds the tree's size in bytes as well.
-LONGEST_TREE_WORD = 64
 
 _ABSENT = -1
 _SLICE_BYTES = 2 << 20
 _ID_BITS = 32
+# A word of more bytes gets its count by the join. The tree knows it by its key, like any other.
+_BROADCAST_WORD_BYTES = 64
 # The seed of Spark's ``xxhash64``, so that a word has the same key in tables and in arrays.
 _WORD_SEED = 42
 # About how many partial counts of n-grams a task adds up at a time.
@@ -168,10 +168,10 @@ def train_suffix_tree(
         distinct=F.count("*"),
     )
     frequent = vocabulary.where(F.col("count") >= min_count)
-    short = frequent.where(F.octet_length("word") <= LONGEST_TREE_WORD)
-    words, counts = _most_common(short, LONGEST_TREE_WORD + 16).toArrow().columns
+    short = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
+    words, counts = _most_common(short, _BROADCAST_WORD_BYTES + 16).toArrow().columns
 
-    unigrams = short.selectExpr("xxhash64(word) AS key", "bigint(NULL) AS suffix", "count")
+    unigrams = frequent.selectExpr("xxhash64(word) AS key", "bigint(NULL) AS suffix", "count")
     levels = [unigrams]
     for length in range(1, max_context + 1):
         levels.append(stage(_extensions(texts, levels[-1], length, found.tokens, min_count)))
