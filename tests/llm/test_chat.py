@@ -29,7 +29,7 @@ def by_loops(turns, encode, max_messages=512):
     for conv_id, messages in conversations.items():
         for part, first in enumerate(range(0, len(messages), max_messages)):
             said = [message[2:] for message in sorted(messages)[first : first + max_messages]]
-            for participant in {speaker for speaker, _ in said} - {"system"}:
+            for participant in {message[2] for message in messages} - {"system"}:
                 examples.append((conv_id, part, participant, *render(said, participant, encode)))
     return examples
 
@@ -91,5 +91,26 @@ def test_odd_turns_and_long_conversations(spark, encode, max_messages):
     assert_same_rows(plain(found), by_loops(records, encode, max_messages))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_participants_parts_join_up_to_the_whole_dialogue(spark, encode, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    speakers = ["system", "ada", "system", "system", "bo", "bo", "cy"]
+    said = [(speaker, f"line {turn}") for turn, speaker in enumerate(speakers)]
+    records = [(conv_id, turn, *said[turn]) for conv_id in (1, None) for turn in range(len(said))]
+    found = with_token_masks(rotate_perspectives(table(spark, records, TURNS), 2))
+    parts = defaultdict(list)
+    for row in sorted(found.collect(), key=lambda row: row.part):
+        parts[row.conv_id, row.participant].append(row)
+
+    assert set(parts) == {(conv_id, name) for conv_id in (1, None) for name in ("ada", "bo", "cy")}
+    for (_, participant), own in parts.items():
+        text, _, ids, mask = render(said, participant, encode)
+        assert [row.part for row in own] == [0, 1, 2, 3]
+        assert "".join(row.text for row in own) == text
+        assert [token for row in own for token in row.token_ids] == ids
+        assert [bit for row in own for bit in row.loss_mask] == mask
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(with_token_masks(rotate_perspectives(table(spark, [], TURNS)))) == []

@@ -45,16 +45,14 @@ def rotate_perspectives(turns: DataFrame, max_messages: int = MAX_MESSAGES) -> D
     ``loss_spans``: the code point ranges of the participant's own words with their end markers.
 
     A conversation of more than ``max_messages`` continues in further parts, counted from 0, so no
-    task ever holds more. Each part is rotated among those who speak in it.
+    row ever holds more. Every part is rendered for every participant of the conversation, also one
+    who is silent in it, so a participant's parts join up to the whole dialogue.
 
     Repeated rows count once. Messages with one turn number are ordered by speaker and text, and
     those without a number come last. A null text is empty, a null role is the speaker "unknown",
     and rows without an id form one conversation. If only the system speaks, there is no example.
     """
-    parts = _in_parts(turns, max_messages).groupBy("conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("said"))
-    speakers = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
-    seen = dialogues.withColumn("participant", F.explode(speakers)).select(
+    seen = _parts_by_participant(turns, max_messages).select(
         "conv_id", "part", "participant", F.transform("said", _as_seen).alias("messages")
     )
 
@@ -95,8 +93,12 @@ def with_token_masks(examples: DataFrame, ranks_path: str | None = None) -> Data
     )
 
 
-def _in_parts(turns: DataFrame, max_messages: int) -> DataFrame:
-    """Number the messages of long conversations by a range sort; the others need none."""
+def _parts_by_participant(turns: DataFrame, max_messages: int) -> DataFrame:
+    """What was ``said`` in each part, once for each ``participant`` of its conversation.
+
+    Long conversations are numbered by a range sort and joined with their participants, of whom
+    there may be any number. The others need neither.
+    """
     if max_messages < 1:
         raise ValueError("A part must have room for a message")
     messages = turns.select(
@@ -108,7 +110,9 @@ def _in_parts(turns: DataFrame, max_messages: int) -> DataFrame:
     )
     sizes = turns.groupBy("conv_id").count()
     long = Lookup.of(sizes.where(F.col("count") > max_messages), ["conv_id"])
-    whole = long.join(messages, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    short = _gathered(long.join(messages, "left_anti"), F.lit(0).cast("bigint"))
+    speakers = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
+    whole = short.withColumn("participant", F.explode(speakers))
     if not long.size_in_bytes:
         return whole
 
@@ -116,7 +120,14 @@ def _in_parts(turns: DataFrame, max_messages: int) -> DataFrame:
     firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
     placed = Lookup.of(firsts, ["conv_id"]).join(numbered)
     part = F.floor((F.col("position") - F.col("first")) / max_messages)
-    return whole.unionByName(placed.select(*messages.columns, part.alias("part")))
+    spoken = numbered.where(F.col("speaker") != SYSTEM)
+    participants = spoken.select("conv_id", F.col("speaker").alias("participant")).distinct()
+    return whole.unionByName(Lookup.of(participants, ["conv_id"]).join(_gathered(placed, part)))
+
+
+def _gathered(messages: DataFrame, part: Column) -> DataFrame:
+    parts = messages.groupBy("conv_id", part.alias("part"))
+    return parts.agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("said"))
 
 
 def _as_seen(said: Column) -> Column:
