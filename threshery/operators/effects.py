@@ -1,19 +1,22 @@
 """Separating what several categorical factors each add to a measure, by ridge regression.
 
 One scan counts how often any two levels occur together, which is all that the normal equations
-need. They stay a table and are solved by conjugate gradients, one aggregate per step. Only the
-coefficients, one number per level, are held outside Spark.
+need. They stay a table and are solved by conjugate gradients, one aggregate per step. No two levels
+of a factor share a row, so each effect of the widest factor follows from the other factors' effects
+and is worked out in the tasks. Only those others, one number per level, are held outside Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threshery.functions.columns import array_literal, column, identifiers
+from threshery.functions.columns import column, identifiers
 from threshery.functions.numeric import TALLIED_ROWS, Measure
 from threshery.operators.cleaning import complete_rows
 from threshery.operators.joins import Lookup
@@ -21,8 +24,10 @@ from threshery.operators.numbering import with_position
 from threshery.operators.tallies import Tallies
 from threshery.runtime.scratch import checkpoint
 
+# For all factors together but the widest, which may have any number of levels.
 MOST_LEVELS = 2_000_000
 _MAX_PASSES = 500
+_LEVEL = ["factor", "level"]
 
 
 class Effects(NamedTuple):
@@ -49,51 +54,87 @@ def fit_effects(
     known = complete_rows(named, [target]).dropna(subset=identifiers(factors))
     groupings = [*combinations(factors, 1), *combinations(factors, 2)]
     tallies = Tallies.of(known, groupings, [target, *means_of])
-    levels = _numbered_levels(tallies, factors)
-
-    counts = levels.select("_grouping", TALLIED_ROWS, column(target)["total"].cast("double"))
-    found = counts.limit(MOST_LEVELS + 1).toArrow()
-    if len(found) > MOST_LEVELS:
-        raise ValueError(f"The factors have more than {MOST_LEVELS} levels; pool the rare ones")
-    factor, records, totals = (values.to_numpy() for values in found.columns)
-
-    effects, intercept, share = np.zeros(0), None, None
-    if len(found):
-        whole = tallies.by(factors[0])
-        measure = Measure.of(whole, target)
-        n, mean, sd = whole.agg(measure.count(), measure.mean(), measure.population_sd()).first()
-        equations = _Equations(_co_occurrences(tallies, levels, factors), factor, records, n)
-        centred = totals - records * mean
-        effects = equations.solve(centred, tolerance)
-        intercept = mean - records @ effects / n
-        share = (centred + effects) @ effects / (n * sd**2) if sd else None
-
-    described = levels.groupBy("position", "factor", "level").agg(
-        F.sum(TALLIED_ROWS).alias("records"),
-        *[Measure.of(levels, name).mean().alias(f"avg_{name}") for name in means_of],
+    singles = tallies.table.where(F.col("_grouping") < len(factors))
+    singles = singles.select("*", F.inline(_levels_of_row(factors))).drop(*factors)
+    levels = checkpoint(
+        singles.groupBy(_LEVEL).agg(
+            F.sum(TALLIED_ROWS).alias("records"),
+            *[Measure.of(singles, name).mean().alias(f"avg_{name}") for name in means_of],
+            F.sum(column(target)["total"]).cast("double").alias("total"),
+        )
+    )
+    widths = dict(levels.groupBy("factor").count().collect())
+    if not widths:
+        return Effects(levels.withColumnRenamed("total", "effect"), None, None)
+
+    whole = tallies.by(factors[0])
+    measure = Measure.of(whole, target)
+    n, mean, sd = whole.agg(measure.count(), measure.mean(), measure.population_sd()).first()
+    centred = levels.withColumn("total", F.col("total") - F.col("records") * mean)
+    is_held = F.col("factor") != max(factors, key=widths.get)
+    held = with_position(centred.where(is_held), _LEVEL, "int")
+    linked = held.unionByName(centred.where(~is_held), allowMissingColumns=True).join(
+        _co_occurrences(tallies, held, factors), _LEVEL, "left"
     )
-    with_effects = described.withColumn("effect", _at(effects, "position")).drop("position")
-    return Effects(with_effects, intercept, share)
+
+    fitted, shift = _Equations.of(checkpoint(linked), held, factors).solve(tolerance)
+    explained = fitted.agg(F.expr("sum((total + effect) * effect)")).first()[0]
+    return Effects(fitted.drop("total"), mean + shift, explained / (n * sd**2) if sd else None)
 
 
 class _Equations(NamedTuple):
-    """The normal equations with the intercept eliminated. No eigenvalue of theirs is below 1."""
+    """The normal equations with the intercept and the widest factor eliminated.
+
+    No eigenvalue of theirs is below 1. ``coupling`` and ``totals`` are the intercept's column and
+    the right-hand side from before the intercept was eliminated; its own entry leads them.
+    """
 
-    together: DataFrame
+    levels: DataFrame
     factor: np.ndarray
     records: np.ndarray
-    n: int
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        products = F.sum(F.col(TALLIED_ROWS) * _at(vector, "other"))
-        places, sums = self.together.groupBy("own").agg(products).toArrow().columns
-        result = (self.records + 1) * vector - self.records * (self.records @ vector) / self.n
-        result[places.to_numpy() - 1] += sums.to_numpy()
-        return result
-
-    def solve(self, totals: np.ndarray, tolerance: float) -> np.ndarray:
-        """The length of the residual bounds the error of every effect."""
-        effects, residual = np.zeros(len(totals)), totals
+    coupling: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, levels: DataFrame, held: DataFrame, factors: Sequence[str]) -> Self:
+        number = F.array_position(F.lit(list(factors)), F.col("factor"))
+        found = held.select("position", number, "records", "total").limit(MOST_LEVELS + 1).toArrow()
+        if len(found) > MOST_LEVELS:
+            raise ValueError(
+                f"Beside the widest, the factors have more than {MOST_LEVELS} levels; "
+                "pool the rare ones"
+            )
+        _, factor, records, totals = (c.to_numpy() for c in found.sort_by("position").columns)
+
+        widest = levels.where("position IS NULL")
+        shares = widest.selectExpr("records", "total", "inline(together)").union(
+            widest.selectExpr("records", "total", "0 AS other", "records AS rows")
+        )
+        share = F.col("rows") / (F.col("records") + 1)
+        sums = shares.groupBy("other").agg(F.sum(share), F.sum(share * F.col("total"))).toArrow()
+        _, coupling, absorbed = (c.to_numpy() for c in sums.sort_by("other").columns)
+        factor = np.unique(factor, return_inverse=True)[1]
+        return cls(levels, factor, records, coupling, np.append(0, totals) - absorbed)
+
+    def solve(self, tolerance: float) -> tuple[DataFrame, float]:
+        """The levels with their ``effect``, and by how much the intercept exceeds the mean."""
+        effects = self._held_effects(tolerance)
+        shift = float((self.totals[0] - self.coupling[1:] @ effects) / self.coupling[0])
+        kept = self.levels.drop("position", "together").schema
+
+        def fit(batch: pa.RecordBatch, held: np.ndarray, beside: np.ndarray) -> pa.RecordBatch:
+            records, position = batch["records"].to_numpy(), batch["position"].fill_null(0)
+            rest = (batch["total"].to_numpy() - records * shift - beside) / (records + 1)
+            effect = np.where(position.to_numpy() > 0, held[position.to_numpy()], rest)
+            return batch.select(kept.names).append_column("effect", pa.array(effect))
+
+        schema = StructType(kept.fields[:]).add("effect", "double")
+        return _map_levels(self.levels, effects, fit, schema), shift
+
+    def _held_effects(self, tolerance: float) -> np.ndarray:
+        """The length of the residual bounds the error of every effect, eliminated ones too."""
+        residual = self.totals[1:] - self.coupling[1:] * self.totals[0] / self.coupling[0]
+        effects = np.zeros(len(residual))
         direction, previous = effects, 1.0
         for _ in range(_MAX_PASSES):
             if np.linalg.norm(residual) <= tolerance:
@@ -103,34 +144,66 @@ class _Equations(NamedTuple):
             guess -= (np.bincount(self.factor, guess) / np.bincount(self.factor))[self.factor]
             size = residual @ guess
             direction, previous = guess + size / previous * direction, size
-            change = self.times(direction)
+            change = self._times(direction)
             step = size / (direction @ change)
             effects, residual = effects + step * direction, residual - step * change
         raise RuntimeError(f"The effects did not settle in {_MAX_PASSES} passes")
 
+    def _times(self, vector: np.ndarray) -> np.ndarray:
+        def terms(batch: pa.RecordBatch, held: np.ndarray, beside: np.ndarray) -> pa.RecordBatch:
+            position = batch["position"].fill_null(0).to_numpy()
+            others, rows = (c.to_numpy() for c in batch["together"].flatten().flatten())
+            owners = batch["together"].value_parent_indices().to_numpy()
+            absorbed = np.where(position > 0, 0, beside / (batch["records"].to_numpy() + 1))
+            sums = np.bincount(position, beside, len(held))
+            sums = sums - np.bincount(others, rows * absorbed[owners], len(held))
+            places = np.flatnonzero(sums[1:])
+            return pa.record_batch({"place": places, "term": sums[1:][places]})
+
+        needed = self.levels.select("position", "records", "together")
+        found = _map_levels(needed, vector, terms, "place bigint, term double")
+        places, sums = found.groupBy("place").sum("term").toArrow().columns
+        own, coupling = self.coupling[0], self.coupling[1:]
+        result = (self.records + 1) * vector - coupling * (coupling @ vector) / own
+        result[places.to_numpy()] += sums.to_numpy()
+        return result
 
-def _numbered_levels(tallies: Tallies, factors: Sequence[str]) -> DataFrame:
-    singles = tallies.table.where(F.col("_grouping") < len(factors))
-    named = singles.select("*", F.inline(_levels_of_row(factors))).drop(*factors)
-    return with_position(named, ["_grouping", "level"], "int")
 
+def _map_levels(
+    levels: DataFrame,
+    vector: np.ndarray,
+    step: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Give ``step`` some levels, the vector by position, and its sum over each level's rows.
+
+    The vector travels with the function. As a literal it would enter the text of the plan, of which
+    Spark keeps many copies long after the job.
+    """
+    held = np.append(0, vector)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, rows = (c.to_numpy() for c in batch["together"].flatten().flatten())
+            owners = batch["together"].value_parent_indices().to_numpy()
+            yield step(batch, held, np.bincount(owners, rows * held[others], len(batch)))
+
+    return levels.mapInArrow(run, schema)
 
-def _co_occurrences(tallies: Tallies, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """The rows that the level at position ``own`` shares with each ``other`` level."""
-    positions = Lookup.of(levels.select("factor", "level", "position"), ["factor", "level"])
+
+def _co_occurrences(tallies: Tallies, held: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """For each level, the ``rows`` that it shares with the held one at every ``other`` position."""
     pairs = tallies.table.where(F.col("_grouping") >= len(factors))
-    pairs = pairs.select(TALLIED_ROWS, _levels_of_row(factors).alias("pair"))
-    for index, name in enumerate("ab"):
-        end = pairs.withColumns({key: F.col("pair")[index][key] for key in positions.keys})
-        pairs = positions.join(end).withColumnRenamed("position", name)
-    both_ways = "inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))"
-    return checkpoint(pairs.selectExpr(TALLIED_ROWS, both_ways))
+    pair = _levels_of_row(factors)
+    both_ways = pairs.select(TALLIED_ROWS, pair.alias("pair")).selectExpr(
+        f"{TALLIED_ROWS} AS rows", "explode(array(pair, reverse(pair))) AS pair"
+    )
+    ends = both_ways.selectExpr("rows", "pair[0] AS own", *[f"pair[1].{k} AS {k}" for k in _LEVEL])
+    positions = Lookup.of(held.selectExpr(*_LEVEL, "position AS other"), _LEVEL)
+    together = F.collect_list(F.struct("other", "rows")).alias("together")
+    return positions.join(ends).select("own.*", "other", "rows").groupBy(_LEVEL).agg(together)
 
 
 def _levels_of_row(factors: Sequence[str]) -> Column:
     levels = [F.struct(F.lit(f).alias("factor"), column(f).alias("level")) for f in factors]
     return F.filter(F.array(levels), lambda level: level["level"].isNotNull())
-
-
-def _at(vector: np.ndarray, position: str) -> Column:
-    return F.element_at(array_literal(vector.tolist(), "double"), F.col(position))
