@@ -1,9 +1,10 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows, table, values
+from tests.helpers import assert_same_rows, physical_plan, rows, table, values
 from threshery.operators import grouped
 
 VALUES = {"b": [1.0, 3.0], "a": [2.0], None: [2.0], "c": [None, math.nan], "d": [9.0]}
@@ -57,3 +58,26 @@ def test_medians_are_exact_for_small_and_for_large_groups(spark, monkeypatch):
     middles = {None: (1999, 2000), 0: (4000, 4002), 1: (4001, 4003)}
     expected = {key: (a * a + b * b) / 2 for key, (a, b) in middles.items()}
     assert dict(rows(found.drop("count"))) == expected
+
+
+def test_subtotals_are_exact_for_rare_frequent_and_null_values(spark, monkeypatch):
+    monkeypatch.setattr("threshery.operators.grouped.SMALL_GROUP_ROWS", 500)
+    df = spark.range(6000).selectExpr(
+        "CASE WHEN id < 4000 THEN -1 WHEN id % 50 > 0 THEN id % 50 END AS wide",
+        "nullif(id % 3, 0) AS narrow",
+        "if(id % 7 = 0, NULL, double(id * id)) AS x",
+    )
+    groupings = [("wide", "narrow"), ("wide",), ("narrow",), ()]
+    found = grouped.subtotals_with_median(df, groupings, {"sum": F.sum("x")}, "x", "wide")
+    expected = df.cube("wide", "narrow").agg(
+        F.grouping_id(), F.count("*"), F.sum("x"), F.median("x")
+    )
+    found = found.select("wide", "narrow", "_grouping", "count", "sum", "median_x")
+    assert_same_rows(rows(found), rows(expected))
+
+
+def test_subtotals_by_the_widest_key_share_one_shuffle_of_the_rows(spark):
+    df = spark.range(600).selectExpr("id % 200 AS wide", "id % 3 AS narrow", "double(id) AS x")
+    groupings = [("wide", "narrow"), ("wide",), ()]
+    plan = physical_plan(grouped.subtotals_with_median(df, groupings, {}, "x", "wide"))
+    assert re.findall(r" (Exchange|Generate) ", plan)[:2] == ["Generate", "Exchange"]

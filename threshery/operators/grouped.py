@@ -1,5 +1,6 @@
 """Grouped summaries and leaderboards."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +12,14 @@ from threshery.operators.joins import Lookup, join_on_keys, large_groups
 from threshery.operators.numbering import with_position
 from threshery.operators.ordering import top_rows
 from threshery.operators.quantiles import exact_quantiles
-from threshery.operators.reshaping import columns_of_kind
+from threshery.operators.reshaping import columns_of_kind, for_each_grouping
+from threshery.runtime.scratch import checkpoint
+from threshery.runtime.session import shuffle_partitions
 
 # A group of up to about this many rows is sorted for its median. Larger ones are left to counting.
 SMALL_GROUP_ROWS = 20_000
+# About how many copies of rows, one for each grouping, a task can sort without spilling.
+_COPIES_PER_TASK = 2_500_000
 
 
 def group_summary(
@@ -32,15 +37,8 @@ def summary_with_median(
 
     Only the rows of small groups are sorted. Large groups shrink to sums and counts in each task.
     """
-    sized = large_groups(df, keys, most=2**62, min_rows=SMALL_GROUP_ROWS)
-    large, median = Lookup.of(sized.select(identifiers(keys)), keys), f"median_{col}"
-
-    # Spark sorts by the group to gather lists. A leading hash settles most comparisons at once.
-    in_small = large.join(df, "left_anti").withColumn("_hash", F.xxhash64(*identifiers(keys)))
-    values = F.sort_array(F.collect_list(Measure.of(df, col).double))
-    middle = "(get(_sorted, (size(_sorted) - 1) >> 1) + get(_sorted, size(_sorted) >> 1)) / 2"
-    by_sorting = group_summary(in_small, ["_hash", *keys], {**aggregates, "_sorted": values})
-    by_sorting = by_sorting.withColumn(median, F.expr(middle)).drop("_hash", "_sorted")
+    large, median = _large_keys(df, keys), f"median_{col}"
+    by_sorting = _summary_by_sorting(large.join(df, "left_anti"), keys, aggregates, col)
     if not large.size_in_bytes:
         return by_sorting
 
@@ -51,6 +49,52 @@ def summary_with_median(
     return by_sorting.unionByName(by_counting)
 
 
+def subtotals_with_median(
+    df: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    aggregates: Mapping[str, Column],
+    col: str,
+    widest: str,
+) -> DataFrame:
+    """``summary_with_median`` for each ``_grouping``, from 0, with the others' keys as null.
+
+    ``widest`` is the key with the most values; the choice changes no result. The rows of such a
+    value are shuffled once for all groupings that have the key. Only values with too many rows for
+    that, and the groupings without the key, are shuffled by group.
+    """
+    keys = ["_grouping", *dict.fromkeys(key for grouping in groupings for key in grouping)]
+    has_widest = F.col("_grouping").isin([i for i, own in enumerate(groupings) if widest in own])
+    tasks = max(shuffle_partitions(df), math.ceil(df.count() * len(groupings) / _COPIES_PER_TASK))
+    large = _large_keys(df, [widest])
+
+    # With the partitioning column among its keys, an aggregate needs no shuffle of its own.
+    in_small = large.join(df, "left_anti").withColumn("_part", F.xxhash64(column(widest)))
+    together = for_each_grouping(in_small.repartition(tasks, "_part"), groupings).where(has_widest)
+    in_place = _summary_by_sorting(together, ["_part", *keys], aggregates, col).drop("_part")
+
+    marks = Lookup(large.table.withColumn("_large", F.lit(True)), large.keys, large.size_in_bytes)
+    marked = marks.join(df, "left").withColumn(widest, F.when(F.col("_large"), column(widest)))
+    spread = for_each_grouping(checkpoint(marked.repartition(tasks)), groupings)
+    others = spread.where(F.col("_large") | ~has_widest)
+    return in_place.unionByName(summary_with_median(others, keys, aggregates, col))
+
+
+def _large_keys(df: DataFrame, keys: Sequence[str]) -> Lookup:
+    sized = large_groups(df, keys, most=2**62, min_rows=SMALL_GROUP_ROWS)
+    return Lookup.of(sized.select(identifiers(keys)), keys)
+
+
+def _summary_by_sorting(
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], col: str
+) -> DataFrame:
+    # Spark sorts by the group to gather lists. A leading hash settles most comparisons at once.
+    hashed = df.withColumn("_hash", F.xxhash64(*identifiers(keys)))
+    values = F.sort_array(F.collect_list(Measure.of(df, col).double))
+    middle = "(get(_sorted, (size(_sorted) - 1) >> 1) + get(_sorted, size(_sorted) >> 1)) / 2"
+    summary = group_summary(hashed, ["_hash", *keys], {**aggregates, "_sorted": values})
+    return summary.withColumn(f"median_{col}", F.expr(middle)).drop("_hash", "_sorted")
+
+
 def leaderboard(
     df: DataFrame,
     key: str,

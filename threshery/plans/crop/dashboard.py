@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import array_literal
-from threshery.operators.grouped import summary_with_median
-from threshery.operators.reshaping import for_each_grouping
+from threshery.operators.grouped import subtotals_with_median
 from threshery.plans.crop.rules import BUSINESS_KEY, clean_observations
 from threshery.runtime.files import join_path
-from threshery.runtime.scratch import checkpoint
-from threshery.runtime.session import shuffle_partitions
 from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table, replace_table
 
@@ -39,11 +36,8 @@ def run_dashboard(spark: SparkSession, raw_table: str, output_dir: str) -> DataF
         "total_production": F.expr("coalesce(sum(production), 0)"),
         "total_area": F.expr("coalesce(sum(hundredths), 0) / 100"),
     }
-    # Every row is about to become sixteen, so the input's own partitions would be too large.
-    spread = numbers.repartition(shuffle_partitions(numbers))
-    rows, keys = for_each_grouping(checkpoint(spread), _LEVELS), ["_grouping", *BUSINESS_KEY]
     names = array_literal(["+".join(level) or "total" for level in _LEVELS], "string")
-    cube = summary_with_median(rows, keys, aggregates, "yield").select(
+    cube = subtotals_with_median(numbers, _LEVELS, aggregates, "yield", widest="state").select(
         names[F.col("_grouping")].alias("level"),
         *BUSINESS_KEY,
         *("count", "avg_yield", "median_yield", "total_production", "total_area"),
