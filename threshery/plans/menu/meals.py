@@ -5,17 +5,20 @@ nutrients, and each cell knows the range of its items and the least salty and su
 dish tries these picks for the pairs of cells whose ranges could complete it, which settles most
 dishes. The others look inside just those pairs on a finer grid, and at last at exact labels. So
 every main dish that has any balanced meal gets one.
+
+Main dishes with the same label share one search. A grid is built only inside the cells that some
+search still has open, and the search itself moves nothing but numbers.
 """
 
 from functools import reduce
-from itertools import pairwise, permutations, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshery.functions.columns import all_of, any_of
 from threshery.operators.cleaning import complete_rows
-from threshery.operators.joins import Lookup
+from threshery.operators.joins import Lookup, total_bytes
 from threshery.plans.menu.labels import contradictions
 from threshery.plans.menu.nutrition import NUTRIENTS
 from threshery.runtime.scratch import checkpoint, checkpoint_with_metrics
@@ -41,6 +44,7 @@ _NOISE = 1e-9
 # Cells per nutrient on each grid. After the last, a cell holds one exact label.
 _GRIDS = (3, 9, 27, 81, 243)
 _EXTRAS = ("side", "drink")
+_SEARCH = ("label", "side_cell", "drink_cell")
 
 
 def balanced_meals(menu: DataFrame) -> DataFrame:
@@ -52,32 +56,36 @@ def balanced_meals(menu: DataFrame) -> DataFrame:
     # Few rows stand for much work here, so Spark must not size the tasks by their bytes.
     tasks = shuffle_partitions(menu)
     items = checkpoint(_usable_items(menu).repartition(tasks, "row_id"))
-    cells = Lookup.of(_cells(items.where("course != 'main'")), ["parent"])
-    any_drink = F.struct([F.lit(amount).alias(end) for end, amount in _WIDEST.items()])
-    searches = items.where("course = 'main'").select(
-        "row_id",
-        "vegetarian",
-        _item().alias("main"),
+    mains = items.where("course = 'main'").withColumn("label", F.xxhash64("vegetarian", *_MOST))
+    labels = mains.select(
+        "label",
+        *[F.col(name).alias(f"main_{name}") for name in _MOST],
         *[F.xxhash64(F.lit(course), "vegetarian").alias(f"{course}_cell") for course in _EXTRAS],
-        any_drink.alias("drink"),
+        *[F.lit(amount).alias(f"drink_{end}") for end, amount in _WIDEST.items()],
     )
+    searches = checkpoint(labels.repartition(tasks, "label").distinct())
 
-    meals = []
+    best, picks = [], []
     for level in range(len(_GRIDS) + 1):
-        found = Lookup.of(_best_meals(_look_inside(searches, cells, level)), ["row_id"])
-        meals.append(found.table)
-        unsettled = _look_inside(found.join(searches, "left_anti"), cells, level).drop("side")
+        cells, level_picks = _cells(items.where("course != 'main'"), searches, level)
+        found = Lookup.of(_best_meals(searches, cells), ["label"])
+        best.append(found.table.withColumn("level", F.lit(level)))
+        picks.append(level_picks.withColumn("level", F.lit(level)))
+        unsettled = found.join(searches, "left_anti")
+        if not found.is_small:
+            unsettled = unsettled.repartition(tasks, *_SEARCH)
         # A few hard dishes keep most of the pairs, so pairs are dealt out and not dishes.
-        dealt = unsettled.repartition(tasks, "row_id", "side_cell", "drink_cell")
+        dealt = _look_inside(unsettled, cells).select(labels.columns).repartition(tasks, *_SEARCH)
         searches, left = checkpoint_with_metrics(dealt, pairs=F.count("*"))
         if not left.pairs:
             break
 
+    meals = _with_items(mains, *(reduce(DataFrame.unionByName, parts) for parts in (best, picks)))
     names = product(["main", *_EXTRAS], ["row_id", "item"])
-    return reduce(DataFrame.unionByName, meals).select(
+    return meals.select(
         *[F.col(f"{course}.{name}").alias(f"{course}_{name}") for course, name in names],
         "vegetarian",
-        *[_total(name).alias(name) for name in NUTRIENTS],
+        *[F.expr(f"main.{name} + side.{name} + drink.{name} AS {name}") for name in NUTRIENTS],
     )
 
 
@@ -95,51 +103,79 @@ def _usable_items(menu: DataFrame) -> DataFrame:
     return usable.select("row_id", "item", *NUTRIENTS, course.alias("course"), vegetarian)
 
 
-def _cells(extras: DataFrame) -> DataFrame:
-    """The occupied cells of every grid, for each course and diet, with their ranges and picks."""
+def _cells(extras: DataFrame, searches: DataFrame, level: int) -> tuple[Lookup, DataFrame]:
+    """A grid's occupied cells inside the open ones, with their amounts; and their whole picks."""
     places = [[F.floor(F.col(n) / most * grid) for n, most in _MOST.items()] for grid in _GRIDS]
     ids = [F.xxhash64("course", "vegetarian", *place) for place in [[], *places, list(_MOST)]]
-    path = [F.struct(parent.alias("parent"), cell.alias("cell")) for parent, cell in pairwise(ids)]
     for_each_diet = F.explode(F.array_distinct(F.array("vegetarian", F.lit(False))))
-    placed = extras.withColumn("vegetarian", for_each_diet).select(
-        "*", F.posexplode(F.array(path)).alias("level", "step")
-    )
+    placed = extras.withColumn("vegetarian", for_each_diet).withColumn("parent", ids[level])
+    still_open = searches.select(F.explode(F.array("side_cell", "drink_cell")).alias("parent"))
+    inside = Lookup.of(still_open.distinct(), ["parent"]).join(placed, "left_semi")
+
     used_up = sum(F.col(name) / most for name, most in MEAL_LIMITS.items())
-    return placed.groupBy("level", "step.parent", "step.cell").agg(
+    cells = inside.groupBy(ids[level + 1].alias("cell"), "parent").agg(
         *[F.min(name).alias(f"low_{name}") for name in _MOST],
         *[F.max(name).alias(f"high_{name}") for name in _LEAST],
         F.min_by(_item(), F.struct(used_up, "row_id")).alias("pick"),
     )
+    place = F.xxhash64("parent", "cell").alias("place")
+    cells = cells.select("*", place, *[f"pick.{name}" for name in ["row_id", *_MOST]])
+    cells, measured = checkpoint_with_metrics(cells, size=total_bytes(cells.drop("pick")))
+    return Lookup(cells.drop("pick"), ["parent"], measured.size), cells.select("place", "pick")
 
 
-def _look_inside(searches: DataFrame, cells: Lookup, level: int) -> DataFrame:
+def _look_inside(searches: DataFrame, cells: Lookup) -> DataFrame:
     """Replace each pair of cells by the pairs inside it that might still complete its main dish."""
-    finer = Lookup(cells.table.where(F.col("level") == level), cells.keys, cells.size_in_bytes)
-    # The join tests many pairs, so its condition only compares columns that are ready.
-    overlaps = [f"high_{name} >= need_{name}" for name in _LEAST]
-    overlaps += [f"low_{name} <= room_{name}" for name in _MOST]
-    for course, other in permutations(_EXTRAS):
-        kept = searches.drop(course, f"{course}_cell").columns
-        outer = searches.selectExpr(
-            *kept,
-            f"{course}_cell AS parent",
-            *[f"{x - _NOISE}D - main.{n} - {other}.high_{n} need_{n}" for n, x in _LEAST.items()],
-            *[f"{x + _NOISE}D - main.{n} - {other}.low_{n} room_{n}" for n, x in _MOST.items()],
-        )
-        searches = finer.join(outer).where(" AND ".join(overlaps)).select(
-            *kept, F.col("cell").alias(f"{course}_cell"), F.struct(*_WIDEST, "pick").alias(course)
-        )
-    return searches
-
-
-def _best_meals(searches: DataFrame) -> DataFrame:
-    """Each main dish's best balanced meal among the picks of its pairs of cells."""
-    meals = searches.withColumns({course: F.col(f"{course}.pick") for course in _EXTRAS})
+    sides = _open(_with_needs(searches, "drink"), cells, "side")
+    sides = sides.where(_meets_needs("side_low", "side_high"))
+    pairs = _open(_with_needs(sides, "side"), cells, "drink")
+    return pairs.where(_meets_needs("drink_low", "drink_high"))
+
+
+def _best_meals(searches: DataFrame, cells: Lookup) -> DataFrame:
+    """Each label's best balanced meal among the picks inside its pairs of cells."""
+    sides = _open(_with_needs(searches, "drink"), cells, "side").where(_meets_needs("side", "side"))
+    meals = _open(sides, cells, "drink").where(_is_balanced())
     misses = sum((_total(name) / grams - 1) ** 2 for name, grams in MEAL_TARGETS.items())
     used_up = sum(_total(name) / most for name, most in MEAL_LIMITS.items())
-    order = F.struct(misses + LIMIT_WEIGHT * used_up, F.array("side.row_id", "drink.row_id"))
-    best = F.min_by(F.struct("vegetarian", "main", *_EXTRAS), order).alias("best")
-    return meals.where(_is_balanced()).groupBy("row_id").agg(best).select("row_id", "best.*")
+    cost = (misses + LIMIT_WEIGHT * used_up).alias("cost")
+    best = F.min(F.struct(cost, "side_row_id", "drink_row_id", "side_place", "drink_place"))
+    return meals.groupBy("label").agg(best.alias("best")).select("label", "best.*")
+
+
+def _open(searches: DataFrame, cells: Lookup, course: str) -> DataFrame:
+    """Replace the cell of one course by each cell inside it, in columns named after the course."""
+    names = {name: f"{course}_{name}" for name in cells.table.drop("parent").columns}
+    finer = Lookup(cells.table.withColumnsRenamed(names), cells.keys, cells.size_in_bytes)
+    outer = searches.withColumnRenamed(f"{course}_cell", "parent").drop(*names.values())
+    return finer.join(outer).drop("parent")
+
+
+def _with_needs(searches: DataFrame, other: str) -> DataFrame:
+    """Add the least and the most that a course may bring beside the main dish and the ``other``."""
+    needs = {f"need_{n}": f"{x - _NOISE}D - main_{n} - {other}_high_{n}" for n, x in _LEAST.items()}
+    needs |= {f"room_{n}": f"{x + _NOISE}D - main_{n} - {other}_low_{n}" for n, x in _MOST.items()}
+    return searches.withColumns({name: F.expr(amount) for name, amount in needs.items()})
+
+
+def _meets_needs(low: str, high: str) -> str:
+    # The join tests many pairs, so its condition only compares columns that are ready.
+    overlaps = [f"{high}_{name} >= need_{name}" for name in _LEAST]
+    return " AND ".join(overlaps + [f"{low}_{name} <= room_{name}" for name in _MOST])
+
+
+def _with_items(mains: DataFrame, best: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each main dish with the side and the drink that are ``best`` for its label."""
+    meal = F.struct("vegetarian", _item().alias("main"), "level", "side_place", "drink_place")
+    first = F.min_by(meal, F.struct("level", "cost", "side_row_id", "drink_row_id")).alias("meal")
+    chosen = Lookup.of(best, ["label"])
+    meals = chosen.join(mains).groupBy("row_id").agg(first).select("meal.*")
+    places = chosen.table.selectExpr("level", "explode(array(side_place, drink_place)) AS place")
+    used = Lookup.of(picks.join(places.distinct(), ["level", "place"]), ["level", "place"])
+    for course in _EXTRAS:
+        meals = used.join(meals.withColumnRenamed(f"{course}_place", "place"))
+        meals = meals.withColumnRenamed("pick", course).drop("place")
+    return meals
 
 
 def _is_balanced() -> Column:
@@ -147,7 +183,7 @@ def _is_balanced() -> Column:
 
 
 def _total(nutrient: str) -> Column:
-    return F.expr(f"main.{nutrient} + side.{nutrient} + drink.{nutrient}")
+    return F.expr(f"main_{nutrient} + side_{nutrient} + drink_{nutrient}")
 
 
 def _item() -> Column:
