@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -127,6 +128,19 @@ def test_states_beyond_the_broadcast_are_joined_with_a_salt(spark, set_conf, lim
     assert_same_rows(rows(found), [(i, *scores(text)) for i, text in enumerate(scored)])
 
 
+def test_ngrams_beyond_the_broadcast_do_not_become_a_row_each(spark, no_broadcasts, monkeypatch):
+    rng = random.Random(0)
+    learnt = [patterned(rng) for _ in range(300)]
+    model = train_suffix_tree(documents(spark, learnt))
+    monkeypatch.setattr("threshery.llm.suffix_tree._BUCKET_ROWS", 128)
+    assert model.weights.count() > 2 * 128
+    scored = [*learnt, *["a b c"] * 300, None, "never seen"]
+    found = model.score(documents(spark, scored))
+    assert not re.search(r"Generate \w+\(rare_ngrams", physical_plan(found))
+    scores = cache(PlainTree(learnt).scores)
+    assert_same_rows(rows(found), [(i, *scores(text)) for i, text in enumerate(scored)])
+
+
 def test_words_too_rare_for_the_tree_keep_their_exact_counts(spark):
     texts = ["a b a", "b c", None]
     model = train_suffix_tree(documents(spark, texts), min_count=4)

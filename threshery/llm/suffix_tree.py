@@ -8,7 +8,8 @@ All training text is counted, one n-gram length per pass, and n-grams go by 64-b
 that they need is the same for a corpus of any size, so neither the tree nor the vocabulary has a
 bound, and both stay tables. Their most common entries are broadcast and all others are scored by
 joins; which way an entry takes changes no score. What was rare in training may be everywhere in the
-scored texts, so those joins spread hot keys.
+scored texts, so those joins spread hot keys. The larger the tree, the more of a text's n-grams miss
+the broadcast, so they travel to their weights in arrays and never become a row each.
 """
 
 import math
@@ -24,11 +25,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.llm.batches import Words, lists_of, split_words, text_slices, utf8
+from threshery.llm.batches import Words, lists_of, row_slices, split_words, text_slices, utf8
 from threshery.llm.corpus import whole_text
 from threshery.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     DEFAULT_BROADCAST_LIMIT,
+    Lookup,
     find_hot_keys,
     spread_join,
 )
@@ -45,9 +47,10 @@ _ID_BITS = 32
 _BROADCAST_WORD_BYTES = 64
 # The seed of Spark's ``xxhash64``, so that a word has the same key in tables and in arrays.
 _WORD_SEED = 42
-# About how many partial counts of n-grams a task adds up at a time.
+# About how many n-grams a task adds up, or looks up, at a time.
 _BUCKET_ROWS = 1 << 19
 _MOST_SIEVE_CELLS = 1 << 21
+_BUCKET = "bucket bigint, key array<bigint>"
 _NGRAMS = "key bigint, context bigint, suffix bigint, count bigint"
 _SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
 _RARE_WORDS = "rare_words array<struct<word: string, times: bigint>>"
@@ -80,16 +83,15 @@ class SuffixTree:
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         slot = F.monotonically_increasing_id()
-        partial = stage(self._score_frequent(texts).withColumn("slot", slot))
+        is_common = _is_common(self.weights, 16)
+        partial = stage(self._score_frequent(texts, is_common).withColumn("slot", slot))
 
         words = _joined(partial.select("slot", F.inline("rare_words")), self.vocabulary, "word")
-        ngrams = _joined(partial.select("slot", F.inline("rare_ngrams")), self.weights, "key")
+        ngrams = _weighed(partial.select("slot", "rare_ngrams"), self.weights.where(~is_common))
         added = ["known", "gain", "in_context"]
         rare = (
             words.selectExpr("slot", "times AS known", "times * log10(count + 1) AS gain")
-            .unionByName(
-                ngrams.selectExpr("slot", "times * weight AS in_context"), allowMissingColumns=True
-            )
+            .unionByName(ngrams, allowMissingColumns=True)
             .groupBy("slot")
             .agg(*(F.sum(name).alias(name) for name in added))
         )
@@ -101,10 +103,10 @@ class SuffixTree:
             (F.col("score") + F.col("gain") + F.col("in_context")).alias("score"),
         )
 
-    def _score_frequent(self, texts: DataFrame) -> DataFrame:
+    def _score_frequent(self, texts: DataFrame, is_common: Column) -> DataFrame:
         """Score texts by what is broadcast, and list the words and n-grams that need a join."""
         total, longer = self.train_tokens + self.distinct_tokens + 1, self.max_context
-        common = _most_common(self.weights, 16).select("key", "weight").toArrow().sort_by("key")
+        common = self.weights.where(is_common).select("key", "weight").toArrow().sort_by("key")
         shared = texts.sparkSession.sparkContext.broadcast(
             (
                 self.frequent_words,
@@ -169,7 +171,7 @@ def train_suffix_tree(
     )
     frequent = vocabulary.where(F.col("count") >= min_count)
     short = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    words, counts = _most_common(short, _BROADCAST_WORD_BYTES + 16).toArrow().columns
+    words, counts = short.where(_is_common(short, _BROADCAST_WORD_BYTES + 16)).toArrow().columns
 
     unigrams = frequent.selectExpr("xxhash64(word) AS key", "bigint(NULL) AS suffix", "count")
     levels = [unigrams]
@@ -311,7 +313,11 @@ def _sifted_ngrams(tokens: Words, predicted: np.ndarray, longer: int, sieve: np.
 
 
 def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, known).fill_null(_ABSENT).to_numpy()
+    """Where each distinct value is among the known, by a hash table of the few values alone."""
+    found = pc.index_in(known, values).fill_null(len(values)).to_numpy()
+    places = np.full(len(values) + 1, _ABSENT)
+    places[found] = np.arange(len(known))
+    return places[:-1]
 
 
 def _sorted_places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -329,15 +335,66 @@ def _joined(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return spread_join(rows, facts, [key], find_hot_keys(rows, [key]))
 
 
-def _most_common(table: DataFrame, row_bytes: int) -> DataFrame:
-    """The rows with the highest ``count``, as far as they fit the broadcast limit."""
+def _weighed(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """What the ``rare_ngrams`` of each ``slot`` add to its score, as parts of ``in_context``.
+
+    N-grams meet the weights in buckets of keys. A bucket that many of them ask for, as that of a
+    hot key, is copied until each copy serves about as many as a task looks up at a time.
+    """
+    step = _BUCKET_ROWS
+    n_buckets = weights.count() // step + 1
+
+    def pack_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(pc.list_value_length(batch["rare_ngrams"]), step // 4):
+                slots, ngrams = batch[rows].columns
+                keys, times = ngrams.flatten().flatten()
+                slots = np.repeat(slots.to_numpy(), ngrams.value_lengths().to_numpy())
+                mentions = pa.record_batch({"key": keys, "times": times, "slot": slots})
+                yield _in_buckets(mentions, n_buckets)
+
+    def pack_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_in_buckets(batch, n_buckets) for batch in batches)
+
+    mentions = texts.mapInArrow(pack_mentions, f"{_BUCKET}, times array<long>, slot array<long>")
+    known = weights.select("key", "weight")
+    known = known.mapInArrow(pack_weights, f"{_BUCKET}, weight array<double>")
+    demand = mentions.groupBy("bucket").agg(F.ceil(F.sum(F.size("key")) / step).alias("copies"))
+    both = mentions.unionByName(known.withColumnRenamed("key", "known"), allowMissingColumns=True)
+    salts = "if(slot IS NULL, sequence(0L, copies - 1), array(pmod(xxhash64(slot[0]), copies)))"
+    salted = Lookup.of(demand, ["bucket"]).join(both).withColumn("_salt", F.explode(F.expr(salts)))
+    return salted.groupBy("bucket", "_salt").applyInArrow(_look_up, "slot long, in_context double")
+
+
+def _in_buckets(entries: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """A row for each ``bucket`` of keys, with every column of its entries as an array."""
+    bucket = entries["key"].to_numpy() % n_buckets
+    buckets, sizes = np.unique(bucket, return_counts=True)
+    ordered = entries.take(bucket.argsort(stable=True))
+    lists = [lists_of(values, sizes) for values in ordered.columns]
+    return pa.record_batch([buckets, *lists], ["bucket", *entries.column_names])
+
+
+def _look_up(bucket: pa.Table) -> pa.Table:
+    names = ("key", "times", "slot", "known", "weight")
+    keys, times, slots, known, weights = (pc.list_flatten(bucket[n]).to_numpy() for n in names)
+    order = known.argsort()
+    places = _sorted_places(keys, known[order])
+    found = places != _ABSENT
+    slots, codes = np.unique(slots[found], return_inverse=True)
+    sums = np.bincount(codes, times[found] * weights[order[places[found]]])
+    return pa.table({"slot": slots, "in_context": sums.astype(np.float64)})
+
+
+def _is_common(table: DataFrame, row_bytes: int) -> Column:
+    """Whether a row is among those with the highest ``count`` that fit the broadcast limit."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
     room = int(limit or DEFAULT_BROADCAST_LIMIT) // row_bytes
     # Counts that add up to n have fewer than sqrt(2n) distinct values.
     histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
     counts, rows = histogram.sort_by([("count", "descending")]).columns
     too_many = counts.to_numpy()[np.cumsum(rows.to_numpy()) > room]
-    return table.where(F.col("count") > int(too_many.max(initial=0)))
+    return F.col("count") > int(too_many.max(initial=0))
 
 
 def _successors(unigrams: DataFrame, ngrams: DataFrame, discount: float) -> DataFrame:
