@@ -2,6 +2,9 @@
 
 import csv
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -98,6 +101,29 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark):
+    """Counters of the jobs that the block runs, filled in when it ends."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # Spark forgets skipped stages first, and they did no work.
+        if context.statusTracker().getStageInfo(stage_id):
+            stage = scala.statusStore().lastStageAttempt(stage_id)
+            totals.update(
+                rows_read=stage.inputRecords(),
+                rows_shuffled=stage.shuffleWriteRecords(),
+                bytes_shuffled=stage.shuffleWriteBytes(),
+            )
+
+
 def assert_matches_sql(answer, query, data_dir, datasets=DATASETS):
     """Compare an Arrow table with what DuckDB makes of the query's SQL, in types and in rows."""
     connection = duckdb_over(data_dir, datasets)

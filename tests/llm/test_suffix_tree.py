@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from tests.helpers import assert_same_rows, physical_plan, rows
+from tests.helpers import assert_same_rows, physical_plan, rows, work_done
 from tests.llm.texts import ascii_lower, documents, words_of
 from threshery.llm import queries
 from threshery.llm.suffix_tree import train_suffix_tree
@@ -141,6 +141,24 @@ def test_ngrams_beyond_the_broadcast_do_not_become_a_row_each(spark, no_broadcas
     assert_same_rows(rows(found), [(i, *scores(text)) for i, text in enumerate(scored)])
 
 
+def test_a_pair_of_common_words_is_shuffled_in_less_room_than_its_two_keys(spark):
+    rng = random.Random(0)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(1000)) for _ in range(300)]
+    with work_done(spark) as work:
+        model = train_suffix_tree(documents(spark, texts), max_context=1)
+    assert 0 < work["bytes_shuffled"] < 11 * model.train_tokens
+
+
+def test_counts_are_whole_when_only_some_keys_are_numbered(spark, monkeypatch):
+    monkeypatch.setattr("threshery.llm.suffix_tree._MOST_NUMBERED_KEYS", 4)
+    rng = random.Random(0)
+    texts = [*(patterned(rng) for _ in range(300)), *[None, "", " "] * 3]
+    docs, plain = documents(spark, texts), PlainTree(texts * 2)
+    expected = [(i, *plain.scores(text)) for i, text in enumerate(texts)]
+    twice = docs.union(docs)
+    assert_same_rows(rows(train_suffix_tree(twice).score(twice)), expected * 2)
+
+
 def test_words_too_rare_for_the_tree_keep_their_exact_counts(spark):
     texts = ["a b a", "b c", None]
     model = train_suffix_tree(documents(spark, texts), min_count=4)

@@ -50,7 +50,13 @@ _WORD_SEED = 42
 # About how many n-grams a task adds up, or looks up, at a time.
 _BUCKET_ROWS = 1 << 19
 _MOST_SIEVE_CELLS = 1 << 21
+_MOST_NUMBERED_KEYS = 1 << 20
 _BUCKET = "bucket bigint, key array<bigint>"
+_PARTS = ["context", "suffix"]
+_PARTIAL_COUNTS = (
+    "bucket bigint, count array<int>, "
+    "context array<int>, context_key array<bigint>, suffix array<int>, suffix_key array<bigint>"
+)
 _NGRAMS = "key bigint, context bigint, suffix bigint, count bigint"
 _SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
 _RARE_WORDS = "rare_words array<struct<word: string, times: bigint>>"
@@ -229,36 +235,80 @@ def _extensions(
 
     ``context`` is the key of an n-gram without its last word, and ``suffix`` without its first.
     Both are frequent if it is, so no others need counting. Partial counts travel as arrays, one for
-    each bucket of keys, which costs far less than a row for each.
+    each bucket of keys, which costs far less than a row for each. A part that is among the most
+    common travels as its place in their list, which is half as wide as its key.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(_sieve(frequent))
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    sieve, numbered = broadcast(_sieve(frequent)), broadcast(_numbered_keys(frequent))
     n_buckets = max(shuffle_partitions(texts), math.ceil(n_tokens / _BUCKET_ROWS))
-    names = ["context", "suffix", "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            keys, rows = next(islice(_ngram_keys(_tokens(batch["text"])[0]), length - 1, None))
-            passed = _passes(keys, shared.value)
-            starts = np.flatnonzero(passed[:-1] & passed[1:] & (rows[:-1] == rows[1:]))
-            longer = _combined(keys[starts], keys[starts + 1])
-            distinct, codes, counts = np.unique(longer, return_inverse=True, return_counts=True)
-            start = np.empty_like(distinct)
-            start[codes] = starts
-            # A bucket is a range of keys, so the sorted keys are grouped by bucket already.
-            buckets, sizes = np.unique((distinct >> 32) * n_buckets >> 32, return_counts=True)
-            lists = [lists_of(values, sizes) for values in (keys[start], keys[start + 1], counts)]
-            yield pa.record_batch([buckets, *lists], ["bucket", *names])
+            parts, pairs = _adjacent_pairs(batch["text"], length, sieve.value)
+            yield _partial_counts(parts, pairs, numbered.value, n_buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        partial = pa.table({name: pc.list_flatten(bucket[name]) for name in names})
-        sums = partial.group_by(names[:2], use_threads=False).aggregate([("count", "sum")])
+        parts = {part: _part_keys(bucket, part, numbered.value) for part in _PARTS}
+        partial = pa.table({**parts, "count": pc.list_flatten(bucket["count"])})
+        sums = partial.group_by(_PARTS, use_threads=False).aggregate([("count", "sum")])
         sums = sums.filter(pc.greater_equal(sums["count_sum"], min_count))
-        context, suffix, counts = (sums[name].to_numpy() for name in (*names[:2], "count_sum"))
-        return pa.table([_combined(context, suffix), context, suffix, counts], ["key", *names])
+        context, suffix, counts = (sums[name].to_numpy() for name in (*_PARTS, "count_sum"))
+        keys = _combined(context, suffix)
+        return pa.table([keys, context, suffix, counts], ["key", *_PARTS, "count"])
+
+    return texts.mapInArrow(count, _PARTIAL_COUNTS).groupBy("bucket").applyInArrow(add_up, _NGRAMS)
+
+
+def _numbered_keys(frequent: DataFrame) -> np.ndarray:
+    """The keys with the highest counts, in order. There is a fixed bound on their number."""
+    common = frequent.where(_is_common(frequent, 8, _MOST_NUMBERED_KEYS))
+    return np.sort(common.select("key").toArrow()["key"].to_numpy())
+
+
+def _adjacent_pairs(
+    texts: pa.Array, length: int, sieve: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The keys of the n-grams that pass the sieve, and the ``count`` of each pair of neighbours.
 
-    arrays = ", ".join(f"{name} array<bigint>" for name in names)
-    partial_counts = texts.mapInArrow(count, f"bucket bigint, {arrays}")
-    return partial_counts.groupBy("bucket").applyInArrow(add_up, _NGRAMS)
+    A pair's ``context`` and ``suffix`` are places among those keys. Pairs are sorted by both.
+    """
+    keys, rows = next(islice(_ngram_keys(_tokens(texts)[0]), length - 1, None))
+    passed = np.flatnonzero(_passes(keys, sieve))
+    adjacent = (np.diff(passed) == 1) & (np.diff(rows[passed]) == 0)
+    keys, codes = np.unique(keys[passed], return_inverse=True)
+    pairs, counts = np.unique((codes[:-1] << _ID_BITS | codes[1:])[adjacent], return_counts=True)
+    context, suffix = (part.astype(np.int32) for part in np.divmod(pairs, 1 << _ID_BITS))
+    return keys, {"context": context, "suffix": suffix, "count": counts.astype(np.int32)}
+
+
+def _partial_counts(
+    keys: np.ndarray, pairs: dict[str, np.ndarray], numbered: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """A row for each bucket of pairs. Only a part that has no place in ``numbered`` sends its key.
+
+    Pairs keep their order within a bucket, so equal contexts form runs, which compress well.
+    """
+    bucket = _combined(keys[pairs["context"]], keys[pairs["suffix"]]) % n_buckets
+    buckets, sizes = np.unique(bucket, return_counts=True)
+    order, rows = pc.sort_indices(bucket).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    places = _sorted_places(keys, numbered).astype(np.int32)
+    columns = {"bucket": buckets, "count": lists_of(pairs["count"][order], sizes)}
+    for part in _PARTS:
+        codes = pairs[part][order]
+        absent = places[codes] == _ABSENT
+        n_absent = np.bincount(rows[absent], minlength=len(sizes))
+        columns[part] = lists_of(places[codes], sizes)
+        columns[f"{part}_key"] = lists_of(keys[codes[absent]], n_absent)
+    return pa.record_batch(columns)
+
+
+def _part_keys(partial_counts: pa.Table, part: str, numbered: np.ndarray) -> np.ndarray:
+    """The key of each pair's context or suffix, whichever way it travelled."""
+    places = pc.list_flatten(partial_counts[part]).to_numpy()
+    keys, absent = np.empty(len(places), np.int64), places == _ABSENT
+    keys[~absent] = numbered[places[~absent]]
+    keys[absent] = pc.list_flatten(partial_counts[f"{part}_key"]).to_numpy()
+    return keys
 
 
 def _ngram_keys(tokens: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -386,10 +436,10 @@ def _look_up(bucket: pa.Table) -> pa.Table:
     return pa.table({"slot": slots, "in_context": sums.astype(np.float64)})
 
 
-def _is_common(table: DataFrame, row_bytes: int) -> Column:
+def _is_common(table: DataFrame, row_bytes: int, most_rows: float = math.inf) -> Column:
     """Whether a row is among those with the highest ``count`` that fit the broadcast limit."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-    room = int(limit or DEFAULT_BROADCAST_LIMIT) // row_bytes
+    room = min(int(limit or DEFAULT_BROADCAST_LIMIT) // row_bytes, most_rows)
     # Counts that add up to n have fewer than sqrt(2n) distinct values.
     histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
     counts, rows = histogram.sort_by([("count", "descending")]).columns
