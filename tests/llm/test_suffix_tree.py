@@ -159,6 +159,24 @@ def test_counts_are_whole_when_only_some_keys_are_numbered(spark, monkeypatch):
     assert_same_rows(rows(train_suffix_tree(twice).score(twice)), expected * 2)
 
 
+def test_an_ngram_is_shuffled_fewer_than_four_times_on_the_way_to_its_weight(spark):
+    rng = random.Random(0)
+    texts = [" ".join(f"w{rng.randrange(30)}" for _ in range(1000)) for _ in range(300)]
+    with work_done(spark) as work:
+        model = train_suffix_tree(documents(spark, texts), max_context=2, min_divergence=0)
+    assert 0 < work["rows_shuffled"] < 4 * model.weights.count()
+
+
+@pytest.mark.parametrize("max_context", [0, 2])
+def test_a_context_that_does_not_diverge_meets_a_limit_of_zero(spark, max_context):
+    endings = ["x"] * 5 + ["y"] * 7 + ["z"] * 11
+    texts = [f"{first} m {last}" for first in "abbccc" for last in endings]
+    docs, plain = documents(spark, texts), PlainTree(texts, max_context, min_divergence=0)
+    model = train_suffix_tree(docs, max_context, min_divergence=0)
+    assert model.states.count() == len(plain.states)
+    assert_same_rows(rows(model.score(docs)), [(i, *plain.scores(t)) for i, t in enumerate(texts)])
+
+
 def test_words_too_rare_for_the_tree_keep_their_exact_counts(spark):
     texts = ["a b a", "b c", None]
     model = train_suffix_tree(documents(spark, texts), min_count=4)

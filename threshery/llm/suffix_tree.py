@@ -179,17 +179,19 @@ def train_suffix_tree(
     short = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
     words, counts = short.where(_is_common(short, _BROADCAST_WORD_BYTES + 16)).toArrow().columns
 
-    unigrams = frequent.selectExpr("xxhash64(word) AS key", "bigint(NULL) AS suffix", "count")
+    unigrams = stage(frequent.selectExpr("xxhash64(word) AS key", "count"))
     levels = [unigrams]
     for length in range(1, max_context + 1):
-        levels.append(stage(_extensions(texts, levels[-1], length, found.tokens, min_count)))
-    no_ngrams = docs.sparkSession.createDataFrame([], _NGRAMS).limit(0)
+        longer = stage(_extensions(texts, levels[-1], length, found.tokens, min_count))
+        levels.append(longer.withColumn("is_longest", F.lit(length == max_context)))
+    no_ngrams = docs.sparkSession.createDataFrame([], f"{_NGRAMS}, is_longest boolean").limit(0)
     ngrams = reduce(DataFrame.union, levels[1:], no_ngrams)
 
-    root = (F.col("count") + 1) / (found.tokens + found.distinct + 1)
-    unigrams = unigrams.withColumns({"total": F.lit(found.tokens), "probability": root})
-    successors = stage(_successors(unigrams, ngrams, discount))
-    states = stage(_retained_contexts(successors, max_context, min_divergence))
+    smoothing = _Smoothing(discount, found.tokens + found.distinct + 1)
+    unigrams = unigrams.withColumn("suffix_count", F.lit(found.tokens))
+    successors = stage(_successors(unigrams, ngrams))
+    contexts = stage(_tested_contexts(unigrams, successors, smoothing, min_divergence))
+    states = stage(_retained_contexts(contexts, max_context))
     return SuffixTree(
         vocabulary,
         found.tokens,
@@ -197,8 +199,8 @@ def train_suffix_tree(
         words.combine_chunks(),
         counts.to_numpy(),
         max_context,
-        states,
-        stage(_weights(successors, states)),
+        states.select("context", "total", "log_backoff"),
+        stage(_weights(successors, states, smoothing)),
     )
 
 
@@ -447,54 +449,84 @@ def _is_common(table: DataFrame, row_bytes: int, most_rows: float = math.inf) ->
     return F.col("count") > int(too_many.max(initial=0))
 
 
-def _successors(unigrams: DataFrame, ngrams: DataFrame, discount: float) -> DataFrame:
-    """Add each n-gram's ``probability``, its context's ``total``, and the same of its suffix."""
-    contexts = ngrams.unionByName(unigrams, allowMissingColumns=True).selectExpr(
-        "key AS context", "suffix AS parent", "count AS total"
-    )
-    probability = (F.col("count") - discount) / F.col("total")
-    own = stage(_joined(ngrams, contexts, "context").withColumn("probability", probability))
-    suffixes = own.unionByName(unigrams, allowMissingColumns=True).selectExpr(
-        "key AS suffix",
-        "count AS suffix_count",
-        "total AS suffix_total",
-        "probability AS in_suffix",
-    )
-    return _joined(own, suffixes, "suffix")
+@dataclass(frozen=True)
+class _Smoothing:
+    """The probability that one of ``n`` frequent successors comes next, by their summed counts."""
 
+    discount: float
+    root_total: int
 
-def _retained_contexts(successors: DataFrame, max_context: int, min_divergence: float) -> DataFrame:
-    """Test each context on its frequent successors, with all other words as one more outcome."""
-    total, suffix_total = F.col("total"), F.col("suffix_total")
+    def after_context(self, n: Column | int = 1) -> Column:
+        return (F.col("count") - n * self.discount) / F.col("total")
 
-    def term(count: Column, suffix_count: Column) -> Column:
-        share, expected = count / total, suffix_count / suffix_total
-        return F.when(count > 0, share * F.log(share / expected)).otherwise(0)
+    def after_suffix(self, n: Column | int = 1) -> Column:
+        count = F.col("suffix_count")
+        discounted = (count - n * self.discount) / F.col("suffix_total")
+        return F.when(F.col("is_word"), (count + n) / self.root_total).otherwise(discounted)
 
-    listed = F.sum(term(F.col("count"), F.col("suffix_count")))
-    rest = term(total - F.sum("count"), suffix_total - F.sum("suffix_count"))
-    contexts = stage(
-        successors.groupBy("context", "parent", "total", "suffix_total").agg(
-            (listed + rest >= min_divergence).alias("diverges"),
-            F.log10((1 - F.sum("probability")) / (1 - F.sum("in_suffix"))).alias("log_backoff"),
-        )
+
+def _extendable(unigrams: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """The words and n-grams that can be the context or the suffix of a longer one."""
+    return ngrams.where("NOT is_longest").unionByName(unigrams, allowMissingColumns=True)
+
+
+def _successors(unigrams: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Add each n-gram's ``suffix_count``."""
+    suffixes = _extendable(unigrams, ngrams).selectExpr("key AS suffix", "count AS suffix_count")
+    return _joined(ngrams, suffixes, "suffix")
+
+
+def _tested_contexts(
+    unigrams: DataFrame, successors: DataFrame, smoothing: _Smoothing, min_divergence: float
+) -> DataFrame:
+    """Test each context on its frequent successors, with all other words as one more outcome.
+
+    Successors are added up before they meet their context's ``total``, so that join has one row a
+    side for each context, however common it is.
+    """
+    count, suffix_count = F.col("count"), F.col("suffix_count")
+    total, suffix_total = F.col("total"), F.col("suffix_total")
+    sums = successors.groupBy("context").agg(
+        F.count("*").alias("n"),
+        F.sum(count * F.log(count / suffix_count)).alias("log_ratios"),
+        F.sum(count).alias("count"),
+        F.sum(suffix_count).alias("suffix_count"),
     )
+    totals = _extendable(unigrams, successors).selectExpr(
+        "key AS context", "suffix AS parent", "count AS total", "suffix_count AS suffix_total"
+    )
+
+    listed = (F.col("log_ratios") - count * F.log(total / suffix_total)) / total
+    share, expected = (total - count) / total, (suffix_total - suffix_count) / suffix_total
+    rest = F.when(total > count, share * F.log(share / expected)).otherwise(0)
+    # Rounding must not take a divergence of zero below it.
+    divergence = F.greatest(listed + rest, F.lit(0))
+    backoff = (1 - smoothing.after_context(F.col("n"))) / (1 - smoothing.after_suffix(F.col("n")))
+    return sums.join(totals.hint("merge"), "context").select(
+        *totals.columns,
+        F.isnull("parent").alias("is_word"),
+        (divergence >= min_divergence).alias("diverges"),
+        F.log10(backoff).alias("log_backoff"),
+    )
+
 
+def _retained_contexts(contexts: DataFrame, max_context: int) -> DataFrame:
+    """The contexts that diverge, and the shorter ones that they back off to."""
     retained = diverging = contexts.where("diverges")
     for _ in range(max_context - 1):
         needed = retained.select(F.col("parent").alias("context")).distinct()
         parents = contexts.where("NOT diverges").join(needed, "context")
         retained = diverging.unionByName(parents)
-    return retained.select("context", "total", "log_backoff")
+    return retained.drop("parent", "diverges")
 
 
-def _weights(successors: DataFrame, states: DataFrame) -> DataFrame:
+def _weights(successors: DataFrame, states: DataFrame, smoothing: _Smoothing) -> DataFrame:
     """Turn prediction by the longest context into a sum over all n-grams of a text.
 
     A state adds its back-off weight wherever it occurs. A frequent successor takes that back, and
     puts its own probability in place of that after the state's suffix.
     """
-    gain = F.log10(F.col("probability") / F.col("in_suffix")) - F.col("log_backoff")
-    listed = _joined(successors, states.drop("total"), "context")
-    terms = listed.select("key", "count", gain.alias("weight")).union(states)
+    gain = F.log10(smoothing.after_context() / smoothing.after_suffix()) - F.col("log_backoff")
+    listed = _joined(successors, states, "context").select("key", "count", gain.alias("weight"))
+    terms = listed.union(states.select("context", "total", "log_backoff"))
     return terms.groupBy("key").agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))
