Version a merge's entries in one shuffle

Symptom: crop_revision_history shuffled four to five times its input.
Evidence: On 2 million raw rows and 250,000 reports the merge wrote 208 of 334 MB, moving the same 340,000 entries through a distinct, two range sorts and three self-joins.
Fix: Shuffle the entries once by business key, which serves both the removal of resends and the window; keys that would overfill a partition keep the range sorts, and only their list, shorter than the partition count, is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1592 -> 1213 s, shuffle 6.41 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.97 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5651 -> 4980 s, shuffle 37.97 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 14.75 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1400 -> 1158 s, shuffle 5.20 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.71 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,16 +7,18 @@ the two. So a merge is one update of one table, and touches only the keys that w
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
-from threshery.operators.joins import Lookup
+from threshery.operators.joins import Lookup, join_on_keys, large_groups
 from threshery.operators.merging import latest_per_key
 from threshery.operators.numbering import with_position
 from threshery.plans.crop.loading import read_raw_table
 from threshery.plans.crop.rules import BUSINESS_COLUMNS, BUSINESS_KEY, trim_names
 from threshery.runtime.files import join_path
+from threshery.runtime.scratch import checkpoint
+from threshery.runtime.session import shuffle_partitions
 from threshery.sources.datasets import CROP_DELIVERIES, HARVEST_COLUMNS, schema_of
 from threshery.sources.tables import conform, read_table, replace_table, table_exists, update_table
 
@@ -24,7 +26,8 @@ HISTORY_TABLE = "history"
 
 _VALUES = [name for name in BUSINESS_COLUMNS if name not in BUSINESS_KEY]
 _ENTRY = [*BUSINESS_COLUMNS, "report_id", "valid_from"]
-_ORDER = [*BUSINESS_KEY, "valid_from", "report_id"]
+_TIME_ORDER = ["valid_from", "report_id"]
+_ORDER = [*BUSINESS_KEY, *_TIME_ORDER]
 _SCHEMA = schema_of(
     {
         **{name: HARVEST_COLUMNS[name] for name in BUSINESS_KEY},
@@ -64,7 +67,7 @@ def merge_into_history(deliveries: DataFrame, table: str) -> None:
     reports = trim_names(deliveries).withColumnRenamed("reported_at", "valid_from").select(_ENTRY)
     reported = Lookup.of(reports.select(BUSINESS_KEY).distinct(), BUSINESS_KEY)
     stored = reported.join(read_table(deliveries.sparkSession, table, _SCHEMA), "left_semi")
-    entries = stored.select(_ENTRY).unionByName(reports).distinct()
+    entries = checkpoint(stored.select(_ENTRY).unionByName(reports))
     update_table(conform(_with_versions(entries), _SCHEMA), table, [*BUSINESS_KEY, "report_id"])
 
 
@@ -80,6 +83,36 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _with_versions(entries: DataFrame) -> DataFrame:
+    """Each distinct entry, with its ``version``, ``valid_to`` and ``is_current`` if it opens one.
+
+    A key that would overfill a partition is hot. There are fewer of those than partitions.
+    """
+    hot_keys = F.broadcast(large_groups(entries, BUSINESS_KEY, shuffle_partitions(entries)))
+    hot = join_on_keys(entries, hot_keys, BUSINESS_KEY, "left_semi").distinct()
+    others = join_on_keys(entries, hot_keys, BUSINESS_KEY, "left_anti")
+    # One shuffle by key serves both the removal of resent copies and the window.
+    others = others.repartition(*BUSINESS_KEY).distinct()
+    return _versions_by_window(others).unionByName(_versions_by_position(hot))
+
+
+def _versions_by_window(entries: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy(BUSINESS_KEY).orderBy(_TIME_ORDER)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values, opens = F.struct(_VALUES), F.col("opens")
+    compared = entries.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_time)))
+    next_opening = F.expr("lead(if(opens, struct(valid_from), NULL)) IGNORE NULLS")
+    followed = compared.withColumns(
+        {"number": F.count_if(opens).over(so_far), "next": next_opening.over(in_time)}
+    )
+    return followed.select(
+        *_ENTRY,
+        F.when(opens, F.col("number")).alias("version"),
+        F.when(opens, F.col("next.valid_from")).alias("valid_to"),
+        F.when(opens, F.isnull("next")).alias("is_current"),
+    )
+
+
+def _versions_by_position(entries: DataFrame) -> DataFrame:
     """Range sorts and joins on the position stand in for a window, which a hot key would fill."""
     ordered = with_position(entries, _ORDER)
     content = F.struct(BUSINESS_COLUMNS)
