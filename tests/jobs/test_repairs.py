@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import dataset_rows, rows, write_parquet
+from tests.helpers import dataset_rows, rows, work_done, write_parquet
 from threshery.plans.crop import repair_job, repairs, reviews, rules
 from threshery.plans.menu.labels import label_consistency
 from threshery.plans.outputs import read_report
@@ -94,3 +94,45 @@ def test_the_repair_run_logs_all_that_it_changes_and_drops(spark, tmp_path):
     ]
     flags = sorted(rows(read_report(spark, output, "repair_flags")))
     assert flags == [("clean", 3, 4), ("extreme_value", 2, 1), ("zero_yield", 1, 0)]
+
+
+def repair(spark, folder, records):
+    """The repaired rows, the dropped rows, the changes and the flag counts of a run."""
+    raw, output = folder / "raw.parquet", str(folder / "output")
+    write_parquet(raw, CROP_YIELD_RAW, records)
+    return (
+        repair_job.run_repairs(spark, str(raw), output).select("id", "yield", "copies"),
+        read_table(spark, f"{output}/repair_dropped_rows"),
+        read_table(spark, f"{output}/repair_changes"),
+        read_report(spark, output, "repair_flags"),
+    )
+
+
+def test_the_repair_run_makes_eight_passes_over_the_rows(spark, tmp_path):
+    sound = [("North", 2001, 1, i, 800, i) for i in range(1, 1000)]
+    names = "state crop_year area production annual_rainfall yield"
+    records = harvests(names, *sound, sound[0], ("north", 2001, 1, 5, None, 0))
+    with work_done(spark) as work:
+        repair(spark, tmp_path, records)
+    assert len(records) <= work["rows_read"] < 9 * len(records)
+
+
+def test_copies_of_blank_and_of_mended_rows_are_logged(spark, tmp_path):
+    blank, negative = (None, None, None, None), ("", 2, 6, -1)
+    records = harvests("crop area production yield", blank, blank, negative, (" ", 2, 6, -1))
+    assert [sorted(rows(output)) for output in repair(spark, tmp_path, records)] == [
+        [(0, None, 2), (2, 3, 2)],
+        [(1, 0), (3, 2)],
+        [(2, "yield", "-1.000000", "3.0", "production_per_area"), (3, "crop", " ", "", "trim")],
+        [("clean", 2, 2), ("outlier", 2, 0)],
+    ]
+
+
+def test_repairing_no_rows_gives_empty_tables(spark, tmp_path):
+    assert [rows(output) for output in repair(spark, tmp_path, [])] == [[]] * 4
+
+
+def test_a_row_repeated_with_its_id_fails_the_run_before_the_table_is_stored(spark, tmp_path):
+    with pytest.raises(Exception, match="Kept and dropped rows"):
+        repair(spark, tmp_path, harvests("crop yield", ("Rye", 3)) * 2)
+    assert not (tmp_path / "output" / repair_job.REPAIRED_TABLE).exists()

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from threshery.functions.columns import first_match
+from threshery.functions.columns import array_literal, first_match
 from threshery.functions.numeric import ratio
 from threshery.operators.joins import Lookup
 from threshery.operators.spelling import respell
@@ -16,7 +16,7 @@ from threshery.plans.outputs import save_report
 from threshery.plans.progress import require_equal
 from threshery.runtime.concurrency import run_together
 from threshery.runtime.files import join_path
-from threshery.runtime.scratch import stage_with_metrics
+from threshery.runtime.scratch import checkpoint, stage_with_metrics
 from threshery.sources.datasets import CROP_YIELD_RAW
 from threshery.sources.tables import read_table, replace_table
 
@@ -41,33 +41,42 @@ def run_repairs(spark: SparkSession, raw_table: str, output_dir: str) -> DataFra
     logged.
     """
     raw = read_table(spark, raw_table, CROP_YIELD_RAW.schema).drop("created_at")
-    with_old_names = raw.withColumn("old", F.struct(NAME_COLUMNS))
-    named, read = stage_with_metrics(
-        respell(rules.trim_names(with_old_names), NAME_COLUMNS), rows=F.count("*")
+    flagged = rules.trim_and_flag(raw.withColumn("old", F.struct(NAME_COLUMNS)))
+    named, before = _stage_counting_flags(respell(flagged, NAME_COLUMNS))
+    distinct = named.groupBy(BUSINESS_COLUMNS).agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
     )
-    distinct = named.groupBy(BUSINESS_COLUMNS)
-    kept, left = stage_with_metrics(
-        distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), rows=F.count("*")
-    )
-    mended = _mend(kept)
-    repaired = rules.trim_and_flag(mended)
+    kept, after = _stage_counting_flags(rules.trim_and_flag(_mend_yield(distinct)))
+    rainfall = usual_rainfall(kept)
+    logged = checkpoint(kept.where(_is_logged()))
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         return replace_table(rows, join_path(output_dir, name))
 
     steps = [
-        partial(store, _dropped_rows(named, kept), DROPPED_TABLE),
-        partial(store, _changes(named, mended), CHANGES_TABLE),
-        partial(save_report, _flag_counts(raw, repaired), output_dir, "repair_flags"),
+        partial(store, _dropped_rows(named, logged), DROPPED_TABLE),
+        partial(store, _changes(named, logged, rainfall), CHANGES_TABLE),
+        partial(save_report, _flag_counts(spark, before, after), output_dir, "repair_flags"),
     ]
     dropped, *_ = run_together(spark, steps)
-    require_equal("Kept and dropped rows", read.rows, left.rows + dropped.count())
+    require_equal("Kept and dropped rows", before.rows, after.rows + dropped.count())
     shown = ["id", *BUSINESS_COLUMNS, "copies", "data_quality_flag"]
-    return store(repaired.select(shown), REPAIRED_TABLE)
+    return store(_mend_rainfall(kept, rainfall).select(shown), REPAIRED_TABLE)
+
+
+def _stage_counting_flags(flagged: DataFrame) -> tuple[DataFrame, Row]:
+    """Stage flagged rows, and count all ``rows`` and those of each flag as they are written."""
+    per_flag = {flag: F.count_if(F.col("data_quality_flag") == flag) for flag in rules.FLAGS}
+    return stage_with_metrics(flagged.drop("cleaning_notes"), rows=F.count("*"), **per_flag)
 
 
-def _mend(kept: DataFrame) -> DataFrame:
-    """Replace yield and rainfall, keeping their ``old`` values and the ``yield_rule`` applied."""
+def _is_logged() -> Column:
+    """Whether a kept row has copies or a value to mend. The logs need no other kept rows."""
+    return (F.col("copies") > 1) | F.col("yield_rule").isNotNull() | lacks_rainfall()
+
+
+def _mend_yield(kept: DataFrame) -> DataFrame:
+    """Replace the yield, keeping the ``yield_rule`` applied and a logged row's ``old_yield``."""
     value, implied = F.col("yield"), ratio(F.col("production"), F.col("area"))
     is_checkable = (F.col("area") > 0) & (F.col("production") > 0)
     power = F.when(is_checkable & (value > 0), F.rint(F.log10(ratio(value, implied))).cast("int"))
@@ -82,17 +91,20 @@ def _mend(kept: DataFrame) -> DataFrame:
         .when(F.col("yield_rule") == "unit_slip", _shifted(value, -F.col("power")).cast("double"))
         .otherwise(value.cast("double"))
     )
-    rainfall = F.when(lacks_rainfall(), F.col("suggested_rainfall"))
     return (
-        usual_rainfall(kept)
-        .join(kept, "left")
-        .withColumn("power", power)
-        .withColumns({"yield_rule": rule, "old": F.struct("yield", "annual_rainfall")})
-        .withColumn("yield", mended_yield)
-        .withColumn("annual_rainfall", rainfall.otherwise(F.col("annual_rainfall")))
+        kept.withColumn("power", power)
+        .withColumn("yield_rule", rule)
+        .withColumns({"yield": mended_yield, "old_yield": F.when(_is_logged(), value)})
+        .drop("power")
     )
 
 
+def _mend_rainfall(kept: DataFrame, usual: Lookup) -> DataFrame:
+    rainfall = F.when(lacks_rainfall(), F.col("suggested_rainfall"))
+    mended = rainfall.otherwise(F.col("annual_rainfall"))
+    return usual.join(kept, "left").withColumn("annual_rainfall", mended)
+
+
 def _is_slip(power: Column) -> Column:
     """Compare in whole numbers, so that a yield exactly on a limit is inside it."""
     shift = power + _PRODUCT_SCALE
@@ -107,13 +119,14 @@ def _shifted(number: Column, places: Column) -> Column:
     return F.concat(number.cast("string"), F.lit("e"), places.cast("string"))
 
 
-def _dropped_rows(named: DataFrame, kept: DataFrame) -> DataFrame:
-    repeated = kept.where("copies > 1").selectExpr(*BUSINESS_COLUMNS, "id AS kept_id")
+def _dropped_rows(named: DataFrame, logged: DataFrame) -> DataFrame:
+    unmended = logged.withColumn("yield", F.col("old_yield"))
+    repeated = unmended.where("copies > 1").selectExpr(*BUSINESS_COLUMNS, "id AS kept_id")
     copies = Lookup.of(repeated, BUSINESS_COLUMNS).join(named)
     return copies.where("id != kept_id").select("id", "kept_id")
 
 
-def _changes(named: DataFrame, mended: DataFrame) -> DataFrame:
+def _changes(named: DataFrame, logged: DataFrame, rainfall: Lookup) -> DataFrame:
     def log(rows: DataFrame, rule_by_column: dict[str, Column]) -> DataFrame:
         entries = [
             F.struct(
@@ -130,14 +143,17 @@ def _changes(named: DataFrame, mended: DataFrame) -> DataFrame:
         is_only_trimmed = F.col(name) == F.trim(F.col("old")[name])
         return F.when(is_only_trimmed, "trim").otherwise("usual_spelling")
 
+    old_values = F.struct(F.col("old_yield").alias("yield"), "annual_rainfall")
+    mended = _mend_rainfall(logged.withColumn("old", old_values), rainfall)
     values = {"yield": F.col("yield_rule"), "annual_rainfall": F.lit("usual_rainfall")}
     return log(named, {name: name_rule(name) for name in NAME_COLUMNS}).union(log(mended, values))
 
 
-def _flag_counts(raw: DataFrame, repaired: DataFrame) -> DataFrame:
-    before = rules.trim_and_flag(raw).selectExpr("data_quality_flag", "false AS is_repaired")
-    both = before.union(repaired.selectExpr("data_quality_flag", "true"))
-    return both.groupBy("data_quality_flag").agg(
-        F.count_if(~F.col("is_repaired")).alias("rows_before"),
-        F.count_if("is_repaired").alias("rows_after"),
-    )
+def _flag_counts(spark: SparkSession, before: Row, after: Row) -> DataFrame:
+    counts = [
+        {"data_quality_flag": flag, "rows_before": before[flag], "rows_after": after[flag]}
+        for flag in rules.FLAGS
+        if before[flag] or after[flag]
+    ]
+    row_type = "struct<data_quality_flag: string, rows_before: bigint, rows_after: bigint>"
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(counts, row_type)))
