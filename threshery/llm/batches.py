@@ -1,16 +1,18 @@
 """Running array code over texts in slices of bounded size, whatever the size of Spark's batches."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -57,6 +59,20 @@ def text_slices(
             yield batch[rows]
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Jobs run inside the block hand Python about ``limit`` bytes at a time. No row is cut.
+
+    Both the JVM and the worker hold a whole batch, outside the executor's heap.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def text_udf(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that hands the kernel one slice of texts at a time."""
 

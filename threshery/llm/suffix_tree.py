@@ -25,7 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshery.llm.batches import Words, lists_of, row_slices, split_words, text_slices, utf8
+from threshery.llm.batches import (
+    Words,
+    bounded_batches,
+    lists_of,
+    row_slices,
+    split_words,
+    text_slices,
+    utf8,
+)
 from threshery.llm.corpus import whole_text
 from threshery.operators.joins import (
     BROADCAST_LIMIT_SETTING,
@@ -42,6 +50,8 @@ BOUNDARY = ""
 
 _ABSENT = -1
 _SLICE_BYTES = 2 << 20
+# Just under two slices, so that a batch of texts seldom leaves a sliver for a third.
+_BATCH_BYTES = 4_000_000
 _ID_BITS = 32
 # A word of more bytes gets its count by the join. The tree knows it by its key, like any other.
 _BROADCAST_WORD_BYTES = 64
@@ -90,7 +100,8 @@ class SuffixTree:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         slot = F.monotonically_increasing_id()
         is_common = _is_common(self.weights, 16)
-        partial = stage(self._score_frequent(texts, is_common).withColumn("slot", slot))
+        with bounded_batches(docs.sparkSession, _BATCH_BYTES):
+            partial = stage(self._score_frequent(texts, is_common).withColumn("slot", slot))
 
         words = _joined(partial.select("slot", F.inline("rare_words")), self.vocabulary, "word")
         ngrams = _weighed(partial.select("slot", "rare_ngrams"), self.weights.where(~is_common))
@@ -170,11 +181,12 @@ def train_suffix_tree(
     if not 0 < discount < 1:
         raise ValueError("The discount must lie between 0 and 1")
     texts = docs.select(whole_text().alias("text"))
-    vocabulary, found = stage_with_metrics(
-        _summed(texts.mapInArrow(_count_words, "word string, count bigint")),
-        tokens=F.coalesce(F.sum("count"), F.lit(0)),
-        distinct=F.count("*"),
-    )
+    with bounded_batches(docs.sparkSession, _BATCH_BYTES):
+        vocabulary, found = stage_with_metrics(
+            _summed(texts.mapInArrow(_count_words, "word string, count bigint")),
+            tokens=F.coalesce(F.sum("count"), F.lit(0)),
+            distinct=F.count("*"),
+        )
     frequent = vocabulary.where(F.col("count") >= min_count)
     short = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
     words, counts = short.where(_is_common(short, _BROADCAST_WORD_BYTES + 16)).toArrow().columns
@@ -182,7 +194,8 @@ def train_suffix_tree(
     unigrams = stage(frequent.selectExpr("xxhash64(word) AS key", "count"))
     levels = [unigrams]
     for length in range(1, max_context + 1):
-        longer = stage(_extensions(texts, levels[-1], length, found.tokens, min_count))
+        with bounded_batches(docs.sparkSession, _BATCH_BYTES):
+            longer = stage(_extensions(texts, levels[-1], length, found.tokens, min_count))
         levels.append(longer.withColumn("is_longest", F.lit(length == max_context)))
     no_ngrams = docs.sparkSession.createDataFrame([], f"{_NGRAMS}, is_longest boolean").limit(0)
     ngrams = reduce(DataFrame.union, levels[1:], no_ngrams)
